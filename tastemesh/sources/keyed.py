@@ -1,0 +1,92 @@
+"""A Parquet table that is kept current by numbered batches of upserts."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tastemesh.operators.joins import lookup_join
+from tastemesh.runtime import files
+from tastemesh.runtime.scratch import stored
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """Each batch publishes only the rows that it changes, and the latest row of a key counts.
+
+    Published folders never change. A reader therefore always sees whole batches, and a batch that
+    is tried again sees the same earlier table as it did the first time. Every few batches a full
+    snapshot is added, which bounds the folders that a read has to merge.
+
+    Attributes:
+        spark: The session.
+        folder: Where the table is stored.
+        keys: The columns that identify a row.
+        schema: All columns, as DDL.
+        batches_per_snapshot: The most batches that follow a snapshot before the next is written.
+    """
+
+    spark: SparkSession
+    folder: str
+    keys: Sequence[str]
+    schema: str
+    batches_per_snapshot: int = 16
+
+    def batches(self) -> list[int]:
+        """The numbers of the finished batches, ascending."""
+        return self._numbers("changes")
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows.
+
+        Args:
+            before: Read the table as it was before this batch.
+            matching: Distinct values of some key columns. Only their rows are read and merged.
+        """
+
+        def visible(kind: str) -> list[int]:
+            return [n for n in self._numbers(kind) if before is None or n < before]
+
+        snapshot = visible("snapshot")[-1:]
+        later = [n for n in visible("changes") if not snapshot or n > snapshot[0]]
+        paths = [self._path("snapshot", n) for n in snapshot]
+        paths += [self._path("changes", n) for n in later]
+        rows = self._scan(paths)
+        if paths and matching is not None:
+            rows = lookup_join(rows, matching, matching.columns, "left_semi").select(rows.columns)
+        columns = rows.drop("batch").columns
+        if len(paths) > 1:
+            latest = (F.expr(f"max_by({c}, batch) AS {c}") for c in columns if c not in self.keys)
+            rows = rows.groupBy(*self.keys).agg(*latest)
+        return rows.select(columns)
+
+    def upsert(self, batch: int, changes: Callable[[], DataFrame]) -> DataFrame:
+        """Store the rows of ``changes()`` unless the batch is finished, and return its rows."""
+        finished = self.batches()
+        if batch not in finished:
+            if finished and batch < finished[-1]:
+                raise ValueError(f"Batch {batch} comes after batch {finished[-1]} was stored.")
+            self._publish("changes", batch, changes())
+            snapshot = self._numbers("snapshot")[-1:]
+            unmerged = [n for n in [*finished, batch] if not snapshot or n > snapshot[0]]
+            if len(unmerged) >= self.batches_per_snapshot:
+                self._publish("snapshot", batch, self.read())
+        return stored(self._scan([self._path("changes", batch)]).drop("batch"))
+
+    def _publish(self, kind: str, batch: int, rows: DataFrame) -> None:
+        numbered = rows.withColumn("batch", F.lit(batch))
+        typed = [f"cast({name} AS {sql_type}) {name}" for name, sql_type in self._scan([]).dtypes]
+        with files.publishing(self.spark, self._path(kind, batch)) as staging:
+            numbered.selectExpr(*typed).write.parquet(staging)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(*paths)
+        return rows if paths else rows.limit(0)
+
+    def _numbers(self, kind: str) -> list[int]:
+        names = files.child_names(self.spark, self.folder)
+        return sorted(int(name[len(kind) + 1 :]) for name in names if name.startswith(kind))
+
+    def _path(self, kind: str, batch: int) -> str:
+        return f"{self.folder}/{kind}-{batch:08d}"
