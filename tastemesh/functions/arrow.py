@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastemesh.runtime.limits import fits_broadcast
+from tastemesh.runtime.scratch import fits_broadcast
 
 Key = tuple
 Output = Iterator[Mapping[str, object]]

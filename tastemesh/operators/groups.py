@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tastemesh.runtime.limits import Limits
-from tastemesh.runtime.scratch import materialize
+from tastemesh.runtime.scratch import materialize, size_bound
 
 # A key is hot only if it holds more than this share of the rows, which bounds their number.
 _MOST_HOT_KEYS = 100_000
@@ -31,9 +31,12 @@ class HotKeys(NamedTuple):
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Count the rows of each key and return the hot keys, or None if there are none."""
+    group_rows = Limits.of(rows.sparkSession).group_rows
+    if (size := size_bound(rows)) and size.rows <= group_rows:
+        return None
     sizes = rows.groupBy(*keys).count()
     largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-    bound = max(Limits.of(rows.sparkSession).group_rows, total // _MOST_HOT_KEYS)
+    bound = max(group_rows, total // _MOST_HOT_KEYS)
     if largest <= bound:
         return None
     hot = materialize(sizes.where(f"count > {bound}").drop("count"))

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.groups import find_hot_keys
-from tastemesh.runtime.limits import Limits, fits_broadcast, row_bytes, tasks_for
-from tastemesh.runtime.scratch import materialize
+from tastemesh.runtime.limits import Limits, row_bytes, tasks_for
+from tastemesh.runtime.scratch import fits_broadcast, materialize
 
 TILE_COLUMNS = ["_left_part", "_right_part"]
 

@@ -29,8 +29,8 @@ from tastemesh.functions.geometry import nearest_center
 from tastemesh.operators.groups import over_groups
 from tastemesh.operators.vectors import compare_blocks, id_type, mean_vector
 from tastemesh.runtime import files
-from tastemesh.runtime.limits import Limits, measure, tasks_for
-from tastemesh.runtime.scratch import materialize, scratch_folder
+from tastemesh.runtime.limits import Limits, tasks_for
+from tastemesh.runtime.scratch import materialize, measure, scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -117,7 +117,7 @@ def kmeans(
         raise ValueError(f"K-means needs at least one iteration, not {max_iterations}.")
     spark = vectors.sparkSession
     folder = folder or scratch_folder(spark, "kmeans")
-    vectors = materialize(vectors).select(*by, "user_id", "vector")
+    vectors = materialize(vectors)
     state = centers.selectExpr(
         *by,
         "bigint(cluster_id) AS cluster_id",
@@ -187,7 +187,7 @@ class _Loop:
         tasks = tasks_for(spark, size.bytes / _BYTES_WORTH_A_ROW)
         # Partial sums never outweigh the vectors, so small inputs need no merging stage.
         merge_first = size.bytes > Limits.of(spark).broadcast_bytes
-        cached = self.vectors.repartition(tasks, "user_id").drop("user_id").persist()
+        cached = self.vectors.repartition(tasks, "user_id").select(*self.by, "vector").persist()
         try:
             for number in itertools.count(self.first):
                 sums = _member_sums(cached, groups, self.by, merge_first)

@@ -105,7 +105,8 @@ def preprocess(
 def halves(split_ratings: DataFrame) -> Halves:
     """Store split ratings once and return their two halves."""
     rows = materialize(split_ratings)
-    return Halves(*(stored(rows.where(f"split = '{h}'").drop("split")) for h in Halves._fields))
+    parts = (rows.where(f"split = '{half}'").drop("split") for half in Halves._fields)
+    return Halves(*(stored(part, part_of=rows) for part in parts))
 
 
 def count_halves(split_ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:

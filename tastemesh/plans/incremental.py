@@ -48,7 +48,7 @@ class RatingStore:
 
         def changes() -> DataFrame:
             offers = materialize(self._reduce(rows))
-            known = self.table.read(batch, matching=stored(offers.select(_PAIR)))
+            known = self.table.read(batch, matching=stored(offers.select(_PAIR), part_of=offers))
             held = known.selectExpr(*_PAIR, "struct(rating, ts_ms, n_writes) AS held")
             first, second = self._precedence
             wins = f"held IS NULL OR ({first}, {second}) > (held.{first}, held.{second})"
@@ -76,7 +76,7 @@ class SumStore:
 
         def changes() -> DataFrame:
             added, keys = materialize(differences()), list(self.table.keys)
-            held = self.table.read(batch, matching=stored(added.select(keys)))
+            held = self.table.read(batch, matching=stored(added.select(keys), part_of=added))
             sums = (F.expr(f"sum({name}) AS {name}") for name in added.drop(*keys).columns)
             return added.unionByName(held).groupBy(keys).agg(*sums)
 

@@ -66,7 +66,12 @@ def clean_event_log(
 
 
 def sample_cohorts(
-    spark: SparkSession, source: str, output: str, size: int = 300, count: int = 10, seed: int = 0
+    spark: SparkSession,
+    source: str,
+    output: str,
+    cohort_size: int = 300,
+    count: int = 10,
+    seed: int = 0,
 ) -> DataFrame:
     """Draw cohorts of users from rating files into ``<output>/<size>-<number>``; read them back.
 
@@ -75,14 +80,14 @@ def sample_cohorts(
     run = open_text_run(spark, source, output, job="sample_cohorts", seed=seed)
     layout = lines.RATING_LINES.keeping_text("rating")
     records = quarantine(run, layout.parse(lines.read_lines(spark, source)))
-    written = _publish_cohorts(run, records, size, count, seed, time="ts_s")
+    written = _publish_cohorts(run, records, cohort_size, count, seed, time="ts_s")
     return written.withColumnRenamed("ts_ms", "ts_s")
 
 
 def events_to_cohorts(
     events: DataFrame,
     output: str,
-    size: int = 500,
+    cohort_size: int = 500,
     count: int = 10,
     threshold: int = ACTIVITY_THRESHOLD,
     seed: int = 0,
@@ -91,7 +96,7 @@ def events_to_cohorts(
     ratings = materialize(implicit_ratings(events, threshold))
     spark = events.sparkSession
     run = RunFolder.open(spark, output, job="events_to_cohorts", ratings=ratings, seed=seed)
-    return _publish_cohorts(run, ratings, size, count, seed, time="ts_ms")
+    return _publish_cohorts(run, ratings, cohort_size, count, seed, time="ts_ms")
 
 
 def export_ratings(rows: DataFrame, output: str, single_file: bool = False) -> DataFrame:

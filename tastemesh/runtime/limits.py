@@ -1,4 +1,4 @@
-"""The size limits that choose between plans, and the measurements they are compared with."""
+"""The size limits that choose between plans."""
 
 import math
 from dataclasses import dataclass, fields
@@ -60,16 +60,6 @@ def row_bytes(frame: DataFrame) -> str:
     return " + ".join(terms)
 
 
-def measure(frame: DataFrame) -> Size:
-    """Count the rows and bytes of a table in one job."""
-    return Size(*frame.selectExpr("count(*)", f"coalesce(sum({row_bytes(frame)}), 0)").first())
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a table and tell whether it may be copied to every executor."""
-    return measure(frame).bytes <= Limits.of(frame.sparkSession).broadcast_bytes
-
-
 def tasks_for(spark: SparkSession, rows: float) -> int:
     """The number of tasks for a stage that produces ``rows`` rows.
 

@@ -5,11 +5,15 @@ import tempfile
 import uuid
 import weakref
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tastemesh.runtime.limits import Limits, Size, row_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_SIZE_METRIC = "size"
+_stored: weakref.WeakKeyDictionary[DataFrame, Size | None] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,20 +36,49 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a table once, into a reliable checkpoint. Doing so again costs nothing."""
-    if frame not in _materialized:
-        shared_folder(frame.sparkSession)
-        frame = frame.checkpoint()
-        _materialized.add(frame)
-    return frame
+    """Compute a table once, into a reliable checkpoint, and note its size on the way.
+
+    Doing so again costs nothing.
+    """
+    if frame in _stored:
+        return frame
+    shared_folder(frame.sparkSession)
+    observed = frame.observe(_SIZE_METRIC, *_size_columns(frame))
+    checkpoint = observed.checkpoint()
+    # An Observation would wait for a listener event, which a busy cluster may drop.
+    size = observed._jdf.queryExecution().observedMetrics().apply(_SIZE_METRIC)
+    _stored[checkpoint] = Size(size.getLong(0), size.getLong(1))
+    return checkpoint
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Declare that a table is a cheap scan of stored data, which `materialize` need not copy."""
-    _materialized.add(frame)
+def stored(frame: DataFrame, part_of: DataFrame | None = None) -> DataFrame:
+    """Declare that a table is a cheap scan of stored data, which `materialize` need not copy.
+
+    If it holds some rows and columns of the table ``part_of``, that table's size bounds its own.
+    """
+    _stored.setdefault(frame, None if part_of is None else size_bound(part_of))
     return frame
 
 
+def size_bound(frame: DataFrame) -> Size | None:
+    """A size that a table is known not to exceed, if there is one. No job is run."""
+    return _stored.get(frame)
+
+
+def measure(frame: DataFrame) -> Size:
+    """The `size_bound` of a table or, failing that, its size as counted by a job."""
+    return size_bound(frame) or Size(*frame.select(_size_columns(frame)).first())
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Measure a table and tell whether it may be copied to every executor."""
+    return measure(frame).bytes <= Limits.of(frame.sparkSession).broadcast_bytes
+
+
+def _size_columns(frame: DataFrame) -> list[Column]:
+    return [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes(frame)}), 0) AS bytes")]
+
+
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tastemesh-", ignore_cleanup_errors=True)

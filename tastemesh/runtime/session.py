@@ -10,6 +10,8 @@ _SETTINGS = {
     # Iterative jobs checkpoint often. Spark removes each checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Jobs repeat the same stages for every batch and iteration, so keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

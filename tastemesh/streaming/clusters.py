@@ -23,12 +23,14 @@ def assign_clusters(
     return labels.read()
 
 
-def kmeans(inbox: Inbox, starts: DataFrame, output: str, size: int = USER_VECTOR_SIZE) -> DataFrame:
-    """Keep each of the ``centers`` at the mean of all the vectors ever assigned to it."""
-    centers = CenterStore(starts, f"{output}/centers")
+def kmeans(
+    inbox: Inbox, centers: DataFrame, output: str, size: int = USER_VECTOR_SIZE
+) -> DataFrame:
+    """Move each starting center to the mean of all the vectors ever assigned to it."""
+    store = CenterStore(centers, f"{output}/centers")
 
     def apply(vectors: DataFrame, batch: int) -> None:
-        centers.apply(batch, vectors)
+        store.apply(batch, vectors)
 
     inbox.run(usable_vectors(inbox.table("user_vectors"), size), output, apply)
-    return centers.read()
+    return store.read()
