@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.columns import rounded
 from tastemesh.operators.groups import over_groups
-from tastemesh.operators.joins import co_occurrences, expanding_join
+from tastemesh.operators.products import sum_co_occurrences, sum_matches
 from tastemesh.runtime.scratch import materialize
 
 # A rating must exceed its user's mean by more than rounding noise to be a like.
@@ -19,7 +19,6 @@ LIKE_MARGIN = 1e-9
 # A smaller sum of squares is rounding noise, and leaves the correlation undefined.
 LEAST_SUM_OF_SQUARES = 1e-24
 
-_PAIR = ["item_id_a", "item_id_b"]
 _DIFFERENCE_SUMS = ["count(*) AS support", "sum(rating_a - rating_b) AS difference"]
 
 
@@ -43,7 +42,7 @@ def item_deviations(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     With ``by=["cluster_id"]`` it builds one model for each cluster.
     """
     rows = materialize(ratings).select(*by, "user_id", "item_id", "rating")
-    sums = _sum_pairs(rows, by, _DIFFERENCE_SUMS)
+    sums = sum_co_occurrences(rows, "user_id", "item_id", _DIFFERENCE_SUMS, by)
     return ordered_pairs(sums, by)
 
 
@@ -70,7 +69,7 @@ def similarity_deviations(
         "sum(centered_b * centered_b) AS squares_b",
     ]
     similar = (
-        _sum_pairs(rows, by, _DIFFERENCE_SUMS + moments)
+        sum_co_occurrences(rows, "user_id", "item_id", _DIFFERENCE_SUMS + moments, by)
         .where(f"least(squares_a, squares_b) >= {LEAST_SUM_OF_SQUARES}")
         .withColumn("sim", rounded("try_divide(products, sqrt(squares_a * squares_b))"))
         .where(f"sim > {float(threshold)}D AND NOT isnan(sim)")
@@ -81,6 +80,8 @@ def similarity_deviations(
 def pair_changes(histories: DataFrame) -> DataFrame:
     """What new and changed ratings add to each pair's ``support`` and summed ``difference``.
 
+    A pair has one row for each of its two items that changed.
+
     Args:
         histories: All current ratings of the users concerned, with ``changed`` and with
             ``previous``, the rating before the change, which is null for a newly rated item.
@@ -90,16 +91,17 @@ def pair_changes(histories: DataFrame) -> DataFrame:
     others = histories.selectExpr(
         "user_id", *(f"{c} AS other_{c}" for c in ("item_id", "rating", "previous", "changed"))
     )
-    touched = expanding_join(changed, others, ["user_id"], ["item_id"]).where(
-        "NOT other_changed OR item_id < other_item_id"
-    )
-    shift = "rating - other_rating - coalesce(previous - other_previous, 0)"
-    return touched.groupBy(
-        F.expr("least(item_id, other_item_id) AS item_id_a"),
-        F.expr("greatest(item_id, other_item_id) AS item_id_b"),
-    ).agg(
-        F.expr("count_if(previous IS NULL OR other_previous IS NULL) AS support"),
-        F.expr(f"sum(if(item_id < other_item_id, 1, -1) * ({shift})) AS difference"),
+    sums = [
+        "count_if(previous IS NULL OR other_previous IS NULL) AS support",
+        "sum(rating - other_rating - coalesce(previous - other_previous, 0)) AS shift",
+    ]
+    once = "NOT other_changed OR item_id < other_item_id"
+    touched = sum_matches(changed, others, ["user_id"], ["item_id"], ["other_item_id"], sums, once)
+    return touched.selectExpr(
+        "least(item_id, other_item_id) AS item_id_a",
+        "greatest(item_id, other_item_id) AS item_id_b",
+        "support",
+        "if(item_id < other_item_id, shift, -shift) AS difference",
     )
 
 
@@ -110,8 +112,3 @@ def ordered_pairs(
     both = """stack(2, item_id_a, item_id_b, difference / support,
                        item_id_b, item_id_a, 0 - difference / support) AS (item_j, item_i, dev)"""
     return sums.selectExpr(*by, both, *symmetric)
-
-
-def _sum_pairs(rows: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
-    pairs = co_occurrences(rows, ["user_id"], "item_id", by)
-    return pairs.groupBy(*by, *_PAIR).agg(*map(F.expr, sums))

@@ -31,15 +31,19 @@ class HotKeys(NamedTuple):
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Count the rows of each key and return the hot keys, or None if there are none."""
-    group_rows = Limits.of(rows.sparkSession).group_rows
-    if (size := size_bound(rows)) and size.rows <= group_rows:
+    limit = Limits.of(rows.sparkSession).group_rows
+    if (size := size_bound(rows)) and size.rows <= limit:
         return None
-    sizes = rows.groupBy(*keys).count()
-    largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-    bound = max(group_rows, total // _MOST_HOT_KEYS)
+    return keys_above(rows.groupBy(*keys).agg(F.expr("count(*) AS size")), limit)
+
+
+def keys_above(sizes: DataFrame, limit: int) -> HotKeys | None:
+    """The hot keys of a table that gives each key's ``size``, or None if there are none."""
+    largest, total = sizes.selectExpr("coalesce(max(size), 0)", "coalesce(sum(size), 0)").first()
+    bound = max(limit, total // _MOST_HOT_KEYS)
     if largest <= bound:
         return None
-    hot = materialize(sizes.where(f"count > {bound}").drop("count"))
+    hot = materialize(sizes.where(f"size > {bound}").drop("size"))
     return HotKeys(hot, math.ceil(total / bound))
 
 

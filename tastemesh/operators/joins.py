@@ -1,26 +1,14 @@
-"""Joins that measure their inputs first, broadcast only what fits and split hot keys."""
+"""Many-to-one joins that broadcast only what they have measured, and salt hot keys."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.groups import find_hot_keys
-from tastemesh.runtime.limits import Limits, row_bytes, tasks_for
 from tastemesh.runtime.scratch import fits_broadcast, materialize
 
-TILE_COLUMNS = ["_left_part", "_right_part"]
-
-# Tiles grow when needed so that no more keys than this are tiled, which bounds the tile grid.
-_MOST_TILED_KEYS = 1_000_000
-
-# Compared with a joined row, a vector is costly to move and a cell of a matrix product is cheap.
-_KERNEL_ROW_COST = 50
-_KERNEL_PAIRS_PER_ROW = 50
-_KERNEL_TILE_FACTOR = 8
-
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name. A missing column is null."""
@@ -53,8 +41,8 @@ def lookup_join(
     if hot_keys is None:
         return rows.join(lookup.hint("merge"), on, how)
     salts = F.broadcast(hot_keys.keys.withColumn("_salts", F.lit(hot_keys.slices)))
-    salted = _scatter(rows.join(salts, on, "left"), "_salts", "_salt")
-    repeated = _repeat(lookup.join(salts, on, "left"), "_salts", "_salt")
+    salted = scatter(rows.join(salts, on, "left"), "_salts", "_salt")
+    repeated = replicate(lookup.join(salts, on, "left"), "_salts", "_salt")
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
@@ -66,110 +54,13 @@ def attach_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str]) -> Data
     return rows.withColumns({c.name: F.lit(values[c.name]).cast(c.dataType) for c in totals.schema})
 
 
-def expanding_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], spread: Sequence[str]
-) -> DataFrame:
-    """An inner many-to-many join whose tasks are sized by the rows they produce.
-
-    If ``right`` fits a broadcast, ``left`` is partitioned by ``spread``, so that an aggregation
-    whose keys include ``spread`` consumes the joined rows in place and they are never shuffled.
-    Otherwise hot keys are cut into tiles. Both inputs are read twice and should be stored.
-    """
-    load = _measure(left, right, on)
-    if load.right_bytes <= Limits.of(left.sparkSession).broadcast_bytes:
-        tasks = tasks_for(left.sparkSession, load.work)
-        return left.repartition(tasks, *spread).join(F.broadcast(right), list(on))
-    left, right = _tiles(left, right, on, load)
-    return left.join(right.hint("merge"), [*on, *TILE_COLUMNS]).drop(*TILE_COLUMNS)
-
-
-def tile_for_kernel(
-    left: DataFrame, right: DataFrame, on: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Partition two tables by ``on`` and `TILE_COLUMNS`, for a matrix product on each tile.
-
-    A tile has a bounded number of rows, and two rows with the same key meet in exactly one tile.
-    """
-    load = _measure(left, right, on)
-    work = load.input_rows * _KERNEL_ROW_COST + load.work / _KERNEL_PAIRS_PER_ROW
-    return _tiles(left, right, on, load._replace(work=work), _KERNEL_TILE_FACTOR)
-
-
-def co_occurrences(
-    rows: DataFrame, within: Sequence[str], member: str, by: Sequence[str] = ()
-) -> DataFrame:
-    """Match the members of each group with each other, for an aggregation by member pair.
-
-    This is the product of a sparse matrix with its transpose. Only one triangle is computed: the
-    columns outside ``by`` and ``within`` come back with the suffixes ``_a`` and ``_b``, where
-    member a is the lower. A large group is spread over many tasks, see `expanding_join`.
-    """
-    on = [*by, *within]
-    values = [name for name in rows.columns if name not in on]
-    side_a, side_b = (
-        rows.withColumnsRenamed({name: f"{name}_{side}" for name in values}) for side in "ab"
-    )
-    matched = expanding_join(side_a, side_b, on, [*by, f"{member}_a"])
-    return matched.where(f"{member}_a < {member}_b")
-
-
-class _Load(NamedTuple):
-    """Per-key row counts of a join's two sides, and their totals."""
-
-    sizes: DataFrame
-    input_rows: int
-    largest_side: int
-    right_bytes: int
-    work: float
-
-
-def _measure(left: DataFrame, right: DataFrame, on: Sequence[str]) -> _Load:
-    sizes = (
-        left.selectExpr(*on, "1L AS _left", "0L AS _right", "0L AS _bytes")
-        .union(right.selectExpr(*on, "0L", "1L", row_bytes(right)))
-        .groupBy(*on)
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("_left", "_right", "_bytes")))
-    )
-    totals = sizes.selectExpr(
-        "sum(_left + _right)",
-        "max(greatest(_left, _right))",
-        "sum(_bytes)",
-        "sum(double(_left) * _right + _left + _right)",
-    ).first()
-    return _Load(sizes, *(total or 0 for total in totals))
-
-
-def _tiles(
-    left: DataFrame, right: DataFrame, on: Sequence[str], load: _Load, widen: int = 1
-) -> tuple[DataFrame, DataFrame]:
-    spark, on = left.sparkSession, list(on)
-    side = max(Limits.of(spark).tile_rows * widen, load.input_rows // _MOST_TILED_KEYS)
-    if load.largest_side <= side:
-        # Always 0. A literal would be folded out of the join keys and cost a second shuffle.
-        single_tile = dict.fromkeys(TILE_COLUMNS, F.expr(f"pmod(hash({on[0]}), 1)"))
-        left, right = left.withColumns(single_tile), right.withColumns(single_tile)
-    else:
-        grid = load.sizes.where(f"greatest(_left, _right) > {side}").selectExpr(
-            *on,
-            f"int(ceil(_left / {side})) AS _left_parts",
-            f"int(ceil(_right / {side})) AS _right_parts",
-        )
-        grid = F.broadcast(materialize(grid))
-        left = _scatter(left.join(grid, on, "left"), "_left_parts", "_left_part")
-        right = _scatter(right.join(grid, on, "left"), "_right_parts", "_right_part")
-        left = _repeat(left, "_right_parts", "_right_part")
-        right = _repeat(right, "_left_parts", "_left_part")
-    tasks, keys = tasks_for(spark, load.work), [*on, *TILE_COLUMNS]
-    return left.repartition(tasks, *keys), right.repartition(tasks, *keys)
-
-
-def _scatter(rows: DataFrame, parts: str, part: str) -> DataFrame:
+def scatter(rows: DataFrame, parts: str, part: str) -> DataFrame:
     """Send each row to one of ``parts`` parts, by content so that a retried task agrees."""
     chosen = F.expr(f"int(pmod(xxhash64(*), coalesce({parts}, 1)))")
     return rows.withColumn(part, chosen).drop(parts)
 
 
-def _repeat(rows: DataFrame, parts: str, part: str) -> DataFrame:
+def replicate(rows: DataFrame, parts: str, part: str) -> DataFrame:
     """Copy each row to all of ``parts`` parts."""
     every = F.expr(f"explode(sequence(0, coalesce({parts}, 1) - 1))")
     return rows.withColumn(part, every).drop(parts)

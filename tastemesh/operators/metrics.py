@@ -48,19 +48,9 @@ def precision_recall(lists: DataFrame, truth: DataFrame, by: Sequence[str] = ())
 
     Every rated item is relevant, whatever its rating.
     """
-    user = [*_shared(by, truth), "user_id"]
-    relevant = truth.groupBy(*user).agg(F.expr("count(*) AS relevant"))
-    listed = (
-        lists.select(*by, "user_id", "item_id")
-        .join(truth.select(*user, "item_id", "rating"), [*user, "item_id"], "left")
-        .groupBy(*by, "user_id")
-        .agg(F.expr("count(*) AS recommended"), F.expr("count(rating) AS hits"))
-    )
-    counts = [F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in ("recommended", "relevant", "hits")]
-    totals = listed.join(relevant, user).groupBy(*by).agg(F.expr("count(*) AS n_users"), *counts)
-    return totals.selectExpr(
-        "*", "try_divide(hits, recommended) AS precision", "try_divide(hits, relevant) AS recall"
-    )
+    pair = [*_shared(by, truth), "user_id", "item_id"]
+    marked = lists.select(*by, "user_id", "item_id").join(truth, pair, "left")
+    return _hit_ratios(marked, truth, by)
 
 
 def listed_items(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -97,7 +87,7 @@ def evaluate(
     kept = materialize(top_n(entries, n, [*by, "alone"]))
     lists = kept.where("alone IS NULL")
     errors = error_totals(kept.where("alone IS NOT NULL"), by)
-    return side_by_side([errors, precision_recall(lists, truth, by), listed_items(lists, by)], by)
+    return side_by_side([errors, _hit_ratios(lists, truth, by), listed_items(lists, by)], by)
 
 
 def side_by_side(tables: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
@@ -126,5 +116,19 @@ def name_list_length(table: DataFrame, n: int | str = LIST_LENGTH) -> DataFrame:
     return table.withColumnsRenamed({name: f"{name}_at_{n}" for name in ("precision", "recall")})
 
 
+def _hit_ratios(lists: DataFrame, truth: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`precision_recall` of lists in which every hit has its ``rating``."""
+    user = [*_shared(by, truth), "user_id"]
+    relevant = truth.groupBy(*user).agg(F.expr("count(*) AS relevant"))
+    listed = lists.groupBy(*by, "user_id").agg(
+        F.expr("count(*) AS recommended"), F.expr("count(rating) AS hits")
+    )
+    counts = [F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in ("recommended", "relevant", "hits")]
+    totals = listed.join(relevant, user).groupBy(*by).agg(F.expr("count(*) AS n_users"), *counts)
+    return totals.selectExpr(
+        "*", "try_divide(hits, recommended) AS precision", "try_divide(hits, relevant) AS recall"
+    )
+
+
 def _shared(by: Sequence[str], truth: DataFrame) -> list[str]:
     return [name for name in by if name in truth.columns]

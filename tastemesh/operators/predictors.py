@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.columns import rounded
 from tastemesh.operators.deviations import rating_polarity, similarity_deviations
-from tastemesh.operators.joins import expanding_join, lookup_join
+from tastemesh.operators.joins import lookup_join
+from tastemesh.operators.products import expanding_join, sum_matches
 from tastemesh.runtime.limits import Limits
 from tastemesh.runtime.scratch import materialize, stored
 
@@ -183,12 +184,9 @@ def _rater_hops(
 ) -> _Hops:
     """Hops from a user to another rater of the same items, and on to that rater's items."""
     raters = middle.selectExpr(*scope, "item_id", "user_id AS via", "rating AS their_rating")
-    links = (
-        expanding_join(asking, raters, [*scope, "item_id"], [*scope, "user_id"])
-        .where("user_id != via")
-        .groupBy(*scope, "user_id", "via")
-        .agg(F.expr("count(*) AS weight"), F.expr("sum(rating - their_rating) AS total"))
-        .selectExpr("*", "false AS own")
+    sums = ["count(*) AS weight", "sum(rating - their_rating) AS total", "false AS own"]
+    links = sum_matches(
+        asking, raters, [*scope, "item_id"], [*scope, "user_id"], ["via"], sums, "user_id != via"
     )
     to_themselves = (
         asking.select(*scope, "user_id")
@@ -204,12 +202,8 @@ def _rater_hops(
 def _item_hops(ratings: DataFrame, asking: DataFrame, middle: DataFrame, scope: list[str]) -> _Hops:
     """Hops from a user to a popular item, and on to the items that are rated along with it."""
     popular = middle.selectExpr(*scope, "user_id", "item_id AS via", "rating AS via_rating")
-    links = (
-        expanding_join(ratings, popular, [*scope, "user_id"], [*scope, "item_id"])
-        .groupBy(*scope, "via", "item_id")
-        .agg(F.expr("count(*) AS weight"), F.expr("sum(rating - via_rating) AS total"))
-        .selectExpr("*", "false AS own")
-    )
+    sums = ["count(*) AS weight", "sum(rating - via_rating) AS total", "false AS own"]
+    links = sum_matches(ratings, popular, [*scope, "user_id"], [*scope, "item_id"], ["via"], sums)
     first = asking.selectExpr(
         *scope, "user_id", "item_id AS via", "1L AS weight", "rating AS total", "false AS own"
     )
@@ -236,16 +230,17 @@ def _evidence(
     hops: _Hops, by: Sequence[str], targets: DataFrame | None, apart: Sequence[str] = ()
 ) -> DataFrame:
     last = hops.last.withColumnsRenamed({c: f"last_{c}" for c in ("weight", "total", "own")})
+    sums = [
+        "sum(weight * last_weight) AS evidence",
+        "sum(total * last_weight + weight * last_total) AS total",
+        "bool_or(own OR last_own) AS rated",
+    ]
     if targets is None:
-        paths = expanding_join(hops.first, last, hops.on, [*by, "user_id"])
+        summed = sum_matches(hops.first, last, hops.on, [*by, "user_id"], ["item_id"], sums)
     else:
         paths = _paths_to_targets(hops._replace(last=last), targets, by)
-    sums = paths.groupBy(*by, "user_id", "item_id", *apart).agg(
-        F.expr("sum(weight * last_weight) AS evidence"),
-        F.expr("sum(total * last_weight + weight * last_total) AS total"),
-        F.expr("bool_or(own OR last_own) AS rated"),
-    )
-    return sums.where("NOT rated").drop("rated")
+        summed = paths.groupBy(*by, "user_id", "item_id", *apart).agg(*map(F.expr, sums))
+    return summed.where("NOT rated").drop("rated")
 
 
 def _paths_to_targets(hops: _Hops, targets: DataFrame, by: Sequence[str]) -> DataFrame:

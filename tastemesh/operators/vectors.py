@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.arrow import Output, collect_if_small, map_chunks, map_cogroups
 from tastemesh.functions.columns import vector_fault, vector_norm
-from tastemesh.operators.joins import TILE_COLUMNS, tile_for_kernel
+from tastemesh.operators.products import TILE_COLUMNS, tile_for_kernel
 from tastemesh.runtime.scratch import materialize
 
 USER_VECTOR_SIZE = 120

@@ -72,7 +72,7 @@ class SumStore:
         self.table = table
 
     def add(self, batch: int, differences: Callable[[], DataFrame]) -> None:
-        """Add rows of differences, one per key, to the sums of those keys."""
+        """Add rows of differences to the sums of their keys."""
 
         def changes() -> DataFrame:
             added, keys = materialize(differences()), list(self.table.keys)

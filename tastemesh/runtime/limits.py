@@ -31,7 +31,7 @@ class Limits:
     broadcast_bytes: int = 64 * 2**20
     group_rows: int = 100_000
     tile_rows: int = 1024
-    task_rows: int = 4_000_000
+    task_rows: int = 1_000_000
     fan_out: int = 256
 
     @classmethod

@@ -42,7 +42,7 @@ class KeyedTable:
 
         Args:
             before: Read the table as it was before this batch.
-            matching: Distinct values of some key columns. Only their rows are read and merged.
+            matching: Values of some key columns. Only their rows are read and merged.
         """
 
         def visible(kind: str) -> list[int]:

@@ -5,8 +5,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tastemesh.runtime import files
-from tastemesh.runtime.limits import SETTING_PREFIX
 from tastemesh.runtime.session import get_session
+from tests.helpers import with_limits
 
 # Limits so low that a handful of rows takes every plan that is meant for huge or skewed tables.
 TIGHT_LIMITS = {"broadcast_bytes": 0, "group_rows": 12, "tile_rows": 2, "fan_out": 3}
@@ -28,10 +28,7 @@ def spark():
 @pytest.fixture(scope="session")
 def tight(spark):
     """A session in which nothing is small enough to broadcast and most groups are hot."""
-    session = spark.newSession()
-    for name, value in TIGHT_LIMITS.items():
-        session.conf.set(SETTING_PREFIX + name, value)
-    return session
+    return with_limits(spark, **TIGHT_LIMITS)
 
 
 @pytest.fixture(params=["spark", "tight"], ids=["small_plans", "large_plans"])

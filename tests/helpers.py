@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tastemesh.runtime.limits import SETTING_PREFIX
+
 RATED = "user_id bigint, item_id bigint, rating double"
 TIMED = f"{RATED}, ts_ms bigint"
 PREDICTED = "user_id bigint, item_id bigint, prediction double"
@@ -31,6 +33,14 @@ def table(spark, schema, rows):
     return spark.createDataFrame(arrow, struct).coalesce(2)
 
 
+def with_limits(spark, **limits):
+    """A new session with other size limits."""
+    session = spark.newSession()
+    for name, value in limits.items():
+        session.conf.set(SETTING_PREFIX + name, value)
+    return session
+
+
 def flat(histories):
     """``{user: {item: rating}}`` as rows."""
     return [(u, i, float(r)) for u, items in histories.items() for i, r in items.items()]

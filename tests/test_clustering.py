@@ -5,7 +5,7 @@ from tastemesh.operators import canopy, kmeans
 from tastemesh.operators.canopy import Radii
 from tastemesh.plans.clustering import cluster_users
 from tests import brute_force
-from tests.helpers import CENTERS, VECTORS, assert_rows, rows, table
+from tests.helpers import CENTERS, VECTORS, assert_rows, rows, table, with_limits
 
 # A textbook exercise: eight points in the plane, numbered from 1, and three starting centers.
 POINTS = list(enumerate([[2, 10], [2, 5], [8, 4], [5, 8], [7, 5], [6, 4], [1, 2], [4, 9]], 1))
@@ -65,8 +65,7 @@ def test_without_centers_nothing_is_assigned(spark):
 
 
 def test_each_data_set_stops_by_itself_when_sums_are_merged_in_tasks(spark):
-    session = spark.newSession()
-    session.conf.set("spark.tastemesh.broadcast_bytes", 2000)
+    session = with_limits(spark, broadcast_bytes=2000)
     sets = [np.random.default_rng(seed).normal(size=(40, 2)) for seed in (1, 2)]
     given = [(n, user, p) for n, points in enumerate(sets) for user, p in enumerate(points.tolist())]
     found = kmeans.kmeans(

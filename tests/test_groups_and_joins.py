@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemesh.operators.groups import find_hot_keys, over_groups, top_per_group
-from tastemesh.operators.joins import co_occurrences, expanding_join, lookup_join
-from tastemesh.runtime.limits import SETTING_PREFIX
-from tests.helpers import assert_rows, rows, table
+from tastemesh.operators.joins import lookup_join
+from tastemesh.operators.products import expanding_join, sum_co_occurrences, sum_matches
+from tests.helpers import assert_rows, rows, table, with_limits
 
 SCHEMA = "key bigint, serial bigint, value bigint"
 
@@ -78,14 +78,27 @@ def test_expanding_join_equals_a_plain_join(either):
     assert_rows(rows(found), rows(left.join(right, "key")))
 
 
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"broadcast_bytes": 0}, {"broadcast_bytes": 0, "tile_rows": 3, "task_rows": 150}],
+    ids=["broadcast", "packed", "packed_and_tiled"],
+)
+def test_summed_matches_equal_a_plain_join_and_aggregation(spark, limits):
+    session = with_limits(spark, **limits)
+    given = [(key, max(serial, 30), value) for key, serial, value in skewed_rows(8, 60)]
+    left = table(session, SCHEMA, given)
+    right = table(session, "key bigint, amount bigint, kind bigint", skewed_rows(9, 60))
+    sums = ["count(*) AS n", "sum(value * amount) AS total"]
+    found = sum_matches(left, right, ["key"], ["serial"], ["kind"], sums, "value != kind")
+    plain = left.join(right, "key").where("value != kind").groupBy("serial", "kind")
+    assert_rows(rows(found), rows(plain.agg(*map(F.expr, sums))))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
 def test_the_pairs_of_one_group_spread_over_tasks(spark, broadcast_bytes):
-    session = spark.newSession()
-    limits = {"broadcast_bytes": broadcast_bytes, "tile_rows": 20, "task_rows": 10_000}
-    for name, value in limits.items():
-        session.conf.set(SETTING_PREFIX + name, value)
+    session = with_limits(spark, broadcast_bytes=broadcast_bytes, tile_rows=20, task_rows=10_000)
     members = table(session, "key bigint, member bigint", [(7, n) for n in range(400)])
-    pairs = co_occurrences(members, ["key"], "member")
+    pairs = sum_co_occurrences(members, "key", "member", ["count(*) AS n"])
     per_task = [n for _, n in rows(pairs.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 400 * 399 // 2
     assert max(per_task) < sum(per_task) / 6
