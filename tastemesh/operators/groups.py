@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastemesh.runtime.limits import Limits
 from tastemesh.runtime.scratch import materialize, size_bound
 
-# A key is hot only if it holds more than this share of the rows, which bounds their number.
+# A key is hot only if it holds more than one in this many rows, which bounds their number.
 _MOST_HOT_KEYS = 100_000
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -18,15 +18,26 @@ Order = Sequence[Column | str]
 
 
 class HotKeys(NamedTuple):
-    """The keys whose groups are too large for one task, and into how many slices to cut them."""
+    """The keys whose groups are too large for one task. They are few enough to broadcast.
 
-    keys: DataFrame
+    Attributes:
+        table: Each hot key, with the number of ``_parts`` to cut its group into.
+        on: The key columns.
+        slices: The number of tasks that all rows together need.
+    """
+
+    table: DataFrame
+    on: list[str]
     slices: int
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of hot keys."""
-        hot, on = F.broadcast(self.keys), self.keys.columns
-        return rows.join(hot, on, "left_anti"), rows.join(hot, on, "left_semi")
+        hot = F.broadcast(self.table)
+        return rows.join(hot, self.on, "left_anti"), rows.join(hot, self.on, "left_semi")
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``_parts``, which is null for an ordinary key."""
+        return rows.join(F.broadcast(self.table), self.on, "left")
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -43,8 +54,9 @@ def keys_above(sizes: DataFrame, limit: int) -> HotKeys | None:
     bound = max(limit, total // _MOST_HOT_KEYS)
     if largest <= bound:
         return None
-    hot = materialize(sizes.where(f"size > {bound}").drop("size"))
-    return HotKeys(hot, math.ceil(total / bound))
+    on = sizes.drop("size").columns
+    hot = sizes.where(f"size > {bound}").selectExpr(*on, f"int(ceil(size / {bound})) AS _parts")
+    return HotKeys(materialize(hot), on, math.ceil(total / bound))
 
 
 def best_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:

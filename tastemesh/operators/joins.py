@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.groups import find_hot_keys
+from tastemesh.operators.groups import HotKeys, find_hot_keys
 from tastemesh.runtime.scratch import fits_broadcast, materialize
 
 
@@ -24,8 +24,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a table that has one row, or a few, for each key.
 
-    A small lookup is broadcast. With a large one, the rows of each hot key are salted over many
-    tasks and only those keys' lookup rows are repeated.
+    A lookup that is measured to be small is broadcast. A large one goes through `salted_join`.
 
     Args:
         rows: The large side. It is read again when the lookup is too large to broadcast.
@@ -37,12 +36,21 @@ def lookup_join(
     on, lookup = list(on), materialize(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    hot_keys = None if even_keys else find_hot_keys(rows, on)
+    return salted_join(rows, lookup, on, None if even_keys else find_hot_keys(rows, on), how)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    hot_keys: HotKeys | None,
+    how: str = "inner",
+) -> DataFrame:
+    """A shuffle join in which each hot key's rows are scattered and its lookup rows repeated."""
     if hot_keys is None:
-        return rows.join(lookup.hint("merge"), on, how)
-    salts = F.broadcast(hot_keys.keys.withColumn("_salts", F.lit(hot_keys.slices)))
-    salted = scatter(rows.join(salts, on, "left"), "_salts", "_salt")
-    repeated = replicate(lookup.join(salts, on, "left"), "_salts", "_salt")
+        return rows.join(lookup.hint("merge"), list(on), how)
+    salted = scatter(hot_keys.mark(rows), "_parts", "_salt")
+    repeated = replicate(hot_keys.mark(lookup), "_parts", "_salt")
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 

@@ -34,6 +34,11 @@ def rmse_mae(predictions: DataFrame, truth: DataFrame, by: Sequence[str] = ()) -
     return error_totals(predictions.join(truth.select(*pair, "rating"), pair), by)
 
 
+def mae(predictions: DataFrame, truth: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``scored`` and ``mae`` alone."""
+    return rmse_mae(predictions, truth, by).drop("rmse")
+
+
 def error_totals(matched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`rmse_mae` of rows that already hold both ``prediction`` and ``rating``."""
     return matched.groupBy(*by).agg(

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in its absolute form, with its file system."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden."""
     system, located = _locate(spark, folder)

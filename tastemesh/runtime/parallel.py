@@ -2,16 +2,20 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from tastemesh.runtime.scratch import shared_folder
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 _MOST_AT_ONCE = 4
 
 
-def in_parallel[T, R](spark: SparkSession, work: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
+def in_parallel(spark: SparkSession, work: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
     """``work`` for each input, in order. One's short stages fill the cores that another leaves."""
     shared_folder(spark)
     with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:

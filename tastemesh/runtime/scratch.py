@@ -8,6 +8,7 @@ import weakref
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemesh.runtime import files
 from tastemesh.runtime.limits import Limits, Size, row_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -22,11 +23,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out. It then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        if current is None or not current.startswith(files.qualified(spark, configured)):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or _local_folder().name)
+        context.setCheckpointDir(_local_folder().name)
     return context.getCheckpointDir()
 
 

@@ -10,6 +10,11 @@ _SETTINGS = {
     # Iterative jobs checkpoint often. Spark removes each checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Streams never drop late rows, so their state must be free to outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs repeat the same stages for every batch and iteration, so keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down plan building.

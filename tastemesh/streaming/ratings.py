@@ -1,12 +1,15 @@
 """Streams of events and ratings. Each job returns its stored result as it then stands.
 
 No row is ever dropped for being late, so these jobs set no watermark. State that Spark keeps for
-de-duplication grows with the distinct keys: use the RocksDB state store for a large feed.
+de-duplication grows with the distinct keys, so `get_session` keeps it on disk, in RocksDB.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.functions.arrow import map_chunks
 from tastemesh.functions.columns import utc_day
 from tastemesh.operators.events import score_events
 from tastemesh.operators.metrics import error_totals
@@ -46,9 +49,10 @@ def daily_item_scores(inbox: Inbox, output: str) -> DataFrame:
     """Keep ``n_events`` and ``score_sum`` per ``event_day`` and item. An event id counts once."""
     schema = "event_day date, item_id bigint, n_events bigint, score_sum bigint"
     table = KeyedTable(inbox.spark, f"{output}/totals", ["event_day", "item_id"], schema)
+    events = score_events(inbox.table("shop_events"))
+    dated = events.select("event_id", "item_id", "score", utc_day("ts_ms").alias("event_day"))
     totals = (
-        score_events(inbox.table("shop_events"))
-        .select("event_id", "item_id", "score", utc_day("ts_ms").alias("event_day"))
+        _without_nearby_copies(dated)
         .dropDuplicates(["event_id"])
         .groupBy("event_day", "item_id")
         .agg(F.expr("count(*) AS n_events"), F.expr("sum(score) AS score_sum"))
@@ -78,7 +82,7 @@ def prediction_error(inbox: Inbox, scores: DataFrame, output: str) -> DataFrame:
     table = KeyedTable(inbox.spark, f"{output}/errors", ["trial", "rating_day"], schema)
     # Joining first keeps the ratings that match no score out of the state.
     matched = (
-        usable_ratings(inbox.table("user_ratings"))
+        _without_nearby_copies(usable_ratings(inbox.table("user_ratings")).select(RATING_COLUMNS))
         .join(materialize(scores), ["user_id", "item_id"])
         .dropDuplicates(["trial", *RATING_COLUMNS])
         .withColumn("rating_day", utc_day("ts_ms"))
@@ -87,7 +91,19 @@ def prediction_error(inbox: Inbox, scores: DataFrame, output: str) -> DataFrame:
     return table.read()
 
 
-def _upsert_aggregates(table: KeyedTable):
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each task.
+
+    On a stream, ``dropDuplicates`` shuffles every row, so a flood of one row would hit one task.
+    """
+
+    def distinct(_, chunk):
+        yield chunk.group_by(chunk.column_names, use_threads=False).aggregate([])
+
+    return map_chunks(rows, [], distinct, rows.schema.toDDL())
+
+
+def _upsert_aggregates(table: KeyedTable) -> Callable[[DataFrame, int], None]:
     def apply(updated: DataFrame, batch: int) -> None:
         if batch in table.batches():
             # Spark commits a batch's state only when its rows are consumed, also on a retry.

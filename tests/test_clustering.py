@@ -67,7 +67,7 @@ def test_without_centers_nothing_is_assigned(spark):
 def test_each_data_set_stops_by_itself_when_sums_are_merged_in_tasks(spark):
     session = with_limits(spark, broadcast_bytes=2000)
     sets = [np.random.default_rng(seed).normal(size=(40, 2)) for seed in (1, 2)]
-    given = [(n, user, p) for n, points in enumerate(sets) for user, p in enumerate(points.tolist())]
+    given = [(n, *row) for n, points in enumerate(sets) for row in enumerate(points.tolist())]
     found = kmeans.kmeans(
         table(session, f"cohort int, {VECTORS}", given),
         table(session, f"cohort int, {CENTERS}", [row for row in given if row[1] < 3]),
@@ -83,7 +83,7 @@ def test_canopies_of_the_textbook_points(spark):
     given = [(setting, *point) for setting in range(3) for point in POINTS]
     radii = {(setting,): each for setting, each in enumerate(CANOPIES)}
     members = canopy.canopy_members(table(spark, f"run int, {VECTORS}", given), radii, ["run"])
-    expected = [(n, *row) for n, found in enumerate(CANOPIES.values()) for row in memberships(found)]
+    expected = [(n, *row) for n, each in enumerate(CANOPIES.values()) for row in memberships(each)]
     assert_rows(rows(members.drop("vector")), expected)
     centers = canopy.canopy_centers(members.where("run = 0"))
     means = [[3.25, 8], [4.2, 4.8], [6.5, 5.25], [5, 8], [1, 2]]

@@ -28,7 +28,7 @@ def groups_in_order(given):
 def test_hot_keys_are_found_only_above_the_limit(spark, tight):
     assert find_hot_keys(table(spark, SCHEMA, skewed_rows(1)), ["key"]) is None
     hot = find_hot_keys(table(tight, SCHEMA, skewed_rows(1)), ["key"])
-    assert sorted(rows(hot.keys)) == [(0,), (1,)]
+    assert sorted(rows(hot.table, "key")) == [(0,), (1,)]
 
 
 def test_window_columns_match_a_sequential_pass(either):
@@ -67,7 +67,8 @@ def test_top_rows_of_each_group(tight, count):
 def test_lookup_join_equals_a_plain_join(either, how):
     facts = table(either, SCHEMA, [*skewed_rows(5), (None, 99, 0)])
     lookup = table(either, "key bigint, label string", [(k, f"k{k}") for k in range(0, 30, 2)])
-    assert_rows(rows(lookup_join(facts, lookup, ["key"], how)), rows(facts.join(lookup, "key", how)))
+    found = lookup_join(facts, lookup, ["key"], how)
+    assert_rows(rows(found), rows(facts.join(lookup, "key", how)))
 
 
 def test_expanding_join_equals_a_plain_join(either):

@@ -87,7 +87,8 @@ def test_finished_trials_are_neither_lost_nor_counted_twice(spark, tmp_path, pub
         experiment(tmp_path / "stopped", 1)
     resumed = experiment(tmp_path / "stopped", 1)
     counts = [("0", 210, 150, 60, 0), ("1", 210, 150, 60, 0), ("mean", None, None, None, None)]
-    assert_rows(rows(resumed, "trial", "all_rows", "train_rows", "test_rows", "overlap_rows"), counts)
+    columns = ["trial", "all_rows", "train_rows", "test_rows", "overlap_rows"]
+    assert_rows(rows(resumed, *columns), counts)
     assert_rows(rows(resumed), rows(experiment(tmp_path / "unbroken", 2)))
 
 
@@ -104,4 +105,5 @@ def test_the_main_method_keeps_its_walks_and_finds_communities(spark, tmp_path,
     low, high = ({row[2] for row in members if row[0] // 15 == side} for side in (0, 1))
     assert not low & high
     assert max(len(items) for *_, items in members) == 3
-    assert {"vectors", "centers", "costs", "lists"} <= {p.name for p in (tmp_path / "out").iterdir()}
+    tables = {path.name for path in (tmp_path / "out").iterdir()}
+    assert {"vectors", "centers", "costs", "lists"} <= tables

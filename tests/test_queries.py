@@ -83,6 +83,7 @@ STATEMENTS = {
     "experiment_weighted": experiments.WEIGHTED_TRIALS_SQL,
     "experiment_similarity": experiments.SIMILARITY_TRIALS_SQL,
     "predict_heldout_pairs": experiments.HELDOUT_PREDICTIONS_SQL,
+    "mae": experiments.HELDOUT_ERROR_SQL,
     "unscored_pairs_audit": experiments.UNSCORED_PAIRS_SQL,
     "compare_predictors": experiments.PREDICTOR_COMPARISON_SQL,
     "recommend_from_events": recommendations.SHOPPER_LISTS_SQL,

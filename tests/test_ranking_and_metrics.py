@@ -18,7 +18,8 @@ def test_supplied_scores_keep_the_highest_finite_value(spark):
 def test_ties_go_to_the_lowest_item_and_never_lengthen_a_list(spark):
     given = table(spark, PREDICTED, [(1, 30, 4 + 1e-12), (1, 20, 4.0), (1, 10, 4.0), (1, 5, 1.0)])
     assert_rows(rows(ranking.top_n(given, 2), "rank", "item_id"), [(1, 30), (2, 10)])
-    assert_rows(rows(ranking.top_n(given, 2, tie_decimals=9), "rank", "item_id"), [(1, 10), (2, 20)])
+    nearly_equal = ranking.top_n(given, 2, tie_decimals=9)
+    assert_rows(rows(nearly_equal, "rank", "item_id"), [(1, 10), (2, 20)])
 
 
 def test_pages_put_end_to_end_give_the_whole_list(either):

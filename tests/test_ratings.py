@@ -42,7 +42,8 @@ def test_event_scores_can_be_chosen_and_enforced(spark):
 
 
 def test_activity_counts_items_and_must_exceed_the_threshold(spark):
-    implicit = events.strongest_interactions(events.score_events(table(spark, EVENT_SCHEMA, EVENTS)))
+    scored = events.score_events(table(spark, EVENT_SCHEMA, EVENTS))
+    implicit = events.strongest_interactions(scored)
     assert set(rows(ratings.filter_active_users(implicit, 2), "user_id", "n_items")) == {(1, 3)}
 
 
@@ -70,7 +71,8 @@ def test_the_earliest_four_fifths_are_train_and_ties_go_by_item(either):
 def test_decay_halves_a_rating_after_one_scale_within_its_data_set(either):
     given = [(0, 1, 1, 4, 0), (0, 2, 1, 4, 1000), (1, 1, 1, 4, 0)]
     found = ratings.time_decay(table(either, f"cohort int, {TIMED}", given), ["cohort"], 1000)
-    assert_rows(rows(found, "cohort", "user_id", "decayed"), [(0, 1, 2.0), (0, 2, 4.0), (1, 1, 4.0)])
+    expected = [(0, 1, 2.0), (0, 2, 4.0), (1, 1, 4.0)]
+    assert_rows(rows(found, "cohort", "user_id", "decayed"), expected)
 
 
 def test_preprocessing_normalizes_splits_and_decays(spark):

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tastemesh.operators import estimates, neighbors, vectors
+from tastemesh.operators.neighbor_index import approx_similar_users
 from tests import brute_force
 from tests.helpers import VECTORS, assert_rows, rows, table
 
@@ -33,7 +34,8 @@ def test_an_unknown_user_is_flagged_or_fails_by_name(spark):
 
 
 def test_search_by_id_leaves_out_only_the_user(either):
-    asked = [(1, 1, None, 9), (2, 2, None, 1), (3, 99, None, 3), (4, 1, None, 0), (5, 1, None, None)]
+    wishes = [(1, 9), (2, 1), (99, 3), (1, 0), (1, None)]
+    asked = [(n, user, None, num) for n, (user, num) in enumerate(wishes, 1)]
     found, refused = neighbors.similar_by_id(
         table(either, VECTORS, PLANE), table(either, REQUESTS, asked)
     )
@@ -72,7 +74,7 @@ def test_approximate_neighbours_reach_their_quality(spark, shape):
     if shape == "spots_and_copies":
         points = points / 4 + draw.normal(size=(15, 20))[draw.integers(15, size=1500)]
         points[1000:] = points[0]
-    found = sorted(rows(neighbors.approx_similar_users(points_table(spark, points))))
+    found = sorted(rows(approx_similar_users(points_table(spark, points))))
     user, rank, other, similarity = map(np.array, zip(*found))
     cosines = brute_force.cosines(points) - 9 * np.eye(1500)
     assert rank.tolist() == list(range(1, 11)) * 1500
@@ -82,7 +84,7 @@ def test_approximate_neighbours_reach_their_quality(spark, shape):
 
 
 def test_few_users_are_all_each_others_neighbours(spark):
-    found = neighbors.approx_similar_users(table(spark, VECTORS, PLANE))
+    found = approx_similar_users(table(spark, VECTORS, PLANE))
     expected = [(a, b) for a in range(1, 5) for b in range(1, 5) if a != b]
     assert_rows(rows(found, "user_id", "neighbor_id"), expected)
 
