@@ -1,4 +1,6 @@
-"""Column expressions shared by the operators. Each takes its operand as SQL text."""
+"""Column expressions shared by the operators. Operands are given as SQL text."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,13 +13,18 @@ SCORE_DECIMALS = 9
 DISTANCE_DECIMALS = 6
 
 
+def each_of(values: Iterable[int]) -> Column:
+    """Repeat a row once for each of some whole numbers."""
+    return F.explode(F.lit(list(values)).cast("array<int>"))
+
+
 def is_finite(value: str) -> Column:
     """True for a number that is neither null, NaN nor infinite. Spark sorts NaN above infinity."""
     return F.expr(f"(abs({value}) < double('inf')) IS TRUE")
 
 
 def rounded(value: str, decimals: int = SCORE_DECIMALS) -> Column:
-    """Round half away from zero.
+    """A number rounded to some decimals, with halves going away from zero.
 
     The built-in ``round`` makes a decimal object from every double, which costs more than
     computing a prediction does. It is kept for numbers too large to scale exactly.

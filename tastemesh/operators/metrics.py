@@ -4,11 +4,12 @@
 for every value of that column.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.functions.columns import each_of
 from tastemesh.operators.joins import lookup_join, union_all
 from tastemesh.operators.ranking import LIST_LENGTH, top_n
 from tastemesh.runtime.scratch import materialize
@@ -110,6 +111,12 @@ def side_by_side(tables: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
     )
 
 
+def one_row_each(name: str, values: Iterable[int], *tables: DataFrame) -> DataFrame:
+    """`side_by_side` by one column, with a row for each of its values even if no table has one."""
+    single_row = tables[0].sparkSession.range(0, 1, numPartitions=1)
+    return side_by_side([single_row.select(each_of(values).alias(name)), *tables], [name])
+
+
 def average_trials(trials: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``n_trials`` and the plain mean of each metric, in which every trial weighs the same."""
     means = [F.expr(f"avg({name}) AS {name}") for name in METRICS if name in trials.columns]

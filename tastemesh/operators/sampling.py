@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.functions.columns import each_of
 from tastemesh.operators.groups import top_per_group
 from tastemesh.operators.joins import lookup_join
 
@@ -17,8 +18,7 @@ def draw_cohorts(rows: DataFrame, size: int, cohorts: Iterable[int], seed: int =
     """
     if size < 1:
         raise ValueError(f"A cohort needs at least one user, not {size}.")
-    numbers = F.array(*map(F.lit, cohorts)).cast("array<int>")
-    entries = rows.select("user_id").distinct().withColumn("cohort", F.explode(numbers))
+    entries = rows.select("user_id").distinct().withColumn("cohort", each_of(cohorts))
     tickets = entries.withColumn("ticket", F.expr(f"xxhash64({seed}L, cohort, user_id)"))
     drawn = top_per_group(tickets, ["cohort"], ["ticket", "user_id"], size)
     return drawn.select("cohort", "user_id")

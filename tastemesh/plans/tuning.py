@@ -4,16 +4,17 @@ import dataclasses
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.functions.columns import DAY_MS, rounded
+from tastemesh.functions.columns import DAY_MS, each_of, rounded
 from tastemesh.operators import metrics
 from tastemesh.operators.canopy import Radii, canopy_centers, canopy_members
 from tastemesh.operators.deviations import similarity_deviations
 from tastemesh.operators.groups import over_groups
 from tastemesh.operators.joins import union_all
 from tastemesh.operators.kmeans import clustering_cost
+from tastemesh.operators.metrics import one_row_each
 from tastemesh.operators.predictors import model_evidence, predict_clustered, predict_weighted
 from tastemesh.operators.ranking import top_n
 from tastemesh.operators.ratings import Halves, halves, preprocess
@@ -22,6 +23,7 @@ from tastemesh.plans.embedding import Embedding, vectors_from_walks, walk_user_g
 from tastemesh.plans.experiments import BY_COHORT, cohort_ratings
 from tastemesh.plans.preparation import open_text_run
 from tastemesh.runtime.parallel import in_parallel
+from tastemesh.runtime.runs import RunFolder
 from tastemesh.runtime.scratch import materialize
 
 ACTIVITY_THRESHOLDS = (0, 1, 2, 5, 10, 20, 50)
@@ -29,6 +31,9 @@ SIMILARITY_PERCENTS = (0, 20, 40, 60, 80)
 DECAY_SCALES = {"day": DAY_MS, "thousand_days": 1000 * DAY_MS, "none": None}
 CANOPY_RADII = (Radii(1.0, 0.8), Radii(1.3, 1.0), Radii(1.6, 1.3), Radii(2.0, 1.6))
 LIST_LENGTHS = (1, 5, 10, 20, 50)
+WALK_LENGTHS = (20, 100)
+VECTOR_SIZES = (32, 120)
+RADIUS_PERCENTILE_PAIRS = (Radii(20, 15), RADIUS_PERCENTILES, Radii(50, 40))
 
 
 def activity_threshold_sweep(
@@ -40,7 +45,7 @@ def activity_threshold_sweep(
     # Each user is counted at one item, so that one small table per item serves all four counts.
     per_item = (
         over_groups(pairs, ["user_id"], totals)
-        .withColumn("threshold", _each(thresholds))
+        .withColumn("threshold", each_of(thresholds))
         .where("history > threshold")
         .groupBy("threshold", "item_id")
         .agg(
@@ -55,7 +60,7 @@ def activity_threshold_sweep(
         F.expr("count(*) AS n_items"),
         F.expr("sum(partners) AS pair_rows"),
     )
-    return _one_row_each("threshold", thresholds, kept).fillna(0)
+    return one_row_each("threshold", thresholds, kept).fillna(0)
 
 
 def similarity_threshold_sweep(
@@ -71,7 +76,7 @@ def similarity_threshold_sweep(
     model = materialize(model.withColumn("band", F.expr(f"CASE {passed} END")))
 
     def by_threshold(banded: DataFrame) -> DataFrame:
-        return banded.withColumn("threshold_pct", _each(percents)).where("threshold_pct <= band")
+        return banded.withColumn("threshold_pct", each_of(percents)).where("threshold_pct <= band")
 
     sizes = by_threshold(model.groupBy("band").count()).groupBy("threshold_pct")
     evidence = model_evidence(split.train, model, "sim", targets=split.test, apart=["band"])
@@ -82,7 +87,7 @@ def similarity_threshold_sweep(
         .where("prediction IS NOT NULL")
     )
     errors = metrics.rmse_mae(predictions, split.test, ["threshold_pct"])
-    return _one_row_each("threshold_pct", percents, sizes.agg(F.expr("sum(count) n_pairs")), errors)
+    return one_row_each("threshold_pct", percents, sizes.agg(F.expr("sum(count) n_pairs")), errors)
 
 
 def decay_scale_sweep(
@@ -97,13 +102,13 @@ def decay_scale_sweep(
     train, test = halves(prepared)
     scores = metrics.evaluate(predict_weighted(train, ["run"]), test, ["run"])
     name = F.lit(list(scales))[F.col("run")].alias("decay")
-    return _one_row_each("run", range(len(scales)), scores).select(name, "scored", *metrics.METRICS)
+    return one_row_each("run", range(len(scales)), scores).select(name, "scored", *metrics.METRICS)
 
 
 def canopy_threshold_sweep(vectors: DataFrame, radii: Sequence[Radii] = CANOPY_RADII) -> DataFrame:
     """The count, overlap and fit of the canopies for each ``setting``, numbered from 1."""
     by, settings = ["setting"], range(1, len(radii) + 1)
-    vectors = materialize(vectors.withColumn("setting", _each(settings)))
+    vectors = materialize(vectors.withColumn("setting", each_of(settings)))
     members = canopy_members(vectors, {(n,): each for n, each in zip(settings, radii)}, by)
     canopies = materialize(canopy_centers(members, by))
     sizes = canopies.groupBy(by).agg(
@@ -112,7 +117,7 @@ def canopy_threshold_sweep(vectors: DataFrame, radii: Sequence[Radii] = CANOPY_R
         F.expr("max(n_members) AS largest"),
     )
     costs = clustering_cost(vectors, canopies.withColumnRenamed("canopy_id", "cluster_id"), by)
-    return _one_row_each("setting", settings, sizes, costs).fillna(0)
+    return one_row_each("setting", settings, sizes, costs).fillna(0)
 
 
 def list_length_sweep(
@@ -121,9 +126,9 @@ def list_length_sweep(
     """Hits, precision, recall and reach for each row of ``trials`` and each ``list_length``."""
     by = [*trials.columns, "list_length"]
     longest = materialize(top_n(scores, max(lengths), trials.columns))
-    lists = longest.withColumn("list_length", _each(lengths)).where("rank <= list_length")
+    lists = longest.withColumn("list_length", each_of(lengths)).where("rank <= list_length")
     parts = [
-        trials.withColumn("list_length", _each(lengths)),
+        trials.withColumn("list_length", each_of(lengths)),
         metrics.precision_recall(lists, truth, by).select(*by, "hits", "precision", "recall"),
         metrics.listed_items(lists, by),
     ]
@@ -134,78 +139,82 @@ def embedding_settings_sweep(
     spark: SparkSession,
     source: str,
     output: str,
-    walk_lengths: Sequence[int] = (20, 100),
-    vector_sizes: Sequence[int] = (32, 120),
-    radius_percentiles: Sequence[Radii] = (RADIUS_PERCENTILES, Radii(50, 40)),
+    walk_lengths: Sequence[int] = WALK_LENGTHS,
+    vector_sizes: Sequence[int] = VECTOR_SIZES,
+    percentiles: Sequence[Radii] = RADIUS_PERCENTILE_PAIRS,
     base: Embedding = Embedding(),
 ) -> DataFrame:
     """The main method's mean errors over a folder of cohorts, for each combination of settings.
 
-    Radii are percentiles of each cohort's distances. ``scored`` is given too, since a setting
-    with many small clusters can reach a low error by scoring few rows. The graph is walked once:
-    a shorter walk is the beginning of a longer one.
+    Radii are ``percentiles`` of each cohort's distances. ``scored`` is given too, since a setting
+    with many small clusters can reach a low error by scoring few rows.
     """
-    grid = {"lengths": walk_lengths, "sizes": vector_sizes, "radii": radius_percentiles}
+    grid = {"lengths": walk_lengths, "sizes": vector_sizes, "radii": percentiles}
     run = open_text_run(spark, source, output, job="embedding_settings_sweep", how=base, **grid)
     split = halves(preprocess(cohort_ratings(run, source), BY_COHORT))
-    longest = dataclasses.replace(base, walk_length=max(walk_lengths))
-    _, walks = walk_user_graph(split.train, run, longest, BY_COHORT)
-    walks = walks.withColumn("walk_length", _each(walk_lengths))
+    vectors = _vectors_for_every(split.train, run, walk_lengths, vector_sizes, base)
+
+    radii = defaultdict(lambda: Radii(0, 0))
+    by_space = [*BY_COHORT, "walk_length", "vector_size"]
+    for number, chosen in enumerate(choose_radii(vectors, by_space, percentiles)):
+        radii.update({(*key, number): value for key, value in chosen.items()})
+    by, numbers = [*by_space, "radii"], range(len(percentiles))
+    clusters = cluster_vectors(vectors.withColumn("radii", each_of(numbers)), run, radii, by)
+
+    settings = {"walk_length": walk_lengths, "vector_size": vector_sizes, "radii": numbers}
+    errors = _clustered_errors(split, clusters, settings)
+    percents = (
+        F.lit([getattr(pair, name) for pair in percentiles])[F.col("radii")].alias(f"{name}_pct")
+        for name in ("loose", "tight")
+    )
+    columns = ["walk_length", "vector_size", *percents, *errors.drop(*settings).columns]
+    return run.table("report", lambda: errors.select(columns))
+
+
+def _vectors_for_every(
+    train: DataFrame, run: RunFolder, lengths: Sequence[int], sizes: Sequence[int], base: Embedding
+) -> DataFrame:
+    """Each cohort's user vectors for every ``walk_length`` and ``vector_size``.
+
+    The graph is walked once, because a shorter walk is the beginning of a longer one.
+    """
+    longest = dataclasses.replace(base, walk_length=max(lengths))
+    _, walks = walk_user_graph(train, run, longest, BY_COHORT)
+    walks = walks.withColumn("walk_length", each_of(lengths))
     walks = walks.withColumn("path", F.expr("slice(path, 1, walk_length)"))
+    by = [*BY_COHORT, "walk_length"]
 
     def learn(size: int) -> DataFrame:
         training = dataclasses.replace(base.training, vector_size=size)
-        by_length = [*BY_COHORT, "walk_length"]
-        table = run.table(f"vectors-{size}", lambda: vectors_from_walks(walks, training, by_length))
+        table = run.table(f"vectors-{size}", lambda: vectors_from_walks(walks, training, by))
         return table.withColumn("vector_size", F.lit(size))
 
-    vectors = materialize(union_all(in_parallel(spark, learn, vector_sizes)))
-    by_space = [*BY_COHORT, "walk_length", "vector_size"]
-    radii = defaultdict(lambda: Radii(0, 0))
-    for number, percentiles in enumerate(radius_percentiles):
-        chosen = choose_radii(vectors, by_space, percentiles)
-        radii.update({(*key, number): value for key, value in chosen.items()})
+    return materialize(union_all(in_parallel(run.spark, learn, sizes)))
 
-    numbers = range(len(radius_percentiles))
-    settings = {"walk_length": walk_lengths, "vector_size": vector_sizes, "radii": numbers}
+
+def _clustered_errors(
+    split: Halves, clusters: DataFrame, settings: Mapping[str, Sequence[int]]
+) -> DataFrame:
+    """The errors of each combination of settings, averaged over the cohorts that it scores."""
     by = [*BY_COHORT, *settings]
-    clusters = cluster_vectors(vectors.withColumn("radii", _each(numbers)), run, radii, by)
     train, test = (_for_every(half, settings) for half in split)
     parts = [
         test.groupBy(by).agg(F.expr("count(*) AS test_rows")),
         clusters.groupBy(by).agg(F.expr("count(DISTINCT cluster_id) AS clusters")),
         metrics.rmse_mae(predict_clustered(train, clusters, by, targets=test), test, by),
     ]
-    totals = (
-        metrics.side_by_side(parts, by)
-        .groupBy(*settings)
-        .agg(
-            F.expr("count(*) AS n_cohorts"),
-            F.expr("avg(coalesce(clusters, 0)) AS mean_clusters"),
-            F.expr("sum(test_rows) AS test_rows"),
-            F.expr("sum(scored) AS scored"),
-            F.expr("coalesce(avg(rmse) FILTER (WHERE scored > 0), -1) AS rmse"),
-            F.expr("coalesce(avg(mae) FILTER (WHERE scored > 0), -1) AS mae"),
-        )
+    cohorts = metrics.side_by_side(parts, by).groupBy(*settings)
+    return cohorts.agg(
+        F.expr("count(*) AS n_cohorts"),
+        F.expr("avg(coalesce(clusters, 0)) AS mean_clusters"),
+        F.expr("sum(test_rows) AS test_rows"),
+        F.expr("sum(scored) AS scored"),
+        F.expr("coalesce(avg(rmse) FILTER (WHERE scored > 0), -1) AS rmse"),
+        F.expr("coalesce(avg(mae) FILTER (WHERE scored > 0), -1) AS mae"),
     )
-    percent = (
-        F.lit([getattr(r, name) for r in radius_percentiles])[F.col("radii")].alias(f"{name}_pct")
-        for name in ("loose", "tight")
-    )
-    return totals.select("walk_length", "vector_size", *percent, *totals.drop(*settings).columns)
-
-
-def _each(values: Sequence[int]) -> Column:
-    return F.explode(F.lit(list(values)))
 
 
 def _for_every(rows: DataFrame, settings: Mapping[str, Sequence[int]]) -> DataFrame:
     for name, values in settings.items():
-        rows = rows.withColumn(name, _each(values))
+        rows = rows.withColumn(name, each_of(values))
     return rows
-
-
-def _one_row_each(name: str, values: Sequence[int], *results: DataFrame) -> DataFrame:
-    """The results side by side, with a row also for a value that has none."""
-    listed = results[0].sparkSession.range(0, 1, numPartitions=1).select(_each(values).alias(name))
-    return metrics.side_by_side([listed, *results], [name])

@@ -43,10 +43,11 @@ class Limits:
 
 
 class Size(NamedTuple):
-    """The row count of a table and the memory that its rows need."""
+    """The row count of a table and the memory that its rows need, or upper bounds on them."""
 
     rows: int
     bytes: int
+    exact: bool = True
 
 
 def row_bytes(frame: DataFrame) -> str:

@@ -60,7 +60,8 @@ def stored(frame: DataFrame, part_of: DataFrame | None = None) -> DataFrame:
 
     If it holds some rows and columns of the table ``part_of``, that table's size bounds its own.
     """
-    _stored.setdefault(frame, None if part_of is None else size_bound(part_of))
+    bound = None if part_of is None else size_bound(part_of)
+    _stored.setdefault(frame, bound and bound._replace(exact=False))
     return frame
 
 
@@ -70,13 +71,15 @@ def size_bound(frame: DataFrame) -> Size | None:
 
 
 def measure(frame: DataFrame) -> Size:
-    """The `size_bound` of a table or, failing that, its size as counted by a job."""
-    return size_bound(frame) or Size(*frame.select(_size_columns(frame)).first())
+    """The exact size of a table. A job counts it unless it is known."""
+    known = size_bound(frame)
+    return known if known and known.exact else Size(*frame.select(_size_columns(frame)).first())
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a table and tell whether it may be copied to every executor."""
-    return measure(frame).bytes <= Limits.of(frame.sparkSession).broadcast_bytes
+    limit, bound = Limits.of(frame.sparkSession).broadcast_bytes, size_bound(frame)
+    return (bound is not None and bound.bytes <= limit) or measure(frame).bytes <= limit
 
 
 def _size_columns(frame: DataFrame) -> list[Column]:

@@ -1,14 +1,21 @@
 """Reading a folder as a stream, and running a job on its batches."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tastemesh.sources.keyed import KeyedTable
 from tastemesh.sources.lines import name_lines
 from tastemesh.sources.tables import SCHEMAS
 
+BatchJob = Callable[[DataFrame, int], None]
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -20,12 +27,15 @@ class Inbox:
         files_per_batch: The most files in one batch. By default, all that have arrived.
         every: How often to look for new files, such as ``"5 minutes"``. By default a job takes
             what has arrived and ends, and its next start carries on from there.
+        state_partitions: The partitions of a job's state, which its first start fixes for good.
+            By default, the session's shuffle partitions.
     """
 
     spark: SparkSession
     folder: str
     files_per_batch: int | None = None
     every: str | None = None
+    state_partitions: int | None = None
 
     def table(self, name: str) -> DataFrame:
         """Parquet files with the declared schema of an input table."""
@@ -35,15 +45,39 @@ class Inbox:
         """Text files, as ``file, line``."""
         return name_lines(self._reader().text(self.folder))
 
-    def run(self, stream: DataFrame, output: str, apply: Callable[[DataFrame, int], object]):
-        """Call ``apply(rows, batch)`` with the new or updated rows of each batch of a stream.
+    def run(self, stream: DataFrame, output: str, apply: BatchJob) -> None:
+        """Call ``apply(rows, batch)`` with each batch of a stream.
 
-        Progress and state are kept in ``<output>/progress``. After a stop, Spark offers the
-        unfinished batch again, with the same number and rows.
+        Progress is kept in ``<output>/progress``. After a stop, Spark offers the unfinished batch
+        again, with the same number and rows.
         """
+        self._start(stream, output, apply, partitions=None).awaitTermination()
+
+    def keep_aggregates(self, aggregates: DataFrame, output: str, table: KeyedTable) -> None:
+        """Run a streaming aggregation, and upsert the rows that each batch updates into a table."""
+
+        def apply(updated: DataFrame, batch: int) -> None:
+            if batch in table.batches():
+                # Spark commits a batch's state only when its rows are consumed, also on a retry.
+                updated.write.format("noop").mode("append").save()
+            else:
+                table.upsert(batch, lambda: updated)
+
+        self._start(aggregates, output, apply, self.state_partitions).awaitTermination()
+
+    def _start(
+        self, stream: DataFrame, output: str, apply: BatchJob, partitions: int | None
+    ) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
-        writer.option("checkpointLocation", f"{output}/progress").start().awaitTermination()
+        # A stream has no option for this. It copies the session's setting as it starts.
+        with _starting:
+            usual = self.spark.conf.get(_PARTITIONS)
+            self.spark.conf.set(_PARTITIONS, partitions or usual)
+            try:
+                return writer.option("checkpointLocation", f"{output}/progress").start()
+            finally:
+                self.spark.conf.set(_PARTITIONS, usual)
 
     def _reader(self) -> DataStreamReader:
         reader = self.spark.readStream.option("recursiveFileLookup", True)

@@ -4,8 +4,6 @@ No row is ever dropped for being late, so these jobs set no watermark. State tha
 de-duplication grows with the distinct keys, so `get_session` keeps it on disk, in RocksDB.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +55,7 @@ def daily_item_scores(inbox: Inbox, output: str) -> DataFrame:
         .groupBy("event_day", "item_id")
         .agg(F.expr("count(*) AS n_events"), F.expr("sum(score) AS score_sum"))
     )
-    inbox.run(totals, output, _upsert_aggregates(table))
+    inbox.keep_aggregates(totals, output, table)
     return table.read()
 
 
@@ -87,7 +85,7 @@ def prediction_error(inbox: Inbox, scores: DataFrame, output: str) -> DataFrame:
         .dropDuplicates(["trial", *RATING_COLUMNS])
         .withColumn("rating_day", utc_day("ts_ms"))
     )
-    inbox.run(error_totals(matched, table.keys), output, _upsert_aggregates(table))
+    inbox.keep_aggregates(error_totals(matched, table.keys), output, table)
     return table.read()
 
 
@@ -101,14 +99,3 @@ def _without_nearby_copies(rows: DataFrame) -> DataFrame:
         yield chunk.group_by(chunk.column_names, use_threads=False).aggregate([])
 
     return map_chunks(rows, [], distinct, rows.schema.toDDL())
-
-
-def _upsert_aggregates(table: KeyedTable) -> Callable[[DataFrame, int], None]:
-    def apply(updated: DataFrame, batch: int) -> None:
-        if batch in table.batches():
-            # Spark commits a batch's state only when its rows are consumed, also on a retry.
-            updated.write.format("noop").mode("append").save()
-        else:
-            table.upsert(batch, lambda: updated)
-
-    return apply

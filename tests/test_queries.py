@@ -327,7 +327,7 @@ def test_each_trials_metrics_follow_from_its_users(result, duck):
 @checks("embedding_settings_sweep")
 def test_wider_radii_give_fewer_clusters_and_score_more_rows(result, duck):
     settings = {row[:3]: row[4:] for row in result}
-    assert len(settings) == len(result) == 8
+    assert len(settings) == len(result) == 2 * 2 * 3
     unclustered = duck.sql(experiments.WEIGHTED_TRIALS_SQL).sum("test_rows, scored").fetchall()[0]
     for cohorts, _, test_rows, scored, rmse, mae in settings.values():
         assert (cohorts, test_rows) == (10, unclustered[0])

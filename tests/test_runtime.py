@@ -4,7 +4,7 @@ from unittest.mock import Mock
 import pytest
 
 from tastemesh.runtime import files, scratch
-from tastemesh.runtime.limits import Limits, tasks_for
+from tastemesh.runtime.limits import Limits, Size, tasks_for
 from tastemesh.runtime.runs import RunFolder, RunMismatchError
 from tests.helpers import rows, table
 
@@ -36,8 +36,8 @@ def test_materialize_runs_once_and_knows_the_size(spark):
 
 def test_an_empty_table_has_size_zero(spark):
     nothing = spark.range(5).groupBy("id").count().where("count > 1")
-    assert scratch.size_bound(scratch.materialize(nothing)) == (0, 0)
-    assert scratch.size_bound(scratch.materialize(nothing.limit(0))) == (0, 0)
+    assert scratch.size_bound(scratch.materialize(nothing)) == Size(0, 0)
+    assert scratch.size_bound(scratch.materialize(nothing.limit(0))) == Size(0, 0)
 
 
 def test_tasks_follow_the_rows_produced(spark):
