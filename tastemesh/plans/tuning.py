@@ -87,7 +87,8 @@ def similarity_threshold_sweep(
         .where("prediction IS NOT NULL")
     )
     errors = metrics.rmse_mae(predictions, split.test, ["threshold_pct"])
-    return one_row_each("threshold_pct", percents, sizes.agg(F.expr("sum(count) n_pairs")), errors)
+    pairs = sizes.agg(F.expr("sum(count) AS n_pairs"))
+    return one_row_each("threshold_pct", percents, pairs, errors).fillna(0, ["n_pairs"])
 
 
 def decay_scale_sweep(

@@ -101,8 +101,9 @@ def test_distance_percentiles_are_within_half_a_point(spark, users):
         assert 100 * np.mean(apart <= distance + 1e-6) >= pct - 0.5
 
 
-def test_one_vector_has_no_distances(spark):
-    assert rows(estimates.approx_distance_quantiles(table(spark, VECTORS, PLANE[:1]), [50])) == []
+@pytest.mark.parametrize("given", [[], PLANE[:1]])
+def test_fewer_than_two_vectors_have_no_distances(spark, given):
+    assert rows(estimates.approx_distance_quantiles(table(spark, VECTORS, given), [50])) == []
 
 
 def test_degrees_are_estimated_around_a_best_seller(tight):
