@@ -154,8 +154,8 @@ def model_evidence(
 class _Hops(NamedTuple):
     """The two halves of all paths, which meet ``on`` the given columns.
 
-    A hop marked ``own`` carries no weight. It leads users to the items that they rated, so that
-    the final aggregation can leave those out without another join.
+    A hop from a user or an item to itself is marked ``own``. Such hops lead users to exactly the
+    items that they rated, so the final aggregation can leave those out without another join.
     """
 
     first: DataFrame
@@ -184,25 +184,18 @@ def _rater_hops(
 ) -> _Hops:
     """Hops from a user to another rater of the same items, and on to that rater's items."""
     raters = middle.selectExpr(*scope, "item_id", "user_id AS via", "rating AS their_rating")
-    sums = ["count(*) AS weight", "sum(rating - their_rating) AS total", "false AS own"]
-    links = sum_matches(
-        asking, raters, [*scope, "item_id"], [*scope, "user_id"], ["via"], sums, "user_id != via"
-    )
-    to_themselves = (
-        asking.select(*scope, "user_id")
-        .distinct()
-        .selectExpr("*", "user_id AS via", "0L AS weight", "0D AS total", "true AS own")
-    )
+    sums = ["count(*) AS weight", "sum(rating - their_rating) AS total", "user_id = via AS own"]
+    links = sum_matches(asking, raters, [*scope, "item_id"], [*scope, "user_id"], ["via"], sums)
     last = ratings.selectExpr(
         *scope, "user_id AS via", "item_id", "1L AS weight", "rating AS total", "false AS own"
     )
-    return _Hops(materialize(links.unionByName(to_themselves)), last, [*scope, "via"])
+    return _Hops(materialize(links), last, [*scope, "via"])
 
 
 def _item_hops(ratings: DataFrame, asking: DataFrame, middle: DataFrame, scope: list[str]) -> _Hops:
     """Hops from a user to a popular item, and on to the items that are rated along with it."""
     popular = middle.selectExpr(*scope, "user_id", "item_id AS via", "rating AS via_rating")
-    sums = ["count(*) AS weight", "sum(rating - via_rating) AS total", "false AS own"]
+    sums = ["count(*) AS weight", "sum(rating - via_rating) AS total", "item_id = via AS own"]
     links = sum_matches(ratings, popular, [*scope, "user_id"], [*scope, "item_id"], ["via"], sums)
     first = asking.selectExpr(
         *scope, "user_id", "item_id AS via", "1L AS weight", "rating AS total", "false AS own"
