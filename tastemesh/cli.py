@@ -18,11 +18,11 @@ from tastemesh.plans import (
     incremental,
     preparation,
     recommending,
+    serving,
     tuning,
 )
 from tastemesh.queries.catalog import all_queries
 from tastemesh.runtime.session import get_session
-from tastemesh.sources import models
 from tastemesh.streaming import clusters, ratings, recommendations
 from tastemesh.streaming.inbox import Inbox
 
@@ -48,9 +48,11 @@ COMMANDS: dict[str, Callable] = {
     "experiment-clustered": experiments.experiment_clustered,
     "sweep-embedding": tuning.embedding_settings_sweep,
     "embed-users": embedding.embed_users,
-    "publish-vectors": embedding.publish_vectors,
-    "save-model": embedding.save_user_model,
-    "load-models": models.load_models,
+    "publish-vectors": serving.publish_vectors,
+    "save-model": serving.save_user_model,
+    "load-models": serving.load_saved_models,
+    "similar-by-id": serving.similar_by_id,
+    "similar-by-vector": serving.similar_by_vector,
     "cluster-users": clustering.cluster_users,
     "kmeans": clustering.kmeans_from_centers,
     "recommend-from-events": recommending.recommend_from_events,
@@ -78,6 +80,7 @@ _ARGUMENTS = {
     "vectors": {"help": "Parquet table of user_id and vector"},
     "centers": {"help": "Parquet table of cluster_id and center"},
     "scores": {"help": "Parquet table of trial, user_id, item_id and prediction"},
+    "requests": {"help": "Parquet table of request_id, user_id, vector and num"},
     "inbox": {"help": "folder in which files arrive"},
     "path": {"help": "folder for the new model"},
     "root": {"help": "folder that holds the model folders"},
@@ -89,8 +92,6 @@ _ARGUMENTS = {
     "single_file": {"action": "store_true", "help": "write one file, through one task"},
     "cohort_size": {"type": int, "help": "users in a cohort"},
     "count": {"type": int, "help": "number of cohorts"},
-    "trials": {"type": int, "help": "number of trials"},
-    "cohorts_per_pass": {"type": int, "help": "trials that run, and are stored, together"},
     "seed": {"type": int, "help": "seed of the random draws"},
     "decay_scale_ms": {"type": int, "help": "age at which a rating is halved"},
     "radii": {"type": float, "nargs": 2, "metavar": ("LOOSE", "TIGHT"), "help": "canopy radii"},
@@ -148,11 +149,17 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
         elif name in _ARGUMENTS:
             option = f"--{name.replace('_', '-')}"
             parser.add_argument(option, default=parameter.default, **_ARGUMENTS[name])
-    if "vectors" in parameters:
+    if "vectors" in parameters and "size" not in parameters:
         parser.add_argument("--size", default=USER_VECTOR_SIZE, **_ARGUMENTS["size"])
     if "inbox" in parameters:
         parser.add_argument("--every", help="keep running, with a batch every e.g. '5 minutes'")
         parser.add_argument("--files-per-batch", type=int, help="most files in one batch")
+    if "trials" in parameters:
+        usual = parameters["trials"].default
+        add = parser.add_argument_group("how trials are run").add_argument
+        add("--trials", type=int, default=usual.count, help="number of trials")
+        add("--decay-scale-ms", default=usual.decay_scale_ms, **_ARGUMENTS["decay_scale_ms"])
+        add("--trials-per-pass", type=int, default=usual.per_pass, help="trials stored together")
     if "settings" in parameters:
         usual = embedding.Embedding()
         add = parser.add_argument_group("how user vectors are learned").add_argument
@@ -170,7 +177,7 @@ def _value(spark: SparkSession, name: str, arguments: argparse.Namespace) -> obj
     match name:
         case "spark":
             return spark
-        case "rows" | "events":
+        case "rows" | "events" | "requests":
             return spark.read.parquet(given)
         case "scores":
             return current_scores(spark.read.parquet(given), ["trial"])
@@ -178,6 +185,8 @@ def _value(spark: SparkSession, name: str, arguments: argparse.Namespace) -> obj
             return usable_vectors(spark.read.parquet(given), arguments.size, name.removesuffix("s"))
         case "inbox":
             return Inbox(spark, given, arguments.files_per_batch, arguments.every)
+        case "trials":
+            return experiments.Trials(given, arguments.decay_scale_ms, arguments.trials_per_pass)
         case "radii":
             return given and Radii(*given)
         case "settings":

@@ -13,6 +13,7 @@ from tastemesh.operators.deviations import ordered_pairs, pair_changes
 from tastemesh.operators.events import score_events, strongest_interactions
 from tastemesh.operators.kmeans import update_centers
 from tastemesh.operators.ratings import RATING_COLUMNS, current_ratings
+from tastemesh.runtime.runs import RunFolder
 from tastemesh.runtime.scratch import materialize, stored
 from tastemesh.sources.keyed import KeyedTable
 
@@ -90,11 +91,11 @@ class DeviationStore(SumStore):
         schema = "item_id_a bigint, item_id_b bigint, support bigint, difference double"
         super().__init__(KeyedTable(spark, folder, ["item_id_a", "item_id_b"], schema))
 
-    def apply(self, batch: int, changed: DataFrame, ratings: RatingStore) -> None:
-        """Update the pairs that the ``changed`` ratings of a batch take part in."""
+    def apply(self, batch: int, ratings: RatingStore) -> None:
+        """Update the pairs that the ratings changed by a batch take part in."""
 
         def differences() -> DataFrame:
-            revalued = changed.where("rating IS DISTINCT FROM previous")
+            revalued = ratings.table.changes(batch).where("rating IS DISTINCT FROM previous")
             histories = ratings.table.read(batch + 1, revalued.select("user_id").distinct())
             marked = histories.join(revalued.selectExpr(*_PAIR, "true AS new"), _PAIR, "left")
             return pair_changes(
@@ -190,28 +191,39 @@ def load_month() -> Column:
 def upsert_event_ratings(events: DataFrame, output: str) -> DataFrame:
     """Merge each month's events into ``<output>/ratings``, and return that table.
 
-    A month is merged once, so run the job on months that are complete.
+    A later run skips the merged months, and merges the newest again if it has gained a load date.
     """
-    store = RatingStore.of_events(events.sparkSession, f"{output}/ratings")
-    for month, batch in _months(events):
-        store.merge(month, batch)
+    run = RunFolder.open(events.sparkSession, output, job="upsert_event_ratings")
+    store = RatingStore.of_events(run.spark, run.path("ratings"))
+    for batch, month in _months(events):
+        store.merge(batch, month)
     return store.table.read().drop("previous")
 
 
 def update_item_deviations(rows: DataFrame, output: str) -> DataFrame:
-    """Apply each complete month's ratings to ``ratings`` and ``model``, and return the model."""
-    ratings = RatingStore.of_ratings(rows.sparkSession, f"{output}/ratings")
-    model = DeviationStore(rows.sparkSession, f"{output}/model")
-    for month, batch in _months(rows):
-        model.apply(month, ratings.merge(month, batch), ratings)
+    """Apply each month's ratings to the tables ``ratings`` and ``model``, and return the model.
+
+    A later run carries on as `upsert_event_ratings` does.
+    """
+    run = RunFolder.open(rows.sparkSession, output, job="update_item_deviations")
+    ratings = RatingStore.of_ratings(run.spark, run.path("ratings"))
+    model = DeviationStore(run.spark, run.path("model"))
+
+    def catch_up() -> None:
+        for batch in sorted(set(ratings.table.batches()) - set(model.table.batches())):
+            model.apply(batch, ratings)
+
+    for batch, month in _months(rows):
+        ratings.merge(batch, month)
+        catch_up()
     return model.read()
 
 
 def _months(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Each month's rows, oldest first, chosen by a date range that reaches the scan."""
-    spans = rows.groupBy(load_month().alias("month")).agg(F.min("load_date"), F.max("load_date"))
-    for month, first, last in sorted(spans.collect()):
-        yield month, rows.where(F.col("load_date").between(first, last))
+    """Each month's rows, oldest first, numbered by their last load date, as in 20240131."""
+    spans = rows.groupBy(load_month()).agg(F.min("load_date"), F.max("load_date"))
+    for _, first, last in sorted(spans.collect()):
+        yield int(f"{last:%Y%m%d}"), rows.where(F.col("load_date").between(first, last))
 
 
 def _rating_table(spark: SparkSession, folder: str, rating_type: str) -> KeyedTable:

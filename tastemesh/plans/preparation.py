@@ -15,7 +15,6 @@ from tastemesh.operators.ratings import (
     preprocess,
 )
 from tastemesh.operators.sampling import sample_user_cohorts
-from tastemesh.runtime import files
 from tastemesh.runtime.runs import RunFolder
 from tastemesh.runtime.scratch import materialize
 from tastemesh.sources import lines
@@ -24,14 +23,9 @@ from tastemesh.sources.cohorts import cohort_name, read_cohorts, write_cohorts
 REJECTED_LINES = "rejected_lines"
 
 
-def open_text_run(spark: SparkSession, source: str, output: str, **settings: object) -> RunFolder:
-    """Open the output folder of a job that reads the text files at ``source``."""
-    return RunFolder.open(spark, output, source=source, **files.volume(spark, source), **settings)
-
-
 def quarantine(run: RunFolder, parsed: lines.Parsed) -> DataFrame:
     """Store the rejected lines with their reasons, and return the records of the good ones."""
-    run.table(REJECTED_LINES, lambda: parsed.rejected)
+    run.set_aside(REJECTED_LINES, parsed.rejected)
     return parsed.records
 
 
@@ -56,7 +50,7 @@ def clean_event_log(
     single_file: bool = False,
 ) -> DataFrame:
     """Turn event files into tuple text at ``<output>/ratings-gt-<threshold>``, and read it back."""
-    run = open_text_run(spark, source, output, job="clean_event_log")
+    run = RunFolder.for_files(spark, source, output, job="clean_event_log")
     events = quarantine(run, lines.read_event_log(spark, source))
     name = f"ratings-gt-{threshold}"
     if not run.has(name):
@@ -77,7 +71,7 @@ def sample_cohorts(
 
     Every good line of a drawn user is copied with its rating as spelt and its time in seconds.
     """
-    run = open_text_run(spark, source, output, job="sample_cohorts", seed=seed)
+    run = RunFolder.for_files(spark, source, output, job="sample_cohorts", seed=seed)
     layout = lines.RATING_LINES.keeping_text("rating")
     records = quarantine(run, layout.parse(lines.read_lines(spark, source)))
     written = _publish_cohorts(run, records, cohort_size, count, seed, time="ts_s")

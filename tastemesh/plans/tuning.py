@@ -21,7 +21,6 @@ from tastemesh.operators.ratings import Halves, halves, preprocess
 from tastemesh.plans.clustering import RADIUS_PERCENTILES, choose_radii, cluster_vectors
 from tastemesh.plans.embedding import Embedding, vectors_from_walks, walk_user_graph
 from tastemesh.plans.experiments import BY_COHORT, cohort_ratings
-from tastemesh.plans.preparation import open_text_run
 from tastemesh.runtime.parallel import in_parallel
 from tastemesh.runtime.runs import RunFolder
 from tastemesh.runtime.scratch import materialize
@@ -150,8 +149,8 @@ def embedding_settings_sweep(
     Radii are ``percentiles`` of each cohort's distances. ``scored`` is given too, since a setting
     with many small clusters can reach a low error by scoring few rows.
     """
-    grid = {"lengths": walk_lengths, "sizes": vector_sizes, "radii": percentiles}
-    run = open_text_run(spark, source, output, job="embedding_settings_sweep", how=base, **grid)
+    grid = {"lengths": walk_lengths, "sizes": vector_sizes, "radii": percentiles, "how": base}
+    run = RunFolder.for_files(spark, source, output, job="embedding_settings_sweep", **grid)
     split = halves(preprocess(cohort_ratings(run, source), BY_COHORT))
     vectors = _vectors_for_every(split.train, run, walk_lengths, vector_sizes, base)
 

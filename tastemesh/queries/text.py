@@ -9,6 +9,7 @@ from tastemesh.operators.events import score_events
 from tastemesh.plans import preparation
 from tastemesh.queries import definitions as sql
 from tastemesh.queries import inputs
+from tastemesh.runtime.runs import RunFolder
 from tastemesh.sources import lines
 from tastemesh.sources.cohorts import read_cohorts
 from tastemesh.sources.tables import read_table
@@ -98,7 +99,7 @@ def events_to_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _good_records(
     spark: SparkSession, source: str, read: Callable[[SparkSession, str], lines.Parsed]
 ) -> DataFrame:
-    run = preparation.open_text_run(spark, source, inputs.output(spark), job=read.__name__)
+    run = RunFolder.for_files(spark, source, inputs.output(spark), job=read.__name__)
     return preparation.quarantine(run, read(spark, source))
 
 

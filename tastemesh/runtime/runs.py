@@ -2,6 +2,7 @@
 
 import dataclasses
 import json
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemesh.runtime import files
 from tastemesh.runtime.scratch import stored
 
+logger = logging.getLogger(__name__)
+
 _MANIFEST = "_run.json"
 
 
@@ -40,6 +43,13 @@ class RunFolder:
             )
         return run
 
+    @classmethod
+    def for_files(
+        cls, spark: SparkSession, source: str, root: str, **settings: object
+    ) -> "RunFolder":
+        """`open` for a job that reads the files at ``source``, recorded by number and size."""
+        return cls.open(spark, root, source=source, **files.volume(spark, source), **settings)
+
     def path(self, name: str) -> str:
         """The path of an output."""
         return f"{self.root}/{name}"
@@ -59,9 +69,17 @@ class RunFolder:
             frame = build()
             with files.publishing(self.spark, self.path(name)) as staging:
                 frame.write.parquet(staging)
+            logger.info("stored %s", self.path(name))
             reader = reader.schema(frame.schema)
         return stored(reader.parquet(self.path(name)))
 
+    def set_aside(self, name: str, rows: DataFrame) -> None:
+        """Store rejected rows, which have a ``reason``, and log how many there are of each."""
+        kept = self.table(name, lambda: rows)
+        if logger.isEnabledFor(logging.INFO):
+            reasons = dict(kept.groupBy("reason").count().collect())
+            logger.info("set aside in %s: %s", self.path(name), reasons or "nothing")
+
 
 def _describe(setting: object) -> object:
     if isinstance(setting, DataFrame):

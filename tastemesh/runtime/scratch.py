@@ -47,7 +47,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     if frame in _stored:
         return frame
     shared_folder(frame.sparkSession)
-    observed = frame.observe(_SIZE_METRIC, *_size_columns(frame))
+    # Renaming gives the checkpoint columns of its own, so it can be joined back to its source.
+    observed = frame.toDF(*frame.columns).observe(_SIZE_METRIC, *_size_columns(frame))
     checkpoint = observed.checkpoint()
     # An Observation would wait for a listener event, which a busy cluster may drop.
     size = observed._jdf.queryExecution().observedMetrics().apply(_SIZE_METRIC)

@@ -72,6 +72,10 @@ class KeyedTable:
             unmerged = [n for n in [*finished, batch] if not snapshot or n > snapshot[0]]
             if len(unmerged) >= self.batches_per_snapshot:
                 self._publish("snapshot", batch, self.read())
+        return self.changes(batch)
+
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that a finished batch inserted or replaced."""
         return stored(self._scan([self._path("changes", batch)]).drop("batch"))
 
     def _publish(self, kind: str, batch: int, rows: DataFrame) -> None:

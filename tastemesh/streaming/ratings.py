@@ -36,7 +36,7 @@ def clean_event_log(inbox: Inbox, output: str, threshold: int = ACTIVITY_THRESHO
 
     def apply(lines: DataFrame, batch: int) -> None:
         events, rejected = EVENT_LOG.parse(lines)
-        rejects.table(f"batch={batch}", lambda: rejected)
+        rejects.set_aside(f"batch={batch}", rejected)
         store.merge(batch, events)
 
     inbox.run(inbox.lines(), output, apply)

@@ -59,7 +59,7 @@ def quality(predictions, test):
 
 
 def distances(points, others):
-    return np.linalg.norm(points[:, None] - others[None], axis=2)
+    return np.column_stack([np.linalg.norm(points - other, axis=1) for other in others])
 
 
 def cosines(points):

@@ -28,7 +28,10 @@ def spark():
 @pytest.fixture(scope="session")
 def tight(spark):
     """A session in which nothing is small enough to broadcast and most groups are hot."""
-    return with_limits(spark, **TIGHT_LIMITS)
+    session = with_limits(spark, **TIGHT_LIMITS)
+    # Adaptive execution would merge these few rows into one task and hide any wrong partitioning.
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    return session
 
 
 @pytest.fixture(params=["spark", "tight"], ids=["small_plans", "large_plans"])

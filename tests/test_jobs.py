@@ -80,7 +80,7 @@ def test_finished_trials_are_neither_lost_nor_counted_twice(spark, tmp_path, pub
         (folder / "part").write_text("".join(lines))
 
     def experiment(output, per_pass):
-        options = ["--trials", 2, "--cohorts-per-pass", per_pass]
+        options = ["--trials", 2, "--trials-per-pass", per_pass]
         return command(spark, "experiment-weighted", tmp_path / "cohorts", output, *options)
 
     with publications.stopping_before("pass-1/report"):

@@ -34,6 +34,12 @@ def test_materialize_runs_once_and_knows_the_size(spark):
     assert scratch.size_bound(frame).bytes > 3 * 1400
 
 
+def test_a_checkpoint_can_be_joined_back_to_its_source(either):
+    source = either.range(4).selectExpr("id % 2 AS key")
+    counts = scratch.materialize(source.groupBy("key").count())
+    assert rows(source.join(counts, "key", "left"), "count") == [(2,)] * 4
+
+
 def test_an_empty_table_has_size_zero(spark):
     nothing = spark.range(5).groupBy("id").count().where("count > 1")
     assert scratch.size_bound(scratch.materialize(nothing)) == Size(0, 0)

@@ -69,26 +69,26 @@ def test_only_a_stronger_or_an_equal_later_event_replaces_a_rating(spark, output
     assert_rows(rows(store.table.read(), "user_id", "ts_ms"), [(1, 10), (2, 30)])
     merged = incremental.upsert_event_ratings(events, output)
     assert_rows(rows(merged), [(1, 5, 2, 15, 2), (2, 5, 3, 5, 2)])
-    assert store.merge(202404, events).isEmpty()
+    assert store.merge(20240401, events).isEmpty()
 
 
-def test_an_updated_model_equals_a_rebuilt_one(either, output, publications):
+def test_a_model_that_was_stopped_in_mid_month_equals_a_rebuilt_one(either, output, publications):
     draw = random.Random(1)
     given = [
-        (draw.randint(1, 6), draw.randint(1, 8), draw.randint(2, 10) / 2, draw.randint(1, 3), month)
-        for month in (JANUARY, FEBRUARY)
-        for _ in range(40)
+        (draw.randint(1, 6), draw.randint(1, 8), draw.randint(2, 10) / 2, draw.randint(1, 3), day)
+        for day in (JANUARY, FEBRUARY, FEBRUARY.replace(day=20))
+        for _ in range(30)
     ]
     given += [(7, 1, 2.0, 9, MARCH), (7, 2, 5.0, 9, MARCH)]
     history = table(either, SCHEMAS["user_ratings"], given)
-    with publications.stopping_before("model/changes-00202402"):
-        incremental.update_item_deviations(history, output)
+    with publications.stopping_before("model/changes-20240215"):
+        incremental.update_item_deviations(history.where(history.load_date <= FEBRUARY), output)
     current = {}
     for user, item, rating, _, _ in sorted(given, key=lambda row: (row[3], row[2])):
         current.setdefault(user, {})[item] = rating
     expected = [(*pair, *found) for pair, found in brute_force.deviations(current).items()]
     assert_rows(rows(incremental.update_item_deviations(history, output)), expected)
-    assert either.read.parquet(f"{output}/model/changes-00202403").count() == 1
+    assert either.read.parquet(f"{output}/model/changes-20240315").count() == 1
 
 
 def test_a_user_who_turns_active_late_has_the_earlier_items(inbox, output, tmp_path):
