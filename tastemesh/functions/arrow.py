@@ -1,7 +1,7 @@
 """Run numpy kernels over Arrow data inside Spark tasks.
 
 A kernel receives a key, which is the tuple of its group's key values, and rows of that group. It
-yields dictionaries of output columns. The key columns are put in front of its output.
+yields output columns by name. The key columns are put in front of its output.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -20,9 +20,14 @@ Output = Iterator[Mapping[str, object]]
 _CHUNK_BYTES = 16 * 2**20
 
 
+def to_values(column: pa.ChunkedArray) -> np.ndarray:
+    """The elements of an array column, end to end."""
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+
 def to_matrix(column: pa.ChunkedArray) -> np.ndarray:
     """A column of equally long arrays as a matrix with one row each."""
-    values = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    values = to_values(column)
     return values.reshape(len(column), len(values) // max(len(column), 1))
 
 
@@ -113,7 +118,7 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _output(frame: DataFrame, keys: Sequence[str], schema: str):
+def _output(frame: DataFrame, keys: Sequence[str], schema: str) -> tuple[StructType, Callable]:
     """The Spark schema of a kernel's output and a function that builds one batch of it."""
     struct = StructType([frame.schema[name] for name in keys] + StructType.fromDDL(schema).fields)
     arrow_schema = to_arrow_schema(struct)

@@ -1,7 +1,8 @@
 """K-means from given starting centers, which are ``cluster_id, center`` rows.
 
 The cost is the sum of plain, not squared, Euclidean distances. The lowest ``cluster_id`` wins a
-tie, and a cluster without members keeps its center. Spark ML's KMeans offers none of these.
+tie, and a cluster without members keeps its center. Spark ML's KMeans can't be used because it
+takes no starting centers and stops on another criterion.
 """
 
 import itertools
@@ -38,6 +39,7 @@ COST_TOLERANCE = 1e-5
 
 # A sum over billions of rows is only this exact, whatever the tolerance asks for.
 _RELATIVE_COST_NOISE = 1e-13
+# For sizing tasks: this many bytes of vectors are as much work as one narrow row.
 _BYTES_WORTH_A_ROW = 32
 
 

@@ -1,5 +1,7 @@
 import datetime
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -121,6 +123,24 @@ def test_a_changed_mind_replaces_its_share_even_across_a_stop(inbox, output, pub
     assert rows(ratings.item_means(inbox, output)) == [(5, 2, 4.0)]
 
 
+def test_a_job_with_an_interval_keeps_following_its_inbox(spark, inbox, output):
+    centers = table(spark, CENTERS, [(0, [0.0]), (1, [10.0])])
+    following = Inbox(spark, inbox.folder, every="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(clusters.assign_clusters, following, centers, output, size=1)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            deliver(inbox, "user_vectors", [(1, [1.0]), (2, [8.0])])
+            # The first wait may be answered by a look at the inbox that began before the delivery.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert_rows(rows(job.result()), [(1, 0, 1.0), (2, 1, 2.0)])
+
+
 def test_re_ratings_are_observations_but_repeats_are_not(spark, inbox, output):
     scores = table(spark, SCHEMAS["candidate_scores"], [(0, 1, 5, 2.0), (1, 1, 5, 3.0)])
     deliver(inbox, "user_ratings", [(1, 5, 3.0, 10), (2, 5, 3.0, 10)])
