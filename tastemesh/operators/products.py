@@ -7,7 +7,7 @@ be stored tables.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -125,7 +125,9 @@ class _MeasuredJoin:
             "sum(_bytes)",
             "sum(double(_left) * _right)",
         ).first()
-        return cls(right, list(on), Limits.of(left.sparkSession), sizes, *(t or 0 for t in totals))
+        join = cls(right, list(on), Limits.of(left.sparkSession), sizes, *(t or 0 for t in totals))
+        # Only the plans without a broadcast go on to use the per-key counts.
+        return join if join.can_broadcast else replace(join, sizes=materialize(sizes))
 
     @property
     def can_broadcast(self) -> bool:
@@ -137,7 +139,7 @@ class _MeasuredJoin:
 
     def heavy_keys(self, left: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         """The left keys with more matches than one task should produce."""
-        sized = lookup_join(left, self.sizes.select(*self.on, "_right"), self.on)
+        sized = lookup_join(left, self.sizes, self.on)
         matches = sized.groupBy(*keys).agg(F.expr("sum(double(_right)) AS size"))
         return keys_above(matches, self.limits.task_rows)
 
