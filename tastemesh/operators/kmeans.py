@@ -141,11 +141,15 @@ def kmeans(
     elif groups:
         loop.run_on_broadcasts(groups)
 
-    history = reader.parquet(folder) if files.exists(spark, folder) else state
+    if files.exists(spark, folder):
+        history = reader.parquet(folder)
+        costs = history.select(*by, "round_no", "cost").distinct()
+    else:
+        # Without a center nothing is assigned, so the first iteration costs 0 and is the last.
+        history = state
+        costs = vectors.groupBy(*by).count().selectExpr(*by, "1 AS round_no", "0D AS cost")
     final = history.where("settled").withColumnRenamed("round_no", "n_rounds")
-    return Clustering(
-        final.drop("cost", "settled"), history.select(*by, "round_no", "cost").distinct()
-    )
+    return Clustering(final.drop("cost", "settled"), costs)
 
 
 @dataclass(frozen=True)

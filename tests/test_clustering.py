@@ -61,7 +61,8 @@ def test_without_centers_nothing_is_assigned(spark):
     points, none = table(spark, VECTORS, POINTS), table(spark, CENTERS, [])
     assert rows(kmeans.assign_nearest(points, none)) == []
     assert rows(kmeans.clustering_cost(points, none)) == [(0.0,)]
-    assert rows(kmeans.kmeans(points, none).centers) == []
+    centers, costs = kmeans.kmeans(points, none)
+    assert (rows(centers), rows(costs)) == ([], [(1, 0.0)])
 
 
 def test_each_data_set_stops_by_itself_when_sums_are_merged_in_tasks(spark):
