@@ -32,12 +32,12 @@ class HotKeys(NamedTuple):
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of hot keys."""
-        hot = F.broadcast(self.table)
-        return rows.join(hot, self.on, "left_anti"), rows.join(hot, self.on, "left_semi")
+        ordinary, hot = (_join(rows, self.table, self.on, how) for how in ("anti", "semi"))
+        return ordinary, hot
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``_parts``, which is null for an ordinary key."""
-        return rows.join(F.broadcast(self.table), self.on, "left")
+        return _join(rows, self.table, self.on, "left")
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -72,6 +72,7 @@ def over_groups(
     order: Order = (),
     running_sum: str | None = None,
     running_max: str | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add window columns to every row without ever sorting a hot group in one task.
 
@@ -85,15 +86,18 @@ def over_groups(
         order: A total order within a group. It adds ``position``, which counts from 1.
         running_sum: A column to sum over the earlier rows, as ``sum_before`` (0 at first).
         running_max: A column whose maximum over the earlier rows is ``max_before`` (null at first).
+        source: A cheap scan with the same keys and at least as many rows of each. Hot keys are then
+            counted there. Without one, ``rows`` is stored first, because it is read twice.
     """
     if not keys:
         whole = rows.withColumn("_whole", F.lit(True))
         added = over_groups(whole, ["_whole"], totals, order, running_sum, running_max)
         return added.drop("_whole")
 
-    rows = materialize(rows)
+    if source is None:
+        rows = source = materialize(rows)
     running = _Running(order, running_sum, running_max)
-    hot_keys = find_hot_keys(rows, keys)
+    hot_keys = find_hot_keys(source, keys)
     ordinary, hot = hot_keys.split(rows) if hot_keys else (rows, None)
 
     group = Window.partitionBy(*keys)
@@ -105,7 +109,7 @@ def over_groups(
     numbered = running.in_slices(hot, keys, hot_keys.slices) if order else hot
     if totals:
         summed = hot.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-        numbered = numbered.join(F.broadcast(summed), list(keys))
+        numbered = _join(numbered, summed, keys)
     return ordinary.unionByName(numbered)
 
 
@@ -121,6 +125,13 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int
     return rows.withColumn("rank", rank).where(f"rank <= {count}")
 
 
+def _join(rows: DataFrame, bounded: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Broadcast a table about hot keys to the rows. Null is a key too, and often the hottest."""
+    names = {name: f"_hot_{name}" for name in on}
+    same = F.expr(" AND ".join(f"{ours} <=> {theirs}" for ours, theirs in names.items()))
+    return rows.join(F.broadcast(bounded.withColumnsRenamed(names)), same, how).drop(*names.values())
+
+
 class _Running(NamedTuple):
     """The columns that depend on the order of a group's rows."""
 
@@ -159,8 +170,7 @@ class _Running(NamedTuple):
         }
         # Slices are ranges, so there are fewer offsets than hot keys and slices together.
         return (
-            sliced.withColumns(local)
-            .join(F.broadcast(offsets), slice_keys)
+            _join(sliced.withColumns(local), offsets, slice_keys)
             .withColumns({name: F.expr(shifted[name]) for name in local})
             .drop("_slice", "_rows", "_sum", "_max")
         )
