@@ -5,30 +5,41 @@ word, such as hashing or tokenizing it, is then done once per batch.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tastemesh.llm.text import with_fields
+
 # Takes a task's batches of values, and yields the output columns of all their rows, in order.
 Kernel = Callable[[Iterator[pa.Array]], Iterable[Mapping[str, object]]]
 
-BATCH_BYTES = 16 * 2**20
+BATCH_BYTES = 14 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPLIT_BYTES = 2**20
-_RUN_WORDS = 250_000
+_RUN_WORDS = 100_000
+_CONVERTED_AT_ONCE = 10_000
 _WINDOW_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def row_function(kernel: Kernel, schema: str) -> Callable[[Column], Column]:
-    """A kernel as a function from a column to a struct with the fields of ``schema``."""
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the batches that a session sends to Python small, however long its texts are."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def map_rows(frame: DataFrame, column: Column, kernel: Kernel, schema: str) -> DataFrame:
+    """Add the columns of ``schema``, which a kernel computes from one column. Only that one moves."""
+    limit_batches(frame.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -37,7 +48,7 @@ def row_function(kernel: Kernel, schema: str) -> Callable[[Column], Column]:
             values = [pa.array(columns[field.name], field.type) for field in fields]
             yield pa.StructArray.from_arrays(values, fields=fields)
 
-    return F.arrow_udf(run, struct)
+    return with_fields(frame, F.arrow_udf(run, struct)(column))
 
 
 def spans(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
@@ -59,6 +70,12 @@ def strings(values: pa.Array) -> np.ndarray:
     return values.to_numpy(zero_copy_only=False)
 
 
+def each_of(values: pa.Array) -> Iterator:
+    """Like `strings`, but only a few thousand of them exist at a time."""
+    starts = range(0, len(values), _CONVERTED_AT_ONCE)
+    return chain.from_iterable(strings(values.slice(i, _CONVERTED_AT_ONCE)) for i in starts)
+
+
 def first_match(values: pa.Array, patterns: Sequence[str]) -> np.ndarray:
     """The place, from 1, of the first pattern that each string contains, or 0 for none."""
     found, left = np.zeros(len(values), np.int16), np.arange(len(values))
@@ -112,12 +129,15 @@ class Words(NamedTuple):
             counts.append(np.diff(np.r_[0, np.cumsum(is_word)][parts.offsets]))
         chunks = pa.chunked_array(coded).unify_dictionaries().chunks
         index = np.concatenate([chunk.indices for chunk in chunks])
-        return cls(chunks[0].dictionary, index, np.cumsum(np.concatenate(counts)))
+        words = cls(chunks[0].dictionary, index, np.cumsum(np.concatenate(counts)))
+        del coded, chunks, parts
+        pa.default_memory_pool().release_unused()
+        return words
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word."""
-        encoded = strings(self.distinct.cast(pa.binary()))
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+        encoded = each_of(self.distinct.cast(pa.binary()))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(self.distinct))
 
     def owners(self) -> np.ndarray:
         """The number of the text that each entry of ``index`` belongs to."""

@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tastemesh.llm import fields
-from tastemesh.llm.batches import bounded, first_match, row_function, run_starts, strings
+from tastemesh.llm.batches import bounded, first_match, map_rows, run_starts, strings
 from tastemesh.llm.dom import HINT, KIND, Trees, read_pages
 from tastemesh.llm.fields import Edges, Feature, Field, Potentials, crossed
 from tastemesh.llm.learning import bounded_sample
 from tastemesh.llm.starter.pages import labelled_pages
-from tastemesh.llm.text import text_of, with_fields
+from tastemesh.llm.text import text_of
 
 BOILERPLATE, FRAME, ARTICLE = range(3)
 
@@ -60,12 +60,10 @@ def extract_main_text(
                 blocks[trees.page[run]].append(trees.texts[run])
             doubts = np.where(chances >= threshold, 1 - chances, chances)
             counts = np.maximum(np.bincount(trees.page[runs], minlength=len(blocks)), 1)
-            yield {
-                "text": ["\n".join(lines) for lines in blocks],
-                "confidence": (1 - np.bincount(trees.page[runs], doubts, len(blocks)) / counts).round(4),
-            }
+            doubt = np.bincount(trees.page[runs], doubts, len(blocks)) / counts
+            yield {"text": list(map("\n".join, blocks)), "confidence": (1 - doubt).round(4)}
 
-    return with_fields(pages, row_function(kernel, "text string, confidence double")(text_of("html")))
+    return map_rows(pages, text_of("html"), kernel, "text string, confidence double")
 
 
 def train_extractor(labelled: DataFrame, max_pages: int = 1000) -> Potentials:
@@ -111,7 +109,7 @@ def _fit(examples: Sequence[tuple[str, str]]) -> Potentials:
     whole = (held == np.bincount(trees.page, wanted)[trees.page]) & (held > wanted)
     labels = np.where(held > 0, ARTICLE, BOILERPLATE)
     labels[trees.parent[whole & (trees.depth > 0)]] = FRAME
-    return fields.fit(field, labels, states=3, kinds=1, steps=100, decay=0.3)
+    return fields.fit(field, labels, steps=100, decay=0.3, states=ARTICLE + 1)
 
 
 def _features(trees: Trees, levels: list[Edges]) -> list[Feature]:
@@ -146,6 +144,7 @@ def _features(trees: Trees, levels: list[Edges]) -> list[Feature]:
         crossed(kind, to_headline),
         crossed(kind, extent),
         crossed(to_body, to_headline),
+        crossed(extent, (trust < 1, 2)),
         crossed(extent, to_body),
         crossed(extent, _binned(linked / np.maximum(chars, 1), [0.01, 0.3, 0.6, 0.9])),
         crossed(extent, _binned(chars / np.maximum(runs, 1), [12, 30, 80, 200])),

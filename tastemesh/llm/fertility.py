@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tastemesh.llm.batches import Words, bounded, first_match, row_function, strings, window_hashes
-from tastemesh.llm.text import WORD, count_of, let, text_of, with_fields
+from tastemesh.llm.batches import Words, bounded, each_of, first_match, map_rows, window_hashes
+from tastemesh.llm.text import WORD, count_of, let, text_of
 from tastemesh.llm.vocabularies import MULTILINGUAL_RANKS, PIECE_MODEL, read_vocabulary
 from tastemesh.operators.joins import lookup_join
 from tastemesh.runtime.scratch import materialize
@@ -32,7 +32,7 @@ SCRIPTS = """
 # How the byte-level vocabularies split a text before they merge.
 _RANKS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LONGEST_MERGED = 1024
-_TOKENIZED_AT_ONCE = 20_000
+_TOKENIZED_AT_ONCE = 10_000
 _REPEAT_WORDS = 8
 _EVEN_TOKENS = 400
 _MEASURES = ("chars_per_token", "fallback_share", "evenness")
@@ -130,7 +130,7 @@ def measure_texts(documents: DataFrame, vocabularies: Sequence[str] = VOCABULARI
     )
     tokens = F.col("n_tokens")
     reachable = F.log2(1 + tokens * _EVEN_TOKENS / (tokens + _EVEN_TOKENS))
-    return with_fields(counted, row_function(kernel, _MEASURED)(text_of())).withColumns(
+    return map_rows(counted, text_of(), kernel, _MEASURED).withColumns(
         {
             "chars_per_token": F.try_divide("word_chars", tokens),
             "fallback_share": F.when(tokens > 0, F.col("fallback_share")),
@@ -149,8 +149,8 @@ class _Tokenizer(NamedTuple):
     encode: Callable[[Sequence[str]], list[list[int]]]
     is_fallback: np.ndarray
 
-    def spell(self, words: np.ndarray) -> pa.ListArray:
-        groups = chain([()], batched(words, _TOKENIZED_AT_ONCE))
+    def spell(self, words: pa.Array) -> pa.ListArray:
+        groups = chain([()], batched(each_of(words), _TOKENIZED_AT_ONCE))
         return pa.concat_arrays([pa.array(self.encode(g), pa.list_(pa.int32())) for g in groups])
 
 
@@ -182,7 +182,7 @@ def _measure(words: Words, tokenizers: Sequence[_Tokenizer]) -> Iterator[dict]:
     hashes, lengths = words.hashes(), pc.utf8_length(words.distinct).to_numpy()
     names = np.array(["Other", *SCRIPTS])
     scripts = first_match(words.distinct, [rf"\p{{{script}}}" for script in SCRIPTS])
-    spellings = [tokenizer.spell(strings(words.distinct)) for tokenizer in tokenizers]
+    spellings = [tokenizer.spell(words.distinct) for tokenizer in tokenizers]
     for run in words.runs():
         counts = np.diff(run.offsets)
         cells = run.owners() * len(names) + scripts[run.index]

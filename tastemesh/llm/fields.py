@@ -4,7 +4,7 @@ A whole batch of pages or texts is one field of unconnected parts, so every step
 operations. Arrays have the states first and the nodes or edges last.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -36,12 +36,14 @@ class Field(NamedTuple):
     """Nodes with features, and edges in the order in which messages flow.
 
     A sweep sends messages from right to left through the stages backwards, then from left to right
-    through them forwards. On a tree whose stages are its levels, one sweep is exact.
+    through them forwards. On a tree whose stages are its levels, one sweep is exact. A node's
+    features count in proportion to its ``evidence``.
     """
 
     features: list[Feature]
     stages: list[Edges]
     sweeps: int = 1
+    evidence: np.ndarray | float = 1.0
 
 
 def crossed(*features: Feature) -> Feature:
@@ -65,12 +67,19 @@ def marginals(field: Field, potentials: Potentials) -> np.ndarray:
 
 
 def fit(
-    field: Field, labels: np.ndarray, states: int, kinds: int, steps: int, decay: float
+    field: Field,
+    labels: np.ndarray,
+    steps: int,
+    decay: float,
+    states: int,
+    kinds: int = 1,
+    impartial: Sequence[int] = (),
 ) -> Potentials:
     """The potentials under which the labels are likeliest, less ``decay`` times their squares.
 
     The gradient is the expected count of each feature less its count in the labels. Where the field
-    has loops, the beliefs of loopy message passing stand in for the exact expectations.
+    has loops, the beliefs of loopy message passing stand in for the exact expectations. Edges of
+    the ``impartial`` kinds learn a single number, the penalty for two states that differ.
     """
     width = sum(size for _, size in field.features)
     potentials = Potentials(
@@ -81,19 +90,21 @@ def fit(
     for kind, left, right in field.stages:
         observed[kind] += wanted[:, left] @ wanted[:, right].T
 
-    def gradients() -> Iterable[np.ndarray]:
+    def gradients() -> Sequence[np.ndarray]:
         beliefs, to_left, to_right = _pass_messages(field, potentials)
         unary = [
             np.concatenate([np.bincount(values, error, size) for values, size in field.features])
-            for error in (_softmax(beliefs) - wanted).astype(float)
+            for error in (_softmax(beliefs) - wanted).astype(float) * field.evidence
         ]
-        pair, tables = decay * potentials.pair - observed, np.exp(potentials.pair)
+        pair, tables = -observed, np.exp(potentials.pair)
         for (kind, left, right), leftward, rightward in zip(field.stages, to_left, to_right):
             ours = _softmax(beliefs.take(left, axis=1) - leftward)
             theirs = _softmax(beliefs.take(right, axis=1) - rightward)
             ours /= (ours * (tables[kind] @ theirs)).sum(axis=0)
             pair[kind] += tables[kind] * (ours @ theirs.T)
-        return np.array(unary) + decay * potentials.unary, pair
+        for kind in impartial:
+            pair[kind] = (1 - np.eye(states)) * (pair[kind].sum() - pair[kind].trace())
+        return np.array(unary) + decay * potentials.unary, pair + decay * potentials.pair
 
     descend(potentials, gradients, steps, rate=0.25)
     return potentials
@@ -105,6 +116,7 @@ def _pass_messages(field: Field, potentials: Potentials) -> tuple[np.ndarray, li
     for values, size in field.features:
         beliefs += potentials.unary[:, first : first + size].take(values, axis=1)
         first += size
+    beliefs *= field.evidence
     tables = np.exp(potentials.pair)
 
     def send(source, target, table, received, sent_before) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
+_MEAN_DECAY, _SQUARE_DECAY = 0.8, 0.9
 
 
 def bounded_sample(rows: DataFrame, most: int) -> DataFrame:

@@ -12,8 +12,7 @@ would come out of the merges unchanged, so the search allows only such steps.
 import math
 import re
 from array import array
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -24,15 +23,15 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tastemesh.functions.arrow import to_lists
-from tastemesh.llm.batches import Words, bounded, row_function, spans, strings
-from tastemesh.llm.text import text_of, with_fields
+from tastemesh.llm.batches import Words, bounded, each_of, map_rows, spans, strings
+from tastemesh.llm.text import text_of
 from tastemesh.llm.vocabularies import PIECE_MODEL, read_vocabulary
 
 MARK = "▁"
 
-_MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
+_MARKED_WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 _UNKNOWN_PENALTY = 10
-_REMEMBERED = 2**18
+_MOST_REMEMBERED = 500_000
 _DECODED_AT_ONCE = 2**20
 
 
@@ -61,7 +60,7 @@ def encode(documents: DataFrame, model: str = PIECE_MODEL, verify: bool = False)
         for texts in bounded(batches):
             words, done = Words.of(texts, marked), 0
             order = pc.sort_indices(words.distinct)
-            spelled, rank = search.encode(strings(words.distinct.take(order))), np.argsort(order)
+            spelled, rank = search.encode(each_of(words.distinct.take(order))), np.argsort(order)
             for run in words.runs():
                 by_word = spelled.take(rank[run.index])
                 ids = pa.ListArray.from_arrays(by_word.offsets.take(run.offsets), by_word.values)
@@ -73,7 +72,7 @@ def encode(documents: DataFrame, model: str = PIECE_MODEL, verify: bool = False)
                 yield columns
 
     schema = "token_ids array<int>" + (", round_trip boolean" if verify else "")
-    return with_fields(documents, row_function(kernel, schema)(text_of()))
+    return map_rows(documents, text_of(), kernel, schema)
 
 
 def decode(encoded: DataFrame, model: str = PIECE_MODEL, into: str = "text") -> DataFrame:
@@ -88,11 +87,22 @@ def decode(encoded: DataFrame, model: str = PIECE_MODEL, into: str = "text") ->
         decoder = _Decoder(SentencePieceProcessor(model_proto=content))
         for ids in batches:
             for start, stop in spans(ids.value_lengths().to_numpy(), _DECODED_AT_ONCE):
-                yield {"encoded": decoder.decode(ids[start:stop])}
+                yield {into: decoder.decode(ids[start:stop])}
 
     ids = F.coalesce(F.col("token_ids").cast("array<bigint>"), F.array())
-    decoded = row_function(kernel, "encoded binary")(ids).encoded
-    return encoded.withColumn(into, F.make_valid_utf8(decoded.cast("string")))
+    decoded = map_rows(encoded, ids, kernel, f"`{into}` binary")
+    return decoded.withColumn(into, F.make_valid_utf8(F.col(into).cast("string")))
+
+
+class _Memo(dict):
+    """The results of a function, computed when they are first looked up."""
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key):
+        found = self[key] = self._compute(key)
+        return found
 
 
 class PrefixSearch:
@@ -107,24 +117,25 @@ class PrefixSearch:
         plain = [i for i in range(len(processor)) if not any(test(i) for test in special)]
         self._ids = {processor.id_to_piece(i): i for i in plain}
         self._scores = {piece: processor.get_score(i) for piece, i in self._ids.items()}
-        if any(MARK in piece.lstrip(MARK) for piece in self._ids):
+        if not all(map(_MARKED_WORD.fullmatch, self._ids)):
             raise ValueError("The model has pieces that reach across words.")
-        self._prefixes = {piece[:end] for piece in self._ids for end in range(len(piece) + 1)}
-        self._ranked = all(score.is_integer() for score in self._scores.values())
+        self._prefixes = {piece[:end] for piece in self._ids for end in range(len(piece))}
+        self._ranked = not _is_unigram(processor)
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._has_bytes = processor.is_byte(self._byte_ids[0])
-        self._endings = lru_cache(_REMEMBERED)(self._find_endings)
-        self._may_follow = lru_cache(_REMEMBERED)(self._stay_apart)
+        self._steps, self._arcs, self._remembered = _Memo(self._step), _Memo(self._arc), 0
         self.scored = 0
 
     def encode(self, words: Iterable[str]) -> pa.ListArray:
         """The ids of each word. Any order is right, and sorted order shares the most work."""
-        endings, may_follow = self._endings, self._may_follow
-        # One node per character of the current word: its forward score, the last piece of its best
-        # path, and the longest end of its prefix from which a piece may still grow.
-        path = [(0.0, "", "")]
-        ids, lengths, previous = array("i"), array("i"), ""
+        if self._remembered > _MOST_REMEMBERED:
+            self._steps, self._arcs, self._remembered = _Memo(self._step), _Memo(self._arc), 0
+        steps, only_one_path, worst = self._steps, self._ranked, -math.inf
+        # One node per character of the current word: its forward score; the last piece of its best
+        # path, that piece's ids and the node before it; and the end from which pieces may grow.
+        path = [root := (0.0, "", (), None, "")]
+        backwards, ends, previous = array("i"), array("i"), ""
         for word in words:
             shared = 0
             for ours, theirs in zip(word, previous):
@@ -132,48 +143,50 @@ class PrefixSearch:
                     break
                 shared += 1
             del path[shared + 1 :]
-            tail = path[shared][2]
+            node = path[shared]
             for character in word[shared:]:
-                tail, pieces = endings(tail + character)
-                best, chosen = -math.inf, character
-                for piece, length, score in pieces:
-                    forward, before, _ = path[-length]
-                    if forward + score > best and may_follow(before, piece):
-                        best, chosen = forward + score, piece
-                path.append((best, chosen, tail))
-            found = self._backtrack(path)
-            ids.extend(found)
-            lengths.append(len(found))
+                (tail, arcs), best = steps[node[4] + character], worst
+                for back, score, may_follow, piece, ids in arcs:
+                    before = path[back]
+                    if may_follow[before[1]] and before[0] + score > best:
+                        best = before[0] + score
+                        node = (best, piece, ids, before, tail)
+                        if only_one_path:
+                            break
+                path.append(node)
+            while node is not root:
+                backwards += node[2]
+                node = node[3]
+            ends.append(len(backwards))
             self.scored += len(word) - shared
             previous = word
-        return to_lists(np.asarray(ids), np.asarray(lengths))
-
-    def _backtrack(self, path: list[tuple]) -> list[int]:
-        found, end = [], len(path) - 1
-        while end:
-            piece = path[end][1]
-            end -= len(piece)
-            if piece in self._ids:
-                found.append(self._ids[piece])
-            else:
-                spelled = [self._byte_ids[byte] for byte in reversed(piece.encode())]
-                found += spelled if self._has_bytes else spelled[:1]
-        return found[::-1]
-
-    def _find_endings(self, text: str) -> tuple[str, list[tuple[str, int, float]]]:
-        """The longest end of a text that starts a piece, and the pieces that end it."""
+        ends = np.asarray(ends)
+        counts = np.diff(ends, prepend=0)
+        mirrored = np.repeat(2 * ends - counts - 1, counts) - np.arange(len(backwards))
+        return to_lists(np.asarray(backwards)[mirrored], counts)
+
+    def _step(self, text: str) -> tuple[str, list[tuple]]:
+        """The longest end of a text that may grow into a piece, and the pieces that end it."""
+        self._remembered += 1
         ends = [text[start:] for start in range(len(text))]
-        pieces = [
-            (end, len(end), 0.0 if self._ranked else self._scores.get(end, self._unknown_score))
-            for end in ends
-            if end in self._ids or len(end) == 1
-        ]
-        return next((end for end in ends if end in self._prefixes), ""), pieces
+        arcs = [self._arcs[end] for end in ends if end in self._ids or len(end) == 1]
+        return next((end for end in ends if end in self._prefixes), ""), arcs
+
+    def _arc(self, piece: str) -> tuple:
+        """How far back a piece starts, its score, what it may follow, and its ids backwards."""
+        spelled = [self._byte_ids[byte] for byte in reversed(piece.encode())]
+        unknown = spelled if self._has_bytes else spelled[:1]
+        ids = array("i", [self._ids[piece]] if piece in self._ids else unknown)
+        may_follow = _Memo(lambda before: self._stay_apart(before, piece))
+        return -len(piece), self._scores.get(piece, self._unknown_score), may_follow, piece, ids
 
     def _stay_apart(self, before: str, piece: str) -> bool:
         """Whether the model would encode the text of two pieces as those two pieces."""
+        self._remembered += 1
         if not self._ranked:
             return True
+        if before and before + piece in self._ids:
+            return False
         symbols, rank = list(before + piece), self._scores.get
         while len(symbols) > 1:
             ranks = [rank(left + right, -math.inf) for left, right in pairwise(symbols)]
@@ -184,6 +197,15 @@ class PrefixSearch:
         return symbols == ([before, piece] if before else [piece])
 
 
+def _is_unigram(processor: SentencePieceProcessor) -> bool:
+    """The library doesn't tell a model's type, but it ranks several paths only for this one."""
+    try:
+        processor.nbest_encode_as_ids("a", 2)
+    except RuntimeError:
+        return False
+    return True
+
+
 class _Decoder:
     """Joins the bytes of pieces, for many texts at once."""
 

@@ -2,7 +2,7 @@
 
 Names, addresses, document numbers and birth dates are known by their context, which often comes
 only once: "Dr. Quell" is later just "Quell". Besides the chain of neighbouring words, the field
-therefore has skip edges between each word and its next mention, however far away, and loopy message
+therefore has skip edges between the mentions of a word, however far apart, and loopy message
 passing carries the evidence along both. See Sutton and McCallum, *Collective Segmentation and
 Labeling of Distant Entities in Information Extraction*, 2004.
 
@@ -21,44 +21,52 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tastemesh.llm import fields
-from tastemesh.llm.batches import Words, bounded, first_match, row_function, run_starts
-from tastemesh.llm.fields import Feature, Field, Potentials, crossed
+from tastemesh.llm.batches import Words, bounded, first_match, map_rows, run_starts
+from tastemesh.llm.fields import Edges, Feature, Field, Potentials, crossed
 from tastemesh.llm.learning import bounded_sample
 from tastemesh.llm.pii_patterns import CUE_WORDS, Span, pattern_spans
 from tastemesh.llm.starter.mentions import labelled_texts
-from tastemesh.llm.text import WORD, text_of, with_fields
+from tastemesh.llm.text import WORD, text_of
 
 LABELS = ["none", "name", "address", "id_number", "birth_date"]
-CHAIN, SKIP = range(2)
+# The kinds of edges: between neighbours, neighbours with a mark between them, and two mentions.
+CHAIN, PAUSE, SKIP = range(3)
 
-_SWEEPS = 3
-# Edges take turns by their place along a chain, so a sweep carries a message this many steps.
-_HOPS = {CHAIN: 2, SKIP: 12}
+_SWEEPS = 4
 _SPANS = "spans array<struct<kind: string, start: bigint, end: bigint>>"
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’„¿¡…"
 _VARIABLE = r"^\p{Lu}|[0-9]"
-_SHAPES = [
-    r"^\p{Lu}\p{Ll}+$",
-    r"^\p{Lu}$",
-    r"^\p{Lu}+$",
-    r"^\p{Lu}[\p{L}'’-]+$",
-    r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$",
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})$",
-    r"^(19|20)[0-9]{2}$",
-    r"^[0-9]{1,4}$",
-    r"^[0-9]+$",
-    r"^[A-Z]{1,3}[0-9]{6,}$",
-    "@",
-]
+_SHAPES = {
+    "capitalized": r"^\p{Lu}\p{Ll}+$",
+    "initial": r"^\p{Lu}$",
+    "capitals": r"^\p{Lu}+$",
+    "compound": r"^\p{Lu}[\p{L}'’-]+$",
+    "dashed number": r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$",
+    "date": r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})$",
+    "year": r"^(19|20)[0-9]{2}$",
+    "small number": r"^[0-9]{1,4}$",
+    "number": r"^[0-9]{5,12}$",
+    "long number": r"^[0-9]+$",
+    "code": r"^[A-Z]{1,3}[0-9]{6,}$",
+    "handle": "@",
+}
+# The code 0 is for words that aren't variables, and 1 for variables of no listed shape.
+_SHAPE = {name: code for code, name in enumerate(_SHAPES, 2)}
+_CUE = {kind: code for code, kind in enumerate(CUE_WORDS, 1)}
 _ENDINGS = [r"[\pL\pN]$", "[.!?]$", ",$", ":$"]
+_UNMARKED, _STOP = 1, 2
+# By cue code: no cue, each kind of cue, and a place outside the sentence.
+_IS_TELLING = np.array([False, *(kind != "link" for kind in CUE_WORDS), False])
 _WORD = re.compile(WORD)
+# What may lie between two words of a span: spaces after a comma or after the stop of an initial.
+_INSIDE_SPAN = re.compile(r"(,|(?<=\b\w)\.)? +")
 _POSSESSIVE = "['’]s$"
 
 
 def find_personal_data(
     documents: DataFrame,
     model: Potentials | None = None,
-    threshold: float = 0.7,
+    threshold: float = 0.6,
     mask: bool = False,
 ) -> DataFrame:
     """Add the ``spans`` of personal data in each whole ``text``. Nothing is shuffled.
@@ -84,7 +92,7 @@ def find_personal_data(
             yield {"spans": spans, "masked": masked}
 
     schema = _SPANS + (", masked string" if mask else "")
-    return with_fields(documents, row_function(kernel, schema)(text_of()))
+    return map_rows(documents, text_of(), kernel, schema)
 
 
 def train_tagger(labelled: DataFrame, max_texts: int = 2000) -> Potentials:
@@ -109,6 +117,8 @@ class _Lexicon(NamedTuple):
     """What the field knows about each distinct word. ``form`` is equal for similar words."""
 
     is_variable: np.ndarray
+    is_common: np.ndarray
+    ends_sentence: np.ndarray
     form: np.ndarray
     cue: Feature
     shape: Feature
@@ -121,56 +131,84 @@ class _Lexicon(NamedTuple):
         stems = pc.replace_substring_regex(bare.filter(is_variable), _POSSESSIVE, "")
         form, shape = np.zeros(len(words), np.int64), np.zeros(len(words), np.int16)
         form[is_variable] = pc.utf8_lower(stems).dictionary_encode().indices
-        shape[is_variable] = 1 + first_match(stems, _SHAPES)
-        cues = {w: code for code, listed in enumerate(CUE_WORDS.values(), 1) for w in listed.split()}
+        shape[is_variable] = 1 + first_match(stems, list(_SHAPES.values()))
+        cues = {word: _CUE[kind] for kind, listed in CUE_WORDS.items() for word in listed.split()}
         place = pc.index_in(pc.utf8_lower(bare), pa.array(list(cues))).fill_null(len(cues))
+        cue, ending = np.array([*cues.values(), 0], np.int16)[place], first_match(words, _ENDINGS)
+        is_abbreviation = np.isin(cue, [_CUE["title"], _CUE["number"]])
+        is_common = (
+            (pc.utf8_length(bare).to_numpy() < 3)
+            | np.isin(shape, [_SHAPE["year"], _SHAPE["small number"]])
+            | ~np.isin(cue, [0, _CUE["given_name"]])
+        )
         return cls(
             is_variable,
+            is_common,
+            (ending == _STOP) & ~is_abbreviation,
             form,
-            (np.array([*cues.values(), 0], np.int16)[place], len(CUE_WORDS) + 1),
+            (cue, len(CUE_WORDS) + 1),
             (shape, len(_SHAPES) + 2),
-            (first_match(words, _ENDINGS), len(_ENDINGS) + 1),
+            (ending, len(_ENDINGS) + 1),
         )
 
 
 def _field(run: Words, lexicon: _Lexicon) -> tuple[np.ndarray, Field]:
     """The places in ``run.index`` of the variables, and the field over them."""
     places, owners = np.flatnonzero(lexicon.is_variable[run.index]), run.owners()
-    text = owners[places]
+    stops, shapes = lexicon.ends_sentence[run.index], lexicon.shape[0][run.index]
+    is_middle_initial = (shapes[1:] == _SHAPE["initial"]) & (shapes[:-1] == _SHAPE["capitalized"])
+    stops[1:] &= stops[:-1] | ~is_middle_initial
+    # The padding puts the places beyond both ends of the run in no sentence.
+    sentences = np.r_[np.cumsum(stops) - stops + owners, np.full(3, -1)]
+    text, sentence = owners[places], sentences[places]
 
     def at(offset: int, feature: Feature) -> Feature:
         values, size = feature
-        other = places + offset
-        inside = (other >= run.offsets[text]) & (other < run.offsets[text + 1])
-        return np.where(inside, values[run.index.take(other, mode="clip")], size), size + 1
+        found = values[run.index.take(places + offset, mode="clip")]
+        return np.where(sentences[places + offset] == sentence, found, size), size + 1
 
     cue = {offset: at(offset, lexicon.cue) for offset in range(-3, 3)}
     shape = {offset: at(offset, lexicon.shape) for offset in range(-1, 2)}
-    ending = {offset: at(offset, lexicon.ending) for offset in range(-1, 1)}
+    ending = {offset: at(offset, lexicon.ending) for offset in range(-2, 1)}
     features = [
         *(crossed(shape[0], word) for word in cue.values()),
         crossed(cue[-2], cue[-1]),
+        crossed(ending[-2], shape[-1], ending[-1]),
         crossed(cue[-1], ending[-1]),
         crossed(cue[-2], shape[-1], ending[-1]),
         crossed(cue[0], ending[0], shape[1]),
         crossed(ending[0], cue[1], shape[1]),
         crossed(shape[0], shape[-1], ending[-1]),
+        crossed(shape[0], ending[0], shape[1]),
+        crossed(cue[-3], shape[-1], ending[-1]),
     ]
 
-    adjacent = np.flatnonzero((np.diff(places) == 1) & (np.diff(text) == 0))
-    chain = fields.staged(CHAIN, adjacent, adjacent + 1, _turns(places, run.offsets[text], adjacent))
-    mention = text * len(lexicon.form) + lexicon.form[run.index[places]]
-    order = np.argsort(mention, kind="stable")
-    is_first, numbers = run_starts(mention[order]), np.arange(len(order))
-    earlier = numbers - np.maximum.accumulate(numbers * is_first)
-    again = np.flatnonzero(~is_first)
-    skips = fields.staged(SKIP, order[again - 1], order[again], (earlier[again] - 1) % _HOPS[SKIP])
-    return places, Field(features, chain + skips, _SWEEPS)
-
-
-def _turns(places: np.ndarray, starts: np.ndarray, adjacent: np.ndarray) -> np.ndarray:
-    """Stages that follow a word's place in its own text, so that batching changes no result."""
-    return (places - starts)[adjacent] % _HOPS[CHAIN]
+    words = run.index[places]
+    cues, _ = crossed(*((values * _IS_TELLING[values], size) for values, size in cue.values()))
+    forms = text * len(lexicon.form) + lexicon.form[words]
+    skips, is_new = _tie_mentions(forms, cues, lexicon.is_common[words])
+    touching = (np.diff(places) == 1) & (np.diff(sentence) == 0)
+    adjacent = np.flatnonzero(touching & (is_new[1:] | is_new[:-1]))
+    unbroken = ending[0][0][adjacent] == _UNMARKED
+    neighbors = {CHAIN: adjacent[unbroken], PAUSE: adjacent[~unbroken]}
+    chain = [Edges(kind, left, left + 1) for kind, left in neighbors.items()]
+    return places, Field(features, [*chain, skips], _SWEEPS, is_new)
+
+
+def _tie_mentions(
+    forms: np.ndarray, cues: np.ndarray, is_common: np.ndarray
+) -> tuple[Edges, np.ndarray]:
+    """The skip edges, which tie a form's mentions to one of them, and which mentions are new.
+
+    A repeat among the same cues is no new evidence, and only follows the other mentions. Common
+    words recur by chance, so they are tied only to such repeats.
+    """
+    order, is_new = np.lexsort((cues, forms)), np.zeros(len(forms), bool)
+    other_form, other_cues = run_starts(forms[order]), run_starts(cues[order])
+    is_new[order] = other_form | other_cues
+    is_hub = other_form | (other_cues & is_common[order])
+    hubs = order[is_hub][np.cumsum(is_hub) - 1]
+    return Edges(SKIP, hubs[~is_hub], order[~is_hub]), is_new
 
 
 def _find(texts: pa.Array, model: Potentials, threshold: float) -> list[list[Span]]:
@@ -193,7 +231,7 @@ def _find(texts: pa.Array, model: Potentials, threshold: float) -> list[list[Spa
 
 
 def _joined(text: str, hits: Sequence[tuple[int, int]], taken: Sequence[Span]) -> list[Span]:
-    """Spans of the labelled words outside ``taken``. Neighbours on a line with one label join."""
+    """Spans of the labelled words outside ``taken``. Neighbours with one label join."""
     words, covered = [word.span() for word in _WORD.finditer(text)], np.zeros(len(text), bool)
     for _, start, end in taken:
         covered[start:end] = True
@@ -204,7 +242,7 @@ def _joined(text: str, hits: Sequence[tuple[int, int]], taken: Sequence[Span]) -
         end = start + len(re.sub(_POSSESSIVE, "", text[start:end].rstrip(_MARKS)))
         if covered[start:end].any():
             continue
-        if previous == (place - 1, label) and "\n" not in text[spans[-1][2] : start]:
+        if previous == (place - 1, label) and _INSIDE_SPAN.fullmatch(text, spans[-1][2], start):
             start = spans.pop()[1]
         spans.append((label, start, end))
         previous = (place, label)
@@ -232,4 +270,6 @@ def _fit(examples: Sequence[tuple[str, Sequence[Span]]]) -> Potentials:
         labels += [max(marked[word.start() : word.end()]) for word in _WORD.finditer(text)]
     words = Words.of(pa.array([text for text, _ in examples], pa.string()))
     places, field = _field(words, _Lexicon.of(words.distinct))
-    return fields.fit(field, np.array(labels)[places], len(LABELS), kinds=2, steps=80, decay=0.05)
+    # A skip edge that favoured any label would do so again for each of a word's many mentions.
+    shape = {"states": len(LABELS), "kinds": SKIP + 1, "impartial": [SKIP]}
+    return fields.fit(field, np.array(labels)[places], steps=80, decay=0.05, **shape)

@@ -21,7 +21,8 @@ CUE_WORDS = {
     "document": "account ausweis dni iban passeport passport ssn",
     "birth": "birth birthday born dob geboren nacida nacido née",
     "month": "april august december february january july june march may november october september",
-    "link": "am at es est is ist no nr number on",
+    "number": "nr num number numéro",
+    "link": "am at es est is ist on",
 }
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.arrow import map_groups, to_lists, to_matrix
-from tastemesh.llm.batches import Words, bounded, row_function, strings
+from tastemesh.llm.batches import Words, bounded, limit_batches, map_rows, strings
 from tastemesh.llm.learning import bounded_sample, descend
-from tastemesh.llm.text import text_of, with_fields
+from tastemesh.llm.text import text_of
 
 ACCEPTED_SCORE = 0.3
 
@@ -132,7 +132,7 @@ def train_classifier(
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
     chosen = F.broadcast(bounded_sample(known, settings.max_examples))
     texts = documents.select("doc_id", "text").join(chosen, "doc_id")
-    pooled = with_fields(texts, row_function(kernel, "inputs array<float>")(text_of()))
+    pooled = map_rows(texts, text_of(), kernel, "inputs array<float>")
     # Repeated ids can multiply the sample, so it is bounded once more.
     examples = bounded_sample(pooled.select("label", "inputs"), settings.max_examples).toArrow()
     inputs = to_matrix(examples["inputs"]).reshape(len(examples), _INPUTS)
@@ -154,7 +154,7 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
             # The last bits of a matrix product depend on where a row lies in its batch.
             yield {"score": scores.round(10)}
 
-    return with_fields(documents, row_function(kernel, "score double")(text_of()))
+    return map_rows(documents, text_of(), kernel, "score double")
 
 
 def keep_accepted(
@@ -185,6 +185,7 @@ def learn_word_vectors(documents: DataFrame, seed: int = 0) -> np.ndarray:
         units = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
         yield {"units": [units.astype(np.float32).ravel()]}
 
+    limit_batches(documents.sparkSession)
     partial = documents.select(text_of().alias("text")).mapInArrow(
         add_neighbors, "shard bigint, sums binary"
     )
@@ -222,7 +223,8 @@ def _slots(words: Words) -> tuple[np.ndarray, np.ndarray]:
         kinds[first : last + 1] = first
     bits = np.uint64(1) << (np.unique(kinds, return_inverse=True)[1] % 64).astype(np.uint64)
     lengths = pc.binary_length(words.distinct).to_numpy()
-    joined = np.frombuffer(b"".join(strings(words.distinct.cast(pa.binary()))), np.uint8)
+    joined = pc.binary_join(to_lists(words.distinct, [len(lengths)]), "")[0].as_buffer()
+    joined = np.frombuffer(joined, np.uint8)
     present = np.bitwise_or.reduceat(bits[joined], np.cumsum(lengths) - lengths)
     shapes = present + np.log2(lengths).astype(np.uint64)
     for _ in range(2):

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.arrow import map_chunks, map_cogroups, map_groups
-from tastemesh.llm.batches import Words, bounded, row_function, run_starts, strings, window_hashes
-from tastemesh.llm.text import text_of, with_fields
+from tastemesh.llm.batches import Words, bounded, map_rows, run_starts, strings, window_hashes
+from tastemesh.llm.text import text_of
 from tastemesh.runtime.limits import Limits, tasks_for
 
 # Shingles are compared by this many bits of their hashes, which are then called tokens.
@@ -49,8 +49,8 @@ def identify_sets(documents: DataFrame, width: int) -> DataFrame:
             found = [(len(shingles), _digest(shingles)) for shingles in _sets(texts, width)]
             yield {"n_shingles": [size for size, _ in found], "digest": [d for _, d in found]}
 
-    identity = row_function(kernel, "n_shingles bigint, digest binary")(text_of())
-    return with_fields(documents.select("doc_id", "text"), identity).selectExpr(
+    texts = documents.select("doc_id", "text")
+    return map_rows(texts, text_of(), kernel, "n_shingles bigint, digest binary").selectExpr(
         "doc_id", "n_shingles", "if(doc_id IS NULL OR n_shingles = 0, NULL, digest) AS digest"
     )
 

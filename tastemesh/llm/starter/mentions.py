@@ -28,14 +28,17 @@ _NOT_PERSONAL = [
     "on {year}-0{small}-1{small}",
     "on {small} {Month} {year}",
     "{word} {long}",
-    "{word} ({small}{small}{small}) 555-{year}",
+    "{cue} {long}",
+    "is {long} {long}",
+    "+{small} ({small}{small}{small}) 555-{year}",
+    "{Word}, {Word}",
     "{Word}.{small}@{word}.example.org",
     "the {cue} {word}",
     "{word} {cue}. {Word} {word}",
 ]
 
 
-def labelled_texts(count: int = 500, seed: int = 0) -> list[tuple[str, list[Span]]]:
+def labelled_texts(count: int = 800, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """Each ``text`` with its ``spans``. A quarter of the texts have none."""
     draw = Random(seed)
     return [_written(draw, _sentences(draw)) for _ in range(count)]
@@ -44,10 +47,13 @@ def labelled_texts(count: int = 500, seed: int = 0) -> list[tuple[str, list[Span
 def _sentences(draw: Random) -> list[list[_Part]]:
     sentences = [[_filler(draw)] for _ in range(draw.randint(2, 8))]
     # Words that recur with a capital, as openers and the names of things do.
-    for _ in range(draw.randint(0, 2)):
-        sentences += _mentions(draw, [_proper(draw)] * draw.choice([2, 2, 3, 5, 12]))
+    for _ in range(draw.randint(1, 2)):
+        word = draw.choice([_proper(draw)] * 5 + [_proper(draw) + _proper(draw)])
+        forms = draw.choice([[word], [word], [word.upper()], [word, word.upper()]])
+        sentences += _mentions(draw, draw.choices(forms, k=draw.choice([1, 2, 2, 3, 5])))
     if draw.random() < 0.5:
         sentences += [[_filler(draw)]] * draw.choice([2, 2, 3, 8])
+    sentences += [[draw.choice("AIY")] for _ in range(draw.randint(0, 2))]
     if draw.random() < 0.05:
         sentences.append([" ".join([_proper(draw)] * draw.randint(3, 30))])
     if draw.random() < 0.75:
@@ -74,8 +80,9 @@ def _written(draw: Random, sentences: list[list[_Part]]) -> tuple[str, list[Span
 def _person(draw: Random) -> list[list[_Part]]:
     known, family = _cue(draw, "given_name").title(), _proper(draw)
     given = draw.choice([known, _proper(draw), _proper(draw)])
+    initial = draw.choice("BCDFGJKLMPRSTW")
     family = draw.choice([family] * 8 + [f"{family}-{_proper(draw)}", f"O'{family}"])
-    full = draw.choice([f"{given} {family}"] * 7 + [f"{given} {_proper(draw)[0]}. {family}"])
+    full = draw.choice([f"{given} {family}"] * 7 + [f"{given} {initial}. {family}"])
     title = _cue(draw, "title").title() + draw.choice([". ", " "])
     lead, name = draw.choice(
         [
@@ -83,12 +90,13 @@ def _person(draw: Random) -> list[list[_Part]]:
             (_opening(draw) + title, draw.choice([family, full])),
             (f"{_cue(draw, 'greeting').title()} ", draw.choice([given, full])),
             (f"{_cue(draw, 'closing').title()}, ", full),
-            (_announced(draw, "naming", [": ", " is ", " "]), full),
-            (_opening(draw), f"{known} {family}"),
+            (_announced(draw, "naming", [": ", " "]), full),
+            (_announced(draw, "naming", [" is "]), full),
+            *[(_opening(draw), f"{known} {family}")] * 3,
         ]
     )
     forms = [name, *[name.split()[-1]] * 4, name.split()[0], name.split()[-1].upper()]
-    again = [("name", form) for form in draw.choices(forms, k=draw.choice([0, 1, 1, 2, 3, 8]))]
+    again = [("name", form) for form in draw.choices(forms, k=draw.choice([0, 1, 1, 2, 3, 6]))]
     return [[lead, ("name", name), _closing(draw)], *_mentions(draw, again)]
 
 
@@ -110,7 +118,7 @@ def _id_number(draw: Random) -> list[list[_Part]]:
     digits = str(draw.randrange(10**8, 10**9))
     dashed = f"{digits[:3]}-{digits[3:5]}-{digits[5:]}"
     number = ("id_number", draw.choice([dashed, digits, f"X{digits}", f"DE{digits}{digits}"]))
-    lead = _announced(draw, "document", [": ", " ", " is ", " number ", " number is ", " no. "])
+    lead = _announced(draw, "document", [": ", " ", " is ", " number ", " number is ", " nr. "])
     if number[1] == dashed and draw.random() < 0.4:
         lead = _opening(draw)
     return [[lead, number, _closing(draw)], *_mentions(draw, [number] * draw.randint(0, 1))]

@@ -47,13 +47,14 @@ class _Page:
         middle += self.maybe(0.45, self.comments())
         columns = [self.wrap(0.5, "main", middle), self.maybe(0.5, self.sidebar())]
         draw.shuffle(columns)
-        if draw.random() < 0.1:
-            columns = ["<table><tr>", *(f"<td>{part}</td>" for part in columns), "</tr></table>"]
         notices = [self.maybe(0.5, self.notice()), ""]
         draw.shuffle(notices)
         top = self.maybe(0.6, self.header(site)) + self.maybe(0.7, self.menu())
-        body = notices[0] + top + self.wrap(0.3, "wrapper", "".join(columns))
-        body += self.maybe(0.2, self.form()) + self.maybe(0.9, self.footer(site)) + notices[1]
+        bottom = self.maybe(0.2, self.form()) + self.maybe(0.9, self.footer(site))
+        body = top + self.wrap(0.3, "wrapper", "".join(columns)) + bottom
+        if draw.random() < 0.15:
+            body = f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
+        body = notices[0] + body + notices[1]
         body = f"<form>{body}</form>" if draw.random() < 0.03 else self.wrap(0.3, "wrapper", body)
         if draw.random() < 0.06:
             return article, "\n".join(self.lines)
@@ -143,26 +144,27 @@ class _Page:
         return f"<form>{self.maybe(0.5, self.aside(2))}{self.maybe(0.8, label)}</form>"
 
     def sidebar(self) -> str:
-        choices = [self.links(7), self.aside(4), self.aside(3), self.advert(), self.form()]
+        choices = [self.links(7), self.aside(9), self.aside(3), self.advert(), self.form()]
         boxes = self.draw.sample(choices, self.draw.randint(1, 3))
-        return self.part("sidebar", "".join(self.heading("About") + box for box in boxes))
+        boxes = (self.heading("About") + box for box in boxes)
+        return self.part("sidebar", "".join(self.wrap(0.3, "related", box) for box in boxes))
 
     def comments(self) -> str:
         draw, written = self.draw, ""
         layout = draw.choice(
             ["<p>{1}</p>", "<b>{0}</b><p>{1}</p>", "<div>{0} wrote</div><p>{1}</p>", "{0}: {1}"]
         ) + self.maybe(0.3, '<a href="/">Reply</a>')
-        listed = draw.random() < 0.25
+        listed, boxed = draw.random() < 0.25, draw.random() < 0.75
         for _ in range(draw.randint(1, 5)):
-            said = layout.format(prose.phrase(draw, 1, 2), prose.sentences(draw, 7))
-            written += f"<li>{said}</li>" if listed else self.part("comment", said)
+            said = layout.format(prose.phrase(draw, 1, 2), prose.sentences(draw, draw.choice([3, 12])))
+            written += f"<li>{said}</li>" if listed else self.wrap(boxed, "comment", said)
         written = self.heading("Comments") + (f"<ol>{written}</ol>" if listed else written)
         return self.part("comments", written + self.maybe(0.3, self.form()))
 
     def footer(self, site: str) -> str:
         rights = self.maybe(0.7, f"&copy; {site} ") + prose.sentences(self.draw, 3)
         rights = self.draw.choice([rights, f"<p>{rights}</p>"])
-        return self.part("footer", self.maybe(0.4, self.links(2)) + rights)
+        return self.wrap(0.8, "footer", self.maybe(0.4, self.links(2)) + rights)
 
     def links(self, most: int) -> str:
         links = [self.link(most) for _ in range(self.draw.randint(1, 5))]
