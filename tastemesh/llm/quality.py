@@ -70,13 +70,11 @@ class Network(NamedTuple):
         width, count = inputs.shape[1], max(len(labels), 1)
         center = inputs.sum(axis=0) / count
         spread = np.sqrt(((inputs - center) ** 2).sum(axis=0) / count) + 1e-3
-        # A whole mean vector weighs as much as each of the single numbers after it.
-        spread[: 2 * _DIMENSIONS] *= _DIMENSIONS**0.5
         first = np.random.default_rng(settings.seed).normal(0, 0.3, (width, settings.hidden))
         layers = [first, np.zeros(settings.hidden), np.zeros(settings.hidden), np.zeros(1)]
         _, first_bias, second, second_bias = layers
         aside = np.arange(len(labels)) % _CALIBRATION_FOLD == _CALIBRATION_FOLD - 1
-        seen, wanted = (inputs[~aside] - center) / spread, labels[~aside]
+        seen, wanted = _standardized(inputs[~aside], center, spread), labels[~aside]
 
         def gradients() -> list[np.ndarray]:
             hidden = np.maximum(seen @ first + first_bias, 0)
@@ -98,8 +96,8 @@ class Network(NamedTuple):
     def logits(self, inputs: np.ndarray) -> np.ndarray:
         """The uncalibrated output for each row."""
         first, first_bias, second, second_bias = self.layers
-        hidden = np.maximum((inputs - self.center) / self.spread @ first + first_bias, 0)
-        return hidden @ second + second_bias
+        seen = _standardized(inputs, self.center, self.spread)
+        return np.maximum(seen @ first + first_bias, 0) @ second + second_bias
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
         """The chance that each row has the label 1."""
@@ -260,6 +258,13 @@ def _unpack(packed: bytes) -> np.ndarray:
     return (folded >> 1) ^ -(folded & 1)
 
 
+def _standardized(inputs: np.ndarray, center: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Scaled so that a whole mean vector, however unusual, weighs like one of the other inputs."""
+    scaled = (inputs - center) / spread
+    scaled[:, : 2 * _DIMENSIONS] = np.tanh(scaled[:, : 2 * _DIMENSIONS]) / _DIMENSIONS**0.5
+    return scaled
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
