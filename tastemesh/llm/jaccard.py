@@ -22,7 +22,7 @@ from tastemesh.llm.components import lowest_reachable
 from tastemesh.llm.shingle_sets import candidate_sets, identify_sets
 from tastemesh.llm.text import let
 from tastemesh.operators.joins import lookup_join
-from tastemesh.runtime.scratch import materialize
+from tastemesh.runtime.scratch import materialize, stored
 
 _PRODUCT_COLUMNS = 4096
 _TALLY = "digest binary, doc_id bigint, root bigint, linked bigint"
@@ -71,25 +71,27 @@ def link_documents(documents: DataFrame, settings: JoinSettings = JoinSettings()
     sets = materialize(
         rows.dropna(subset="digest")
         .groupBy("digest", "n_shingles")
-        .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+        .agg(F.min("doc_id").alias("lowest"), F.count("*").alias("copies"))
     )
     shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
     candidates = candidate_sets(documents, settings.shingle_words, settings.percent, shingles)
     groups = materialize(partition(materialize(candidates), settings))
     tallies = materialize(_compare(open_groups(groups, settings.percent), settings.percent))
 
-    roots = lowest_reachable(tallies.select("doc_id", "root"))
     linked = tallies.groupBy("digest").agg(F.sum("linked").alias("linked"))
     related = (
         sets.join(linked, "digest", "left")
-        .selectExpr("digest", "node", "copies - 1 + coalesce(linked, 0) AS n_links")
+        .selectExpr("digest", "lowest", "copies - 1 + coalesce(linked, 0) AS n_links")
         .where("n_links > 0")
-        .join(roots, "node", "left")
     )
-    return lookup_join(rows, related, ["digest"], "left").selectExpr(
+    counted = lookup_join(rows, related, ["digest"], "left")
+    edges = tallies.select("doc_id", "root").union(counted.select("doc_id", "lowest"))
+    roots = lowest_reachable(edges)
+    roots = stored(roots.withColumnRenamed("node", "doc_id"), part_of=roots)
+    return lookup_join(counted, roots, ["doc_id"], "left").selectExpr(
         "doc_id",
         "n_shingles",
-        "coalesce(root, node, doc_id) AS component_id",
+        "coalesce(root, doc_id) AS component_id",
         "coalesce(n_links, 0) AS n_links",
     )
 
