@@ -3,11 +3,14 @@
 The cost is the sum of plain, not squared, Euclidean distances. The lowest ``cluster_id`` wins a
 tie, and a cluster without members keeps its center. Spark ML's KMeans can't be used because it
 takes no starting centers and stops on another criterion.
+
+Means and costs come from exact sums. Once no vector changes its cluster the cost therefore repeats
+to the last bit, and the tolerance holds however large the cost is.
 """
 
 import itertools
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.arrow import (
     Key,
+    Output,
     collect_if_small,
     map_chunks,
     map_groups,
@@ -26,9 +30,10 @@ from tastemesh.functions.arrow import (
     to_lists,
     to_matrix,
 )
+from tastemesh.functions.exact import DIGITS, add_digits, digit_sums
 from tastemesh.functions.geometry import nearest_center
-from tastemesh.operators.groups import over_groups
-from tastemesh.operators.vectors import compare_blocks, id_type, mean_vector
+from tastemesh.operators.joins import attach_totals
+from tastemesh.operators.vectors import compare_blocks, id_type
 from tastemesh.runtime import files
 from tastemesh.runtime.limits import Limits, tasks_for
 from tastemesh.runtime.scratch import materialize, measure, scratch_folder
@@ -37,8 +42,6 @@ logger = logging.getLogger(__name__)
 
 COST_TOLERANCE = 1e-5
 
-# A sum over billions of rows is only this exact, whatever the tolerance asks for.
-_RELATIVE_COST_NOISE = 1e-13
 # For sizing tasks: this many bytes of vectors are as much work as one narrow row.
 _BYTES_WORTH_A_ROW = 32
 
@@ -87,9 +90,13 @@ def update_centers(vectors: DataFrame, centers: DataFrame, by: Sequence[str] = (
     ``spread`` is the sum of their distances to the center before it moved. Other columns of
     ``centers`` are kept.
     """
-    members = assign_nearest(vectors, centers, by, keep_vector=True).groupBy(*by, "cluster_id")
-    means = members.agg(
-        mean_vector().alias("mean"), F.expr("count(*) n_members"), F.expr("sum(distance) spread")
+    members = assign_nearest(vectors, centers, by, keep_vector=True)
+    means = _totals(members, by, "cluster_id", "concat(array(1, distance), vector)").selectExpr(
+        *by,
+        "group AS cluster_id",
+        "transform(slice(totals, 3, size(totals)), total -> total / totals[0]) AS mean",
+        "bigint(totals[0]) AS n_members",
+        "totals[1] AS spread",
     )
     joined = centers.drop("n_members").join(means.hint("merge"), [*by, "cluster_id"], "left")
     moved = joined.withColumn("center", F.coalesce("mean", "center")).drop("mean")
@@ -166,17 +173,18 @@ class _Loop:
     def run_on_tables(self, state: DataFrame) -> None:
         """For centers too many to broadcast: every iteration is `update_centers`."""
         spark = state.sparkSession
-        margin = f"greatest({self.tolerance}, total * {_RELATIVE_COST_NOISE})"
         for number in itertools.count(self.first):
-            moved = update_centers(self.vectors, state, self.by)
-            result = over_groups(moved, self.by, {"total": F.sum("spread")}).selectExpr(
+            moved = materialize(update_centers(self.vectors, state, self.by))
+            costs = _totals(moved, self.by, "0", "array(spread)")
+            costs = costs.selectExpr(*self.by, "totals[0] AS total")
+            result = attach_totals(moved, costs, self.by).selectExpr(
                 *self.by,
                 "cluster_id",
                 "center",
                 "n_members",
                 f"{number} AS round_no",
                 "total AS cost",
-                f"abs(total - cost) < {margin} OR {number >= self.last} AS settled",
+                f"abs(total - cost) < {self.tolerance} OR {number >= self.last} AS settled",
             )
             with files.publishing(spark, self._path(number)) as staging:
                 result.write.parquet(staging)
@@ -205,15 +213,15 @@ class _Loop:
         finally:
             cached.unpersist()
 
-    def _move(self, state: pa.Table, sums: pa.Table | None, number: int) -> pa.Table:
+    def _move(self, state: pa.Table, sums: dict | None, number: int) -> pa.Table:
         state = state.sort_by("cluster_id")
         centers = to_matrix(state["center"])
         totals = np.zeros((len(centers), centers.shape[1] + 2))
         if sums is not None:
-            np.add.at(totals, sums["slot"].to_numpy(), to_matrix(sums["totals"]))
-        members, cost = totals[:, :1], float(totals[:, 1].sum())
-        change = abs(cost - state["cost"][0].as_py())
-        settled = change < max(self.tolerance, cost * _RELATIVE_COST_NOISE) or number >= self.last
+            totals[list(sums)] = list(sums.values())
+        spreads = digit_sums(np.zeros(len(totals)), totals[:, 1:2])
+        members, cost = totals[:, :1], add_digits(map(pa.table, spreads)).item()
+        settled = abs(cost - state["cost"][0].as_py()) < self.tolerance or number >= self.last
         logger.info("k-means iteration %d: cost %.6f", number, cost)
         columns = {
             "center": to_lists(np.where(members > 0, totals[:, 2:] / members.clip(1), centers)),
@@ -236,8 +244,8 @@ class _Loop:
 
 def _member_sums(
     vectors: DataFrame, groups: dict[Key, pa.Table], by: list[str], merge_first: bool
-) -> dict[Key, pa.Table]:
-    """For each center's ``slot``, ``totals`` of its members: count, distance and coordinates."""
+) -> dict[Key, dict[int, np.ndarray]]:
+    """For each center's place in order, the totals of its members: count, distance and coordinates."""
     centers = {key: to_matrix(t.sort_by("cluster_id")["center"]) for key, t in groups.items()}
     shared = vectors.sparkSession.sparkContext.broadcast(centers)
 
@@ -245,18 +253,29 @@ def _member_sums(
         if key in shared.value:
             points = to_matrix(rows["vector"])
             slot, distance = nearest_center(points, shared.value[key])
-            order = np.argsort(slot, kind="stable")
-            slots, first = np.unique(slot[order], return_index=True)
-            values = np.column_stack([np.ones(len(points)), distance, points])[order]
-            yield {"slot": slots, "totals": to_lists(np.add.reduceat(values, first))}
-
-    def merge(_, chunks):
-        totals = sum(to_matrix(chunk["totals"]).sum(axis=0, keepdims=True) for chunk in chunks)
-        yield {"totals": to_lists(totals)}
+            yield from digit_sums(slot, np.column_stack([np.ones(len(points)), distance, points]))
 
-    sums = map_chunks(vectors, by, add_up, "slot int, totals array<double>")
+    keys, collected = [*by, "group"], {}
+    sums = map_chunks(vectors, by, add_up, f"group bigint, {DIGITS}")
     if merge_first:
-        sums = map_groups(sums, [*by, "slot"], merge, "totals array<double>")
-    collected = dict(split_groups(sums.toArrow(), by))
+        sums = map_groups(sums, keys, _merge, "totals array<double>")
+    for (*key, slot), rows in split_groups(sums.toArrow(), keys):
+        totals = to_matrix(rows["totals"])[0] if merge_first else add_digits([rows])
+        collected.setdefault(tuple(key), {})[slot] = totals
     shared.destroy()
     return collected
+
+
+def _totals(rows: DataFrame, by: Sequence[str], group: str, values: str) -> DataFrame:
+    """The exact ``totals`` of arrays for each ``group``. Both are given as SQL."""
+
+    def add_up(_, chunk):
+        return digit_sums(chunk["group"].to_numpy(), to_matrix(chunk["values"]))
+
+    chosen = rows.selectExpr(*by, f"{group} AS group", f"{values} AS values")
+    parts = map_chunks(chosen, by, add_up, f"group bigint, {DIGITS}")
+    return map_groups(parts, [*by, "group"], _merge, "totals array<double>")
+
+
+def _merge(_: Key, chunks: Iterator[pa.Table]) -> Output:
+    yield {"totals": to_lists(add_digits(chunks)[None])}

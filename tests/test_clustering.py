@@ -1,6 +1,10 @@
+import math
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tastemesh.functions.exact import add_digits, digit_sums
 from tastemesh.operators import canopy, kmeans
 from tastemesh.operators.canopy import Radii
 from tastemesh.plans.clustering import cluster_users
@@ -110,3 +114,30 @@ def test_radii_from_the_data_separate_planted_groups(spark, tmp_path, first_user
     labels = dict(rows(found, "user_id", "cluster_id"))
     assert len(set(labels.values())) > 1
     assert len({(group[user], labels[user]) for user in range(1, 240)}) <= 24
+
+
+def test_exact_sums_are_the_same_in_any_order_and_parts():
+    draw = np.random.default_rng(0)
+    values = np.r_[draw.normal(size=500) * 10.0 ** draw.integers(-9, 9, 500), 1e200, -1e200, 0]
+
+    def total(parts):
+        found = (digit_sums(np.zeros(len(part)), part[:, None]) for part in parts)
+        return add_digits(pa.table(digits) for sums in found for digits in sums).item()
+
+    (result,) = {total(np.array_split(draw.permutation(values), parts)) for parts in (1, 3, 50)}
+    assert result == pytest.approx(math.fsum(values), rel=1e-15)
+
+
+def test_a_huge_cost_stops_at_the_same_tolerance_in_both_plans(spark, tight):
+    # The far pair makes the cost so large that the others' last moves barely change it.
+    points = [(n, [x / 1000, y / 1000]) for n, (x, y) in POINTS]
+    points += [(9, [1e11, 1e10]), (10, [1e11, -1e10])]
+    starts = [*((n, [x / 1000, y / 1000]) for n, (x, y) in STARTS), (3, [1e11, 0.0])]
+
+    def costs(session):
+        found = kmeans.kmeans(table(session, VECTORS, points), table(session, CENTERS, starts))
+        return [cost for _, cost in sorted(rows(found.costs))]
+
+    found = costs(spark)
+    assert found == costs(tight) and len(found) == len(COSTS)
+    assert found[-1] == found[-2] > 1e10
