@@ -2,10 +2,11 @@
 
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -29,22 +30,18 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def matching(spark: SparkSession, root: str, names: Iterable[str], child: str) -> dict[str, str]:
-    """The path ``root/name/child`` for each of the names that has one."""
-    paths = {name: f"{root}/{name}/{child}" for name in names}
-    return {name: path for name, path in paths.items() if exists(spark, path)}
+def listing(spark: SparkSession, *patterns: str) -> DataFrame:
+    """``path, modificationTime, length, content`` of the files with content under some paths.
 
-
-def volume(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The number of files and bytes under a path or glob pattern."""
-    system, located = _locate(spark, pattern)
-    found = [system.getContentSummary(s.getPath()) for s in system.globStatus(located) or []]
-    if not found:
-        raise FileNotFoundError(pattern)
-    return {
-        "files": sum(summary.getFileCount() for summary in found),
-        "bytes": sum(summary.getLength() for summary in found),
-    }
+    Only the columns that a query selects are read.
+    """
+    try:
+        reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(list(patterns))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(error.getMessageParameters()["path"]) from None
+        raise
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -3,9 +3,12 @@
 import dataclasses
 import json
 import logging
+import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemesh.runtime import files
 from tastemesh.runtime.scratch import stored
@@ -13,6 +16,7 @@ from tastemesh.runtime.scratch import stored
 logger = logging.getLogger(__name__)
 
 _MANIFEST = "_run.json"
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
 class RunMismatchError(RuntimeError):
@@ -30,8 +34,9 @@ class RunFolder:
     def open(cls, spark: SparkSession, root: str, **settings: object) -> "RunFolder":
         """Claim a folder for a run, or resume the run that claimed it with the same settings.
 
-        Settings are JSON values, dataclasses or DataFrames. A DataFrame is recorded as a checksum
-        of its rows, so finished outputs are never reused for changed input.
+        Settings are JSON values, dataclasses or DataFrames. A DataFrame is recorded as a checksum,
+        so finished outputs are never reused for changed input. For a plain scan it covers each
+        file's path, length and time of change, and otherwise the rows.
         """
         run = cls(spark, root.rstrip("/"))
         wanted = json.dumps(settings, sort_keys=True, default=_describe)
@@ -47,8 +52,8 @@ class RunFolder:
     def for_files(
         cls, spark: SparkSession, source: str, root: str, **settings: object
     ) -> "RunFolder":
-        """`open` for a job that reads the files at ``source``, recorded by number and size."""
-        return cls.open(spark, root, source=source, **files.volume(spark, source), **settings)
+        """`open` for a job that reads the files at ``source``."""
+        return cls.open(spark, root, source=source, files=_versions(spark, source), **settings)
 
     def path(self, name: str) -> str:
         """The path of an output."""
@@ -81,8 +86,20 @@ class RunFolder:
             logger.info("set aside in %s: %s", self.path(name), reasons or "nothing")
 
 
+def checksum() -> Column:
+    """An aggregate over all columns that doesn't depend on the order of the rows."""
+    return F.expr("string(sum(cast(xxhash64(*) AS decimal(20, 0)))) AS checksum")
+
+
 def _describe(setting: object) -> object:
-    if isinstance(setting, DataFrame):
-        checksum = "string(sum(cast(xxhash64(*) AS decimal(20, 0)))) AS checksum"
-        return setting.selectExpr("count(*) AS rows", checksum).first().asDict()
-    return dataclasses.asdict(setting)
+    if not isinstance(setting, DataFrame):
+        return dataclasses.asdict(setting)
+    is_scan = setting._jdf.queryExecution().analyzed().nodeName() == "LogicalRelation"
+    if is_scan and (uris := setting.inputFiles()):
+        paths = (_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris)
+        return {"schema": setting.schema.simpleString(), **_versions(setting.sparkSession, *paths)}
+    return setting.select(F.count("*").alias("rows"), checksum()).first().asDict()
+
+
+def _versions(spark: SparkSession, *patterns: str) -> dict:
+    return _describe(files.listing(spark, *patterns).select("path", "length", "modificationTime"))

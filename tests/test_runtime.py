@@ -1,3 +1,4 @@
+import os
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -78,3 +79,19 @@ def test_a_folder_is_not_reused_for_other_settings_or_rows(spark, tmp_path):
         RunFolder.open(spark, str(tmp_path), rows=spark.range(3), n=11)
     with pytest.raises(RunMismatchError):
         RunFolder.open(spark, str(tmp_path), rows=spark.range(1, 4), n=10)
+
+
+def test_an_edit_of_equal_length_is_noticed(spark, tmp_path):
+    source = tmp_path / "two words.txt"
+    openers = [
+        lambda: RunFolder.for_files(spark, str(source), f"{tmp_path}/by_path"),
+        lambda: RunFolder.open(spark, f"{tmp_path}/by_scan", rows=spark.read.text(str(source))),
+    ]
+    source.write_text("1")
+    os.utime(source, (0, 0))
+    for reopen in openers * 2:
+        reopen()
+    source.write_text("2")
+    for reopen in openers:
+        with pytest.raises(RunMismatchError):
+            reopen()
