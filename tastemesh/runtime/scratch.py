@@ -2,8 +2,10 @@
 
 import functools
 import tempfile
+import threading
 import uuid
 import weakref
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,9 @@ from tastemesh.runtime.limits import Limits, Size, row_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 _SIZE_METRIC = "size"
+_planning = threading.Lock()
 _stored: weakref.WeakKeyDictionary[DataFrame, Size | None] = weakref.WeakKeyDictionary()
 
 
@@ -44,16 +48,28 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     Doing so again costs nothing.
     """
-    if frame in _stored:
-        return frame
-    shared_folder(frame.sparkSession)
-    # Renaming gives the checkpoint columns of its own, so it can be joined back to its source.
-    observed = frame.toDF(*frame.columns).observe(_SIZE_METRIC, *_size_columns(frame))
-    checkpoint = observed.checkpoint()
-    # An Observation would wait for a listener event, which a busy cluster may drop.
-    size = observed._jdf.queryExecution().observedMetrics().apply(_SIZE_METRIC)
-    _stored[checkpoint] = Size(size.getLong(0), size.getLong(1))
-    return checkpoint
+    return frame if frame in _stored else _checkpoint(_observed(frame, frame.columns))
+
+
+def materialize_by(frame: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """`materialize` a table partitioned and sorted by ``keys``.
+
+    However often it is then joined on those keys, it is neither shuffled nor sorted again.
+    """
+    laid_out = frame.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    # The optimizer drops an alias that keeps a name, after which the layout names no known column.
+    observed = _observed(laid_out, [f"_stored_{name}" for name in frame.columns])
+    settings = frame.sparkSession.conf
+    # An adaptive plan hides its layout from the checkpoint, so this one is planned without.
+    with _planning:
+        adaptive = settings.get(_ADAPTIVE_SETTING)
+        settings.set(_ADAPTIVE_SETTING, False)
+        try:
+            observed._jdf.queryExecution().executedPlan()
+        finally:
+            settings.set(_ADAPTIVE_SETTING, adaptive)
+    checkpoint = _checkpoint(observed)
+    return stored(checkpoint.toDF(*frame.columns), part_of=checkpoint)
 
 
 def stored(frame: DataFrame, part_of: DataFrame | None = None) -> DataFrame:
@@ -83,6 +99,21 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return (bound is not None and bound.bytes <= limit) or measure(frame).bytes <= limit
 
 
+def _observed(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+    # Renaming gives the checkpoint columns of its own, so it can be joined back to its source.
+    renamed = frame.toDF(*names)
+    return renamed.observe(_SIZE_METRIC, *_size_columns(renamed))
+
+
+def _checkpoint(observed: DataFrame) -> DataFrame:
+    shared_folder(observed.sparkSession)
+    checkpoint = observed.checkpoint()
+    # An Observation would wait for a listener event, which a busy cluster may drop.
+    size = observed._jdf.queryExecution().observedMetrics().apply(_SIZE_METRIC)
+    _stored[checkpoint] = Size(size.getLong(0), size.getLong(1))
+    return checkpoint
+
+
 def _size_columns(frame: DataFrame) -> list[Column]:
     return [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes(frame)}), 0) AS bytes")]
 
