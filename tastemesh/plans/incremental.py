@@ -4,6 +4,7 @@ Every step reads its tables as they were before the batch and stores only the ro
 so a batch that is applied twice, or stopped half way and tried again, has its effect once.
 """
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,18 +14,24 @@ from tastemesh.operators.deviations import ordered_pairs, pair_changes
 from tastemesh.operators.events import score_events, strongest_interactions
 from tastemesh.operators.kmeans import update_centers
 from tastemesh.operators.ratings import RATING_COLUMNS, current_ratings
-from tastemesh.runtime.runs import RunFolder
+from tastemesh.runtime import files
+from tastemesh.runtime.runs import RunFolder, checksum
 from tastemesh.runtime.scratch import materialize, stored
 from tastemesh.sources.keyed import KeyedTable
 
 _PAIR = ["user_id", "item_id"]
+_REVISIONS = 100_000
+
+
+class ChangedHistoryError(RuntimeError):
+    """Input that was merged has changed in a way that a merge can't follow."""
 
 
 class RatingStore:
     """The current rating of each user and item.
 
-    ``n_writes`` counts the batches that set a rating, and ``previous`` is the value that the last
-    of them replaced.
+    ``n_writes`` counts the periods that set a rating, ``period`` is the last of them, and
+    ``previous`` is the value that the last write replaced.
     """
 
     def __init__(self, table: KeyedTable, precedence: Sequence[str], reduce: Callable) -> None:
@@ -44,27 +51,41 @@ class RatingStore:
         """Explicit ratings: a later time wins, and then a higher rating."""
         return cls(_rating_table(spark, folder, "double"), ["ts_ms", "rating"], current_ratings)
 
-    def merge(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Merge a batch of raw rows, and return the ratings that it inserted or replaced."""
+    def merge(self, batch: int, rows: DataFrame, period: int | None = None) -> DataFrame:
+        """Merge a batch of raw rows, and return the ratings that it inserted or replaced.
+
+        Batches of one ``period`` count as one write. By default each batch is its own period.
+        """
+        period = batch if period is None else period
 
         def changes() -> DataFrame:
             offers = materialize(self._reduce(rows))
             known = self.table.read(batch, matching=stored(offers.select(_PAIR), part_of=offers))
-            held = known.selectExpr(*_PAIR, "struct(rating, ts_ms, n_writes) AS held")
-            first, second = self._precedence
-            wins = f"held IS NULL OR ({first}, {second}) > (held.{first}, held.{second})"
+            held = known.selectExpr(*_PAIR, "struct(rating, ts_ms, n_writes, period) AS held")
+            wins = f"held IS NULL OR {self._strength()} > {self._strength('held.')}"
             return (
                 offers.join(held, _PAIR, "left")
                 .where(wins)
                 .selectExpr(
                     *RATING_COLUMNS,
-                    "coalesce(held.n_writes, 0) + 1 AS n_writes",
+                    f"coalesce(held.n_writes + int(held.period != {period}), 1) AS n_writes",
+                    f"{period} AS period",
                     "held.rating AS previous",
                 )
             )
 
         return self.table.upsert(batch, changes)
 
+    def upholds(self, period: int, rows: DataFrame) -> bool:
+        """Whether raw rows match or beat every rating that a period has set."""
+        written = self.table.read().where(f"period = {period}")
+        held = written.selectExpr(*_PAIR, "struct(rating, ts_ms) AS held")
+        lost = f"rating IS NULL OR {self._strength()} < {self._strength('held.')}"
+        return held.join(self._reduce(rows), _PAIR, "left").where(lost).isEmpty()
+
+    def _strength(self, prefix: str = "") -> str:
+        return f"({', '.join(prefix + name for name in self._precedence)})"
+
 
 class SumStore:
     """Running sums per key, to which each batch adds its differences."""
@@ -191,13 +212,15 @@ def load_month() -> Column:
 def upsert_event_ratings(events: DataFrame, output: str) -> DataFrame:
     """Merge each month's events into ``<output>/ratings``, and return that table.
 
-    A later run skips the merged months, and merges the newest again if it has gained a load date.
+    A later run may be given all months or only the recent ones. It skips those that are unchanged,
+    and merges the newest again if it has changed, as if its rows had all come at once. A change to
+    an earlier month, or one that takes back a stored rating, raises `ChangedHistoryError`.
     """
     run = RunFolder.open(events.sparkSession, output, job="upsert_event_ratings")
     store = RatingStore.of_events(run.spark, run.path("ratings"))
-    for batch, month in _months(events):
-        store.merge(batch, month)
-    return store.table.read().drop("previous")
+    for batch, rows, month in _monthly_batches(events, run, store):
+        store.merge(batch, rows, month)
+    return store.table.read().drop("period", "previous")
 
 
 def update_item_deviations(rows: DataFrame, output: str) -> DataFrame:
@@ -213,20 +236,48 @@ def update_item_deviations(rows: DataFrame, output: str) -> DataFrame:
         for batch in sorted(set(ratings.table.batches()) - set(model.table.batches())):
             model.apply(batch, ratings)
 
-    for batch, month in _months(rows):
-        ratings.merge(batch, month)
+    catch_up()
+    for batch, arrived, month in _monthly_batches(rows, run, ratings):
+        ratings.merge(batch, arrived, month)
         catch_up()
     return model.read()
 
 
-def _months(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Each month's rows, oldest first, numbered by their last load date, as in 20240131."""
-    spans = rows.groupBy(load_month()).agg(F.min("load_date"), F.max("load_date"))
-    for _, first, last in sorted(spans.collect()):
-        yield int(f"{last:%Y%m%d}"), rows.where(F.col("load_date").between(first, last))
+def _monthly_batches(
+    rows: DataFrame, run: RunFolder, store: RatingStore
+) -> Iterator[tuple[int, DataFrame, int]]:
+    """The number, rows and month of each batch that isn't merged yet, oldest first.
+
+    A batch is one revision of a month, numbered like 20240100002. Its row count and checksum are
+    recorded in ``months`` before it is merged.
+    """
+    dates, ledger = [F.min("load_date"), F.max("load_date")], run.child("months")
+    found = rows.groupBy(load_month()).agg(*dates, F.count("*"), checksum()).collect()
+    if any(month is None for month, *_ in found):
+        raise ValueError("Every row needs a load_date.")
+    recorded = sorted(map(int, files.child_names(run.spark, ledger.root)))
+    latest, merged = {batch // _REVISIONS: batch for batch in recorded}, store.table.batches()
+    for month, first, last, *content in sorted(found):
+        arrived, batch = rows.where(F.col("load_date").between(first, last)), latest.get(month)
+        content = json.dumps(content).encode()
+        unchanged = batch and files.read_bytes(run.spark, ledger.path(str(batch))) == content
+        if unchanged and batch in merged:
+            continue
+        if merged and month < merged[-1] // _REVISIONS:
+            raise ChangedHistoryError(
+                f"Month {month} has changed since a later one was merged. Rebuild in a new folder."
+            )
+        if not unchanged:
+            if batch and not store.upholds(month, arrived):
+                raise ChangedHistoryError(
+                    f"Month {month} has lost rows that set ratings. Rebuild in a new folder."
+                )
+            batch = batch + 1 if batch else month * _REVISIONS
+            files.write_bytes(run.spark, ledger.path(str(batch)), content)
+        yield batch, arrived, month
 
 
 def _rating_table(spark: SparkSession, folder: str, rating_type: str) -> KeyedTable:
     schema = f"""user_id bigint, item_id bigint, rating {rating_type}, ts_ms bigint,
-                 n_writes int, previous {rating_type}"""
+                 n_writes int, period bigint, previous {rating_type}"""
     return KeyedTable(spark, folder, _PAIR, schema)

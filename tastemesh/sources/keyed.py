@@ -1,23 +1,33 @@
 """A Parquet table that is kept current by numbered batches of upserts."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.operators.joins import lookup_join
+from tastemesh.operators.joins import lookup_join, union_all
 from tastemesh.runtime import files
-from tastemesh.runtime.scratch import stored
+from tastemesh.runtime.limits import Limits
+from tastemesh.runtime.scratch import materialize, measure, stored
+
+_BUCKET_COUNT, _SNAPSHOT_OF_BUCKET = "_buckets", "_snapshots.json"
+# Finding the buckets of this many keys per bucket isn't worth a job, as they are in nearly all.
+_KEYS_THAT_FILL_A_BUCKET = 100
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """Each batch publishes only the rows that it changes, and the latest row of a key counts.
 
+    Rows are filed in buckets by a hash of their first key column, and sorted by key. A lookup opens
+    only the buckets of its keys. Every few batches the buckets that they touched are compacted into
+    a snapshot, which bounds the folders that a read has to merge.
+
     Published folders never change. A reader therefore always sees whole batches, and a batch that
-    is tried again sees the same earlier table as it did the first time. Every few batches a full
-    snapshot is added, which bounds the folders that a read has to merge.
+    is tried again sees the same earlier table as it did the first time.
 
     Attributes:
         spark: The session.
@@ -35,7 +45,7 @@ class KeyedTable:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        return self._numbers("changes")
+        return self._numbers()["changes"]
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows.
@@ -44,22 +54,11 @@ class KeyedTable:
             before: Read the table as it was before this batch.
             matching: Values of some key columns. Only their rows are read and merged.
         """
-
-        def visible(kind: str) -> list[int]:
-            return [n for n in self._numbers(kind) if before is None or n < before]
-
-        snapshot = visible("snapshot")[-1:]
-        later = [n for n in visible("changes") if not snapshot or n > snapshot[0]]
-        paths = [self._path("snapshot", n) for n in snapshot]
-        paths += [self._path("changes", n) for n in later]
-        rows = self._scan(paths)
-        if paths and matching is not None:
-            rows = lookup_join(rows, matching, matching.columns, "left_semi").select(rows.columns)
-        columns = rows.drop("batch").columns
-        if len(paths) > 1:
-            latest = (F.expr(f"max_by({c}, batch) AS {c}") for c in columns if c not in self.keys)
-            rows = rows.groupBy(*self.keys).agg(*latest)
-        return rows.select(columns)
+        snapshots, later = self._state(before)
+        if not (snapshots or later):
+            return self._nothing.drop("batch", "bucket")
+        matching = None if matching is None else materialize(matching)
+        return self._merged(snapshots, later, self._buckets_of(matching), matching)
 
     def upsert(self, batch: int, changes: Callable[[], DataFrame]) -> DataFrame:
         """Store the rows of ``changes()`` unless the batch is finished, and return its rows."""
@@ -67,30 +66,94 @@ class KeyedTable:
         if batch not in finished:
             if finished and batch < finished[-1]:
                 raise ValueError(f"Batch {batch} comes after batch {finished[-1]} was stored.")
-            self._publish("changes", batch, changes())
-            snapshot = self._numbers("snapshot")[-1:]
-            unmerged = [n for n in [*finished, batch] if not snapshot or n > snapshot[0]]
-            if len(unmerged) >= self.batches_per_snapshot:
-                self._publish("snapshot", batch, self.read())
+            with files.publishing(self.spark, self._path("changes", batch)) as staging:
+                self._write(changes(), batch, staging)
+            self._compact_if_due()
         return self.changes(batch)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that a finished batch inserted or replaced."""
-        return stored(self._scan([self._path("changes", batch)]).drop("batch"))
-
-    def _publish(self, kind: str, batch: int, rows: DataFrame) -> None:
-        numbered = rows.withColumn("batch", F.lit(batch))
-        typed = [f"cast({name} AS {sql_type}) {name}" for name, sql_type in self._scan([]).dtypes]
-        with files.publishing(self.spark, self._path(kind, batch)) as staging:
-            numbered.selectExpr(*typed).write.parquet(staging)
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(*paths)
-        return rows if paths else rows.limit(0)
+        return stored(self._scan("changes", batch).drop("batch", "bucket"))
+
+    def _state(self, before: int | None = None) -> tuple[dict[int, list[int]], list[int]]:
+        """The buckets for which each snapshot is the newest, and the batches after all of them."""
+        numbers = self._numbers(before)
+        if not numbers["snapshot"]:
+            return {}, numbers["changes"]
+        last = numbers["snapshot"][-1]
+        index = files.read_bytes(self.spark, f"{self._path('snapshot', last)}/{_SNAPSHOT_OF_BUCKET}")
+        return dict(json.loads(index)), [n for n in numbers["changes"] if n > last]
+
+    def _merged(
+        self,
+        snapshots: dict[int, list[int]],
+        later: list[int],
+        buckets: set[int],
+        matching: DataFrame | None = None,
+    ) -> DataFrame:
+        parts = [self._scan("snapshot", n, buckets & set(held)) for n, held in snapshots.items()]
+        parts += [self._scan("changes", n, buckets) for n in later]
+        rows, columns = union_all(parts), self._nothing.drop("batch", "bucket").columns
+        if matching is not None:
+            whole_key = set(matching.columns) == set(self.keys)
+            rows = lookup_join(rows, matching, matching.columns, "left_semi", even_keys=whole_key)
+        if len(parts) > 1:
+            latest = (F.expr(f"max_by({c}, batch) AS {c}") for c in columns if c not in self.keys)
+            rows = rows.groupBy(*self.keys).agg(F.max("batch"), *latest)
+        return rows.select(columns)
 
-    def _numbers(self, kind: str) -> list[int]:
-        names = files.child_names(self.spark, self.folder)
-        return sorted(int(name[len(kind) + 1 :]) for name in names if name.startswith(kind))
+    def _compact_if_due(self) -> None:
+        snapshots, later = self._state()
+        if len(later) < self.batches_per_snapshot:
+            return
+        changed = union_all(self._scan("changes", n) for n in later).select("bucket").distinct()
+        touched, batch = {row.bucket for row in changed.collect()}, later[-1]
+        index = {n: set(held) - touched for n, held in snapshots.items()} | {batch: touched}
+        content = json.dumps([(n, sorted(held)) for n, held in index.items() if held])
+        with files.publishing(self.spark, self._path("snapshot", batch)) as staging:
+            self._write(self._merged(snapshots, later, touched), batch, staging)
+            files.write_bytes(self.spark, f"{staging}/{_SNAPSHOT_OF_BUCKET}", content.encode())
+
+    def _buckets_of(self, keys: DataFrame | None) -> set[int]:
+        if keys is not None and self.keys[0] in keys.columns:
+            if measure(keys).rows < _KEYS_THAT_FILL_A_BUCKET * self._bucket_count:
+                return {row[0] for row in keys.select(self._bucket()).distinct().collect()}
+        return set(range(self._bucket_count))
+
+    def _bucket(self) -> Column:
+        first = self._nothing.schema[self.keys[0]]
+        return F.pmod(F.xxhash64(F.col(first.name).cast(first.dataType)), self._bucket_count)
+
+    @cached_property
+    def _bucket_count(self) -> int:
+        """The session's limit at the time of the first write, for good."""
+        path = f"{self.folder}/{_BUCKET_COUNT}"
+        if not files.exists(self.spark, path):
+            files.write_bytes(self.spark, path, b"%d" % Limits.of(self.spark).table_buckets)
+        return int(files.read_bytes(self.spark, path))
+
+    @cached_property
+    def _nothing(self) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, batch bigint, bucket int").parquet().limit(0)
+
+    def _write(self, rows: DataFrame, batch: int, path: str) -> None:
+        numbered = rows.withColumns({"batch": F.lit(batch), "bucket": self._bucket()})
+        typed = [f"cast({name} AS {sql_type}) {name}" for name, sql_type in self._nothing.dtypes]
+        filed = numbered.selectExpr(*typed).hint("rebalance", "bucket")
+        filed.sortWithinPartitions("bucket", *self.keys).write.partitionBy("bucket").parquet(path)
+
+    def _scan(self, kind: str, batch: int, buckets: Iterable[int] | None = None) -> DataFrame:
+        rows = self.spark.read.schema(self._nothing.schema).parquet(self._path(kind, batch))
+        if buckets is None:
+            return rows
+        return rows.where(f"bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+
+    def _numbers(self, before: int | None = None) -> dict[str, list[int]]:
+        found = {"changes": [], "snapshot": []}
+        for kind, number in (name.split("-") for name in files.child_names(self.spark, self.folder)):
+            if before is None or int(number) < before:
+                found[kind].append(int(number))
+        return {kind: sorted(numbers) for kind, numbers in found.items()}
 
     def _path(self, kind: str, batch: int) -> str:
         return f"{self.folder}/{kind}-{batch:08d}"

@@ -7,7 +7,6 @@ de-duplication grows with the distinct keys, so `get_session` keeps it on disk,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.arrow import map_chunks
 from tastemesh.functions.columns import utc_day
 from tastemesh.operators.events import score_events
 from tastemesh.operators.metrics import error_totals
@@ -19,8 +18,9 @@ from tastemesh.operators.ratings import (
 )
 from tastemesh.plans.incremental import ItemMeanStore, RatingStore
 from tastemesh.plans.preparation import REJECTED_LINES
+from tastemesh.runtime.limits import tasks_for
 from tastemesh.runtime.runs import RunFolder
-from tastemesh.runtime.scratch import materialize
+from tastemesh.runtime.scratch import materialize_by, measure
 from tastemesh.sources.keyed import KeyedTable
 from tastemesh.sources.lines import EVENT_LOG
 from tastemesh.streaming.inbox import Inbox
@@ -50,8 +50,7 @@ def daily_item_scores(inbox: Inbox, output: str) -> DataFrame:
     events = score_events(inbox.table("shop_events"))
     dated = events.select("event_id", "item_id", "score", utc_day("ts_ms").alias("event_day"))
     totals = (
-        _without_nearby_copies(dated)
-        .dropDuplicates(["event_id"])
+        dated.dropDuplicates(["event_id"])
         .groupBy("event_day", "item_id")
         .agg(F.expr("count(*) AS n_events"), F.expr("sum(score) AS score_sum"))
     )
@@ -74,28 +73,20 @@ def item_means(inbox: Inbox, output: str) -> DataFrame:
 def prediction_error(inbox: Inbox, scores: DataFrame, output: str) -> DataFrame:
     """Keep the errors of stored ``scores`` per ``trial`` and ``rating_day``.
 
-    Each re-rating is an observation of its own. A repeated delivery is not.
+    Each re-rating is an observation of its own. A repeated delivery is not. The scores are stored
+    by their key once, so a batch shuffles only its own rows.
     """
     schema = "trial int, rating_day date, scored bigint, rmse double, mae double"
     table = KeyedTable(inbox.spark, f"{output}/errors", ["trial", "rating_day"], schema)
+    pair = ["user_id", "item_id"]
+    scores = materialize_by(scores, pair, tasks_for(inbox.spark, measure(scores).rows))
     # Joining first keeps the ratings that match no score out of the state.
     matched = (
-        _without_nearby_copies(usable_ratings(inbox.table("user_ratings")).select(RATING_COLUMNS))
-        .join(materialize(scores), ["user_id", "item_id"])
+        usable_ratings(inbox.table("user_ratings"))
+        .select(RATING_COLUMNS)
+        .join(scores.hint("merge"), pair)
         .dropDuplicates(["trial", *RATING_COLUMNS])
         .withColumn("rating_day", utc_day("ts_ms"))
     )
     inbox.keep_aggregates(error_totals(matched, table.keys), output, table)
     return table.read()
-
-
-def _without_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies within each task.
-
-    On a stream, ``dropDuplicates`` shuffles every row, so a flood of one row would hit one task.
-    """
-
-    def distinct(_, chunk):
-        yield chunk.group_by(chunk.column_names, use_threads=False).aggregate([])
-
-    return map_chunks(rows, [], distinct, rows.schema.toDDL())

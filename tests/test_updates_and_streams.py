@@ -55,6 +55,44 @@ def test_a_keyed_table_keeps_the_latest_rows_and_its_history(spark, output):
         stored.upsert(3, pytest.fail)
 
 
+def test_lookups_and_compaction_open_only_the_buckets_of_their_keys(spark, tmp_path):
+    schema = "key bigint, value bigint"
+    stored = KeyedTable(spark, str(tmp_path), ["key"], schema, batches_per_snapshot=2)
+    for batch, keys in enumerate([range(100), range(50), [7]]):
+        given = table(spark, schema, [(key, batch) for key in keys])
+        stored.upsert(batch, lambda given=given: given)
+    (own,) = (path.name for path in tmp_path.glob("changes-*2/bucket=*"))
+    others = {p: p.read_bytes() for p in tmp_path.glob("*/*/*.parquet") if p.parent.name != own}
+    # The other buckets are corrupted on purpose, so that reading any of them would fail.
+    for path, content in others.items():
+        path.write_bytes(bytes(len(content)))
+    stored.upsert(3, lambda: table(spark, schema, [(7, 3)]))
+    assert rows(stored.read(matching=table(spark, "key int", [(7,)]))) == [(7, 3)]
+    assert [path.name for path in tmp_path.glob("snapshot-*3/bucket=*")] == [own]
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert dict(rows(stored.read())) == {key: int(key < 50) for key in range(100)} | {7: 3}
+
+
+def test_rows_that_reach_a_merged_month_are_merged_or_refused(spark, output):
+    def upsert(given):
+        events = table(spark, SCHEMAS["shop_events"], given)
+        merged = incremental.upsert_event_ratings(events, output)
+        return sorted(rows(merged, "user_id", "rating", "n_writes"))
+
+    given = [(1, 10, 1, "view", 5, JANUARY), (2, 20, 1, "view", 5, FEBRUARY)]
+    assert upsert(given) == upsert(given[1:]) == [(1, 1, 2)]
+    given.append((3, 5, 1, "addtocart", 5, FEBRUARY))
+    assert upsert(given) == [(1, 2, 2)]
+    earlier, later = FEBRUARY.replace(day=1), FEBRUARY.replace(day=28)
+    given += [(4, 5, 2, "view", 5, earlier), (5, 5, 1, "transaction", 5, later)]
+    assert upsert(given) == [(1, 3, 2), (2, 1, 1)]
+    with pytest.raises(incremental.ChangedHistoryError, match="202401"):
+        upsert([*given, (6, 5, 3, "view", 5, JANUARY)])
+    with pytest.raises(incremental.ChangedHistoryError, match="202402"):
+        upsert([*given[:-1], (5, 5, 9, "transaction", 5, later)])
+
+
 def test_only_a_stronger_or_an_equal_later_event_replaces_a_rating(spark, output, publications):
     given = [
         (1, 10, 1, "addtocart", 5, JANUARY),
@@ -71,7 +109,7 @@ def test_only_a_stronger_or_an_equal_later_event_replaces_a_rating(spark, output
     assert_rows(rows(store.table.read(), "user_id", "ts_ms"), [(1, 10), (2, 30)])
     merged = incremental.upsert_event_ratings(events, output)
     assert_rows(rows(merged), [(1, 5, 2, 15, 2), (2, 5, 3, 5, 2)])
-    assert store.merge(20240401, events).isEmpty()
+    assert store.merge(20240400000, events).isEmpty()
 
 
 def test_a_model_that_was_stopped_in_mid_month_equals_a_rebuilt_one(either, output, publications):
@@ -83,14 +121,14 @@ def test_a_model_that_was_stopped_in_mid_month_equals_a_rebuilt_one(either, outp
     ]
     given += [(7, 1, 2.0, 9, MARCH), (7, 2, 5.0, 9, MARCH)]
     history = table(either, SCHEMAS["user_ratings"], given)
-    with publications.stopping_before("model/changes-20240215"):
+    with publications.stopping_before("model/changes-20240200000"):
         incremental.update_item_deviations(history.where(history.load_date <= FEBRUARY), output)
     current = {}
     for user, item, rating, _, _ in sorted(given, key=lambda row: (row[3], row[2])):
         current.setdefault(user, {})[item] = rating
     expected = [(*pair, *found) for pair, found in brute_force.deviations(current).items()]
     assert_rows(rows(incremental.update_item_deviations(history, output)), expected)
-    assert either.read.parquet(f"{output}/model/changes-20240315").count() == 1
+    assert either.read.parquet(f"{output}/model/changes-20240300000").count() == 1
 
 
 def test_a_user_who_turns_active_late_has_the_earlier_items(inbox, output, tmp_path):
