@@ -38,7 +38,7 @@ def limit_batches(spark: SparkSession) -> None:
 
 
 def map_rows(frame: DataFrame, column: Column, kernel: Kernel, schema: str) -> DataFrame:
-    """Add the columns of ``schema``, which a kernel computes from one column. Only that one moves."""
+    """Add the columns of ``schema``, which a kernel computes from one column."""
     limit_batches(frame.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))

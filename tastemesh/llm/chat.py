@@ -1,8 +1,8 @@
 """Format conversations as training windows within a token budget, in built-in functions only.
 
 Each turn is written as ``<|im_start|>role``, a line break, its text, ``<|im_end|>`` and a line
-break. Inside a role or text, ``<|`` gains a backslash in its middle, as does every sequence that
-already looks like the result. No text can therefore forge a marker, and all can be restored.
+break. Roles are URL-encoded. Inside a text, ``<|`` gains a backslash in its middle, as does every
+sequence that already looks like the result. So nothing can forge a marker, and all can be restored.
 """
 
 import re
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tastemesh.llm.text import count_of, let, prefix_sums, text_of, total
 from tastemesh.operators.groups import over_groups
-from tastemesh.runtime.scratch import stored
 
 START, END = "<|im_start|>", "<|im_end|>"
 
@@ -121,7 +120,7 @@ def _blocks(turns: DataFrame, settings: WindowSettings, tokens: Column) -> DataF
         (F.greatest(tokens.cast("long"), F.lit(0)) + _TEMPLATE_TOKENS).alias("tokens"),
     )
     order = [F.asc_nulls_last("turn"), "role", "text"]
-    numbered = over_groups(stored(plain), ["conv_id"], {"length": F.count("*")}, order)
+    numbered = over_groups(plain, ["conv_id"], {"length": F.count("*")}, order, source=plain)
 
     def block_of(position: Column) -> Column:
         return F.floor((position - 1) / settings.block_turns)

@@ -36,11 +36,12 @@ HINT = {name: code for code, name in enumerate(HINTS)}
 _KIND_OF_TAG = {tag: KIND[name] for name, tags in KINDS.items() for tag in tags.split()}
 _INLINE = set(
     """a abbr area b base bdi bdo big cite code col data del dfn em embed font head i img input ins
-    kbd link mark meta nobr param picture q rp rt ruby s samp small source span strike strong sub sup
-    time track tt u var wbr""".split()
+    kbd link mark meta nobr param picture q rp rt ruby s samp small source span strike strong sub
+    sup time track tt u var wbr""".split()
 )
 _UNSEEN = set(
-    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+    """audio canvas iframe noscript object script select style svg template textarea title
+    video""".split()
 )
 # The open elements that a tag ends without saying so. Every block also ends a paragraph.
 _ENDS = {

@@ -119,9 +119,8 @@ def _features(trees: Trees, levels: list[Edges]) -> list[Feature]:
     share = (chars - linked) / np.maximum(np.bincount(trees.page, prose), 1)[trees.page]
     wording = first_match(pa.array(trees.texts, pa.string()), [_NOTICE, _SENTENCE_END])
     notices, sentences = (_sum_up(wording == code, levels) / np.maximum(runs, 1) for code in (1, 2))
-    _, twin, twins = np.unique(
-        trees.parent * (trees.style.max() + 1) + trees.style, return_inverse=True, return_counts=True
-    )
+    siblings = trees.parent * (trees.style.max() + 1) + trees.style
+    _, twin, twins = np.unique(siblings, return_inverse=True, return_counts=True)
     twins_share = np.bincount(twin, chars)[twin] / np.maximum(chars[trees.parent], 1)
 
     suspect = np.isin(trees.hint, [HINT["boilerplate"], HINT["hidden"]])

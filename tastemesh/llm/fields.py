@@ -18,7 +18,7 @@ Feature = tuple[np.ndarray, int]
 
 
 class Potentials(NamedTuple):
-    """Log potentials: ``unary[state, feature value]`` and ``pair[kind, left state, right state]``."""
+    """Log potentials: ``unary[state, feature]`` and ``pair[kind, left state, right state]``."""
 
     unary: np.ndarray
     pair: np.ndarray

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tastemesh.llm.text import constant, let, total
 
 _NODES = "array<struct<feature: int, bound: double, low: int, high: int, vote: int>>"
-_LISTED_NODE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<bound>\S+)\)|Predict: (?P<vote>\d)")
+_LISTED = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<bound>\S+)\)|Predict: (?P<vote>\d)")
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class Forest:
             numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird"
         )
         model = learner.fit(examples.withColumn("features", array_to_vector("features")))
-        listed, nodes = _LISTED_NODE.finditer(model.toDebugString), []
+        listed, nodes = _LISTED.finditer(model.toDebugString), []
         return cls(nodes, [_read_tree(listed, nodes) for _ in range(trees)], depth)
 
     def votes(self, features: Column) -> Column:
@@ -66,7 +66,8 @@ class Forest:
 def _read_tree(listed: Iterator[re.Match], nodes: list[dict]) -> int:
     """Append the tree that is listed next, parents before children, and return its root."""
     found, place = next(listed), len(nodes)
-    node = {"feature": 0, "bound": 0.0, "low": place, "high": place, "vote": int(found["vote"] or 0)}
+    vote = int(found["vote"] or 0)
+    node = {"feature": 0, "bound": 0.0, "low": place, "high": place, "vote": vote}
     nodes.append(node)
     if found["feature"]:
         node.update(feature=int(found["feature"]), bound=float(found["bound"]))

@@ -102,14 +102,14 @@ def drop_near_copies(documents: DataFrame, settings: JoinSettings = JoinSettings
     Of several rows with that id, one stays, chosen by content. Rows without an id all stay. Only
     the ids to drop are joined to the texts. See `link_documents` for the other rules.
     """
-    verdicts = (
+    verdicts = materialize(
         link_documents(documents, settings)
         .groupBy("doc_id")
         .agg(F.expr("min(component_id) < doc_id AS dropped"), F.count("*").alias("rows"))
         .where("dropped OR rows > 1")
     )
     wrapped = documents.select("doc_id", F.struct("*").alias("row"))
-    judged = lookup_join(wrapped, verdicts := materialize(verdicts), ["doc_id"], "left")
+    judged = lookup_join(wrapped, verdicts, ["doc_id"], "left")
     kept = judged.where("dropped IS NULL").select("row")
     if not verdicts.where("NOT dropped").isEmpty():
         first = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
@@ -118,7 +118,7 @@ def drop_near_copies(documents: DataFrame, settings: JoinSettings = JoinSettings
 
 
 def partition(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Gather the sets of an anchor as the ``members`` of a ``group``, with their token ``union``."""
+    """Gather the sets of an anchor as the ``members`` of a ``group``, with their ``union``."""
     parts = F.greatest(
         F.count("*") / settings.group_sets, F.sum(F.size("tokens")) / settings.group_tokens
     )

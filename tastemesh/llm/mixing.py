@@ -144,7 +144,7 @@ def _targets(sizes: DataFrame, weights: Weights, settings: MixSettings) -> DataF
 
 
 def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each source's whole ``epochs``, the key at which the rest is ``cut`` and what is left there."""
+    """Each source's whole ``epochs``, the key at which the rest is ``cut``, and what is left."""
     budgets = targets.withColumn("budget", F.round("target").cast("long")).selectExpr(
         "origin",
         "source_size",

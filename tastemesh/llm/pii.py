@@ -71,9 +71,9 @@ def find_personal_data(
 ) -> DataFrame:
     """Add the ``spans`` of personal data in each whole ``text``. Nothing is shuffled.
 
-    A span has a ``kind``, ``start`` and ``end``. The kinds come in the order email, ip, card, phone,
-    name, address, id_number and birth_date, and each kind by start. The first four are found by
-    patterns and may overlap each other. The others never overlap anything. A null or empty text
+    A span has a ``kind``, ``start`` and ``end``. The kinds come in the order email, ip, card,
+    phone, name, address, id_number and birth_date, and each kind by start. The first four are found
+    by patterns and may overlap each other. The others never overlap anything. A null or empty text
     has no spans.
 
     Args:

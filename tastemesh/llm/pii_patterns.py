@@ -20,7 +20,8 @@ CUE_WORDS = {
     "residence": "address adresse dirección lives resides wohnt",
     "document": "account ausweis dni iban passeport passport ssn",
     "birth": "birth birthday born dob geboren nacida nacido née",
-    "month": "april august december february january july june march may november october september",
+    "month": """january february march april may june july august september october november
+        december""",
     "number": "nr num number numéro",
     "link": "am at es est is ist on",
 }

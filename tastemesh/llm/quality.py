@@ -105,7 +105,7 @@ class Network(NamedTuple):
 
 
 class QualityModel(NamedTuple):
-    """A unit vector for each slot, nine megabytes in all, and the network that reads their means."""
+    """A unit vector for each slot, 9 MB in all, and the network that reads their means."""
 
     vectors: np.ndarray
     network: Network
@@ -215,7 +215,7 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
 
 
 def _slots(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The two slots of each distinct word. A shape is a rough length and the kinds of characters."""
+    """The two slots of each distinct word. A shape is a rough length and kinds of characters."""
     kinds = np.arange(256)
     for first, last in (b"az", b"AZ", b"09", b"\x80\xff"):
         kinds[first : last + 1] = first
@@ -247,7 +247,7 @@ def _neighbor_pairs(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _pack(sums: np.ndarray) -> bytes:
-    """Mostly small integers, compressed byte plane by byte plane with the sign in the lowest bit."""
+    """Mostly small integers, compressed by byte planes with the sign in the lowest bit."""
     planes = ((sums << 1) ^ (sums >> 63)).view(np.uint8).reshape(-1, 8).T
     return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 

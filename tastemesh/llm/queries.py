@@ -103,7 +103,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_allotments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of 150% of the corpus takes from every document, in two epochs at most."""
+    """The words that a mix of 150% of the corpus takes from every document, twice at most."""
     documents = read_table(spark, data_dir, "documents")
     sized = materialize(documents.select("doc_id", "source", count_of(text_of()).alias("size")))
     allotted = mixing.allot(sized, mixing.cycled_weights(SOURCE_WEIGHTS), size=F.col("size"))

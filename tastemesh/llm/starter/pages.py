@@ -137,7 +137,8 @@ class _Page:
         text = self.draw.choice([text, f"<p>{text}</p>"])
         if self.draw.random() < 0.15:
             return f"<div hidden>{text}</div>"
-        return self.part("notice", text + self.draw.choice(["<button>OK</button>", self.link(2), ""]))
+        button = self.draw.choice(["<button>OK</button>", self.link(2), ""])
+        return self.part("notice", text + button)
 
     def form(self) -> str:
         label = f"<label>{prose.phrase(self.draw, 1, 6)}</label><input><button>Send</button>"
@@ -156,7 +157,8 @@ class _Page:
         ) + self.maybe(0.3, '<a href="/">Reply</a>')
         listed, boxed = draw.random() < 0.25, draw.random() < 0.75
         for _ in range(draw.randint(1, 5)):
-            said = layout.format(prose.phrase(draw, 1, 2), prose.sentences(draw, draw.choice([3, 12])))
+            author = prose.phrase(draw, 1, 2)
+            said = layout.format(author, prose.sentences(draw, draw.choice([3, 12])))
             written += f"<li>{said}</li>" if listed else self.wrap(boxed, "comment", said)
         written = self.heading("Comments") + (f"<ol>{written}</ol>" if listed else written)
         return self.part("comments", written + self.maybe(0.3, self.form()))

@@ -10,7 +10,7 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def read_vocabulary(path: str) -> bytes:
-    """The content of a file. A bare name is looked up in the folder that ``TOKENIZER_DIR`` names."""
+    """The content of a file. A bare name is looked up in the folder ``TOKENIZER_DIR``."""
     if not os.path.dirname(path):
         if FOLDER_VARIABLE not in os.environ:
             raise FileNotFoundError(f"Give the whole path of {path}, or set {FOLDER_VARIABLE}.")

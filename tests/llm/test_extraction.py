@@ -26,7 +26,8 @@ BODY = """<h1>Otters return to the Lenne</h1>
     <p>After forty   years, <a href="/otters">otters</a> have been seen again on the river,<br>as
     volun<b>teers</b> confirmed today.<p>Nobody expected it.</p><script>show("</p>")</script>{}
     <h2>What changed</h2><!-- <p>draft</p> -->
-    <p>Cleaner water &amp; fewer weirs brought back the fish, and the otters followed them upstream."""
+    <p>Cleaner water &amp; fewer weirs brought back the fish, and the otters followed them
+    upstream."""
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/shop">Shop</a></ul>'
 REMARK = "I walked along that river every day as a child and never once saw one, so I doubt it."
 LAYOUTS = [

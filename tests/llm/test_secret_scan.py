@@ -46,7 +46,8 @@ def test_secrets_are_redacted_and_their_look_alikes_are_not(spark, forest):
 def test_held_out_findings(spark, forest):
     held_out = labelled_findings(600, seed=9)
     texts = [(f["before"] + f["value"] + f["after"], f["path"]) for f in held_out]
-    found = secrets_of(scan_secrets(table(spark, "text string, path string", texts), forest, "path"))
+    frame = table(spark, "text string, path string", texts)
+    found = secrets_of(scan_secrets(frame, forest, "path"))
     right = [got == [f["value"]] * f["is_secret"] for got, f in zip(found, held_out)]
     assert sum(right) / len(right) > 0.95
 
