@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tastemesh.functions.columns import rounded
 from tastemesh.operators.groups import over_groups
 from tastemesh.operators.products import sum_co_occurrences, sum_matches
-from tastemesh.runtime.scratch import materialize
+from tastemesh.runtime.scratch import materialize, stored
 
 # A rating must exceed its user's mean by more than rounding noise to be a like.
 LIKE_MARGIN = 1e-9
@@ -52,12 +52,13 @@ def bipolar_deviations(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def similarity_deviations(
-    ratings: DataFrame, by: Sequence[str] = (), threshold: float = 0.0
+    ratings: DataFrame, by: Sequence[str] = (), threshold: float = 0.0, store: bool = False
 ) -> DataFrame:
     """The similarity model: ``dev``, ``support`` and ``sim`` of pairs with sim above a threshold.
 
     ``sim`` is a Pearson correlation over the common raters, but centered on each item's mean over
-    all of its raters, so that a single common rater gives 1 or -1.
+    all of its raters, so that a single common rater gives 1 or -1. With ``store``, one direction of
+    each pair is computed now, and the result is a cheap view of it.
     """
     averaged = over_groups(ratings, [*by, "item_id"], {"mean": F.avg("rating")})
     rows = materialize(
@@ -73,8 +74,10 @@ def similarity_deviations(
         .where(f"least(squares_a, squares_b) >= {LEAST_SUM_OF_SQUARES}")
         .withColumn("sim", rounded("try_divide(products, sqrt(squares_a * squares_b))"))
         .where(f"sim > {float(threshold)}D AND NOT isnan(sim)")
+        .drop("products", "squares_a", "squares_b")
     )
-    return ordered_pairs(similar, by, symmetric=["support", "sim"])
+    model = ordered_pairs(materialize(similar) if store else similar, by, ["support", "sim"])
+    return stored(model) if store else model
 
 
 def pair_changes(histories: DataFrame) -> DataFrame:

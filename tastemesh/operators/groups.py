@@ -129,7 +129,8 @@ def _join(rows: DataFrame, bounded: DataFrame, on: Sequence[str], how: str = "in
     """Broadcast a table about hot keys to the rows. Null is a key too, and often the hottest."""
     names = {name: f"_hot_{name}" for name in on}
     same = F.expr(" AND ".join(f"{ours} <=> {theirs}" for ours, theirs in names.items()))
-    return rows.join(F.broadcast(bounded.withColumnsRenamed(names)), same, how).drop(*names.values())
+    renamed = F.broadcast(bounded.withColumnsRenamed(names))
+    return rows.join(renamed, same, how).drop(*names.values())
 
 
 class _Running(NamedTuple):

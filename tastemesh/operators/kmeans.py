@@ -245,7 +245,7 @@ class _Loop:
 def _member_sums(
     vectors: DataFrame, groups: dict[Key, pa.Table], by: list[str], merge_first: bool
 ) -> dict[Key, dict[int, np.ndarray]]:
-    """For each center's place in order, the totals of its members: count, distance and coordinates."""
+    """By each center's place in order, its members' count, total distance and coordinate sums."""
     centers = {key: to_matrix(t.sort_by("cluster_id")["center"]) for key, t in groups.items()}
     shared = vectors.sparkSession.sparkContext.broadcast(centers)
 

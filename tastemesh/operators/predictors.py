@@ -60,7 +60,7 @@ def predict_weighted(
     hops = _rater_hops(ratings, asking, through_rater, scope)
     if through_item is not None:
         hops = _both_ways(hops, _item_hops(ratings, asking, through_item, scope))
-    return _predictions(_evidence(hops, by, targets), by)
+    return _predictions(_evidence(hops, asking, by, targets), by)
 
 
 def predict_bipolar(
@@ -78,7 +78,7 @@ def predict_similarity(
 ) -> DataFrame:
     """Slope One weighted by item similarity, over the pairs more similar than ``threshold``."""
     ratings = materialize(ratings)
-    model = similarity_deviations(ratings, by, threshold)
+    model = similarity_deviations(ratings, by, threshold, store=True)
     return predict_from_model(ratings, model, "sim", by, targets)
 
 
@@ -133,7 +133,7 @@ def model_evidence(
     first = ratings.selectExpr(
         *by, "user_id", "item_id AS via", "1 AS weight", "rating AS total", "false AS own"
     )
-    links = model.selectExpr(
+    links = materialize(model).selectExpr(
         *by,
         *apart,
         "item_i AS via",
@@ -142,13 +142,10 @@ def model_evidence(
         f"{weight} * dev AS total",
         "false AS own",
     )
-    to_itself = (
-        ratings.select(*by, "item_id")
-        .distinct()
-        .selectExpr("*", "item_id AS via", "0 AS weight", "0D AS total", "true AS own")
-    )
-    last = materialize(links.unionByName(to_itself, allowMissingColumns=True))
-    return _evidence(_Hops(first, last, [*by, "via"]), by, targets, apart)
+    items = materialize(ratings.select(*by, "item_id").distinct())
+    to_itself = items.selectExpr("*", "item_id AS via", "0 AS weight", "0D AS total", "true AS own")
+    last = links.unionByName(to_itself, allowMissingColumns=True)
+    return _evidence(_Hops(first, last, [*by, "via"]), ratings, by, targets, apart)
 
 
 class _Hops(NamedTuple):
@@ -220,7 +217,11 @@ def _both_ways(by_rater: _Hops, by_item: _Hops) -> _Hops:
 
 
 def _evidence(
-    hops: _Hops, by: Sequence[str], targets: DataFrame | None, apart: Sequence[str] = ()
+    hops: _Hops,
+    ratings: DataFrame,
+    by: Sequence[str],
+    targets: DataFrame | None,
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     last = hops.last.withColumnsRenamed({c: f"last_{c}" for c in ("weight", "total", "own")})
     sums = [
@@ -229,7 +230,8 @@ def _evidence(
         "bool_or(own OR last_own) AS rated",
     ]
     if targets is None:
-        summed = sum_matches(hops.first, last, hops.on, [*by, "user_id"], ["item_id"], sums)
+        user, rated = [*by, "user_id"], ratings.select(*by, "user_id", "item_id")
+        summed = sum_matches(hops.first, last, hops.on, user, ["item_id"], sums, unwanted=rated)
     else:
         paths = _paths_to_targets(hops._replace(last=last), targets, by)
         summed = paths.groupBy(*by, "user_id", "item_id", *apart).agg(*map(F.expr, sums))

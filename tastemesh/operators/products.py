@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tastemesh.operators.groups import HotKeys, keys_above
 from tastemesh.operators.joins import lookup_join, replicate, scatter
 from tastemesh.runtime.limits import Limits, row_bytes, tasks_for
-from tastemesh.runtime.scratch import materialize
+from tastemesh.runtime.scratch import fits_broadcast, materialize
 
 TILE_COLUMNS = ["_left_part", "_right_part"]
 
@@ -36,6 +36,7 @@ def sum_matches(
     right_keys: Sequence[str],
     sums: Sequence[str],
     where: str = "true",
+    unwanted: DataFrame | None = None,
 ) -> DataFrame:
     """Join two tables and aggregate the matches by ``left_keys`` and ``right_keys``.
 
@@ -51,6 +52,8 @@ def sum_matches(
         right_keys: The other grouping columns.
         sums: Named aggregates, as SQL.
         where: The condition that a match must meet, as SQL.
+        unwanted: Groups that the caller will discard. Those of the heavy keys are dropped before
+            their partial sums are shuffled, if they fit a broadcast.
     """
 
     def total(matches: DataFrame) -> DataFrame:
@@ -63,7 +66,12 @@ def sum_matches(
     if heavy_keys is None:
         return total(join.packed(left, left_keys))
     light, heavy = heavy_keys.split(left)
-    return total(join.packed(light, left_keys)).union(total(join.tiled(heavy)))
+    scattered = join.tiled(heavy)
+    if unwanted is not None:
+        unwanted = materialize(heavy_keys.split(unwanted)[1])
+        if fits_broadcast(unwanted):
+            scattered = scattered.join(F.broadcast(unwanted), unwanted.columns, "left_anti")
+    return total(join.packed(light, left_keys)).union(total(scattered))
 
 
 def sum_co_occurrences(

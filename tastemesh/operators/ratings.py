@@ -69,13 +69,18 @@ def temporal_split(
     return ranked.withColumn("split", _split(train_percent)).drop("history")
 
 
-def time_decay(ratings: DataFrame, by: Sequence[str] = (), scale_ms: int = DAY_MS) -> DataFrame:
+def time_decay(
+    ratings: DataFrame,
+    by: Sequence[str] = (),
+    scale_ms: int = DAY_MS,
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Add ``factor`` and the ``decayed`` rating.
 
     The factor is 1 for the newest rating of a data set and 0.5 for one that is ``scale_ms`` older.
+    The newest time is read from ``source``, the usable rows behind the ratings, if that is given.
     """
-    ratings = materialize(ratings)
-    aged = _with_decay_factor(ratings, ratings, by, scale_ms)
+    aged = _with_decay_factor(ratings, ratings if source is None else source, by, scale_ms)
     return aged.withColumn("decayed", F.expr("rating * factor"))
 
 
@@ -85,19 +90,23 @@ def preprocess(
     decay_scale_ms: int | None = DAY_MS,
     normalize: bool = True,
     train_percent: int = TRAIN_PERCENT,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Normalize, split and decay current ratings with a single shuffle, and add ``split``.
 
     Normalizing drops users whose ratings are all equal. The span and the newest time are taken
     over both halves, and test ratings are decayed too, so errors are on the decayed 0 to 1 scale.
-    A ``decay_scale_ms`` of None leaves the decay out.
+    A ``decay_scale_ms`` of None leaves the decay out. Given ``source``, a scan of the usable rows
+    behind the ratings, hot users and the newest time are found there and nothing is stored.
     """
-    ratings = materialize(ratings)
-    rows = over_groups(ratings, [*by, "user_id"], {"history": F.count("*"), **_span()}, _TIME_ORDER)
+    if source is None:
+        ratings = source = materialize(ratings)
+    totals = {"history": F.count("*"), **_span()}
+    rows = over_groups(ratings, [*by, "user_id"], totals, _TIME_ORDER, source=source)
     if normalize:
         rows = rows.where("low < high").withColumn("rating", F.expr(_NORMALIZED))
     if decay_scale_ms is not None:
-        rows = _with_decay_factor(rows, ratings, by, decay_scale_ms)
+        rows = _with_decay_factor(rows, source, by, decay_scale_ms)
         rows = rows.withColumn("rating", F.expr("rating * factor"))
     return rows.select(*by, *RATING_COLUMNS, _split(train_percent).alias("split"))
 

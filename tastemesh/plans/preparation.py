@@ -13,6 +13,7 @@ from tastemesh.operators.ratings import (
     filter_active_users,
     halves,
     preprocess,
+    usable_ratings,
 )
 from tastemesh.operators.sampling import sample_user_cohorts
 from tastemesh.runtime.runs import RunFolder
@@ -39,7 +40,8 @@ def train_and_test(
     rows: DataFrame, by: Sequence[str] = (), decay_scale_ms: int | None = DAY_MS
 ) -> Halves:
     """Raw rating rows, cleaned and preprocessed, as two halves."""
-    return halves(preprocess(current_ratings(rows, by), by, decay_scale_ms))
+    usable = usable_ratings(rows)
+    return halves(preprocess(current_ratings(usable, by), by, decay_scale_ms, source=usable))
 
 
 def clean_event_log(

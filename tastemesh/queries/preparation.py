@@ -73,7 +73,8 @@ TEMPORAL_SPLIT_SQL = f"""
 
 def time_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating weighed down by its age relative to the newest rating."""
-    return ratings.time_decay(inputs.ratings(spark, data_dir)).drop("ts_ms")
+    usable = ratings.usable_ratings(read_table(spark, data_dir, "user_ratings"))
+    return ratings.time_decay(ratings.current_ratings(usable), source=usable).drop("ts_ms")
 
 
 DECAYED_RATINGS_SQL = f"""

@@ -13,7 +13,7 @@ from tastemesh.runtime import files
 from tastemesh.runtime.limits import Limits
 from tastemesh.runtime.scratch import materialize, measure, stored
 
-_BUCKET_COUNT, _SNAPSHOT_OF_BUCKET = "_buckets", "_snapshots.json"
+_BUCKET_COUNT, _SNAPSHOT_INDEX = "_buckets", "_snapshots.json"
 # Finding the buckets of this many keys per bucket isn't worth a job, as they are in nearly all.
 _KEYS_THAT_FILL_A_BUCKET = 100
 
@@ -81,7 +81,7 @@ class KeyedTable:
         if not numbers["snapshot"]:
             return {}, numbers["changes"]
         last = numbers["snapshot"][-1]
-        index = files.read_bytes(self.spark, f"{self._path('snapshot', last)}/{_SNAPSHOT_OF_BUCKET}")
+        index = files.read_bytes(self.spark, f"{self._path('snapshot', last)}/{_SNAPSHOT_INDEX}")
         return dict(json.loads(index)), [n for n in numbers["changes"] if n > last]
 
     def _merged(
@@ -112,7 +112,7 @@ class KeyedTable:
         content = json.dumps([(n, sorted(held)) for n, held in index.items() if held])
         with files.publishing(self.spark, self._path("snapshot", batch)) as staging:
             self._write(self._merged(snapshots, later, touched), batch, staging)
-            files.write_bytes(self.spark, f"{staging}/{_SNAPSHOT_OF_BUCKET}", content.encode())
+            files.write_bytes(self.spark, f"{staging}/{_SNAPSHOT_INDEX}", content.encode())
 
     def _buckets_of(self, keys: DataFrame | None) -> set[int]:
         if keys is not None and self.keys[0] in keys.columns:
@@ -150,7 +150,8 @@ class KeyedTable:
 
     def _numbers(self, before: int | None = None) -> dict[str, list[int]]:
         found = {"changes": [], "snapshot": []}
-        for kind, number in (name.split("-") for name in files.child_names(self.spark, self.folder)):
+        for name in files.child_names(self.spark, self.folder):
+            kind, number = name.split("-")
             if before is None or int(number) < before:
                 found[kind].append(int(number))
         return {kind: sorted(numbers) for kind, numbers in found.items()}

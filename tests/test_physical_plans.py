@@ -1,10 +1,13 @@
 """The shapes that the plans must keep in order to scale."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from tastemesh.operators.predictors import predict_weighted
 from tastemesh.operators.ranking import top_n
 from tastemesh.queries import evaluation, inputs, preparation, slope_one
+from tastemesh.runtime import scratch
 from tests.helpers import RATED, flat, skewed_histories, table
 
 
@@ -43,3 +46,13 @@ def test_large_predictions_need_no_cross_join(tight, plan_of):
     plan = plan_of(predict_weighted(table(tight, RATED, flat(skewed_histories(1)))))
     assert "SortMergeJoin" in plan
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+@pytest.mark.parametrize(
+    "build, count", [(preparation.time_decay, 0), (preparation.preprocess_ratings, 1)]
+)
+def test_preparation_stores_no_needless_copies(spark, data_dir, monkeypatch, build, count):
+    checkpoint = Mock(wraps=scratch._checkpoint)
+    monkeypatch.setattr(scratch, "_checkpoint", checkpoint)
+    build(spark, data_dir)
+    assert checkpoint.call_count == count
