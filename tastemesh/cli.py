@@ -1,7 +1,6 @@
 """The command line. Each command calls one job and shows the first rows of its result."""
 
 import argparse
-import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemesh.operators.canopy import Radii
 from tastemesh.operators.ranking import current_scores
+from tastemesh.operators.skipgram import SkipGram
 from tastemesh.operators.vectors import USER_VECTOR_SIZE, usable_vectors
 from tastemesh.plans import (
     clustering,
@@ -51,6 +51,8 @@ COMMANDS: dict[str, Callable] = {
     "publish-vectors": serving.publish_vectors,
     "save-model": serving.save_user_model,
     "load-models": serving.load_saved_models,
+    "train-model": serving.train_and_search_model,
+    "search-model": serving.search_model,
     "similar-by-id": serving.similar_by_id,
     "similar-by-vector": serving.similar_by_vector,
     "cluster-users": clustering.cluster_users,
@@ -77,12 +79,16 @@ _ARGUMENTS = {
     "output": {"help": "folder for the results; give it again to resume"},
     "rows": {"help": "Parquet table of raw ratings or vectors"},
     "events": {"help": "Parquet table of shop events"},
+    "sequences": {"help": "Parquet table of sequence_id and tokens"},
     "vectors": {"help": "Parquet table of user_id and vector"},
     "centers": {"help": "Parquet table of cluster_id and center"},
     "scores": {"help": "Parquet table of trial, user_id, item_id and prediction"},
     "requests": {"help": "Parquet table of request_id, user_id, vector and num"},
     "inbox": {"help": "folder in which files arrive"},
     "path": {"help": "folder for the new model"},
+    "model": {"help": "folder of a saved model"},
+    "word": {"help": "search near this word"},
+    "vector": {"type": float, "nargs": "+", "help": "search near this vector"},
     "root": {"help": "folder that holds the model folders"},
     "name": {"help": "one of: %(choices)s", "choices": list(all_queries()), "metavar": "name"},
     "data_dir": {"help": "folder of the input tables"},
@@ -101,6 +107,16 @@ _ARGUMENTS = {
     "walk_lengths": {"type": int, "nargs": "+", "help": "walk lengths to compare"},
     "vector_sizes": {"type": int, "nargs": "+", "help": "vector sizes to compare"},
 }
+_TRAINING_OPTIONS = {
+    "vector_size": "numbers to learn",
+    "window": "contexts on either side of a token",
+    "min_count": "fewest occurrences of a token that is learned",
+    "learning_rate": "rate of the first pass",
+    "sentence_length": "tokens after which a sequence is cut",
+    "passes": "training passes; 0 keeps the starting vectors",
+    "shards": "fewest parts that are trained side by side",
+    "seed": "seed of the random draws",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -142,7 +158,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
     parameters = inspect.signature(job).parameters
-    parser.set_defaults(spark=None, settings=None)
+    parser.set_defaults(spark=None, settings=None, training=None)
     for name, parameter in parameters.items():
         if name in _ARGUMENTS and parameter.default is parameter.empty:
             parser.add_argument(name, **_ARGUMENTS[name])
@@ -159,16 +175,22 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
         add = parser.add_argument_group("how trials are run").add_argument
         add("--trials", type=int, default=usual.count, help="number of trials")
         add("--decay-scale-ms", default=usual.decay_scale_ms, **_ARGUMENTS["decay_scale_ms"])
-        add("--trials-per-pass", type=int, default=usual.per_pass, help="trials stored together")
     if "settings" in parameters:
         usual = embedding.Embedding()
         add = parser.add_argument_group("how user vectors are learned").add_argument
         add("--walk-length", type=int, default=usual.walk_length, help="vertices in a walk")
         add("--walks-per-vertex", type=int, help="a fixed number instead of one per neighbour")
         add("--step-rule", default=usual.step_rule, help="gap, proportional or uniform")
-        add("--vector-size", type=int, default=usual.training.vector_size, help="numbers to learn")
-        add("--passes", type=int, default=usual.training.passes, help="training passes")
-        add("--seed", default=usual.training.seed, **_ARGUMENTS["seed"])
+        _add_training(parser, usual.training)
+    if "training" in parameters:
+        _add_training(parser, parameters["training"].default)
+
+
+def _add_training(parser: argparse.ArgumentParser, usual: SkipGram) -> None:
+    add = parser.add_argument_group("how vectors are trained").add_argument
+    for name, meaning in _TRAINING_OPTIONS.items():
+        default = getattr(usual, name)
+        add(f"--{name.replace('_', '-')}", type=type(default), default=default, help=meaning)
 
 
 def _value(spark: SparkSession, name: str, arguments: argparse.Namespace) -> object:
@@ -177,7 +199,7 @@ def _value(spark: SparkSession, name: str, arguments: argparse.Namespace) -> obj
     match name:
         case "spark":
             return spark
-        case "rows" | "events" | "requests":
+        case "rows" | "events" | "requests" | "sequences":
             return spark.read.parquet(given)
         case "scores":
             return current_scores(spark.read.parquet(given), ["trial"])
@@ -186,16 +208,12 @@ def _value(spark: SparkSession, name: str, arguments: argparse.Namespace) -> obj
         case "inbox":
             return Inbox(spark, given, arguments.files_per_batch, arguments.every)
         case "trials":
-            return experiments.Trials(given, arguments.decay_scale_ms, arguments.trials_per_pass)
+            return experiments.Trials(given, arguments.decay_scale_ms)
         case "radii":
             return given and Radii(*given)
+        case "training":
+            return SkipGram(**{option: getattr(arguments, option) for option in _TRAINING_OPTIONS})
         case "settings":
-            training = dataclasses.replace(
-                embedding.Embedding().training,
-                vector_size=arguments.vector_size,
-                passes=arguments.passes,
-                seed=arguments.seed,
-            )
             walks = (arguments.walk_length, arguments.walks_per_vertex, arguments.step_rule)
-            return embedding.Embedding(*walks, training)
+            return embedding.Embedding(*walks, _value(spark, "training", arguments))
     return given

@@ -9,6 +9,8 @@ from tastemesh.queries import inputs
 
 BY_TRIAL = ["trial"]
 
+_ITEMS_PER_PAGE = 20
+
 _TRIALS = "(SELECT DISTINCT trial AS g FROM candidate_scores)"
 _TRUTH = f"(SELECT t.g, user_id, item_id, rating FROM {_TRIALS} t, {sql.RATINGS})"
 
@@ -30,6 +32,21 @@ PREDICTION_LISTS_SQL = f"""
 """
 
 
+def prediction_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prediction lists in numbered pages, best first, so that every row has a bounded size."""
+    return ranking.prediction_lists(inputs.scores(spark, data_dir), BY_TRIAL, _ITEMS_PER_PAGE)
+
+
+PREDICTION_PAGES_SQL = f"""
+    SELECT g AS trial, user_id, (place - 1) // {_ITEMS_PER_PAGE} AS page, count(*) AS n_items,
+           list(struct_pack(item_id, prediction) ORDER BY place) AS predictions
+    FROM (SELECT *, row_number() OVER (PARTITION BY g, user_id ORDER BY prediction DESC, item_id)
+                        AS place
+          FROM {sql.SCORES})
+    GROUP BY ALL
+"""
+
+
 def top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's ten highest predictions."""
     best = ranking.top_n(inputs.scores(spark, data_dir), by=BY_TRIAL, tie_decimals=SCORE_DECIMALS)

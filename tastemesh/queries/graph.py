@@ -7,6 +7,7 @@ from tastemesh.operators.walks import random_walks
 from tastemesh.queries import definitions as sql
 from tastemesh.queries import inputs
 
+_NEIGHBORS_PER_PAGE = 256
 _EDGES = """(
     SELECT src, dst, max(weight) AS weight
     FROM (FROM user_links UNION ALL SELECT dst, src, weight FROM user_links)
@@ -39,6 +40,19 @@ ADJACENCY_LISTS_SQL = f"""
 """
 
 
+def adjacency_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adjacency lists in numbered pages, so that even a hub's rows have a bounded size."""
+    return graph.adjacency_lists(inputs.edges(spark, data_dir), page_size=_NEIGHBORS_PER_PAGE)
+
+
+ADJACENCY_PAGES_SQL = f"""
+    SELECT src AS user_id, (place - 1) // {_NEIGHBORS_PER_PAGE} AS page,
+           list(dst ORDER BY dst) AS neighbors, list(weight ORDER BY dst) AS weights
+    FROM (SELECT *, row_number() OVER (PARTITION BY src ORDER BY dst) AS place FROM {_EDGES})
+    GROUP BY ALL
+"""
+
+
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's number of neighbours in the supplied graph."""
     return graph.vertex_degrees(inputs.edges(spark, data_dir))

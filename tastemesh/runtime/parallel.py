@@ -12,7 +12,7 @@ from tastemesh.runtime.scratch import shared_folder
 T = TypeVar("T")
 R = TypeVar("R")
 
-_MOST_AT_ONCE = 4
+_MOST_AT_ONCE = 5
 
 
 def in_parallel(spark: SparkSession, work: Callable[[T], R], inputs: Iterable[T]) -> list[R]:

@@ -72,24 +72,55 @@ def test_sampling_after_a_stop_completes_the_same_cohorts(spark, tmp_path, publi
     assert list(lines.values()) == [2] * 4 and all(line.endswith(",(5,3.50,99))") for line in lines)
 
 
-def test_finished_trials_are_neither_lost_nor_counted_twice(spark, tmp_path, publications):
-    for cohort in range(3):
-        folder = tmp_path / "cohorts" / f"30-{cohort}"
-        folder.mkdir(parents=True)
-        lines = (f"({u},({i},{r},{t}))\n" for u, i, r, t in two_communities(cohort))
-        (folder / "part").write_text("".join(lines))
-
-    def experiment(output, per_pass):
-        options = ["--trials", 2, "--trials-per-pass", per_pass]
-        return command(spark, "experiment-weighted", tmp_path / "cohorts", output, *options)
-
-    with publications.stopping_before("pass-1/report"):
-        experiment(tmp_path / "stopped", 1)
-    resumed = experiment(tmp_path / "stopped", 1)
-    counts = [("0", 210, 150, 60, 0), ("1", 210, 150, 60, 0), ("mean", None, None, None, None)]
-    columns = ["trial", "all_rows", "train_rows", "test_rows", "overlap_rows"]
-    assert_rows(rows(resumed, *columns), counts)
-    assert_rows(rows(resumed), rows(experiment(tmp_path / "unbroken", 2)))
+def experiment(spark, tmp_path, variant, output):
+    """Two trials of a variant, on cohorts or on a rating dump that is written on first use."""
+    source, options = tmp_path / "source", ["--trials", 2]
+    layout = "{} {} {} 1700000000\n" if variant == "bipolar" else "({},({},{},{}))\n"
+    for cohort in range(0 if source.exists() else 3):
+        (source / f"30-{cohort}").mkdir(parents=True)
+        lines = (layout.format(*row) for row in two_communities(cohort))
+        (source / f"30-{cohort}" / "part").write_text("".join(lines))
+    if variant == "clustered":
+        options += ["--walk-length", 10, "--vector-size", 8, "--passes", 1]
+    return command(spark, f"experiment-{variant}", source, tmp_path / output, *options)
+
+
+@pytest.mark.parametrize("variant", ["weighted", "similarity", "bipolar", "clustered"])
+def test_finished_trials_are_neither_lost_nor_counted_twice(spark, tmp_path, publications, variant):
+    with publications.stopping_before("trial-1"):
+        experiment(spark, tmp_path, variant, "stopped")
+    assert (tmp_path / "stopped" / "trial-0").exists()
+    resumed = experiment(spark, tmp_path, variant, "stopped")
+    assert [path[-1] for path in publications.paths if "trial-" in path] == ["0", "1"]
+    if variant != "bipolar":
+        counts = [("0", 210, 150, 60, 0), ("1", 210, 150, 60, 0), ("mean", None, None, None, None)]
+        columns = ["trial", "all_rows", "train_rows", "test_rows", "overlap_rows"]
+        assert_rows(rows(resumed, *columns), counts)
+    if variant in ("weighted", "bipolar"):
+        assert_rows(rows(resumed), rows(experiment(spark, tmp_path, variant, "unbroken")))
+
+
+def test_a_model_is_trained_saved_loaded_and_searched(spark, tmp_path):
+    sentences = [(n, ["a", "", "b"] * 4 if n % 2 else ["x", "y"] * 6) for n in range(20)]
+    corpus = table(spark, "sequence_id bigint, tokens array<string>", [*sentences, (20, ["z"] * 6)])
+    corpus.write.parquet(f"{tmp_path}/corpus")
+    options = ["--vector-size", 4, "--window", 2, "--min-count", 7, "--learning-rate", 0.05]
+    options += ["--sentence-length", 6, "--passes", 2, "--seed", 3]
+    trained = command(spark, "train-model", tmp_path / "corpus", tmp_path / "out", *options)
+    words = {word: rest for word, *rest in rows(trained)}
+    assert words.keys() == {"", "a", "b", "x", "y"}
+    vector, size, count, neighbors, similarities = words["x"]
+    assert (len(vector), size, count, len(neighbors)) == (4, 4, 5, 4)
+
+    def search(*asked):
+        found = command(spark, "search-model", tmp_path / "out" / "model", *asked)
+        return rows(found, "word", "similarity")
+
+    assert search("--word", "x") == list(zip(neighbors, similarities))
+    assert search("--vector", *(f"{value:.12f}" for value in vector), "--n", 1) == [("x", 1.0)]
+    for asked, message in ((["--word", "z"], "unknown"), (["--word", "x", "--n", 0], "too few")):
+        with pytest.raises(ValueError, match=message):
+            search(*asked)
 
 
 def test_the_main_method_keeps_its_walks_and_finds_communities(spark, tmp_path, publications):

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
+from types import SimpleNamespace
 
 import duckdb
 import numpy as np
@@ -28,7 +29,7 @@ from tastemesh.queries.catalog import all_queries
 from tastemesh.runtime.scratch import shared_folder
 from tastemesh.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.helpers import arrow_rows, assert_rows
+from tests.helpers import arrow_rows, assert_rows, rows
 
 STATEMENTS = {
     "read_event_log": text.LOGGED_EVENTS_SQL,
@@ -59,6 +60,7 @@ STATEMENTS = {
     "predict_clustered": slope_one.CLUSTERED_PREDICTIONS_SQL,
     "user_graph": graph.USER_GRAPH_SQL,
     "adjacency_lists": graph.ADJACENCY_LISTS_SQL,
+    "adjacency_pages": graph.ADJACENCY_PAGES_SQL,
     "vertex_degrees": graph.VERTEX_DEGREES_SQL,
     "transition_intervals": graph.TRANSITION_INTERVALS_SQL,
     "sequence_vocabulary": embeddings.VOCABULARY_SQL,
@@ -75,6 +77,7 @@ STATEMENTS = {
     "canopy_members": clustering.CANOPY_MEMBERS_SQL,
     "canopy_centers": clustering.CANOPY_CENTERS_SQL,
     "prediction_lists": evaluation.PREDICTION_LISTS_SQL,
+    "prediction_pages": evaluation.PREDICTION_PAGES_SQL,
     "top_n": evaluation.TOP_TEN_SQL,
     "rmse_mae": evaluation.ERRORS_SQL,
     "precision_recall": evaluation.PRECISION_RECALL_SQL,
@@ -117,7 +120,8 @@ def running(request, spark, data_dir):
     """The selected queries, a few at a time. Each is a long chain of very short jobs."""
 
     def run(name):
-        return all_queries()[name](spark, data_dir).toArrow()
+        frame = all_queries()[name](spark, data_dir)
+        return SimpleNamespace(frame=frame, arrow=frame.toArrow())
 
     calls = (item.callspec for item in request.session.items if hasattr(item, "callspec"))
     names = dict.fromkeys(call.params["query"] for call in calls if "query" in call.params)
@@ -129,7 +133,7 @@ def running(request, spark, data_dir):
 
 @pytest.fixture
 def result(running, query):
-    return arrow_rows(running[query].result())
+    return arrow_rows(running[query].result().arrow)
 
 
 @pytest.fixture(scope="module")
@@ -168,7 +172,7 @@ def test_every_query_is_checked_here():
 
 @checks(*STATEMENTS)
 def test_the_result_equals_the_sql(running, duck, query):
-    found, expected = running[query].result(), duck.sql(STATEMENTS[query])
+    found, expected = running[query].result().arrow, duck.sql(STATEMENTS[query])
     assert found.column_names == expected.columns
     assert duck.from_arrow(found).types == expected.types
     assert_rows(arrow_rows(found), expected.fetchall())
@@ -282,6 +286,13 @@ def test_lists_come_from_the_supplied_vectors_clusters(result, duck, supplied, c
     assert_rows(result, expected)
 
 
+def assert_clusters_follow(edges, cluster_of):
+    sizes = Counter(cluster for cluster in cluster_of.values() if cluster is not None)
+    by_chance = sum((n / sizes.total()) ** 2 for n in sizes.values())
+    assert len(sizes) >= 2
+    assert np.mean([cluster_of[a] == cluster_of[b] for a, b in edges]) > by_chance
+
+
 @checks("recommend_embedded")
 def test_lists_come_from_clusters_that_follow_the_graph(result, duck):
     cluster_of = {user: cluster for user, _, cluster, _ in result if cluster is not None}
@@ -292,9 +303,7 @@ def test_lists_come_from_clusters_that_follow_the_graph(result, duck):
         for user, n in Counter(user for user, _, _ in train).items()
     ]
     assert_rows(result, expected)
-    edges = duck.sql(TRAIN_EDGES.format(train=sql.TRAIN)).fetchall()
-    by_chance = sum((n / len(cluster_of)) ** 2 for n in Counter(cluster_of.values()).values())
-    assert np.mean([cluster_of[a] == cluster_of[b] for a, b in edges]) > by_chance
+    assert_clusters_follow(duck.sql(TRAIN_EDGES.format(train=sql.TRAIN)).fetchall(), cluster_of)
 
 
 @checks("experiment_clustered")
@@ -311,6 +320,8 @@ def test_each_cohorts_metrics_follow_from_its_clusters(result, duck):
         metrics = brute_force.quality(brute_force.clustered_slope_one(train, cluster_of), test)
         trained, tested = (Counter(user for user, _, _ in half) for half in (train, test))
         assert_rows(found, [(u, n, tested[u], cluster_of[u], *metrics) for u, n in trained.items()])
+        own_rows = f"({halves} WHERE g = {cohort} AND split = 'train')"
+        assert_clusters_follow(duck.sql(TRAIN_EDGES.format(train=own_rows)).fetchall(), cluster_of)
 
 
 @checks("experiment_bipolar")
@@ -329,8 +340,8 @@ def test_wider_radii_give_fewer_clusters_and_score_more_rows(result, duck):
     settings = {row[:3]: row[4:] for row in result}
     assert len(settings) == len(result) == 2 * 2 * 3
     unclustered = duck.sql(experiments.WEIGHTED_TRIALS_SQL).sum("test_rows, scored").fetchall()[0]
-    for cohorts, _, test_rows, scored, rmse, mae in settings.values():
-        assert (cohorts, test_rows) == (10, unclustered[0])
+    for cohorts, _, test_rows, scored, rmse, mae, scored_cohorts in settings.values():
+        assert (cohorts, test_rows) == (10, unclustered[0]) and 0 < scored_cohorts <= cohorts
         assert 0 < scored <= unclustered[1] and 0 < mae <= rmse < 1
     for length, size, _ in settings:
         narrow, wide = settings[length, size, 20], settings[length, size, 50]
@@ -349,6 +360,36 @@ def test_active_shoppers_get_ranked_lists_of_items_new_to_them(result, duck):
     assert all(entries == sorted(entries) for entries in lists.values())
 
 
+@checks("stream_embedded_recommendations")
+def test_streamed_lists_come_from_the_last_months_clusters(result, running, query, spark, duck):
+    output = running[query].result().frame.inputFiles()[0].rpartition("/lists/")[0]
+    months = duck.sql("SELECT DISTINCT date_trunc('month', load_date) FROM shop_events").fetchall()
+    clusters = spark.read.parquet(f"{output}/refresh-{len(months) - 1}/clusters")
+    decayed = f"""
+        SELECT user_id, item_id,
+               rating * (1 - 2 / pi() * atan((max(ts_ms) OVER () - ts_ms) / 864e5))
+        FROM {sql.active(sql.strongest(sql.EVENTS))}"""
+    cluster_of = dict(rows(clusters, "user_id", "cluster_id"))
+    predictions = brute_force.clustered_slope_one(duck.sql(decayed).fetchall(), cluster_of)
+    lists = brute_force.top_lists(predictions)
+    assert_rows(result, [(u, n, *entry) for u in lists for n, entry in enumerate(lists[u], 1)])
+
+
+@checks("train_and_search_model")
+def test_each_loaded_word_lists_close_words_with_their_true_cosines(result, duck):
+    words = [row[0] for row in result]
+    assert sorted(words) == sorted(row[0] for row in duck.sql(embeddings.VOCABULARY_SQL).fetchall())
+    assert {row[2:4] for row in result} == {(100, len(words))}
+    cosines = brute_force.cosines(np.array([row[1] for row in result])) - 9 * np.eye(len(words))
+    place = {word: n for n, word in enumerate(words)}
+    for true, (*_, neighbors, similarities) in zip(cosines, result):
+        listed = [(-value, word.encode()) for word, value in zip(neighbors, similarities)]
+        assert listed == sorted(listed) and len(set(neighbors)) == 10
+        assert similarities == pytest.approx(true[[place[word] for word in neighbors]], abs=1e-9)
+    found = np.array([row[5] for row in result])
+    assert np.mean(found >= -np.sort(-cosines)[:, :10] - 0.01) >= 0.9
+
+
 @checks("approx_similar_users")
 def test_nine_in_ten_neighbours_are_as_close_as_the_true_ones(result, supplied):
     users = np.array(supplied[0])[supplied[1].any(axis=1)]

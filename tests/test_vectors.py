@@ -1,3 +1,4 @@
+import logging
 import math
 
 import numpy as np
@@ -113,3 +114,12 @@ def test_degrees_are_estimated_around_a_best_seller(tight):
     assert loner == (900, 1, 0)
     assert len(crowd) == 200
     assert all(items == 2 and abs(degree - 199) <= 10 for _, items, degree in crowd)
+
+
+def test_clustered_vectors_are_compared_with_a_small_share_of_all(spark, caplog):
+    draw = np.random.default_rng(0)
+    points = np.repeat(draw.normal(size=(40, 16)), 50, axis=0) + draw.normal(size=(2000, 16)) / 4
+    with caplog.at_level(logging.INFO, "tastemesh"):
+        approx_similar_users(table(spark, VECTORS, list(enumerate(points.tolist()))))
+    searched, of_all = caplog.records[-1].args
+    assert searched < of_all / 10
