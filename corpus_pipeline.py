@@ -18,7 +18,7 @@ _COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the classifier on these documents, and drop those it rejects and those without words."""
+    """Train the classifier on these documents, and drop those it rejects, blank ones too."""
     model = quality.train_classifier(docs, training_labels(spark, sf_dir))
     return quality.keep_accepted(docs.select(_COLUMNS), model)
 
