@@ -109,7 +109,7 @@ def _fit(examples: Sequence[tuple[str, str]]) -> Potentials:
     whole = (held == np.bincount(trees.page, wanted)[trees.page]) & (held > wanted)
     labels = np.where(held > 0, ARTICLE, BOILERPLATE)
     labels[trees.parent[whole & (trees.depth > 0)]] = FRAME
-    return fields.fit(field, labels, steps=100, decay=0.3, states=ARTICLE + 1)
+    return fields.fit(field, labels, steps=100, decay=0.5, states=ARTICLE + 1)
 
 
 def _features(trees: Trees, levels: list[Edges]) -> list[Feature]:
@@ -123,7 +123,9 @@ def _features(trees: Trees, levels: list[Edges]) -> list[Feature]:
     _, twin, twins = np.unique(siblings, return_inverse=True, return_counts=True)
     twins_share = np.bincount(twin, chars)[twin] / np.maximum(chars[trees.parent], 1)
 
-    suspect = np.isin(trees.hint, [HINT["boilerplate"], HINT["hidden"]])
+    suspect = np.isin(trees.hint, [HINT["mixed"], HINT["boilerplate"], HINT["hidden"]])
+    # A name such as "with-sidebar" says nothing against a wrapper of the headline and much text.
+    suspect &= (_sum_up(trees.kind == KIND["headline"], levels) == 0) | (share < 0.25)
     trust = np.where(_sum_down(suspect | (trees.kind == KIND["aside"]), levels), 0.01, 1)
     to_headline = _relation(trees, levels, trust * _headline_scores(trees, prose))
     # The body is the element with the most prose in itself or in its children.
@@ -142,11 +144,15 @@ def _features(trees: Trees, levels: list[Edges]) -> list[Feature]:
         crossed(kind, to_body),
         crossed(kind, to_headline),
         crossed(kind, extent),
+        crossed(hint, to_headline),
+        crossed(hint, to_body, extent),
+        crossed(kind, to_body, _binned(twins_share, [0.3])),
         crossed(to_body, to_headline),
+        crossed(to_body, to_headline, _binned(share, [0.15, 0.4])),
         crossed(extent, (trust < 1, 2)),
         crossed(extent, to_body),
         crossed(extent, _binned(linked / np.maximum(chars, 1), [0.01, 0.3, 0.6, 0.9])),
-        crossed(extent, _binned(chars / np.maximum(runs, 1), [12, 30, 80, 200])),
+        crossed(extent, _binned(chars / np.maximum(runs, 1), [12, 30, 80, 200, 600])),
         crossed(extent, _binned(share, [0.05, 0.2, 0.5, 0.8, 0.999])),
         crossed(extent, _binned(notices, [0.01, 0.3])),
         crossed(extent, _binned(sentences, [0.01, 0.55, 0.99])),

@@ -7,7 +7,7 @@ from tastemesh.llm.starter import prose
 # For each part of a page: its semantic tag, and the class names that authors give it.
 _PARTS = {
     "advert": ("div", ["ad", "advert", "sponsored", "promo-box"]),
-    "article": ("article", ["post", "entry", "story", "content", "main-content"]),
+    "article": ("article", ["post", "entry", "story", "content", "main-content", "post has-comments"]),
     "body": ("div", ["entry-content", "article-body", "text"]),
     "comment": ("article", ["comment", "reply", "comment-body"]),
     "comments": ("section", ["comments", "discussion", "post-comments"]),
@@ -19,12 +19,13 @@ _PARTS = {
     "related": ("aside", ["related", "share", "tags", "post-meta"]),
     "sidebar": ("aside", ["sidebar", "widget", "rail"]),
     "title": ("header", ["entry-header", "title"]),
-    "wrapper": ("div", ["page", "wrapper", "container"]),
+    "wrapper": ("div", ["page", "wrapper", "container", "layout with-sidebar", "nav-closed"]),
 }
+_HOLDERS = ["<section>{}</section>", "<div>{}</div>", '<div class="block">{}</div>']
 _NOTICES = ["We use cookies.", "Subscribe to our newsletter.", "Log in to go on.", "", ""]
 
 
-def labelled_pages(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_pages(count: int = 1200, seed: int = 0) -> list[tuple[str, str]]:
     """The ``html`` and main ``text`` of each page."""
     draw = Random(seed)
     return [_Page(draw).write() for _ in range(count)]
@@ -36,6 +37,7 @@ class _Page:
     def __init__(self, draw: Random):
         self.draw, self.lines = draw, []
         self.marking = draw.choice(["tags", "tags", "names", "names", "idle", "none", "any", "any"])
+        self.holder = draw.choice(_HOLDERS) if draw.random() < 0.1 else "{}"
         self.idle_names = {part: f"{prose.word(draw)}{draw.randrange(99)}" for part in _PARTS}
 
     def write(self) -> tuple[str, str]:
@@ -53,6 +55,8 @@ class _Page:
         bottom = self.maybe(0.2, self.form()) + self.maybe(0.9, self.footer(site))
         body = top + self.wrap(0.3, "wrapper", "".join(columns)) + bottom
         if draw.random() < 0.15:
+            top, bottom = (draw.choice([part, prose.sentences(draw, 2)]) for part in (top, bottom))
+            columns = [part or prose.sentences(draw, 2) for part in columns]
             body = f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
         body = notices[0] + body + notices[1]
         body = f"<form>{body}</form>" if draw.random() < 0.03 else self.wrap(0.3, "wrapper", body)
@@ -68,10 +72,16 @@ class _Page:
             byline = f'<p class="byline">{prose.phrase(draw, 2, 5)}</p>'
             top = self.wrap(0.15, "title", top + self.maybe(0.1, byline))
         tag = draw.choice(["p"] * 7 + ["div"])
-        sections = [self.blocks(tag) for _ in range(draw.choice([1, 1, 1, 2, 3]))]
-        if len(sections) > 1 and draw.random() < 0.5:
-            holder = draw.choice(["section", "div"])
-            sections = [f"<{holder}>{section}</{holder}>" for section in sections]
+        if draw.random() < 0.08:
+            self.lines.append(prose.sentences(draw, 30))
+            sections = [self.lines[-1]]
+        else:
+            sections = [self.blocks(tag) for _ in range(draw.choice([1, 1, 2, 2, 3]))]
+        if len(sections) > 1 and draw.random() < 0.6:
+            if draw.random() < 0.5:
+                top, sections[0] = "", top + sections[0]
+            holder = draw.choice(_HOLDERS)
+            sections = [holder.format(each) + self.maybe(0.3, self.advert()) for each in sections]
         end = self.maybe(0.15, self.related()) + self.maybe(0.12, self.comments())
         content = top + self.wrap(0.3, "body", "".join(sections)) + end
         return self.wrap(0.93, "article", content)
@@ -113,7 +123,8 @@ class _Page:
         if len(words) > 4 and self.draw.random() < 0.25:
             start = self.draw.randrange(len(words) - 3)
             words[start : start + 3] = [f'<a href="/">{" ".join(words[start : start + 3])}</a>']
-        return f"<{tag}{self.maybe(0.05, ' class=lead')}>{' '.join(words)}</{tag}>"
+        block = f"<{tag}{self.maybe(0.05, ' class=lead')}>{' '.join(words)}</{tag}>"
+        return self.holder.format(block) if tag == "p" else block
 
     def header(self, site: str) -> str:
         tag = self.draw.choice(["h1", "div", "div", "p"])

@@ -42,6 +42,8 @@ LAYOUTS = [
     f"""<div class="k1">{LINKS}</div><div class="k2"><div class="k3">{BODY.format("")}</div>
         <div class="k4">{f'<div class="k5"><b>Reader</b><p>{REMARK}</p></div>' * 3}</div></div>
         <div class="k6">All rights reserved.</div>""",
+    f"""<div class="layout with-sidebar">{LINKS}<article class="post comments-open">
+        {BODY.format("")}</article><aside><article><p>{REMARK}</p></article></aside></div>""",
     f"<table><tr><td>{LINKS}<td>{BODY.format('')}<tr><td>&copy; Valley Post</table>",
 ]
 
@@ -56,7 +58,7 @@ def word_f1(got, wanted):
     return sum(2 * (a & b).total() for a, b in pairs) / sum((a + b).total() for a, b in pairs)
 
 
-def test_the_same_story_comes_out_of_four_layouts(spark):
+def test_the_same_story_comes_out_of_five_layouts(spark):
     pages = [f"<title>{STORY[0]} - Valley Post</title><body>{body}" for body in LAYOUTS]
     assert extracted(spark, pages) == ["\n".join(STORY)] * len(LAYOUTS)
 
