@@ -19,7 +19,7 @@ _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 _CANDIDATES = {
     "key block": r"-----BEGIN [A-Z ]{3,30}-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{3,30}-----",
     "password in a URL": r"""(?<=\w:)[^\s:/@"']{4,}+(?=@\w)""",
-    "assigned value": r"""(?<=[=:] ?["']?)(?!//)[^\s"',;]{6,}+""",
+    "assigned value": r"""(?<=[=:] ?["']?)(?!//)(?:(?!&\w{1,40}=)[^\s"',;]){6,}+""",
     "long token that isn't a plain word": (
         rf"(?<!{_KEY_CHARACTER})(?![A-Z]?[a-z]++(?!{_KEY_CHARACTER}))"
         rf"{_KEY_CHARACTER}{{16,}}+(?:\.{_KEY_CHARACTER}{{16,}}+){{0,2}}={{0,2}}"

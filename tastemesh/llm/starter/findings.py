@@ -85,6 +85,7 @@ def _secret(draw: Random) -> tuple[str, str, str]:
             ("", issued, ""),
             ("", draw.choice([issued, signed, _key_block(draw, "RSA PRIVATE KEY")]), ""),
             (draw.choice(["Bearer ", "token ", "the key is "]), _digest(draw), ""),
+            (f"https://example.org/v1?n=1&{draw.choice(_SECRET_NAMES)}=", _digest(draw), "&page=2"),
             (f"postgres://{prose.word(draw)}:", password, "@db.example.org/main"),
         ]
     )

@@ -31,6 +31,7 @@ def test_secrets_are_redacted_and_their_look_alikes_are_not(spark, forest):
         f'é \U0001f600 token = "{HEX}" and commit {HEX} then ghp_{MIXED}.': [HEX, f"ghp_{MIXED}"],
         f"AKIA{MIXED[:16].upper()}": [f"AKIA{MIXED[:16].upper()}"],
         f"postgres://app:{MIXED[:12]}@db.example.org/shop": [MIXED[:12]],
+        f"https://example.org/feed?user=somebody&api_key={MIXED}&page=1": [MIXED],
         f"DB_PASSWORD={MIXED[:14]}\nsha256: {HEX}": [MIXED[:14]],
         'api_key = "your-api-key-here" or token: ${API_TOKEN}': [],
         "the AbstractConnectionFactoryBuilder of Donaudampfschifffahrt, note: nothing": [],
