@@ -7,7 +7,9 @@ is done, never which links are found. See Li, Yu and Koudas, *LES3: Learning-bas
 Similarity Search*, 2021.
 
 An opened group is compared as one matrix product, which yields link counts and a spanning forest.
-The links among near copies are never listed.
+The links among near copies are never listed. Twins, which are sets of one size that differ only in
+shingles that nobody else has, are compared once for all. A template that billions of documents fill
+in with their own numbers therefore costs no more than exact copies do.
 """
 
 from dataclasses import dataclass
@@ -25,7 +27,7 @@ from tastemesh.operators.joins import lookup_join
 from tastemesh.runtime.scratch import materialize, stored
 
 _PRODUCT_COLUMNS = 4096
-_TALLY = "digest binary, doc_id bigint, root bigint, linked bigint"
+_TALLY = "profile binary, doc_id bigint, root bigint, linked bigint"
 
 
 @dataclass(frozen=True)
@@ -75,13 +77,18 @@ def link_documents(documents: DataFrame, settings: JoinSettings = JoinSettings()
     )
     shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
     candidates = candidate_sets(documents, settings.shingle_words, settings.percent, shingles)
-    groups = materialize(partition(materialize(candidates), settings))
+    candidates = materialize(candidates)
+    twins = materialize(_twins(candidates, settings.percent))
+    groups = materialize(partition(_one_per_profile(candidates, twins), settings))
     tallies = materialize(_compare(open_groups(groups, settings.percent), settings.percent))
 
-    linked = tallies.groupBy("digest").agg(F.sum("linked").alias("linked"))
     related = (
-        sets.join(linked, "digest", "left")
-        .selectExpr("digest", "lowest", "copies - 1 + coalesce(linked, 0) AS n_links")
+        sets.join(_links_of_sets(candidates, twins, tallies), "digest", "left")
+        .selectExpr(
+            "digest",
+            "coalesce(leader, lowest) AS lowest",
+            "coalesce(n_links, copies - 1) AS n_links",
+        )
         .where("n_links > 0")
     )
     counted = lookup_join(rows, related, ["digest"], "left")
@@ -123,8 +130,8 @@ def partition(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
         F.count("*") / settings.group_sets, F.sum(F.size("tokens")) / settings.group_tokens
     )
     crowded = candidates.groupBy("anchor").agg(F.ceil(parts).alias("parts")).where("parts > 1")
-    part = F.expr("pmod(xxhash64(digest, anchor), coalesce(parts, 1))")
-    member = F.struct("digest", "doc_id", "copies", "size", "tokens")
+    part = F.expr("pmod(xxhash64(profile, anchor), coalesce(parts, 1))")
+    member = F.struct("profile", "doc_id", "copies", "size", "tokens")
     gathered = (
         lookup_join(candidates, crowded, ["anchor"], "left")
         .groupBy(F.xxhash64("anchor", part).alias("group"))
@@ -169,6 +176,38 @@ def open_groups(groups: DataFrame, percent: int) -> DataFrame:
     return across.select("members", F.explode(bounded).alias("queries")).union(within)
 
 
+def _twins(candidates: DataFrame, percent: int) -> DataFrame:
+    """For each profile of several sets: their documents, and whether they link with each other."""
+    mutual = F.expr(f"100L * size(tokens) >= {percent} * (2 * size - size(tokens))")
+    profiles = candidates.groupBy("profile", mutual.alias("mutual")).agg(
+        F.sum("copies").alias("all_copies"),
+        F.min("doc_id").alias("leader"),
+        F.min("digest").alias("chosen"),
+        F.count("*").alias("sets"),
+    )
+    return profiles.where("sets > 1")
+
+
+def _one_per_profile(candidates: DataFrame, twins: DataFrame) -> DataFrame:
+    """One set that stands for all its twins, and every set that has none."""
+    marked = lookup_join(candidates, twins, ["profile"], "left")
+    return marked.where("digest = coalesce(chosen, digest)").withColumns(
+        {"doc_id": F.coalesce("leader", "doc_id"), "copies": F.coalesce("all_copies", "copies")}
+    )
+
+
+def _links_of_sets(candidates: DataFrame, twins: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Each candidate's ``n_links``, and the ``leader`` of its twins if links connect them."""
+    linked = tallies.groupBy("profile").agg(F.sum("linked").alias("linked"))
+    profiles = twins.join(linked, "profile", "full")
+    own = candidates.select("profile", "digest", "copies")
+    return lookup_join(own, profiles, ["profile"]).selectExpr(
+        "digest",
+        "if(mutual, all_copies, copies) - 1 + coalesce(linked, 0) AS n_links",
+        "if(mutual OR linked > 0, leader, NULL) AS leader",
+    )
+
+
 def _with_probes(groups: DataFrame, percent: int) -> DataFrame:
     """Add the tokens by which each group looks for others in the matrix.
 
@@ -207,7 +246,7 @@ def _compare(opened: DataFrame, percent: int) -> DataFrame:
             linked[tile], roots[tile] = links @ copies[tile], _lowest_linked(links, ids[tile])
         found = linked > 0
         yield {
-            "digest": sets.field("digest").filter(found),
+            "profile": sets.field("profile").filter(found),
             "doc_id": ids[found],
             "root": roots[found],
             "linked": linked[found],

@@ -35,7 +35,7 @@ _TYPICAL_FACTOR = 4
 
 _PACKED = "digest binary, doc_id bigint, copies bigint, packed binary"
 _CANDIDATE = """digest binary, doc_id bigint, copies bigint, size bigint, anchor bigint,
-                tokens array<bigint>"""
+                tokens array<bigint>, profile binary"""
 
 
 def identify_sets(documents: DataFrame, width: int) -> DataFrame:
@@ -66,7 +66,8 @@ def candidate_sets(documents: DataFrame, width: int, percent: int, shingles: int
 
     Returns:
         A set's ``digest``, lowest ``doc_id``, number of ``copies`` and ``size``; its shared
-        ``tokens``, ascending; and its ``anchor``, a token that similar sets tend to agree on.
+        ``tokens``, ascending; its ``anchor``, a token that similar sets tend to agree on; and its
+        ``profile``, a digest of its size and shared tokens.
     """
     spark = documents.sparkSession
     tasks = tasks_for(spark, shingles)
@@ -102,12 +103,15 @@ def candidate_sets(documents: DataFrame, width: int, percent: int, shingles: int
         sets = _unpack(rows, width)
         counts = _holder_counts(sets, remainders * post.buckets + buckets, totals)
         chosen = [i for i, c in enumerate(counts) if 100 * np.sum(c > 1) >= percent * len(c)]
+        shared = [sets[i][(counts[i] > 1) & run_starts(sets[i])] for i in chosen]
+        sizes = [len(sets[i]) for i in chosen]
         if chosen:
             yield {
                 **{name: rows[name].take(chosen) for name in ("digest", "doc_id", "copies")},
-                "size": [len(sets[i]) for i in chosen],
+                "size": sizes,
                 "anchor": [_anchor(sets[i], counts[i]) for i in chosen],
-                "tokens": [sets[i][(counts[i] > 1) & run_starts(sets[i])] for i in chosen],
+                "tokens": shared,
+                "profile": list(map(_digest, map(np.append, shared, sizes))),
             }
 
     texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text")).dropna()

@@ -51,6 +51,12 @@ def tangled_corpus():
     texts += [f"{passage} {text(-n, draw.choice([5, 9, 12, 90]))}" for n in range(1, 40)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 12)]
     texts += [" ".join(numbered[:length]) for length in (104, 79)] + [" ".join(numbered[26:])]
+    # Twins that link with each other, only through a third text, and not at all.
+    texts += [f"{text('form')} number{n}" for n in range(20)] + [f"{text('form')} number0"]
+    for template, own in (("bridged", 15), ("apart", 16)):
+        endings = (" ".join(f"{template}{n}x{k}" for k in range(own)) for n in (0, 1, 1))
+        texts += [f"{text(template)} {ending}" for ending in endings]
+    texts += [text("bridged")]
     ids = [2**40 * draw.choice([-1, 1]) + number for number in range(len(texts))]
     draw.shuffle(ids)
     return [*ids, None, ids[25], ids[30]], [*texts, text("hot"), texts[25], text(0, 120)]
