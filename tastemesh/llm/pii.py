@@ -79,7 +79,7 @@ def find_personal_data(
     Args:
         documents: A table with a ``text``.
         model: The result of `train_tagger`. By default it is `starter_tagger`.
-        threshold: The marginal from which a word counts as personal data.
+        threshold: The marginal from which a word gets its likeliest label.
         mask: Whether to add the ``masked`` text, in which a mark such as ``[NAME]`` replaces each
             span. Spans that overlap get the mark of the first.
     """
@@ -220,7 +220,7 @@ def _find(texts: pa.Array, model: Potentials, threshold: float) -> list[list[Spa
     for run in words.runs():
         places, field = _field(run, lexicon)
         chances = fields.marginals(field, model)
-        personal = 1 - chances[0] >= threshold
+        personal = chances[1:].max(axis=0) >= threshold
         places, labels = places[personal], 1 + chances[1:, personal].argmax(axis=0)
         owners = np.searchsorted(run.offsets, places, side="right") - 1
         tagged = zip(owners + done, places - run.offsets[owners], labels)
