@@ -7,14 +7,15 @@ with the logarithm of a component's size, and the number of edges never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.operators.joins import lookup_join
 from tastemesh.runtime.scratch import materialize
 
 
 def lowest_reachable(edges: DataFrame) -> DataFrame:
     """Each ``node`` of a table of two ids with the ``root``, or lowest id, of its component.
 
-    Roots have no row. A hub's minimum is found by partial aggregation, and adaptive execution
-    splits its side of the joins.
+    Roots have no row. A hub's minimum is found by partial aggregation, and its edges are salted in
+    the joins unless the minima are few enough to broadcast.
     """
     first, second = edges.columns
     stars = materialize(_downward(edges.select(F.greatest(first, second), F.least(first, second))))
@@ -34,12 +35,13 @@ def _lowest_neighbors(stars: DataFrame) -> DataFrame:
 def _large_stars(stars: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest one."""
     lowest = _lowest_neighbors(stars).toDF("root", "lowest")
-    return stars.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    joined = lookup_join(stars, lowest, ["root"], "left")
+    return joined.selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_stars(stars: DataFrame) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
-    joined = stars.join(_lowest_neighbors(stars), "node")
+    joined = lookup_join(stars, _lowest_neighbors(stars), ["node"])
     return _downward(joined.selectExpr("if(root = lowest, node, root)", "lowest"))
 
 
