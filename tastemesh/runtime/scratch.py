@@ -56,7 +56,8 @@ def materialize_by(frame: DataFrame, keys: Sequence[str], tasks: int) -> DataFra
 
     However often it is then joined on those keys, it is neither shuffled nor sorted again.
     """
-    laid_out = frame.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    # A join doesn't adopt a single partition as its layout, and would shuffle it every time.
+    laid_out = frame.repartition(max(tasks, 2), *keys).sortWithinPartitions(*keys)
     # The optimizer drops an alias that keeps a name, after which the layout names no known column.
     observed = _observed(laid_out, [f"_stored_{name}" for name in frame.columns])
     settings = frame.sparkSession.conf
