@@ -7,7 +7,10 @@ from tastemesh.llm.starter import prose
 # For each part of a page: its semantic tag, and the class names that authors give it.
 _PARTS = {
     "advert": ("div", ["ad", "advert", "sponsored", "promo-box"]),
-    "article": ("article", ["post", "entry", "story", "content", "main-content", "post has-comments"]),
+    "article": (
+        "article",
+        ["post", "entry", "story", "content", "main-content", "post has-comments"],
+    ),
     "body": ("div", ["entry-content", "article-body", "text"]),
     "comment": ("article", ["comment", "reply", "comment-body"]),
     "comments": ("section", ["comments", "discussion", "post-comments"]),
