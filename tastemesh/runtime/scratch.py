@@ -1,6 +1,7 @@
 """Intermediate data, kept in the shared checkpoint folder so that it outlives any executor."""
 
 import functools
+import re
 import tempfile
 import threading
 import uuid
@@ -17,6 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 _SIZE_METRIC = "size"
+# Spark writes a size with an exponent only from 2,048 EiB on.
+_IMPOSSIBLE_ESTIMATE = re.compile(r"sizeInBytes=[\d.]+E\+")
 _planning = threading.Lock()
 _stored: weakref.WeakKeyDictionary[DataFrame, Size | None] = weakref.WeakKeyDictionary()
 
@@ -48,7 +51,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 
     Doing so again costs nothing.
     """
-    return frame if frame in _stored else _checkpoint(_observed(frame, frame.columns))
+    if frame in _stored:
+        return frame
+    return _with_bounded_estimate(_checkpoint(_observed(frame, frame.columns)))
 
 
 def materialize_by(frame: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
@@ -115,6 +120,21 @@ def _checkpoint(observed: DataFrame) -> DataFrame:
     return checkpoint
 
 
+def _with_bounded_estimate(checkpoint: DataFrame) -> DataFrame:
+    """The same rows, without an inherited size estimate that has outgrown any real size.
+
+    Spark multiplies the estimates of a join's sides, and a checkpoint keeps the product. In a loop
+    of self-joins its digits double with each pass, until planning takes longer than the job.
+    """
+    spark, scan = checkpoint.sparkSession, checkpoint._jdf.queryExecution().logical()
+    if not _IMPOSSIBLE_ESTIMATE.match(scan.stats().simpleString()):
+        return checkpoint
+    rows = spark._jsparkSession.internalCreateDataFrame(scan.rdd(), scan.schema(), False)
+    renewed = DataFrame(rows, spark)
+    _stored[renewed] = _stored[checkpoint]
+    return renewed
+
+
 def _size_columns(frame: DataFrame) -> list[Column]:
     return [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({row_bytes(frame)}), 0) AS bytes")]
 

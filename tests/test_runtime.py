@@ -95,3 +95,12 @@ def test_an_edit_of_equal_length_is_noticed(spark, tmp_path):
     for reopen in openers:
         with pytest.raises(RunMismatchError):
             reopen()
+
+
+def test_size_estimates_do_not_compound_in_a_loop_of_self_joins(spark):
+    numbers = spark.range(5)
+    for _ in range(8):
+        numbers = scratch.materialize(numbers.join(numbers.toDF("id"), "id"))
+        assert numbers._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**71
+    assert sorted(rows(numbers)) == [(n,) for n in range(5)]
+    assert scratch.size_bound(numbers).rows == 5
