@@ -9,7 +9,8 @@ Similarity Search*, 2021.
 An opened group is compared as one matrix product, which yields link counts and a spanning forest.
 The links among near copies are never listed. Twins, which are sets of one size that differ only in
 shingles that nobody else has, are compared once for all. A template that billions of documents fill
-in with their own numbers therefore costs no more than exact copies do.
+in with their own numbers therefore costs no more than exact copies do. Nor are the groups of one
+clique opened for each other (see `cliques`), so a huge family of close copies takes linear work.
 """
 
 from dataclasses import dataclass
@@ -20,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.arrow import map_chunks
+from tastemesh.llm.cliques import clique_links, clique_members
 from tastemesh.llm.components import lowest_reachable
 from tastemesh.llm.shingle_sets import candidate_sets, identify_sets
 from tastemesh.llm.text import let
 from tastemesh.operators.joins import lookup_join
-from tastemesh.runtime.scratch import materialize, stored
+from tastemesh.runtime.scratch import materialize, measure, stored
 
 _PRODUCT_COLUMNS = 4096
 _TALLY = "profile binary, doc_id bigint, root bigint, linked bigint"
@@ -80,7 +82,9 @@ def link_documents(documents: DataFrame, settings: JoinSettings = JoinSettings()
     candidates = materialize(candidates)
     twins = materialize(_twins(candidates, settings.percent))
     groups = materialize(partition(_one_per_profile(candidates, twins), settings))
-    tallies = materialize(_compare(open_groups(groups, settings.percent), settings.percent))
+    compared = _compare(open_groups(groups, settings.percent), settings.percent)
+    in_cliques = groups.dropna(subset="clique").selectExpr("clique", "inline(members)")
+    tallies = materialize(compared.union(clique_links(in_cliques.drop("size", "tokens"))))
 
     related = (
         sets.join(_links_of_sets(candidates, twins, tallies), "digest", "left")
@@ -125,16 +129,16 @@ def drop_near_copies(documents: DataFrame, settings: JoinSettings = JoinSettings
 
 
 def partition(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Gather the sets of an anchor as the ``members`` of a ``group``, with their ``union``."""
-    parts = F.greatest(
-        F.count("*") / settings.group_sets, F.sum(F.size("tokens")) / settings.group_tokens
-    )
-    crowded = candidates.groupBy("anchor").agg(F.ceil(parts).alias("parts")).where("parts > 1")
+    """Gather the sets of a clique or an anchor as the ``members`` of a ``group``.
+
+    A group also has its ``union``, its ``smallest`` and ``largest`` size and perhaps a ``clique``.
+    """
+    marked = _with_cliques(materialize(candidates), settings)
     part = F.expr("pmod(xxhash64(profile, anchor), coalesce(parts, 1))")
     member = F.struct("profile", "doc_id", "copies", "size", "tokens")
     gathered = (
-        lookup_join(candidates, crowded, ["anchor"], "left")
-        .groupBy(F.xxhash64("anchor", part).alias("group"))
+        lookup_join(marked, _crowded(marked, settings), ["anchor"], "left")
+        .groupBy(F.xxhash64("anchor", part).alias("group"), "clique")
         .agg(F.collect_list(member).alias("members"))
     )
     return gathered.select(
@@ -148,19 +152,10 @@ def partition(candidates: DataFrame, settings: JoinSettings) -> DataFrame:
 def open_groups(groups: DataFrame, percent: int) -> DataFrame:
     """The ``members`` of groups, each time with the ``queries`` of another group that qualify.
 
-    A row with no queries stands for the comparison of a group's members with each other.
+    A row with no queries stands for the comparison of a group's members with each other. Sets of
+    one clique are known to link, and never meet here.
     """
     probing = materialize(_with_probes(groups, percent)).where("size(probes) > 0")
-    probes = probing.select(F.explode("probes").alias("token"), "group", "smallest", "largest")
-    ours, theirs = probes.alias("ours"), probes.alias("theirs")
-    meetings = (
-        ours.join(theirs, "token")
-        .where("ours.group < theirs.group")
-        .where(f"100 * ours.largest >= {percent} * theirs.smallest")
-        .where(f"100 * theirs.largest >= {percent} * ours.smallest")
-        .selectExpr("ours.group AS asking", "theirs.group")
-        .distinct()
-    )
 
     def qualifies(query: Column) -> Column:
         def reaches(overlap: Column) -> Column:
@@ -171,11 +166,54 @@ def open_groups(groups: DataFrame, percent: int) -> DataFrame:
 
     asking = probing.selectExpr("group AS asking", "members AS queries")
     bounded = F.filter(F.array(F.filter("queries", qualifies)), lambda found: F.size(found) > 0)
-    across = meetings.join(asking, "asking").join(probing, "group")
-    within = groups.where("size(members) > 1").selectExpr("members", "slice(members, 1, 0)")
+    across = _meetings(probing, percent).join(asking, "asking").join(probing, "group")
+    unsettled = groups.where("clique IS NULL AND size(members) > 1")
+    within = unsettled.selectExpr("members", "slice(members, 1, 0)")
     return across.select("members", F.explode(bounded).alias("queries")).union(within)
 
 
+def _with_cliques(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add each set's ``clique``, if it has one, and give every clique an anchor of its own."""
+    families = materialize(_crowded(sets, settings))
+    if not measure(families).rows:
+        return sets.withColumn("clique", F.lit(None).cast("long"))
+    cliques = clique_members(sets, families, settings.percent)
+    marked = lookup_join(sets, cliques, ["profile"], "left", even_keys=True)
+    # No token is negative, so these anchors are free.
+    return marked.withColumn("anchor", F.expr("coalesce(-1 - clique, anchor)"))
+
+
+def _crowded(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each ``anchor`` with too much for one group: its number of ``sets``, and of ``parts``."""
+    parts = F.greatest(
+        F.count("*") / settings.group_sets, F.sum(F.size("tokens")) / settings.group_tokens
+    )
+    families = sets.groupBy("anchor").agg(F.count("*").alias("sets"), F.ceil(parts).alias("parts"))
+    return families.where("parts > 1")
+
+
+def _meetings(probing: DataFrame, percent: int) -> DataFrame:
+    """The groups, ``asking`` and ``group``, whose probes meet. A clique probes as one party."""
+    parties = probing.withColumn("party", F.coalesce("clique", "group"))
+    probes = (
+        parties.select(F.explode("probes").alias("token"), "party", "smallest", "largest")
+        .groupBy("token", "party")
+        .agg(F.min("smallest").alias("smallest"), F.max("largest").alias("largest"))
+    )
+    ours, theirs = probes.alias("ours"), probes.alias("theirs")
+    return (
+        ours.join(theirs, "token")
+        .where("ours.party < theirs.party")
+        .where(f"100 * ours.largest >= {percent} * theirs.smallest")
+        .where(f"100 * theirs.largest >= {percent} * ours.smallest")
+        .selectExpr("ours.party AS caller", "theirs.party AS called")
+        .distinct()
+        .join(parties.selectExpr("party AS caller", "group AS asking"), "caller")
+        .join(parties.selectExpr("party AS called", "group"), "called")
+        .select("asking", "group")
+    )
+
+
 def _twins(candidates: DataFrame, percent: int) -> DataFrame:
     """For each profile of several sets: their documents, and whether they link with each other."""
     mutual = F.expr(f"100L * size(tokens) >= {percent} * (2 * size - size(tokens))")
@@ -191,8 +229,13 @@ def _twins(candidates: DataFrame, percent: int) -> DataFrame:
 def _one_per_profile(candidates: DataFrame, twins: DataFrame) -> DataFrame:
     """One set that stands for all its twins, and every set that has none."""
     marked = lookup_join(candidates, twins, ["profile"], "left")
-    return marked.where("digest = coalesce(chosen, digest)").withColumns(
-        {"doc_id": F.coalesce("leader", "doc_id"), "copies": F.coalesce("all_copies", "copies")}
+    return marked.where("digest = coalesce(chosen, digest)").selectExpr(
+        "profile",
+        "coalesce(leader, doc_id) AS doc_id",
+        "coalesce(all_copies, copies) AS copies",
+        "size",
+        "anchor",
+        "tokens",
     )
 
 

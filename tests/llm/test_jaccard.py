@@ -86,6 +86,26 @@ def test_a_common_passage_opens_no_groups(spark):
         assert all(query ^ 1 in members for query in queries)
 
 
+def test_a_large_family_of_close_copies_opens_no_groups(spark):
+    draw = Random(3)
+    texts = [edited(draw, text("family", 300), 3) for _ in range(300)]
+    candidates = materialize(candidate_sets(documents(spark, texts), 5, 75, 90_000))
+    groups = materialize(partition(candidates, JoinSettings(group_tokens=200)))
+    assert candidates.select("anchor").distinct().count() > 1
+    assert len(set(rows(groups, "clique"))) == 1 and groups.count() > 100
+    assert open_groups(groups, 75).isEmpty()
+
+
+@pytest.mark.parametrize("percent", [75, 100])
+def test_families_with_close_and_distant_copies_equal_all_pairs(spark, percent):
+    draw, first = Random(4), text("first", 200)
+    originals = [first, edited(draw, first, 4), f"{first} {text('tail', 50)}"]
+    texts = [edited(draw, each, draw.randint(0, 7)) for each in originals for _ in range(90)]
+    settings = JoinSettings(percent=percent, group_sets=8)
+    found = link_documents(documents(spark, texts), settings)
+    assert_rows(rows(found), all_pairs(range(len(texts)), texts, percent))
+
+
 def test_one_row_of_each_component_stays(spark):
     texts = [text(1), text(1).replace("a", "A"), text(2), text(2), None, None, text(1)]
     frame = with_clashes(documents(spark, texts, [5, 3, 7, 7, 8, 9, None]), "row", "dropped")
