@@ -27,6 +27,8 @@ _CANDIDATES = {
 }
 _CANDIDATE = f"(?<![A-Za-z0-9])(?:{'|'.join(_CANDIDATES.values())})"
 _NEIGHBOURHOOD = 48
+# No candidate is shorter than four characters, so this many of them fill a neighbourhood.
+_NEIGHBOURS = _NEIGHBOURHOOD // 4
 
 # Words that identifiers and placeholders are commonly made of.
 _DICTIONARY = """
@@ -117,7 +119,10 @@ def scan_secrets(
 
     def judged(gaps: Column, values: Column) -> Column:
         def score(value: Column, index: Column) -> Column:
-            return forest.votes(_features(value, gaps[index], gaps[index + 1], place))
+            return let(
+                _surroundings(gaps, values, index),
+                lambda near: forest.votes(_features(value, near.before, near.after, place)),
+            )
 
         return let(F.transform(values, score), lambda s: _report(gaps, values, s, threshold))
 
@@ -128,6 +133,30 @@ def scan_secrets(
     return with_fields(documents, let(F.split(text_of(), _CANDIDATE), scanned))
 
 
+def _surroundings(gaps: Column, values: Column, index: Column) -> Column:
+    """The text ``before`` and ``after`` a candidate, other candidates included.
+
+    It is joined from the nearest pieces, because Spark finds a position in a text by walking from
+    its start, which would take quadratic time on a long text with many candidates.
+    """
+    width = F.lit(_NEIGHBOURHOOD)
+
+    def prepend(text: Column, at: Column) -> Column:
+        longer = F.concat_ws("", F.get(values, at - 1), gaps[at], text)
+        return F.when(F.length(text) < width, F.right(longer, width)).otherwise(text)
+
+    def append(text: Column, at: Column) -> Column:
+        longer = F.concat_ws("", text, gaps[at], F.get(values, at))
+        return F.when(F.length(text) < width, F.left(longer, width)).otherwise(text)
+
+    earlier = F.sequence(index, F.greatest(index - _NEIGHBOURS, F.lit(0)))
+    later = F.sequence(index + 1, F.least(index + 1 + _NEIGHBOURS, F.size(values)))
+    return F.struct(
+        F.aggregate(earlier, F.lit(""), prepend).alias("before"),
+        F.aggregate(later, F.lit(""), append).alias("after"),
+    )
+
+
 def _report(gaps: Column, values: Column, scores: Column, threshold: float) -> Column:
     """Positions and the redacted text, from candidates and the gaps before, between and after."""
 

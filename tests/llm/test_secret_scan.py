@@ -44,6 +44,33 @@ def test_secrets_are_redacted_and_their_look_alikes_are_not(spark, forest):
     assert runs_no_python(scanned) and "Exchange" not in plan_of(scanned)
 
 
+def test_secrets_assigned_to_long_names_are_redacted(spark, forest):
+    values = {
+        "TWILIO_AUTH_TOKEN": HEX[:32],
+        "GITHUB_CLIENT_SECRET": HEX,
+        "aws_secret_access_key": MIXED,
+        "POSTGRES_PASSWORD": MIXED[:14],
+        "MYSQL_ROOT_PASSWORD": "Marlina4821!",
+    }
+    forms = ["{}={}", '{}="{}"', "{} = {}", "{}: {}"]
+    lines = [(form, name, value) for form in forms for name, value in values.items()]
+    texts = [form.format(name, value) for form, name, value in lines]
+    wanted = [form.format(name, REDACTED) for form, name, _ in lines]
+    scanned = scan_secrets(documents(spark, [*texts, "\n".join(texts)]), forest)
+    assert [text for (text,) in rows(scanned, "redacted")] == [*wanted, "\n".join(wanted)]
+
+
+def test_the_neighbourhood_reaches_across_other_candidates_on_both_sides(spark):
+    schema = "value string, before string, after string, path string, is_secret boolean"
+    findings = [(HEX, " ", " ", "", True), (HEX, " ", " fake", "", False)] * 20
+    forest = train_scanner(table(spark, schema, findings))
+    # With these between them, the word is just inside and just outside of 48 characters.
+    near, far = (" é=abcdef b=abcdef c=abcdef d=abcdef".ljust(width) for width in (44, 45))
+    texts = [f"fake{near}{HEX}", f"{HEX}{near}fake", f"fake{far}{HEX}", f"{HEX}{far}fake"]
+    found = secrets_of(scan_secrets(documents(spark, texts), forest))
+    assert [HEX in secrets for secrets in found] == [False, False, True, True]
+
+
 def test_held_out_findings(spark, forest):
     held_out = labelled_findings(600, seed=9)
     texts = [(f["before"] + f["value"] + f["after"], f["path"]) for f in held_out]
