@@ -6,7 +6,8 @@ therefore has skip edges between the mentions of a word, however far apart, and
 passing carries the evidence along both. See Sutton and McCallum, *Collective Segmentation and
 Labeling of Distant Entities in Information Extraction*, 2004.
 
-Only words with a capital first letter or a digit are variables. The others are context.
+Every word is a variable, whatever its case or script. Words end at white space, so a name inside
+text that is written without spaces isn't a word of its own.
 """
 
 import functools
@@ -24,18 +25,20 @@ from tastemesh.llm import fields
 from tastemesh.llm.batches import Words, bounded, first_match, map_rows, run_starts
 from tastemesh.llm.fields import Edges, Feature, Field, Potentials, crossed
 from tastemesh.llm.learning import bounded_sample
-from tastemesh.llm.pii_patterns import CUE_WORDS, Span, pattern_spans
-from tastemesh.llm.starter.mentions import labelled_texts
+from tastemesh.llm.pii_patterns import CASELESS_CUE_WORDS, CUE_WORDS, Span, pattern_spans
+from tastemesh.llm.starter.mentions import labelled_texts, uncased_texts
 from tastemesh.llm.text import WORD, text_of
 
 LABELS = ["none", "name", "address", "id_number", "birth_date"]
 # The kinds of edges: between neighbours, neighbours with a mark between them, and two mentions.
-CHAIN, PAUSE, SKIP = range(3)
+# A plain word has no capital first letter and no digit, and its chain edges are of other kinds.
+CHAIN, PAUSE, SKIP, FROM_PLAIN, TO_PLAIN, BOTH_PLAIN, PLAIN_PAUSE = _EDGE_KINDS = range(7)
 
 _SWEEPS = 4
 _SPANS = "spans array<struct<kind: string, start: bigint, end: bigint>>"
-_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’„¿¡…"
-_VARIABLE = r"^\p{Lu}|[0-9]"
+_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’„¿¡…،؟।。，、"
+_PROMINENT = r"^\p{Lu}|[0-9]"
+_PLAIN_SHAPES = {"lower": r"^\p{Ll}[\pL\pM'’-]*$", "caseless": r"^\p{Lo}"}
 _SHAPES = {
     "capitalized": r"^\p{Lu}\p{Ll}+$",
     "initial": r"^\p{Lu}$",
@@ -50,13 +53,14 @@ _SHAPES = {
     "code": r"^[A-Z]{1,3}[0-9]{6,}$",
     "handle": "@",
 }
-# The code 0 is for words that aren't variables, and 1 for variables of no listed shape.
-_SHAPE = {name: code for code, name in enumerate(_SHAPES, 2)}
+# The code 0 is for plain words of no listed shape, and 1 for other words of no listed shape.
+_SHAPE = {name: code for code, name in enumerate(_SHAPES | _PLAIN_SHAPES, 2)}
 _CUE = {kind: code for code, kind in enumerate(CUE_WORDS, 1)}
-_ENDINGS = [r"[\pL\pN]$", "[.!?]$", ",$", ":$"]
+_ENDINGS = [r"[\pL\pM\pN]$", "[.!?؟।。]$", "[,،，、]$", ":$"]
 _UNMARKED, _STOP = 1, 2
+_SMALL_WORDS = [_CUE["particle"], _CUE["function"]]
 # By cue code: no cue, each kind of cue, and a place outside the sentence.
-_IS_TELLING = np.array([False, *(kind != "link" for kind in CUE_WORDS), False])
+_IS_TELLING = np.r_[False, ~np.isin(list(_CUE.values()), [_CUE["link"], *_SMALL_WORDS]), False]
 _WORD = re.compile(WORD)
 # What may lie between two words of a span: spaces after a comma or after the stop of an initial.
 _INSIDE_SPAN = re.compile(r"(,|(?<=\b\w)\.)? +")
@@ -110,13 +114,14 @@ def train_tagger(labelled: DataFrame, max_texts: int = 2000) -> Potentials:
 @functools.cache
 def starter_tagger() -> Potentials:
     """Potentials for those who have no marked texts yet, learned from the starter set."""
-    return _fit(labelled_texts())
+    return _fit(labelled_texts() + uncased_texts())
 
 
 class _Lexicon(NamedTuple):
     """What the field knows about each distinct word. ``form`` is equal for similar words."""
 
-    is_variable: np.ndarray
+    is_plain: np.ndarray
+    has_capital: np.ndarray
     is_common: np.ndarray
     ends_sentence: np.ndarray
     form: np.ndarray
@@ -127,49 +132,58 @@ class _Lexicon(NamedTuple):
     @classmethod
     def of(cls, words: pa.Array) -> "_Lexicon":
         bare = pc.utf8_trim(words, _MARKS)
-        is_variable = first_match(bare, [_VARIABLE]) > 0
-        stems = pc.replace_substring_regex(bare.filter(is_variable), _POSSESSIVE, "")
-        form, shape = np.zeros(len(words), np.int64), np.zeros(len(words), np.int16)
-        form[is_variable] = pc.utf8_lower(stems).dictionary_encode().indices
-        shape[is_variable] = 1 + first_match(stems, list(_SHAPES.values()))
-        cues = {word: _CUE[kind] for kind, listed in CUE_WORDS.items() for word in listed.split()}
+        is_plain = first_match(bare, [_PROMINENT]) == 0
+        stems = pc.replace_substring_regex(bare, _POSSESSIVE, "")
+        lowered, shape = pc.utf8_lower(stems), np.zeros(len(words), np.int16)
+        plain_shape = first_match(stems.filter(is_plain), list(_PLAIN_SHAPES.values()))
+        shape[is_plain] = np.array([0, *map(_SHAPE.get, _PLAIN_SHAPES)])[plain_shape]
+        shape[~is_plain] = 1 + first_match(stems.filter(~is_plain), list(_SHAPES.values()))
+        groups = [*CUE_WORDS.items(), *CASELESS_CUE_WORDS.items()]
+        cues = {word: _CUE[kind] for kind, listed in groups for word in listed.split()}
         place = pc.index_in(pc.utf8_lower(bare), pa.array(list(cues))).fill_null(len(cues))
         cue, ending = np.array([*cues.values(), 0], np.int16)[place], first_match(words, _ENDINGS)
+        # With a capital, a small word may be a name like any other, as in "Mr. He".
+        cue[~is_plain & np.isin(cue, _SMALL_WORDS)] = 0
+        # Without one, a very short given name such as "li" is mostly an ordinary word.
+        is_short = pc.utf8_length(bare).to_numpy() < np.where(shape == _SHAPE["caseless"], 2, 3)
+        cue[is_plain & is_short & (cue == _CUE["given_name"])] = 0
         is_abbreviation = np.isin(cue, [_CUE["title"], _CUE["number"]])
         is_common = (
-            (pc.utf8_length(bare).to_numpy() < 3)
+            is_short
             | np.isin(shape, [_SHAPE["year"], _SHAPE["small number"]])
             | ~np.isin(cue, [0, _CUE["given_name"]])
         )
         return cls(
-            is_variable,
+            is_plain,
+            np.asarray(pc.not_equal(stems, lowered)),
             is_common,
             (ending == _STOP) & ~is_abbreviation,
-            form,
+            lowered.dictionary_encode().indices.to_numpy(),
             (cue, len(CUE_WORDS) + 1),
-            (shape, len(_SHAPES) + 2),
+            (shape, len(_SHAPE) + 2),
             (ending, len(_ENDINGS) + 1),
         )
 
 
-def _field(run: Words, lexicon: _Lexicon) -> tuple[np.ndarray, Field]:
-    """The places in ``run.index`` of the variables, and the field over them."""
-    places, owners = np.flatnonzero(lexicon.is_variable[run.index]), run.owners()
-    stops, shapes = lexicon.ends_sentence[run.index], lexicon.shape[0][run.index]
+def _field(run: Words, lexicon: _Lexicon) -> Field:
+    """The field with a node for each entry of ``run.index``."""
+    words, text = run.index, run.owners()
+    stops, shapes = lexicon.ends_sentence[words], lexicon.shape[0][words]
     is_middle_initial = (shapes[1:] == _SHAPE["initial"]) & (shapes[:-1] == _SHAPE["capitalized"])
     stops[1:] &= stops[:-1] | ~is_middle_initial
+    places, sentence = np.arange(len(words)), np.cumsum(stops) - stops + text
     # The padding puts the places beyond both ends of the run in no sentence.
-    sentences = np.r_[np.cumsum(stops) - stops + owners, np.full(3, -1)]
-    text, sentence = owners[places], sentences[places]
+    sentences = np.r_[sentence, np.full(3, -1)]
 
     def at(offset: int, feature: Feature) -> Feature:
         values, size = feature
-        found = values[run.index.take(places + offset, mode="clip")]
+        found = values[words.take(places + offset, mode="clip")]
         return np.where(sentences[places + offset] == sentence, found, size), size + 1
 
     cue = {offset: at(offset, lexicon.cue) for offset in range(-3, 3)}
     shape = {offset: at(offset, lexicon.shape) for offset in range(-1, 2)}
     ending = {offset: at(offset, lexicon.ending) for offset in range(-2, 1)}
+    cues, _ = crossed(*((values * _IS_TELLING[values], size) for values, size in cue.values()))
     features = [
         *(crossed(shape[0], word) for word in cue.values()),
         crossed(cue[-2], cue[-1]),
@@ -181,32 +195,61 @@ def _field(run: Words, lexicon: _Lexicon) -> tuple[np.ndarray, Field]:
         crossed(shape[0], shape[-1], ending[-1]),
         crossed(shape[0], ending[0], shape[1]),
         crossed(cue[-3], shape[-1], ending[-1]),
+        crossed(cue[-1], cue[0], shape[-1]),
+        (cues > 0, 2),
+        crossed((cues > 0, 2), cue[0]),
     ]
+    case = _case(words, sentence, text, lexicon)
+    features = [crossed(case, feature) for feature in features]
 
-    words = run.index[places]
-    cues, _ = crossed(*((values * _IS_TELLING[values], size) for values, size in cue.values()))
+    is_plain = lexicon.is_plain[words]
     forms = text * len(lexicon.form) + lexicon.form[words]
-    skips, is_new = _tie_mentions(forms, cues, lexicon.is_common[words])
-    touching = (np.diff(places) == 1) & (np.diff(sentence) == 0)
-    adjacent = np.flatnonzero(touching & (is_new[1:] | is_new[:-1]))
-    unbroken = ending[0][0][adjacent] == _UNMARKED
-    neighbors = {CHAIN: adjacent[unbroken], PAUSE: adjacent[~unbroken]}
-    chain = [Edges(kind, left, left + 1) for kind, left in neighbors.items()]
-    return places, Field(features, [*chain, skips], _SWEEPS, is_new)
+    skips, is_new = _tie_mentions(forms, cues, lexicon.is_common[words], is_plain)
+    # The ordinary words around each repeat of a name would together outvote its one cue.
+    binds = ~is_plain | (cue[0][0] == _CUE["particle"])
+    linked = (is_new[1:] & is_new[:-1]) | ((is_new[1:] | is_new[:-1]) & binds[1:] & binds[:-1])
+    adjacent = np.flatnonzero(linked & (np.diff(sentence) == 0))
+    chain = _chain(adjacent, ending[0][0][adjacent] == _UNMARKED, is_plain)
+    return Field(features, [*chain, skips], _SWEEPS, is_new)
+
+
+def _case(words: np.ndarray, sentence: np.ndarray, text: np.ndarray, lexicon: _Lexicon) -> Feature:
+    """How much the lack of a capital says about each word.
+
+    The values are: it isn't plain, its script has no case, its sentence has a capital, most
+    sentences of its text have one, and its text is written in lower case.
+    """
+    among_capitals = np.isin(sentence, sentence[lexicon.has_capital[words]])
+    votes = np.bincount(text, run_starts(sentence) * np.where(among_capitals, 1, -1))
+    is_caseless = lexicon.shape[0][words] == _SHAPE["caseless"]
+    kinds = [~lexicon.is_plain[words], is_caseless, among_capitals, votes[text] > 0]
+    return np.select(kinds, range(len(kinds)), len(kinds)), len(kinds) + 1
+
+
+def _chain(left: np.ndarray, unbroken: np.ndarray, is_plain: np.ndarray) -> list[Edges]:
+    """The edges from the words at ``left`` to the next ones, by kind."""
+    table = np.array([[PAUSE, *[PLAIN_PAUSE] * 3], [CHAIN, FROM_PLAIN, TO_PLAIN, BOTH_PLAIN]])
+    kinds = table[unbroken.astype(int), is_plain[left] + 2 * is_plain[left + 1]]
+    neighbors = {kind: left[kinds == kind] for kind in np.unique(table)}
+    return [Edges(kind, chosen, chosen + 1) for kind, chosen in neighbors.items()]
 
 
 def _tie_mentions(
-    forms: np.ndarray, cues: np.ndarray, is_common: np.ndarray
+    forms: np.ndarray, cues: np.ndarray, is_common: np.ndarray, is_plain: np.ndarray
 ) -> tuple[Edges, np.ndarray]:
     """The skip edges, which tie a form's mentions to one of them, and which mentions are new.
 
-    A repeat among the same cues is no new evidence, and only follows the other mentions. Common
-    words recur by chance, so they are tied only to such repeats.
+    A repeat among the same cues is no new evidence, and only follows the other mentions. So does a
+    plain repeat that has no cues, or whose form also stands among cues with a capital. Common words
+    recur by chance, so they are tied only to repeats among the same cues, and plain ones such as
+    the "der" of "van der Berg" are each judged where they stand.
     """
-    order, is_new = np.lexsort((cues, forms)), np.zeros(len(forms), bool)
-    other_form, other_cues = run_starts(forms[order]), run_starts(cues[order])
-    is_new[order] = other_form | other_cues
-    is_hub = other_form | (other_cues & is_common[order])
+    is_silent = is_plain & ((cues == 0) | np.isin(forms, forms[~is_plain & (cues > 0)]))
+    contexts = np.where(is_silent, np.iinfo(cues.dtype).max, 2 * cues + is_plain)
+    order, is_new = np.lexsort((contexts, forms)), np.zeros(len(forms), bool)
+    other_form, other_context = run_starts(forms[order]), run_starts(contexts[order])
+    is_hub = other_form | ((other_context | is_plain[order]) & is_common[order])
+    is_new[order] = is_hub | (other_context & ~is_silent[order])
     hubs = order[is_hub][np.cumsum(is_hub) - 1]
     return Edges(SKIP, hubs[~is_hub], order[~is_hub]), is_new
 
@@ -218,10 +261,9 @@ def _find(texts: pa.Array, model: Potentials, threshold: float) -> list[list[Spa
     words, done = Words.of(texts), 0
     lexicon = _Lexicon.of(words.distinct)
     for run in words.runs():
-        places, field = _field(run, lexicon)
-        chances = fields.marginals(field, model)
-        personal = chances[1:].max(axis=0) >= threshold
-        places, labels = places[personal], 1 + chances[1:, personal].argmax(axis=0)
+        chances = fields.marginals(_field(run, lexicon), model)
+        places = np.flatnonzero(chances[1:].max(axis=0) >= threshold)
+        labels = 1 + chances[1:, places].argmax(axis=0)
         owners = np.searchsorted(run.offsets, places, side="right") - 1
         tagged = zip(owners + done, places - run.offsets[owners], labels)
         for number, hits in groupby(tagged, key=lambda hit: hit[0]):
@@ -240,7 +282,7 @@ def _joined(text: str, hits: Sequence[tuple[int, int]], taken: Sequence[Span]) -
         start, end = words[place]
         start = end - len(text[start:end].lstrip(_MARKS))
         end = start + len(re.sub(_POSSESSIVE, "", text[start:end].rstrip(_MARKS)))
-        if covered[start:end].any():
+        if start == end or covered[start:end].any():
             continue
         if previous == (place - 1, label) and _INSIDE_SPAN.fullmatch(text, spans[-1][2], start):
             start = spans.pop()[1]
@@ -269,7 +311,7 @@ def _fit(examples: Sequence[tuple[str, Sequence[Span]]]) -> Potentials:
         marked = marked.tobytes()
         labels += [max(marked[word.start() : word.end()]) for word in _WORD.finditer(text)]
     words = Words.of(pa.array([text for text, _ in examples], pa.string()))
-    places, field = _field(words, _Lexicon.of(words.distinct))
+    field = _field(words, _Lexicon.of(words.distinct))
     # A skip edge that favoured any label would do so again for each of a word's many mentions.
-    shape = {"states": len(LABELS), "kinds": SKIP + 1, "impartial": [SKIP]}
-    return fields.fit(field, np.array(labels)[places], steps=80, decay=0.05, **shape)
+    shape = {"states": len(LABELS), "kinds": len(_EDGE_KINDS), "impartial": [SKIP]}
+    return fields.fit(field, np.array(labels), steps=80, decay=0.05, **shape)

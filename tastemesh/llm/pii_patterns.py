@@ -24,6 +24,22 @@ CUE_WORDS = {
         december""",
     "number": "nr num number numéro",
     "link": "am at es est is ist on",
+    "particle": "al bin da de del della den der des di dos du el la las le les los ten ter van von",
+    "function": """a about again all also and are as be been but by can could did do for from had
+        has have he her here him his how i if in it its me my no not of or our said says she so that
+        the their them there they this to us was we were what when which who with would you your
+        aber auch auf das dem die ein eine er für hat ich im mein mit nicht sich sie und war wir zu
+        au avec ce dans elle et il je mon ne nous par pas pour que qui sur un une vous con en lo mi
+        para pero por se su una y""",
+}
+# The same kinds of words in Arabic, Hebrew and Hindi, whose scripts have no case.
+CASELESS_CUE_WORDS = {
+    "title": "السيد السيدة الدكتور الدكتورة מר גברת דוקטור श्री श्रीमती डॉ",
+    "greeting": "عزيزي عزيزتي مرحبا שלום प्रिय नमस्ते",
+    "naming": "اسمي اسمه اسمها الاسم שמי שמו नाम",
+    "given_name": "أحمد فاطمة محمد مريم אברהם יוסף משה רחל प्रिया राहुल सीता",
+    "function": """أن إلى على عن في مع من هذا هو هي את הוא היא לא על עם של
+        और का की के को ने में से है""",
 }
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"

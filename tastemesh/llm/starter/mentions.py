@@ -1,8 +1,10 @@
 """Made-up texts that mention made-up people, with the spans of their personal data."""
 
+import re
+from collections.abc import Callable
 from random import Random
 
-from tastemesh.llm.pii_patterns import CUE_WORDS, Span
+from tastemesh.llm.pii_patterns import CASELESS_CUE_WORDS, CUE_WORDS, Span
 from tastemesh.llm.starter import prose
 
 # A sentence is a list of parts. A part is plain text, or a kind with its text.
@@ -36,6 +38,13 @@ _NOT_PERSONAL = [
     "the {cue} {word}",
     "{word} {cue}. {Word} {word}",
 ]
+_PARTICLES = ["van der", "van den", "von der", "de la", "de los", "de", "du", "van", "von"]
+_ORDINARY_CUES = """
+    birth closing document greeting month naming naming naming number residence street street_prefix
+""".split()
+# The first of twenty consecutive letters of Hebrew, Arabic, Devanagari, Hangul and Chinese.
+_CASELESS_LETTERS = "\u05d0\u0627\u0915\uac00\u4e00"
+_GROUP_OF = {word: group for group, listed in CUE_WORDS.items() for word in listed.split()}
 
 
 def labelled_texts(count: int = 800, seed: int = 0) -> list[tuple[str, list[Span]]]:
@@ -44,6 +53,109 @@ def labelled_texts(count: int = 800, seed: int = 0) -> list[tuple[str, list[Span
     return [_written(draw, _sentences(draw)) for _ in range(count)]
 
 
+def uncased_texts(count: int = 800, seed: int = 0) -> list[tuple[str, list[Span]]]:
+    """Like `labelled_texts`, with personal data in lower case and in scripts that have no case."""
+    draw, texts = Random(f"uncased {seed}"), []
+    for _ in range(count):
+        sentences = _sentences(draw)
+        for detail in draw.sample([_particle_name, _particle_address, _careless_name], 2):
+            sentences += detail(draw)
+        names = [part[1] for sentence in sentences for part in sentence if part[:1] == ("name",)]
+        for name in draw.sample(names, min(len(names), 2)):
+            lead = draw.choice([_opening(draw), _ordinary_cue(draw)])
+            sentences.append([lead, ("name", name.split()[-1].lower()), _closing(draw)])
+        sentences += [[_ordinary_cue(draw), prose.word(draw), _closing(draw)] for _ in range(3)]
+        sentences += [[_opening(draw), _small_words(draw), _closing(draw)] for _ in range(4)]
+        sentences.append([draw.choice([str, str.lower])(prose.phrase(draw, 20, 200))])
+        style = draw.choice([str, str.lower, _caseless(draw)])
+        if style is str:
+            # Where capitals are used, "miss" and "pierre" are ordinary words unless announced.
+            for group in ("title", "given_name"):
+                lead = f"{prose.phrase(draw, 1, 3)} {_cue(draw, group)}"
+                sentences.append([lead, _closing(draw)])
+            hasty = [sentences[-1], *_careless_name(draw), *_particle_address(draw)]
+            hasty += [[_proper(draw), _closing(draw)] for _ in range(2)]
+            hasty += [[_opening(draw), _small_words(draw), _closing(draw)] for _ in range(2)]
+            name = ("name", f"{_proper(draw)} {_proper(draw)}")
+            hasty.append([_announced(draw, "naming", [": ", " is "]), name, _closing(draw)])
+            sentences += [_restyled(sentence, str.lower) for sentence in hasty]
+        draw.shuffle(sentences)
+        texts.append(_written(draw, [_restyled(sentence, style) for sentence in sentences]))
+    return texts
+
+
+def _restyled(sentence: list[_Part], style: Callable[[str], str]) -> list[_Part]:
+    return [style(p) if isinstance(p, str) else (p[0], style(p[1])) for p in sentence]
+
+
+def _caseless(draw: Random) -> Callable[[str], str]:
+    """Respells all words, or only those with a capital, in a script without case."""
+    first, everything, spelled = ord(draw.choice(_CASELESS_LETTERS)), draw.random() < 0.6, {}
+
+    def respelled(match: re.Match) -> str:
+        word = match[0].lower()
+        group = _GROUP_OF.get(word)
+        if everything and group in CASELESS_CUE_WORDS:
+            return spelled.setdefault(word, draw.choice(CASELESS_CUE_WORDS[group].split()))
+        if group or not (everything or match[0][0].isupper()):
+            return match[0]
+        return "".join(chr(first + ord(letter) % 20) for letter in word)
+
+    return lambda text: re.sub(r"\b[^\W\d]+\b", respelled, text)
+
+
+def _particle_name(draw: Random) -> list[list[_Part]]:
+    particle = draw.choice([draw.choice(_PARTICLES), _cue(draw, "particle")])
+    family = f"{particle} {_proper(draw)}"
+    full = f"{_proper(draw)} {family}"
+    title = _cue(draw, "title").title() + draw.choice([". ", " "])
+    lead, name = draw.choice(
+        [
+            (_opening(draw) + title, draw.choice([family, family, full])),
+            (_announced(draw, "naming", [": ", " is "]), full),
+            (_opening(draw), f"{_cue(draw, 'given_name').title()} {family}"),
+        ]
+    )
+    again = [("name", family)] * draw.randint(0, 2)
+    return [[lead, ("name", name), _closing(draw)], *_mentions(draw, again)]
+
+
+def _particle_address(draw: Random) -> list[list[_Part]]:
+    number, prefix = draw.randint(1, 199), _cue(draw, "street_prefix")
+    particle = draw.choice([f"{draw.choice(_PARTICLES)} ", "de la ", ""])
+    street = f"{draw.choice([prefix, prefix, prefix.title()])} {particle}{_proper(draw)}"
+    address = draw.choice([f"{number} {street}", f"{number} {street}", f"{street} {number}"])
+    lead = draw.choice([_announced(draw, "residence", [": ", " at ", " is "]), _opening(draw)])
+    return [[lead, ("address", address), _closing(draw)]]
+
+
+def _careless_name(draw: Random) -> list[list[_Part]]:
+    """A name in lower case, in a sentence that has capitals."""
+    full = f"{_cue(draw, 'given_name')} {_proper(draw).lower()}"
+    lead, name = draw.choice(
+        [
+            (f"{_opening(draw)}{_cue(draw, 'title').title()}. ", full.split()[-1]),
+            (f"{_cue(draw, 'greeting').title()} ", draw.choice([full, full.split()[0]])),
+            (_announced(draw, "naming", [": ", " ", " is "]), full),
+        ]
+    )
+    return [[lead, ("name", name), _closing(draw)]]
+
+
+def _small_words(draw: Random) -> str:
+    """Particles that belong to no name: in a row, repeated, or among stray marks."""
+    words = [_cue(draw, "particle") for _ in range(draw.randint(1, 4))]
+    mixed = draw.sample([*words, *prose.words(draw, 2), _proper(draw)], len(words) + 2)
+    marked = [word + draw.choice(["", ",", "."]) + draw.choice('#%&*;)"') for word in mixed]
+    return " ".join(draw.choice([words, words, mixed, marked, words[:1] * draw.randint(2, 20)]))
+
+
+def _ordinary_cue(draw: Random) -> str:
+    """The start of a sentence whose cue announces nothing, as in "the customer pays"."""
+    words = [*prose.words(draw, draw.randint(0, 3)), _cue(draw, draw.choice(_ORDINARY_CUES))]
+    return f"{' '.join(words).capitalize()} "
+
+
 def _sentences(draw: Random) -> list[list[_Part]]:
     sentences = [[_filler(draw)] for _ in range(draw.randint(2, 8))]
     # Words that recur with a capital, as openers and the names of things do.

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tastemesh.llm.pii import LABELS, SKIP, find_personal_data, starter_tagger, train_tagger
 from tastemesh.llm.pii_patterns import pattern_spans
-from tastemesh.llm.starter.mentions import labelled_texts
+from tastemesh.llm.starter.mentions import labelled_texts, uncased_texts
 from tests.helpers import rows, table
 from tests.llm.corpus import ODD_TEXTS, documents, text, with_clashes
 
@@ -78,6 +78,33 @@ def test_masking(spark):
     )
 
 
+def test_words_without_a_capital_are_masked(spark):
+    cases = {
+        "We met Dr. Quell. Now ask quell.": "We met Dr. [NAME]. Now ask [NAME].",
+        "We met Dr. Quell. See quell's account.": "We met Dr. [NAME]. See [NAME]'s account.",
+        "my name is john smith": "my name is [NAME]",
+        "She lives at 12 rue de la Paix.": "She lives at [ADDRESS].",
+        "We met Dr. van der Berg. Das ist der Hund.": "We met Dr. [NAME]. Das ist der Hund.",
+        "We met Dr. 王伟 there. Ask 王伟 again.": "We met Dr. [NAME] there. Ask [NAME] again.",
+        "اسمي محمد الخطيب": "اسمي [NAME]",
+    }
+    found = find_personal_data(documents(spark, list(cases)), mask=True)
+    assert [masked for (masked,) in rows(found, "masked")] == list(cases.values())
+
+
+def test_ordinary_words_beside_cues_and_stray_particles_are_kept(spark):
+    texts = [
+        "Please contact customer service about your account balance. The road ahead is long.",
+        "Elle vient de la ville, und er kommt von der Arbeit.",
+        "la " * 500,
+    ]
+    assert spans_of(spark, texts) == [[]] * len(texts)
+
+
+def test_held_out_texts_without_capitals(spark):
+    assert span_f1(spark, uncased_texts(300, seed=8)) > 0.8
+
+
 def test_held_out_texts(spark):
     assert span_f1(spark, labelled_texts(200, seed=8)) > 0.93
 
