@@ -32,7 +32,8 @@ def add_sketch(
     """Add each whole text's sketch, an ascending array of distinct hashes. Nothing is shuffled.
 
     Case and the kind of white space don't matter. A text with too few words is one shingle. The
-    sketch of a null or blank text is empty, and that of a very short text may be.
+    sketch of a null or blank text is empty, and that of a very short text may be. The column
+    ``<into>_digest`` tells such texts apart: a hash of all words in order, or null without any.
     """
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")
@@ -47,7 +48,9 @@ def add_sketch(
 
     words = F.transform(words_of(F.lower(text_of(text))), lambda word: F.xxhash64(word))
     kept = coarsen(let(words, shingles), scale)
-    return documents.withColumn(into, F.sort_array(F.array_distinct(kept)))
+    digest = let(words, lambda hashes: F.when(F.size(hashes) > 0, F.xxhash64(hashes)))
+    sketch = F.sort_array(F.array_distinct(kept))
+    return documents.withColumns({into: sketch, f"{into}_digest": digest})
 
 
 def coarsen(sketch: Column, scale: int) -> Column:
@@ -62,10 +65,17 @@ def merge(first: Column, second: Column) -> Column:
     return F.sort_array(F.array_union(first, second))
 
 
-def resemblance(first: Column, second: Column) -> Column:
-    """The estimated Jaccard similarity. Equal sketches give 1, even if they are empty."""
+def resemblance(
+    first: Column, second: Column, digests: tuple[Column, Column] | None = None
+) -> Column:
+    """The estimated Jaccard similarity.
+
+    Two empty sketches give 1 if the ``digests`` of their texts are equal, and 0 if not. Without
+    digests, as for merged sketches, they count as equal.
+    """
     shared, either = F.array_intersect(first, second), F.array_union(first, second)
-    return F.coalesce(F.try_divide(F.size(shared), F.size(either)), F.lit(1.0))
+    same_words = digests[0].eqNullSafe(digests[1]) if digests else F.lit(True)
+    return F.coalesce(F.try_divide(F.size(shared), F.size(either)), same_words.cast("double"))
 
 
 def containment(part: Column, whole: Column) -> Column:
@@ -73,10 +83,20 @@ def containment(part: Column, whole: Column) -> Column:
     return F.try_divide(F.size(F.array_intersect(whole, part)), F.size(part))
 
 
-def to_text(sketch: Column, scale: int = SCALE) -> Column:
-    """A sketch as ``<scale>:<hashes>``, with sixteen hexadecimal digits for each hash."""
-    digits = F.transform(sketch, lambda value: F.lpad(F.hex(value), _HEX_DIGITS, "0"))
-    return F.concat(F.lit(f"{scale}:"), F.lower(F.array_join(digits, "")))
+def to_text(sketch: Column, scale: int = SCALE, digest: Column | None = None) -> Column:
+    """A sketch as ``<scale>:<hashes>``, with sixteen hexadecimal digits for each hash.
+
+    An empty sketch whose text has a ``digest`` is written as ``<scale>:<digest>:``.
+    """
+
+    def digits(value: Column) -> Column:
+        return F.lpad(F.hex(value), _HEX_DIGITS, "0")
+
+    written = F.array_join(F.transform(sketch, digits), "")
+    if digest is not None:
+        only_digest = (F.size(sketch) == 0) & digest.isNotNull()
+        written = F.when(only_digest, F.concat(digits(digest), F.lit(":"))).otherwise(written)
+    return F.concat(F.lit(f"{scale}:"), F.lower(written))
 
 
 def from_text(fingerprint: Column) -> Column:

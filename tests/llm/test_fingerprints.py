@@ -39,6 +39,16 @@ def test_containment_is_estimated_between_very_unequal_texts(spark):
     assert [round(likeness, 1) for _, likeness in found] == [0, 0, 0, 1, 0]
 
 
+def test_empty_sketches_are_alike_only_for_the_same_words(spark):
+    pairs = [("a b", "A \n b"), (None, " "), ("a b", "b a"), ("a b", "ab"), ("a", "")]
+    sketched = sketch_pairs(spark, pairs, scale=2**40).where("size(a) + size(b) = 0")
+    sketches, digests = (F.col("a"), F.col("b")), (F.col("a_digest"), F.col("b_digest"))
+    first, second = (fingerprints.to_text(s, 2**40, d) for s, d in zip(sketches, digests))
+    likeness = fingerprints.resemblance(*sketches, digests)
+    found = rows(sketched, likeness, first == second, fingerprints.from_text(first))
+    assert found == [(1, True, [])] * 2 + [(0, False, [])] * 3
+
+
 def test_merged_sketches_are_the_sketch_of_both_texts(spark):
     sketched = sketch_pairs(spark, [(text(1), text(2))], shingle_words=1)
     joined = sketched.withColumn("text", F.concat_ws(" ", "first", "second"))
