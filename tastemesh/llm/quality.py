@@ -5,7 +5,8 @@ sum of the index vectors of its neighbours throughout the corpus, so one pass of
 them all, without labels. See Sahlgren, *An Introduction to Random Indexing*, 2005.
 
 Each word is seen in two ways, by its spelling and by its shape, so that a rare word still has a
-telling vector. Both are hashed to a fixed number of slots, which bounds the model for any corpus.
+telling vector. Both are hashed to slots, which bounds the model for any corpus. Words in one slot
+share a vector, and `TrainingSettings.spelling_slots` says how many slots the spellings have.
 """
 
 from collections.abc import Iterator
@@ -25,8 +26,7 @@ from tastemesh.llm.text import text_of
 
 ACCEPTED_SCORE = 0.3
 
-_SPELLING_SLOTS, _SHAPE_SLOTS = 2**15, 2**12
-_SLOTS = _SPELLING_SLOTS + _SHAPE_SLOTS
+_SHAPE_SLOTS = 2**12
 _DIMENSIONS = 64
 _NONZEROS = 4
 _WINDOW = 2
@@ -38,7 +38,7 @@ _INPUTS = 2 * _DIMENSIONS + 5
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How the network is fitted.
+    """How the word vectors and the network are fitted.
 
     Attributes:
         max_examples: The most labelled documents to learn from, chosen by a hash. A fifth of them
@@ -47,6 +47,8 @@ class TrainingSettings:
         steps: The passes over the examples.
         decay: The penalty on squared weights.
         seed: Seeds the index vectors and the starting weights.
+        spelling_slots: The number of vectors that all spellings are hashed to, a multiple of 64.
+            A slot takes 256 bytes in the model, and twice that in each task that learns vectors.
     """
 
     max_examples: int = 20_000
@@ -54,6 +56,7 @@ class TrainingSettings:
     steps: int = 200
     decay: float = 1e-3
     seed: int = 0
+    spelling_slots: int = 2**15
 
 
 class Network(NamedTuple):
@@ -105,7 +108,7 @@ class Network(NamedTuple):
 
 
 class QualityModel(NamedTuple):
-    """A unit vector for each slot, 9 MB in all, and the network that reads their means."""
+    """A unit vector for each slot, 9 MB by default, and the network that reads their means."""
 
     vectors: np.ndarray
     network: Network
@@ -120,9 +123,9 @@ def train_classifier(
         documents: ``doc_id, text``, read twice. The id only finds a text's label.
         labels: ``doc_id`` and ``quality``. Labels other than 0 and 1 are ignored, and those of one
             id are averaged. With none, every text that has words scores one half.
-        settings: The bound on the sample, and the network's size.
+        settings: The bound on the sample, the number of word vectors and the network's size.
     """
-    vectors = learn_word_vectors(documents, settings.seed)
+    vectors = learn_word_vectors(documents, settings.seed, settings.spelling_slots)
 
     def kernel(batches: Iterator[pa.Array]):
         return ({"inputs": to_lists(pool(texts, vectors))} for texts in bounded(batches))
@@ -163,14 +166,20 @@ def keep_accepted(
     return scored.where(F.col("score") >= threshold).select("row.*")
 
 
-def learn_word_vectors(documents: DataFrame, seed: int = 0) -> np.ndarray:
+def learn_word_vectors(
+    documents: DataFrame, seed: int = 0, spelling_slots: int = TrainingSettings.spelling_slots
+) -> np.ndarray:
     """Each slot's unit vector, or zeros if it has none. The sums are exact in any order."""
+    if spelling_slots < 1 or spelling_slots % _SHARDS:
+        raise ValueError(f"The number of spelling slots must be a positive multiple of {_SHARDS}.")
+    count = spelling_slots + _SHAPE_SLOTS
+    shard_size = count * _DIMENSIONS // _SHARDS
 
     def add_neighbors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = np.random.default_rng(seed).integers(_DIMENSIONS, size=(_NONZEROS, _SLOTS))
-        places, sums = places.astype(np.uint8), np.zeros(_SLOTS * _DIMENSIONS, np.int64)
+        places = np.random.default_rng(seed).integers(_DIMENSIONS, size=(_NONZEROS, count))
+        places, sums = places.astype(np.uint8), np.zeros(count * _DIMENSIONS, np.int64)
         for texts in bounded(batch[0] for batch in batches):
-            for slots, neighbors in _neighbor_pairs(Words.of(texts)):
+            for slots, neighbors in _neighbor_pairs(Words.of(texts), spelling_slots):
                 rows = slots * _DIMENSIONS
                 for entry, dimensions in enumerate(places):
                     np.add.at(sums, rows + dimensions.take(neighbors), (-1) ** entry)
@@ -178,7 +187,7 @@ def learn_word_vectors(documents: DataFrame, seed: int = 0) -> np.ndarray:
         yield pa.RecordBatch.from_pydict(shards)
 
     def add_tasks(_, chunks: Iterator[pa.Table]):
-        sums = sum(_unpack(part) for chunk in chunks for part in strings(chunk["sums"]))
+        sums = sum(_unpack(part, shard_size) for chunk in chunks for part in strings(chunk["sums"]))
         sums = sums.reshape(-1, _DIMENSIONS)
         units = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1)
         yield {"units": [units.astype(np.float32).ravel()]}
@@ -188,10 +197,10 @@ def learn_word_vectors(documents: DataFrame, seed: int = 0) -> np.ndarray:
         add_neighbors, "shard bigint, sums binary"
     )
     found = map_groups(partial, ["shard"], add_tasks, "units array<float>").toArrow()
-    vectors = np.zeros((_SHARDS, _SLOTS * _DIMENSIONS // _SHARDS), np.float32)
+    vectors = np.zeros((_SHARDS, shard_size), np.float32)
     if found.num_rows:
         vectors[found["shard"].to_numpy()] = to_matrix(found["units"])
-    return vectors.reshape(_SLOTS, _DIMENSIONS)
+    return vectors.reshape(count, _DIMENSIONS)
 
 
 def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
@@ -200,7 +209,8 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     Likeness reveals repetition. It is the length of a mean, and the mean cosine of adjacent words.
     """
     words = Words.of(texts)
-    slots, counts = np.column_stack(_slots(words)), np.diff(words.offsets)
+    slots = np.column_stack(_slots(words, len(vectors) - _SHAPE_SLOTS))
+    counts = np.diff(words.offsets)
     means = np.zeros((len(texts), 2, _DIMENSIONS), np.float32)
     cosines = np.zeros((len(texts), 2), np.float32)
     for mean, cosine, index in zip(means, cosines, words.by_text()):
@@ -214,7 +224,7 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     return np.column_stack(columns).astype(np.float32)
 
 
-def _slots(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _slots(words: Words, spelling_slots: int) -> tuple[np.ndarray, np.ndarray]:
     """The two slots of each distinct word. A shape is a rough length and kinds of characters."""
     kinds = np.arange(256)
     for first, last in (b"az", b"AZ", b"09", b"\x80\xff"):
@@ -228,14 +238,14 @@ def _slots(words: Words) -> tuple[np.ndarray, np.ndarray]:
     for _ in range(2):
         shapes = (shapes ^ shapes >> 32) * np.uint64(0x9E3779B97F4A7C15)
     return (
-        (words.hashes() % _SPELLING_SLOTS).astype(np.intp),
-        _SPELLING_SLOTS + ((shapes >> 32) % _SHAPE_SLOTS).astype(np.intp),
+        (words.hashes() % spelling_slots).astype(np.intp),
+        spelling_slots + ((shapes >> 32) % _SHAPE_SLOTS).astype(np.intp),
     )
 
 
-def _neighbor_pairs(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _neighbor_pairs(words: Words, spelling_slots: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The slots of words, with those of their neighbours in the same text."""
-    views = _slots(words)
+    views = _slots(words, spelling_slots)
     for run in words.runs():
         owners = run.owners()
         for distance in range(1, _WINDOW + 1):
@@ -252,8 +262,8 @@ def _pack(sums: np.ndarray) -> bytes:
     return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = pa.decompress(packed, 8 * _SLOTS * _DIMENSIONS // _SHARDS, "zstd")
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    planes = pa.decompress(packed, 8 * size, "zstd")
     folded = np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
     return (folded >> 1) ^ -(folded & 1)
 
