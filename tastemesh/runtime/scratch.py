@@ -78,6 +78,16 @@ def materialize_by(frame: DataFrame, keys: Sequence[str], tasks: int) -> DataFra
     return stored(checkpoint.toDF(*frame.columns), part_of=checkpoint)
 
 
+def write_scratch(frame: DataFrame, label: str) -> DataFrame:
+    """Compute a table once, into Parquet in the shared folder, where it stays.
+
+    Unlike a checkpoint it is compressed and read by column, which suits long lists of numbers.
+    """
+    path = scratch_folder(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return stored(frame.sparkSession.read.schema(frame.schema).parquet(path))
+
+
 def stored(frame: DataFrame, part_of: DataFrame | None = None) -> DataFrame:
     """Declare that a table is a cheap scan of stored data, which `materialize` need not copy.
 
