@@ -5,7 +5,7 @@ word, such as hashing or tokenizing it, is then done once per batch.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import chain, pairwise
+from itertools import batched, chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -76,6 +76,12 @@ def each_of(values: pa.Array) -> Iterator:
     return chain.from_iterable(strings(values.slice(i, _CONVERTED_AT_ONCE)) for i in starts)
 
 
+def spell(words: pa.Array, encode: Callable[[Sequence[str]], list[list[int]]]) -> pa.ListArray:
+    """The ids of each word, from a tokenizer that is given a few thousand of them at a time."""
+    groups = chain([()], batched(each_of(words), _CONVERTED_AT_ONCE))
+    return pa.concat_arrays([pa.array(encode(group), pa.list_(pa.int32())) for group in groups])
+
+
 def first_match(values: pa.Array, patterns: Sequence[str]) -> np.ndarray:
     """The place, from 1, of the first pattern that each string contains, or 0 for none."""
     found, left = np.zeros(len(values), np.int16), np.arange(len(values))
@@ -147,6 +153,11 @@ class Words(NamedTuple):
         """The part of ``index`` that belongs to each text."""
         return (self.index[start:stop] for start, stop in pairwise(self.offsets.tolist()))
 
+    def joined(self, lists: pa.ListArray) -> pa.ListArray:
+        """For each text, the lists of its words end to end, given a list for each distinct word."""
+        by_word = lists.take(self.index)
+        return pa.ListArray.from_arrays(by_word.offsets.take(self.offsets), by_word.values)
+
     def runs(self) -> Iterator["Words"]:
         """The same texts, a few at a time, for work that needs several numbers per word."""
         for start, stop in spans(np.diff(self.offsets), _RUN_WORDS):

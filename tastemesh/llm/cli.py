@@ -7,10 +7,22 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemesh.llm import chat, extraction, fertility, fingerprints, jaccard, mixing, pieces, pii
+from tastemesh.llm import (
+    alignment,
+    byte_pairs,
+    chat,
+    extraction,
+    fertility,
+    fingerprints,
+    jaccard,
+    mixing,
+    pieces,
+    pii,
+    whitening,
+)
 from tastemesh.llm.quality import score_quality, train_classifier
 from tastemesh.llm.secret_scan import scan_secrets, starter_scanner, train_scanner
-from tastemesh.llm.vocabularies import PIECE_MODEL
+from tastemesh.llm.vocabularies import BYTE_MERGES, BYTE_RANKS, PIECE_MODEL
 from tastemesh.runtime import files
 from tastemesh.runtime.session import get_session
 
@@ -84,6 +96,33 @@ def decode(encoded: DataFrame, model: str = PIECE_MODEL) -> DataFrame:
     return pieces.decode(encoded, model).drop("token_ids")
 
 
+def encode_bytes(documents: DataFrame, ranks: str = BYTE_RANKS) -> DataFrame:
+    """Turn texts into byte-level BPE ids."""
+    return byte_pairs.encode(documents, ranks).drop("text")
+
+
+def decode_bytes(encoded: DataFrame, ranks: str = BYTE_RANKS) -> DataFrame:
+    """Turn byte-level BPE ids into the bytes that they stand for."""
+    return byte_pairs.decode(encoded, ranks).drop("token_ids")
+
+
+def align(documents: DataFrame, a: str = BYTE_MERGES, b: str = PIECE_MODEL) -> DataFrame:
+    """Encode texts with two tokenizers, and group the tokens that cover the same bytes."""
+    return alignment.align(documents, (a, b))
+
+
+def count_links(aligned: DataFrame, a: str = BYTE_MERGES, b: str = PIECE_MODEL) -> DataFrame:
+    """Count how often each two ids of aligned texts overlap."""
+    return alignment.count_links(aligned, (a, b))
+
+
+def whiten(embeddings: DataFrame, components: int = 0, scale: float = whitening.SCALE) -> DataFrame:
+    """Whiten embeddings by their leading principal components, or with 0 by all of them."""
+    quantized = whitening.quantize(embeddings, scale=scale)
+    fitted = whitening.fit_whitening(quantized, components or None)
+    return whitening.whiten(quantized, fitted).drop("embedding")
+
+
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "extract": extract,
     "apply-rules": apply_rules,
@@ -96,6 +135,11 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "format-chats": format_chats,
     "encode": encode,
     "decode": decode,
+    "encode-bytes": encode_bytes,
+    "decode-bytes": decode_bytes,
+    "align": align,
+    "count-links": count_links,
+    "whiten": whiten,
 }
 
 

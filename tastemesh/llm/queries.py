@@ -3,14 +3,28 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.llm import extraction, fertility, jaccard, mixing, pieces, pii, quality, secret_scan
+from tastemesh.llm import (
+    alignment,
+    byte_pairs,
+    extraction,
+    fertility,
+    jaccard,
+    mixing,
+    pieces,
+    pii,
+    quality,
+    secret_scan,
+    whitening,
+)
 from tastemesh.llm.tables import read_table
 from tastemesh.llm.text import count_of, text_of
-from tastemesh.runtime.scratch import materialize
+from tastemesh.runtime.scratch import materialize, write_scratch
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
 _PATTERN_KINDS = ["email", "ip", "card", "phone"]
+_WHITENED_COMPONENTS = 8
+_QUANTIZED_OFFSET = 100_000
 
 BASE_RULES_SQL = r"""
 WITH texts AS (
@@ -67,6 +81,25 @@ SELECT doc_id, size, source_size,
 FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
 """
 
+DEVIATIONS_SQL = """
+WITH usable AS (
+    SELECT vec_id, row_number() OVER () AS row_id, embedding FROM embeddings
+    WHERE len([c FOR c IN embedding IF isfinite(c)]) = len(embedding)
+),
+entries AS (
+    SELECT vec_id, row_id, generate_subscripts(embedding, 1) AS i,
+           floor(1024 * unnest(embedding)::DOUBLE)::HUGEINT + 100000 AS x
+    FROM usable
+),
+centered AS (
+    SELECT vec_id, row_id, count(*) OVER dimension AS n, n * x - sum(x) OVER dimension AS apart
+    FROM entries WINDOW dimension AS (PARTITION BY i)
+)
+SELECT vec_id, unnest(range(1, least(count(*), 8) + 1))::INT AS component, n,
+       sum(apart * apart)::BIGINT AS deviation
+FROM centered GROUP BY row_id, vec_id, n
+"""
+
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without what surrounds it."""
@@ -145,6 +178,50 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", n_tokens, "token_ids", "round_trip")
 
 
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's byte-level and SentencePiece tokens line up, and how usually so."""
+    aligned = write_scratch(alignment.align(read_table(spark, data_dir, "documents")), "aligned")
+    n_groups = F.size("a_sizes").cast("long")
+    digest = F.when(n_groups > 0, F.sha2(alignment.written_groups(), 256)).otherwise("")
+    described = aligned.withColumns({"n_groups": n_groups, "groups_sha256": digest})
+    scored = alignment.score_links(described, alignment.count_links(aligned))
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return scored.select("doc_id", *counts, "groups_sha256")
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's whitened coordinate on each of the eight leading components.
+
+    A ``deviation`` beyond 64 bits is null. ``deviation_digits`` holds it in any case.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    quantized = whitening.quantize(embeddings, offset=_QUANTIZED_OFFSET)
+    fitted = whitening.fit_whitening(quantized, _WHITENED_COMPONENTS)
+    whitened = materialize(whitening.whiten(quantized, fitted).drop("embedding"))
+    each = whitened.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)")
+    return each.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.lit(fitted.explained).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+        F.col("deviation").cast("string").alias("deviation_digits"),
+    )
+
+
+def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of byte-level tokens, with digests of them and of their bytes."""
+    decoded = byte_pairs.decode(byte_pairs.encode(read_table(spark, data_dir, "documents")))
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(byte_pairs.packed("token_ids"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels outside the fifth that is held out to measure the classifier."""
     return read_table(spark, data_dir, "labels").where(~_is_held_out())

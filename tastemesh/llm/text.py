@@ -74,9 +74,14 @@ def other_columns(frame: DataFrame, names: Iterable[str]) -> list[str]:
     return [name for name in frame.columns if name.lower() not in taken]
 
 
+def unused_name(frame: DataFrame) -> str:
+    """A name for a working column that can't clash with any column of a table."""
+    return "_" * (max(map(len, frame.columns)) + 1)
+
+
 def with_fields(frame: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, evaluating the struct once."""
-    holder = "_" * (max(map(len, frame.columns)) + 1)
+    holder = unused_name(frame)
     held = frame.withColumn(holder, fields)
     replaced = held.schema[holder].dataType.names
     return held.drop(*replaced).select("*", f"{holder}.*").drop(holder)

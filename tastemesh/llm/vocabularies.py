@@ -6,6 +6,8 @@ from pathlib import Path
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_MERGES = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 

@@ -19,6 +19,12 @@ ODD_TEXTS = [
     "x" * 30_000,
     " ".join(f"w{number}" for number in range(30_000)),
 ]
+# Parts of texts on whose borders tokenizers are easily misled.
+AWKWARD_PARTS = [
+    *(" ", " ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\x00"),
+    *("the", " unbelievably", "X", "'s", "'", "ll", "42", "½", "...", "_", "!", "<s>"),
+    *("é", "e\u0301", "à", "слово", "漢字", "。", "\U0001f600", "\U00013000"),
+]
 
 
 def text(seed, words=80):

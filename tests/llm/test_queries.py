@@ -16,8 +16,9 @@ from tests.helpers import assert_rows, rows
     [
         (queries.rule_verdicts, queries.BASE_RULES_SQL),
         (queries.mix_allotments, queries.SOURCE_TARGETS_SQL),
+        (queries.whitened_components, queries.DEVIATIONS_SQL),
     ],
-    ids=["rule_verdicts", "mix_allotments"],
+    ids=["rule_verdicts", "mix_allotments", "whitened_components"],
 )
 def test_query_matches_sql(spark, data_dir, query, statement):
     database = duckdb.connect()
