@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tastemesh.functions.arrow import to_lists
 from tastemesh.llm.text import with_fields
 
 # Takes a task's batches of values, and yields the output columns of all their rows, in order.
@@ -82,6 +83,21 @@ def spell(words: pa.Array, encode: Callable[[Sequence[str]], list[list[int]]]) -
     return pa.concat_arrays([pa.array(encode(group), pa.list_(pa.int32())) for group in groups])
 
 
+def pack(lists: pa.ListArray) -> pa.BinaryArray:
+    """Lists of 32-bit integers as little-endian bytes, which the JVM moves at almost no cost."""
+    values = lists.flatten().to_numpy().astype("<i4", copy=False)
+    offsets = pa.array(4 * np.r_[0, np.cumsum(lists.value_lengths())], pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(lists), buffers)
+
+
+def unpack(packed: pa.Array) -> pa.ListArray:
+    """The lists that `pack` was given. A null is empty, and a cut last integer is left out."""
+    whole = [content[: len(content) // 4 * 4] for content in strings(packed.fill_null(b""))]
+    lengths = np.fromiter(map(len, whole), np.int64) // 4
+    return to_lists(np.frombuffer(b"".join(whole), "<i4"), lengths)
+
+
 def first_match(values: pa.Array, patterns: Sequence[str]) -> np.ndarray:
     """The place, from 1, of the first pattern that each string contains, or 0 for none."""
     found, left = np.zeros(len(values), np.int16), np.arange(len(values))

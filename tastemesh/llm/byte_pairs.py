@@ -15,10 +15,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.llm.batches import Words, bounded, map_rows, spell
+from tastemesh.llm.batches import Words, bounded, map_rows, pack, spell, unpack
 from tastemesh.llm.text import text_of
 from tastemesh.llm.vocabularies import BYTE_RANKS, read_vocabulary
 
@@ -36,16 +36,21 @@ _DECODED_AT_ONCE = 2**16
 _UNKNOWN = "�"
 
 
-def encode(documents: DataFrame, ranks: str = BYTE_RANKS) -> DataFrame:
+def encode(
+    documents: DataFrame, ranks: str = BYTE_RANKS, packed: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, as the library gives them. Nothing is shuffled.
 
     There are no special tokens, so their strings are plain text. A null or empty text has no ids,
     and a text of any length has all of them. Repeated rows stay repeated, an empty table gives an
-    empty result, and a column ``token_ids`` is replaced. Other columns are kept as they are.
+    empty result, and columns with the name of an added one are replaced.
 
     Args:
         documents: A table with a ``text``.
         ranks: A ``.tiktoken`` file that goes with `SPLIT_PATTERN`.
+        packed: Give the ids not as a list but as little-endian 32-bit integers, end to end, which
+            is the layout of a training shard.
+        round_trip: Also add ``decoded``, as `decode` would, without a second pass through Python.
     """
     content = _checked(ranks)
 
@@ -54,52 +59,34 @@ def encode(documents: DataFrame, ranks: str = BYTE_RANKS) -> DataFrame:
         for texts in bounded(batches):
             words = Words.of(texts, spaced_words)
             spelled = spell(words.distinct, merger.encode_all)
-            yield from ({"token_ids": run.joined(spelled)} for run in words.runs())
+            for run in words.runs():
+                ids = run.joined(spelled)
+                decoded = {"decoded": merger.decode_all(ids)} if round_trip else {}
+                yield {"token_ids": pack(ids) if packed else ids, **decoded}
 
-    return map_rows(documents, text_of(), kernel, "token_ids array<int>")
+    schema = f"token_ids {'binary' if packed else 'array<int>'}" + ", decoded binary" * round_trip
+    return map_rows(documents, text_of(), kernel, schema)
 
 
 def decode(encoded: DataFrame, ranks: str = BYTE_RANKS, into: str = "decoded") -> DataFrame:
-    """Add the bytes that each row's ``token_ids`` stand for. Nothing is shuffled.
+    """Add the bytes that each row's ``token_ids``, packed or not, stand for. Nothing is shuffled.
 
     The bytes are returned as they are, because a run of tokens may start or end inside a character.
     A null or empty list gives no bytes. A null id, or one that the file lacks, gives those of
     U+FFFD. Repeated rows stay repeated, an empty table gives an empty result, and a column of the
     name ``into`` is replaced.
     """
-    content = _checked(ranks)
+    content, is_packed = _checked(ranks), encoded.select("token_ids").dtypes[0][1] == "binary"
 
     def kernel(batches: Iterator[pa.Array]):
-        known = read_ranks(content)
-        unknown = max(known.values()) + 1
-        own_id = np.full(unknown + 1, unknown)
-        own_id[list(known.values())] = list(known.values())
-        to_bytes = _encoding(known, SPLIT_PATTERN, {_UNKNOWN: unknown}).decode_bytes
-
-        def joined(ids: np.ndarray) -> bytes:
-            starts = range(0, len(ids), _DECODED_AT_ONCE)
-            parts = (ids[start : start + _DECODED_AT_ONCE].clip(-1, unknown) for start in starts)
-            return b"".join(to_bytes(own_id[part].tolist()) for part in parts)
-
-        for lists in batches:
-            yield {into: [joined(ids) for ids in _each_list(lists, unknown)]}
+        merger = Merger(read_ranks(content))
+        for ids in batches:
+            yield {into: merger.decode_all(unpack(ids) if is_packed else ids)}
 
-    ids = F.coalesce(F.col("token_ids").try_cast("array<int>"), F.array())
+    ids = F.col("token_ids").try_cast("binary" if is_packed else "array<int>")
     return map_rows(encoded, ids, kernel, f"`{into}` binary")
 
 
-def packed(token_ids: Column | str) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, the layout of a training shard.
-
-    A null list gives no bytes, and a null id has all its bits set.
-    """
-
-    def pack(lists: pa.Array) -> pa.Array:
-        return pa.array([ids.astype("<u4").tobytes() for ids in _each_list(lists, -1)], pa.binary())
-
-    return F.arrow_udf(pack, "binary")(token_ids)
-
-
 def read_ranks(content: bytes) -> dict[bytes, int]:
     """The id of each token of a ``.tiktoken`` file. Lower ids merge first."""
     lines = filter(None, map(bytes.split, content.splitlines()))
@@ -124,11 +111,16 @@ def spaced_words(texts: pa.Array) -> pa.ListArray:
 
 
 class Merger:
-    """The library's encoder for some ranks, made safe for texts of any length."""
+    """The library's encoder and decoder for some ranks, made safe for texts of any length."""
 
     def __init__(self, ranks: Mapping[bytes, int], part_chars: int = _PART_CHARS):
         self._ranks, self._part_chars = ranks, part_chars
-        self._encode = _encoding(ranks, SPLIT_PATTERN).encode_ordinary
+        known = np.fromiter(ranks.values(), np.int32)
+        self._known_id = np.full(known.max() + 2, known.max() + 1)
+        self._known_id[known] = known
+        # The one special token serves decoding alone. Ordinary encoding never gives it.
+        encoding = _encoding(ranks, SPLIT_PATTERN, {_UNKNOWN: int(self._known_id[-1])})
+        self._encode, self._to_bytes = encoding.encode_ordinary, encoding.decode_bytes
         run = f"[{_BLANK}]{{{part_chars},}}"
         self._long_blank = re.compile(f"(?<![{_BLANK}])({run})(?![^{_BLANK}])")
 
@@ -137,6 +129,17 @@ class Merger:
         longest, whole = self._part_chars, self._encode
         return [whole(text) if len(text) <= longest else self._in_parts(text) for text in texts]
 
+    def decode_all(self, lists: pa.ListArray) -> list[bytes]:
+        """The bytes of each list of ids."""
+        given = lists.flatten().fill_null(-1).to_numpy()
+        ids = self._known_id[given.clip(-1, len(self._known_id) - 1)]
+        ends = np.cumsum(lists.value_lengths().fill_null(0)).tolist()
+        return [self._decode(ids[start:stop]) for start, stop in pairwise([0, *ends])]
+
+    def _decode(self, ids: np.ndarray) -> bytes:
+        starts = range(0, len(ids), _DECODED_AT_ONCE)
+        return b"".join(self._to_bytes(ids[i : i + _DECODED_AT_ONCE].tolist()) for i in starts)
+
     def _in_parts(self, text: str) -> list[int]:
         ids = []
         for place, stretch in enumerate(self._long_blank.split(text)):
@@ -171,12 +174,6 @@ def _checked(path: str) -> bytes:
     return content
 
 
-def _each_list(lists: pa.ListArray, for_null: int) -> Iterator[np.ndarray]:
-    values = lists.flatten().fill_null(for_null).to_numpy()
-    ends = np.cumsum(lists.value_lengths().fill_null(0)).tolist()
-    return (values[start:stop] for start, stop in pairwise([0, *ends]))
-
-
 def _blank_endings() -> np.ndarray:
     """For each two bytes, whether they may be the end of a white space character."""
     table = np.zeros((256, 256), bool)

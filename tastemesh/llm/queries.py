@@ -213,11 +213,11 @@ def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of byte-level tokens, with digests of them and of their bytes."""
-    decoded = byte_pairs.decode(byte_pairs.encode(read_table(spark, data_dir, "documents")))
-    return decoded.select(
+    documents = read_table(spark, data_dir, "documents")
+    return byte_pairs.encode(documents, packed=True, round_trip=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_pairs.packed("token_ids"), 256).alias("ids_sha256"),
+        F.expr("octet_length(token_ids) div 4 AS n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -70,10 +70,16 @@ def test_decoding_keeps_partial_characters_and_marks_unknown_ids(spark):
     assert [found for (found,) in rows(decoded, "decoded")] == wanted
 
 
-def test_ids_are_packed_little_endian(spark):
-    lists = table(spark, "ids array<int>", [([1, 258],), (None,), ([],), ([None],)])
-    wanted = [(b"\1\0\0\0\2\1\0\0",), (b"",), (b"",), (b"\xff" * 4,)]
-    assert rows(lists, byte_pairs.packed("ids")) == wanted
+def test_packed_ids_are_little_endian_and_decode_alike(spark):
+    encoded = byte_pairs.encode(documents(spark, ODD_TEXTS), packed=True, round_trip=True)
+    again = byte_pairs.decode(encoded, into="again")
+    for each, packed, *decoded in rows(again, "text", "token_ids", "decoded", "again"):
+        ids = library().encode_ordinary(each or "")
+        assert packed == struct.pack(f"<{len(ids)}I", *ids)
+        assert decoded == [(each or "").encode()] * 2
+    # The second value is cut short on purpose.
+    odd = table(spark, "token_ids binary", [(None,), (b"\x40\0\0\0\x41",)])
+    assert rows(byte_pairs.decode(odd), "decoded") == [(b"",), (b"a",)]
 
 
 def test_tables_without_rows_or_text_and_a_file_without_all_bytes(spark, tmp_path):
