@@ -84,7 +84,7 @@ def write_scratch(frame: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint it is compressed and read by column, which suits long lists of numbers.
     """
     path = scratch_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression="zstd")
     return stored(frame.sparkSession.read.schema(frame.schema).parquet(path))
 
 
