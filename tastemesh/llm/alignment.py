@@ -4,12 +4,13 @@ The offsets at which a token of each tokenizer ends cut a text into groups, whic
 distillation across vocabularies matches up. Two tokens are linked if their bytes overlap, and the
 counts of linked ids tell which id of one vocabulary best stands in for an id of the other.
 
-An aligned table has ``a_ids`` and ``b_ids``, and each group's number of them in ``a_sizes`` and
-``b_sizes``. The functions that read one take a null list as empty.
+An aligned table holds each text's ``groups`` in one packed value, as `fragments` describes. Lists
+would cost the JVM many times as much, so `listed_groups` makes them only where they are wanted.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.arrow import map_chunks, to_lists
 from tastemesh.llm import fragments
-from tastemesh.llm.batches import limit_batches, map_rows, spans
+from tastemesh.llm.batches import bounded, limit_batches, map_rows, run_starts, unpack
 from tastemesh.llm.text import text_of, unused_name
 from tastemesh.llm.token_bytes import ByteTokenizer
 from tastemesh.llm.vocabularies import BYTE_MERGES, PIECE_MODEL
@@ -30,12 +31,11 @@ from tastemesh.runtime.scratch import materialize, measure
 
 TOKENIZERS = (BYTE_MERGES, PIECE_MODEL)
 
-_IDS = ["a_ids", "b_ids"]
-_SIZES = ["a_sizes", "b_sizes"]
-_SCORES = ["n_a", "n_b", "n_links", "n_best", "count_sum"]
+_SCORES = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+_SEPARATORS = [",", "|", ";", ""]
 # A pair of ids is one integer, with the first side's id in its high half.
 _HALF_BITS = 32
-_TOKENS_AT_ONCE = 2**18
+_UNPACKED_AT_ONCE = 2**20
 _BYTES_WORTH_A_ROW = 16
 
 
@@ -59,11 +59,11 @@ class Chunking:
 def align(
     documents: DataFrame, tokenizers: Sequence[str] = TOKENIZERS, chunking: Chunking = Chunking()
 ) -> DataFrame:
-    """One row of ``doc_id, a_ids, b_ids, a_sizes, b_sizes`` for each document.
+    """One row of ``doc_id, groups`` for each document.
 
     Both sides encode a space and the whole text, without special tokens. A text that is null or
-    empty, or that either side doesn't spell byte for byte, has four empty lists. Only texts longer
-    than a range are shuffled: their ranges are aligned in different tasks, and the `fragments`
+    empty, or that either side doesn't spell byte for byte, has no groups. Only texts longer than
+    a range are shuffled: their ranges are aligned in different tasks, and the `fragments`
     composed in a tree. Rows with a repeated or null ``doc_id`` stay apart, other columns are
     ignored, and an empty table gives an empty result.
 
@@ -82,7 +82,7 @@ def align(
     numbered = long.withColumn("row", F.monotonically_increasing_id())
     chunks = materialize(fragments.cut_chunks(numbered, chunking.chunk_bytes))
     whole = [fragments.add_fragment(one_range, sides), *_reduce(chunks, sides, chunking.fan_in)]
-    return union_all(whole).select("doc_id", *fragments.close(F.col("fragment")))
+    return union_all(whole).select("doc_id", fragments.close(F.col("fragment")).alias("groups"))
 
 
 def count_links(aligned: DataFrame, tokenizers: Sequence[str] = TOKENIZERS) -> DataFrame:
@@ -95,71 +95,78 @@ def count_links(aligned: DataFrame, tokenizers: Sequence[str] = TOKENIZERS) -> D
     widths = [side.widths() for side in _load(tokenizers)]
 
     def count(_, rows: pa.Table):
-        found = [pairs for *_, pairs in _links(rows.to_struct_array().combine_chunks(), widths)]
+        found = [some.links(widths)[0] for some in _Groups.of(rows["groups"].chunks)]
         pairs, counts = np.unique(np.concatenate(found), return_counts=True)
         yield {"a_id": pairs >> _HALF_BITS, "b_id": pairs % 2**_HALF_BITS, "count": counts}
 
     limit_batches(aligned.sparkSession)
-    counted = map_chunks(aligned.select(_IDS), [], count, "a_id int, b_id int, count bigint")
+    counted = map_chunks(aligned.select("groups"), [], count, "a_id int, b_id int, count bigint")
     totals = counted.groupBy("a_id", "b_id").agg(F.sum("count").alias("count"))
     highest = F.max("count").over(Window.partitionBy("b_id"))
     return totals.withColumn("is_best", F.col("count") == highest)
 
 
 def score_links(
-    aligned: DataFrame, counts: DataFrame, tokenizers: Sequence[str] = TOKENIZERS
+    aligned: DataFrame,
+    counts: DataFrame,
+    tokenizers: Sequence[str] = TOKENIZERS,
+    describe: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
-    """Replace each row's lists by measures of how usual its links are.
+    """Replace each row's ``groups`` by their sizes and by measures of how usual its links are.
 
-    These are ``n_a`` and ``n_b``, its tokens; ``n_links``; ``n_best``, the links whose pair is
-    best; and ``count_sum``, the sum of its links' counts. A pair that ``counts`` lacks counts 0.
-    A row without tokens gets zeros. Repeated rows stay repeated, an empty table gives an empty
-    result, and columns with one of these names are replaced.
+    These are ``n_a`` and ``n_b``, its tokens; ``n_groups``; ``n_links``; ``n_best``, the links
+    whose pair is best; and ``count_sum``, the sum of its links' counts. A pair that ``counts``
+    lacks counts 0. Null or empty groups get zeros. Repeated rows stay repeated, an empty table
+    gives an empty result, and columns with one of these names are replaced.
 
     The commonest pairs, as many as fit a broadcast, are looked up in place. Only the links of the
-    other pairs are shuffled, and usually there are none.
+    other pairs are shuffled, and often there are none.
 
     Args:
-        aligned: A table with ``a_ids`` and ``b_ids``.
+        aligned: A table with ``groups``.
         counts: The result of `count_links`, for this corpus or another.
         tokenizers: The files that both tables were made with.
+        describe: Derives a ``description`` from the groups written out, as in ``7,8|3;9|4,5``.
     """
     spark, widths = aligned.sparkSession, [side.widths() for side in _load(tokenizers)]
     pair = f"shiftleft(bigint(a_id), {_HALF_BITS}) + b_id AS pair"
     common, rare = _by_frequency(materialize(counts.selectExpr(pair, "count", "is_best")))
     shared = spark.sparkContext.broadcast(common.toArrow())
-    left_over, any_rare = f"{unused_name(aligned)}pairs", rare is not None
+    left_over = f"{unused_name(aligned)}pairs"
+    any_rare, is_described = rare is not None, describe is not None
 
-    def kernel(batches: Iterator[pa.StructArray]):
+    def kernel(batches: Iterator[pa.Array]):
         place_of = pd.Index(shared.value["pair"].to_numpy()).get_indexer
         count, is_best = (np.r_[shared.value[name].to_numpy(), 0] for name in ("count", "is_best"))
-        for batch in batches:
-            for n_a, n_b, offsets, pairs in _links(batch, widths):
-                places = place_of(pairs)
-                missing = (places < 0) & any_rare
-                yield {
-                    "n_a": n_a,
-                    "n_b": n_b,
-                    "n_links": np.diff(offsets),
-                    "n_best": _sums(is_best[places], offsets),
-                    "count_sum": _sums(count[places], offsets),
-                    left_over: to_lists(pairs[missing], _sums(missing, offsets)),
-                }
-
-    schema = ", ".join([*(f"{name} bigint" for name in _SCORES), f"{left_over} array<bigint>"])
-    scored = map_rows(aligned, F.struct(*_IDS), kernel, schema).drop(*_IDS, *_SIZES)
+        numerals = _numerals(max(map(len, widths))) if is_described else None
+        for some in _Groups.of(batches):
+            pairs, offsets = some.links(widths)
+            places = place_of(pairs)
+            missing = np.flatnonzero((places < 0) & any_rare)
+            yield {
+                **some.sizes(),
+                "n_links": np.diff(offsets),
+                "n_best": _sums(is_best[places], offsets),
+                "count_sum": _sums(count[places], offsets),
+                left_over: to_lists(pairs[missing], np.diff(missing.searchsorted(offsets))),
+                "description": is_described and some.written(numerals),
+            }
+
+    schema = [*(f"{name} bigint" for name in _SCORES), f"{left_over} array<bigint>"]
+    schema += ["description string"] * is_described
+    scored = map_rows(aligned, F.col("groups"), kernel, ", ".join(schema)).drop("groups")
+    if is_described:
+        scored = scored.withColumn("description", describe(F.col("description")))
     return _add_rare(scored, left_over, rare) if any_rare else scored.drop(left_over)
 
 
-def written_groups() -> Column:
-    """The groups of an aligned row as text, such as ``7,8|3;9|4,5``. It is empty without tokens."""
+def listed_groups(groups: Column | str = "groups") -> Column:
+    """Packed groups as a list of ``a_ids, b_ids``. Null groups give an empty list."""
 
-    def write(rows: pa.Array) -> pa.Array:
-        tokens = rows.field("a_ids").value_lengths().fill_null(0).to_numpy()
-        parts = [_written(rows[start:stop]) for start, stop in spans(tokens, _TOKENS_AT_ONCE)]
-        return pa.concat_arrays(parts)
+    def listed(packed: pa.Array) -> pa.Array:
+        return pa.concat_arrays([some.listed() for some in _Groups.of([packed])])
 
-    return F.arrow_udf(write, "string")(F.struct(*_IDS, *_SIZES))
+    return F.arrow_udf(listed, "array<struct<a_ids: array<int>, b_ids: array<int>>>")(groups)
 
 
 def _load(paths: Sequence[str]) -> list[ByteTokenizer]:
@@ -192,31 +199,74 @@ def _reduce(chunks: DataFrame, sides: list[ByteTokenizer], fan_in: int) -> list[
     return [level[0].select("doc_id", "fragment")]
 
 
-def _links(rows: pa.StructArray, widths: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
-    """For a few rows at a time: their ``n_a`` and ``n_b``, where each one's links start, and the
-    pair of every link.
+class _Groups:
+    """The unpacked groups of a few rows. A run is one side of a group, so the sides alternate."""
 
-    The ends of both sides' tokens together cut the bytes into stretches, and each is one link.
-    """
-    counts = [rows.field(name).value_lengths().fill_null(0).to_numpy() for name in _IDS]
-    for start, stop in spans(counts[0], _TOKENS_AT_ONCE):
-        a, b = (rows.field(name)[start:stop].flatten().to_numpy() for name in _IDS)
-        a_ends, b_ends = (np.r_[0, np.cumsum(width[ids])] for width, ids in zip(widths, (a, b)))
-        if a_ends[-1] != b_ends[-1]:
+    def __init__(self, packed: pa.Array):
+        lists = unpack(packed)
+        self._tokens, self._offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+        self._is_a = self._tokens >= 0
+        self._a_places = np.flatnonzero(self._is_a)
+        self._a, self._b = self._tokens[self._a_places], ~self._tokens.compress(~self._is_a)
+
+    @classmethod
+    def of(cls, batches: Iterable[pa.Array]) -> Iterator["_Groups"]:
+        return map(cls, bounded((batch.fill_null(b"") for batch in batches), _UNPACKED_AT_ONCE))
+
+    @cached_property
+    def _run_ends(self) -> np.ndarray:
+        return np.flatnonzero(run_starts(np.r_[self._is_a, True]))[1:]
+
+    def sizes(self) -> dict[str, np.ndarray]:
+        n_a = np.diff(self._a_places.searchsorted(self._offsets))
+        runs = np.diff(self._run_ends.searchsorted(self._offsets, "right"))
+        return {"n_a": n_a, "n_b": np.diff(self._offsets) - n_a, "n_groups": runs // 2}
+
+    def links(self, widths: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The pair of ids of every link, and where each row's links start.
+
+        The starts of both sides' tokens together cut the bytes into stretches, and each is a link.
+        """
+        sides = zip(widths, (self._a, self._b))
+        a_edges, b_edges = (_running(width.take(ids, mode="clip")) for width, ids in sides)
+        if a_edges[-1] != b_edges[-1]:
             raise ValueError("The table was aligned with other tokenizers.")
-        marks = np.zeros(a_ends[-1] + 1, np.int8)
-        marks[a_ends[:-1]] = 1
-        marks[b_ends[:-1]] += 2
-        starts = np.flatnonzero(marks)
+        marks = np.zeros(a_edges[-1], np.int8)
+        marks[a_edges[:-1]] = 1
+        marks[b_edges[:-1]] += 2
+        starts = np.flatnonzero(marks > 0)
         opening = marks[starts]
-        a_linked, b_linked = a[np.cumsum(opening & 1) - 1], b[np.cumsum(opening >> 1) - 1]
-        n_a, n_b = (side[start:stop] for side in counts)
-        offsets = starts.searchsorted(a_ends[np.r_[0, np.cumsum(n_a)]])
-        yield n_a, n_b, offsets, (a_linked.astype(np.int64) << _HALF_BITS) + b_linked
+        a, b = self._a[np.cumsum(opening & 1) - 1], self._b[np.cumsum(opening >> 1) - 1]
+        offsets = starts.searchsorted(a_edges[self._a_places.searchsorted(self._offsets)])
+        return (a.astype(np.int64) << _HALF_BITS) + b, offsets
+
+    def listed(self) -> pa.ListArray:
+        runs = np.diff(self._run_ends, prepend=0)
+        sides = [to_lists(self._a, runs[::2]), to_lists(self._b, runs[1::2])]
+        groups = pa.StructArray.from_arrays(sides, ["a_ids", "b_ids"])
+        return to_lists(groups, self.sizes()["n_groups"])
+
+    def written(self, numerals: pa.Array) -> pa.Array:
+        following, lengths = np.zeros(len(self._tokens), np.int8), np.diff(self._offsets)
+        following[self._run_ends[::2] - 1] = _SEPARATORS.index("|")
+        following[self._run_ends[1::2] - 1] = _SEPARATORS.index(";")
+        following[self._offsets[1:][lengths > 0] - 1] = _SEPARATORS.index("")
+        ids = np.maximum(self._tokens, ~self._tokens)
+        each = numerals.take(ids * len(_SEPARATORS) + following)
+        return pc.binary_join(to_lists(each, lengths), "")
+
+
+def _numerals(ids: int) -> pa.Array:
+    """Each id written out, once with each separator after it."""
+    return pa.array([f"{i}{separator}" for i in range(ids) for separator in _SEPARATORS])
+
+
+def _running(values: np.ndarray) -> np.ndarray:
+    return np.cumulative_sum(values, dtype=np.int64, include_initial=True)
 
 
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return np.diff(np.cumulative_sum(values, dtype=np.int64, include_initial=True)[offsets])
+    return np.diff(_running(values)[offsets])
 
 
 def _by_frequency(pairs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -241,19 +291,3 @@ def _add_rare(scored: DataFrame, left_over: str, rare: DataFrame) -> DataFrame:
     joined = scored.drop(left_over).join(links.groupBy(row).agg(sums.alias(left_over)), row, "left")
     added = {c: F.col(c) + F.zeroifnull(F.col(left_over)[c]) for c in ("n_best", "count_sum")}
     return joined.withColumns(added).drop(row, left_over)
-
-
-def _written(rows: pa.StructArray) -> pa.Array:
-    a, b, a_sizes, b_sizes = (rows.field(name).flatten().to_numpy() for name in _IDS + _SIZES)
-    tokens = sum(rows.field(name).value_lengths().fill_null(0).to_numpy() for name in _IDS)
-    sizes = np.column_stack([a_sizes, b_sizes]).ravel()
-    is_a = np.repeat(np.tile([True, False], len(a_sizes)), sizes)
-    ids = np.empty(len(is_a), np.int32)
-    ids[is_a], ids[~is_a] = a, b
-    separators, following = pa.array([",", "|", ";", ""]), np.zeros(len(ids), np.int8)
-    following[np.cumsum(sizes) - 1] = np.tile([1, 2], len(a_sizes))
-    following[np.cumsum(tokens[tokens > 0]) - 1] = 3
-    coded = pa.array(ids * len(separators) + following).dictionary_encode()
-    number, separator = np.divmod(coded.dictionary.to_numpy(), len(separators))
-    each = pc.binary_join_element_wise(pc.cast(number, pa.string()), separators.take(separator), "")
-    return pc.binary_join(to_lists(each.take(coded.indices), tokens), "")

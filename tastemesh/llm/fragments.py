@@ -1,12 +1,14 @@
 """The alignment of two tokenizations over a range of a text's bytes, as a monoid.
 
 A range owns the tokens that end inside it. An offset at which a token of each side ends is a cut.
-For each side, a fragment holds its ``ids`` and how the cuts divide them:
+The cuts divide a range's tokens into the three parts of its fragment:
 
-* ``prefix``: the number of tokens up to the first cut. Their group may have begun before the range.
-* ``closed``: the sizes of the groups between the cuts.
-* ``suffix``: the number of tokens after the last cut. Their group ends beyond the range. Without
-  any cut it is null, and all tokens are prefix.
+* ``a_prefix`` and ``b_prefix``: those up to the first cut. Their group may have begun earlier.
+* ``closed``: the groups between the cuts. Without any cut it is null, and all tokens are prefix.
+* ``a_suffix`` and ``b_suffix``: those after the last cut. Their group ends beyond the range.
+
+Tokens are packed as 32-bit integers: a group's ids of side A, and then the bitwise complements of
+its ids of side B. A group therefore starts wherever the sign turns positive.
 
 Two neighbouring fragments compose by fusing the first one's suffix with the second one's prefix.
 That is associative, so the fragments of a text can be composed in a tree of any shape.
@@ -22,15 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.arrow import to_lists
-from tastemesh.llm.batches import BATCH_BYTES, Words, map_rows, spans, spell
+from tastemesh.llm.batches import BATCH_BYTES, Words, map_rows, pack, spans, spell
 from tastemesh.llm.byte_pairs import spaced_words
 from tastemesh.llm.token_bytes import ByteTokenizer
 
 SIDES = "ab"
 
-_PARTS = {"ids": "array<int>", "prefix": "int", "closed": "array<int>", "suffix": "int"}
-_FIELDS = {"exact": "boolean"} | {f"{s}_{part}": _PARTS[part] for s in SIDES for part in _PARTS}
-_FRAGMENT = ", ".join(map(" ".join, _FIELDS.items()))
+_PARTS = ["a_prefix", "b_prefix", "closed", "a_suffix", "b_suffix"]
+_FRAGMENT = ", ".join(["exact boolean", *(f"{part} binary" for part in _PARTS)])
 
 
 def cut_chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
@@ -86,38 +87,32 @@ def add_fragment(chunks: DataFrame, tokenizers: Sequence[ByteTokenizer]) -> Data
 
     found = map_rows(chunks, F.struct("text", "start", "stop"), kernel, _FRAGMENT)
     kept = chunks.drop("text", "start", "stop").columns
-    return found.select(*kept, F.struct(*_FIELDS).alias("fragment"))
+    return found.select(*kept, F.struct("exact", *_PARTS).alias("fragment"))
 
 
 def identity() -> Column:
     """The fragment of an empty range."""
-    side = [F.array(), F.lit(0), F.array(), F.lit(None)]
-    return F.struct(F.lit(True), *side, *side).cast(f"struct<{_FRAGMENT}>")
+    parts = (F.lit(None if part == "closed" else b"") for part in _PARTS)
+    return F.struct(F.lit(True), *parts).cast(f"struct<{_FRAGMENT}>")
 
 
 def compose(left: Column, right: Column) -> Column:
     """The fragment of two neighbouring ranges."""
-    fields = [(left.exact & right.exact).alias("exact")]
-    for side in SIDES:
-        ids, prefix, closed, suffix = (f"{side}_{name}" for name in _PARTS)
-        seam, carried = left[suffix] + right[prefix], F.nvl2(left[suffix], F.lit(0), right[prefix])
-        fused = F.array_compact(F.array(F.when(right[suffix].isNotNull(), seam)))
-        fields += [
-            F.concat(left[ids], right[ids]).alias(ids),
-            (left[prefix] + carried).alias(prefix),
-            F.concat(left[closed], fused, right[closed]).alias(closed),
-            F.coalesce(right[suffix], seam).alias(suffix),
-        ]
-    return F.struct(*fields)
+    is_cut, seam, parts = left.closed.isNotNull(), [], {}
+    for prefix, suffix in ((f"{side}_prefix", f"{side}_suffix") for side in SIDES):
+        seam.append(F.concat(left[suffix], right[prefix]))
+        parts[prefix] = F.nvl2(left.closed, left[prefix], F.concat(left[prefix], right[prefix]))
+        parts[suffix] = F.when(is_cut & right.closed.isNull(), seam[-1]).otherwise(right[suffix])
+    fused = F.concat(left.closed, *seam, right.closed)
+    parts["closed"] = F.coalesce(fused, left.closed, right.closed)
+    exact = (left.exact & right.exact).alias("exact")
+    return F.struct(exact, *(parts[name].alias(name) for name in _PARTS))
 
 
-def close(whole: Column) -> list[Column]:
-    """``a_ids, b_ids, a_sizes, b_sizes`` from a whole text's fragment, whose prefix is a group."""
-    columns = {f"{s}_ids": whole[f"{s}_ids"] for s in SIDES} | {
-        f"{s}_sizes": F.concat(F.array(whole[f"{s}_prefix"]), whole[f"{s}_closed"]) for s in SIDES
-    }
-    has_tokens = whole.exact & whole.a_suffix.isNotNull()
-    return [F.when(has_tokens, c).otherwise(F.array()).alias(name) for name, c in columns.items()]
+def close(whole: Column) -> Column:
+    """All groups of a whole text's fragment, whose prefix is its first group."""
+    groups = F.concat(whole.a_prefix, whole.b_prefix, whole.closed)
+    return F.coalesce(F.when(whole.exact, groups), F.lit(b""))
 
 
 def _spell_alike(spelled: pa.ListArray, spellings: pa.Array, words: pa.Array) -> np.ndarray:
@@ -141,27 +136,31 @@ def _fragments(
     base = np.cumsum(lengths) - lengths
     bounds = np.stack([base + ranges.field(end).to_numpy() * exact for end in ("start", "stop")])
 
-    ids = [run.joined(words).flatten().to_numpy() for words in spelled]
-    ends = [np.cumsum(width[tokens]) for width, tokens in zip(widths, ids)]
+    a, b = (run.joined(words).flatten().to_numpy() for words in spelled)
+    ends = [np.cumsum(width.take(ids)) for width, ids in zip(widths, (a, b))]
     enders = np.zeros(lengths.sum() + 1, np.int8)
     for side_ends in ends:
         enders[side_ends] += 1
-    columns = {"exact": exact}
-    for side, tokens, side_ends in zip(SIDES, ids, ends):
-        before_cut = np.flatnonzero(enders[side_ends] == len(SIDES)) + 1
+    # For each side, the number of its tokens before each cut. The start counts as a cut.
+    before = [np.r_[0, np.flatnonzero(enders[side_ends] == len(SIDES)) + 1] for side_ends in ends]
+    cut_before, last_cut = ends[0][before[0][1:] - 1].searchsorted(bounds, "right")
+    is_cut = last_cut > cut_before
+    first_cut = cut_before + is_cut
+
+    groups = np.empty(len(a) + len(b), np.int32)
+    groups[np.arange(len(a)) + np.repeat(before[1][:-1], np.diff(before[0]))] = a
+    groups[np.arange(len(b)) + np.repeat(before[0][1:], np.diff(before[1]))] = ~b
+    closed = _slices(groups, *(before[0][cut] + before[1][cut] for cut in (first_cut, last_cut)))
+    columns = {"exact": exact, "closed": pc.if_else(is_cut, closed, None)}
+    for side, tokens, side_ends, counts in zip(SIDES, (a, ~b), ends, before):
         first, last = side_ends.searchsorted(bounds, "right")
-        first_cut, last_cut = before_cut.searchsorted([first, last], "right")
-        is_cut, before_cut = last_cut > first_cut, np.r_[before_cut, 0].astype(np.int32)
-        columns |= {
-            f"{side}_ids": _slices(tokens, first, last),
-            f"{side}_prefix": np.where(is_cut, before_cut[first_cut], last) - first,
-            f"{side}_closed": _slices(np.diff(before_cut), first_cut, last_cut - is_cut),
-            f"{side}_suffix": np.ma.masked_array(last - before_cut[last_cut - 1], ~is_cut),
-        }
+        prefix_end, suffix_start = np.where(is_cut, counts[[first_cut, last_cut]], last)
+        columns[f"{side}_prefix"] = _slices(tokens, first, prefix_end)
+        columns[f"{side}_suffix"] = _slices(tokens, suffix_start, last)
     return columns
 
 
-def _slices(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.ListArray:
-    """A list for each of some ascending slices that don't overlap."""
+def _slices(tokens: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.BinaryArray:
+    """The packed tokens of each of some ascending slices that don't overlap."""
     offsets = np.column_stack([starts, stops]).ravel().astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, values).take(np.arange(0, len(offsets), 2))
+    return pack(pa.ListArray.from_arrays(offsets, tokens)).take(np.arange(0, len(offsets), 2))

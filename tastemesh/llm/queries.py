@@ -181,12 +181,12 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How every document's byte-level and SentencePiece tokens line up, and how usually so."""
     aligned = write_scratch(alignment.align(read_table(spark, data_dir, "documents")), "aligned")
-    n_groups = F.size("a_sizes").cast("long")
-    digest = F.when(n_groups > 0, F.sha2(alignment.written_groups(), 256)).otherwise("")
-    described = aligned.withColumns({"n_groups": n_groups, "groups_sha256": digest})
-    scored = alignment.score_links(described, alignment.count_links(aligned))
-    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-    return scored.select("doc_id", *counts, "groups_sha256")
+
+    def digest(written: Column) -> Column:
+        return F.when(written != "", F.sha2(written, 256)).otherwise("")
+
+    scored = alignment.score_links(aligned, alignment.count_links(aligned), describe=digest)
+    return scored.withColumnRenamed("description", "groups_sha256")
 
 
 def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import hashlib
+import struct
 from collections import Counter
 from functools import cache
 from itertools import batched, groupby, product
@@ -17,8 +18,7 @@ from tastemesh.llm.vocabularies import BYTE_MERGES, BYTE_RANKS, PIECE_MODEL, rea
 from tests.helpers import assert_rows, rows, table, with_limits
 from tests.llm.corpus import AWKWARD_PARTS, ODD_TEXTS, documents, plan_of, text, with_clashes
 
-ALIGNED = """doc_id bigint, a_ids array<int>, b_ids array<int>,
-             a_sizes array<int>, b_sizes array<int>"""
+ALIGNED = "doc_id bigint, groups binary"
 
 
 @cache
@@ -48,10 +48,10 @@ def plain_alignment(each):
     return groups, [(a_ids[i], b_ids[j]) for i, j in places]
 
 
-def plain_lists(each):
+def plain_packing(each):
     groups, _ = plain_alignment(each)
-    ids = ([i for group in groups for i in group[side]] for side in (0, 1))
-    return (*ids, *([len(group[side]) for group in groups] for side in (0, 1)))
+    tokens = [token for a_ids, b_ids in groups for token in (*a_ids, *(~i for i in b_ids))]
+    return struct.pack(f"<{len(tokens)}i", *tokens)
 
 
 def plain_counts(texts):
@@ -63,9 +63,10 @@ def plain_counts(texts):
 
 
 def plain_scores(each, counts):
-    found = [counts.get(link, (0, False)) for link in plain_alignment(each)[1]]
-    tokens = map(len, plain_lists(each)[:2])
-    return (*tokens, len(found), sum(best for _, best in found), sum(count for count, _ in found))
+    groups, links = plain_alignment(each)
+    found = [counts.get(link, (0, False)) for link in links]
+    tokens = (sum(len(group[side]) for group in groups) for side in (0, 1))
+    return (*tokens, len(groups), len(links), *(sum(pair[n] for pair in found) for n in (1, 0)))
 
 
 def plain_writing(each):
@@ -84,7 +85,7 @@ def test_groups_match_a_plain_alignment_for_any_ranges_and_tree(spark, chunking)
     texts += ODD_TEXTS if chunking == Chunking() else [*ODD_TEXTS[:6], "x" * 200]
     ids = [None if number % 5 == 0 else number % 7 for number in range(len(texts))]
     frame = with_clashes(documents(spark, texts * 2, ids * 2), "row", "start", "a_ids", "fragment")
-    wanted = [(doc_id, *plain_lists(each)) for doc_id, each in zip(ids, texts)]
+    wanted = [(doc_id, plain_packing(each)) for doc_id, each in zip(ids, texts)]
     assert_rows(rows(alignment.align(frame, chunking=chunking)), wanted * 2)
 
 
@@ -93,10 +94,10 @@ def test_the_fragments_of_single_bytes_compose_to_the_whole(spark):
     ranges = [(n, f" {each}", n, n + 1) for n in range(1 + len(each.encode()))]
     given = table(spark, "place int, text string, start int, stop int", ranges)
     parts = fragments.add_fragment(given, sides)
-    assert {(None,), (0,)} == set(rows(parts, "fragment.a_suffix"))
+    assert set(rows(parts, "fragment.closed")) == {(None,), (b"",)}
     ordered = F.sort_array(F.collect_list(F.struct("place", "fragment"))).fragment
     whole = parts.select(F.aggregate(ordered, fragments.identity(), fragments.compose).alias("all"))
-    assert rows(whole, *fragments.close(F.col("all"))) == [plain_lists(each)]
+    assert rows(whole, fragments.close(F.col("all"))) == [(plain_packing(each),)]
 
 
 def test_ranges_end_inside_groups_and_only_long_texts_are_shuffled(spark):
@@ -107,12 +108,12 @@ def test_ranges_end_inside_groups_and_only_long_texts_are_shuffled(spark):
     assert "Exchange" not in plan_of(alignment.align(documents(spark, [text(1)])))
     nine_ranges = documents(with_limits(spark, task_rows=10), ["word " * 16])
     plan = plan_of(alignment.align(nine_ranges, chunking=Chunking(10, 3)))
-    assert (plan.count("hashpartitioning(row"), plan.count("partial_collect_list")) == (3, 2)
+    assert (plan.count("hashpartitioning(row"), plan.count("partial_collect_list")) == (4, 2)
 
 
 def test_fragments_form_a_monoid(spark):
-    sides = [([], 0, [], None), ([1, 2], 2, [], None), ([3], 1, [], 0), ([4, 5, 6, 7], 1, [2], 1)]
-    elements = [(True, *side, *side) for side in sides] + [(False, *sides[0], *sides[0])]
+    uncut, cut = (b"a", b"", None, b"", b""), (b"b", b"C", b"dE", b"f", b"G")
+    elements = [(True, *uncut), (True, *cut), (True, b"h", b"I", b"", b"", b"J"), (False, *uncut)]
     kind = spark.range(1).select(fragments.identity()).schema[0].dataType.simpleString()
     triples = table(spark, f"x {kind}, y {kind}, z {kind}", list(product(elements, repeat=3)))
     (x, y, z), compose, unit = map(F.col, "xyz"), fragments.compose, fragments.identity()
@@ -125,16 +126,16 @@ def test_fragments_form_a_monoid(spark):
 def test_links_are_counted_and_scored_whichever_pairs_are_broadcast(spark, broadcast_bytes):
     session = with_limits(spark, broadcast_bytes=broadcast_bytes, group_rows=20)
     texts = [None, "the " * 200, *awkward_texts(20), *[text(1)] * 2]
-    listed = [(n % 3 or None, *plain_lists(each)) for n, each in enumerate([*texts, text(2)])]
-    listed[0] = (None,) * 5
+    listed = [(n % 3 or None, plain_packing(each)) for n, each in enumerate([*texts, text(2)])]
+    listed[0] = (None, None)
     counts = alignment.count_links(table(session, ALIGNED, listed[:-1]))
     wanted = plain_counts(texts)
     assert_rows(rows(counts), [(*link, *found) for link, found in wanted.items()])
 
     aligned = with_clashes(table(session, ALIGNED, listed), "n_best", "pair", "count")
-    scored = alignment.score_links(aligned.withColumn("groups", alignment.written_groups()), counts)
+    scored = alignment.score_links(aligned, counts, describe=F.reverse)
     expected = [
-        (row[0], "clash", "clash", plain_writing(each), *plain_scores(each, wanted))
+        (row[0], "clash", "clash", *plain_scores(each, wanted), plain_writing(each)[::-1])
         for row, each in zip(listed, [*texts, text(2)])
     ]
     assert_rows(rows(scored), expected)
@@ -149,8 +150,17 @@ def test_merging_by_rank_agrees_with_the_files_own_library_on_every_character():
 
 def test_a_tokenizer_aligns_with_itself_token_by_token(spark):
     aligned = alignment.align(documents(spark, [text(1)]), (BYTE_MERGES, BYTE_RANKS))
-    [(_, a_ids, b_ids, a_sizes, b_sizes)] = rows(aligned)
-    assert a_ids == b_ids and a_sizes == b_sizes == [1] * len(a_ids)
+    [(groups,)] = rows(aligned, alignment.listed_groups())
+    ids = libraries()[0].encode(f" {text(1)}").ids
+    assert groups == [{"a_ids": [i], "b_ids": [i]} for i in ids]
+
+
+def test_groups_can_be_listed(spark):
+    texts = [None, "", *awkward_texts(5)]
+    aligned = table(spark, ALIGNED, [(0, each and plain_packing(each) or None) for each in texts])
+    listed = rows(aligned, alignment.listed_groups())
+    found = [[tuple(group.values()) for group in groups] for (groups,) in listed]
+    assert found == [plain_alignment(each)[0] for each in texts]
 
 
 def test_an_empty_table_and_unsuitable_settings(spark):
@@ -167,7 +177,7 @@ def test_the_query_matches_a_plain_alignment(spark, data_dir):
     given = rows(read_table(spark, data_dir, "documents"), "doc_id", "text")
     counts, wanted = plain_counts(each for _, each in given), []
     for doc_id, each in given:
-        (n_a, n_b, *links), written = plain_scores(each, counts), plain_writing(each)
+        written = plain_writing(each)
         digest = written and hashlib.sha256(written.encode()).hexdigest()
-        wanted.append((doc_id, n_a, n_b, written.count("|"), *links, digest))
+        wanted.append((doc_id, *plain_scores(each, counts), digest))
     assert_rows(rows(queries.token_alignments(spark, data_dir)), wanted)
