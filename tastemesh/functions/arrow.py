@@ -52,6 +52,14 @@ def map_chunks(
     return frame.mapInArrow(run, struct)
 
 
+def map_partitions(
+    frame: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Output], schema: str
+) -> DataFrame:
+    """Call a kernel once for each partition, whose rows it receives in order."""
+    struct, build = _output(frame, [], schema)
+    return frame.mapInArrow(lambda batches: (build((), c) for c in kernel(batches)), struct)
+
+
 def map_groups(
     frame: DataFrame,
     keys: Sequence[str],

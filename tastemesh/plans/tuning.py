@@ -179,7 +179,7 @@ def _vectors_for_every(
     The graph is walked once, because a shorter walk is the beginning of a longer one.
     """
     longest = dataclasses.replace(base, walk_length=max(lengths))
-    _, walks = walk_user_graph(train, run, longest, BY_COHORT)
+    vertices, walks = walk_user_graph(train, run, longest, BY_COHORT)
     walks = walks.withColumn("walk_length", each_of(lengths))
     walks = walks.withColumn("path", F.expr("slice(path, 1, walk_length)"))
     by = [*BY_COHORT, "walk_length"]
@@ -189,7 +189,9 @@ def _vectors_for_every(
         table = run.table(f"vectors-{size}", lambda: vectors_from_walks(walks, training, by))
         return table.withColumn("vector_size", F.lit(size))
 
-    return materialize(union_all(in_parallel(run.spark, learn, sizes)))
+    learned = union_all(in_parallel(run.spark, learn, sizes))
+    users = vertices.select(*BY_COHORT, "vertex", "user_id")
+    return materialize(learned.join(users, [*BY_COHORT, "vertex"]).drop("vertex"))
 
 
 def _clustered_errors(

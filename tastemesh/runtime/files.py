@@ -80,8 +80,13 @@ def publishing_parts(spark: SparkSession, folder: str, names: Mapping[str, str])
         if not system.exists(located):
             system.mkdirs(located)
         move(spark, f"{staging}/{written}", f"{folder}/{final}")
-    system, emptied = _locate(spark, staging)
-    system.delete(emptied, True)
+    remove_own(spark, staging)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has just made, under a new random name."""
+    system, located = _locate(spark, folder)
+    system.delete(located, True)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

@@ -3,10 +3,10 @@
 import functools
 import re
 import tempfile
-import threading
 import uuid
 import weakref
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +16,9 @@ from tastemesh.runtime.limits import Limits, Size, row_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 _SIZE_METRIC = "size"
 # Spark writes a size with an exponent only from 2,048 EiB on.
 _IMPOSSIBLE_ESTIMATE = re.compile(r"sizeInBytes=[\d.]+E\+")
-_planning = threading.Lock()
 _stored: weakref.WeakKeyDictionary[DataFrame, Size | None] = weakref.WeakKeyDictionary()
 
 
@@ -53,39 +51,39 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     if frame in _stored:
         return frame
-    return _with_bounded_estimate(_checkpoint(_observed(frame, frame.columns)))
+    return _with_bounded_estimate(_checkpoint(_observed(frame)))
 
 
-def materialize_by(frame: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
-    """`materialize` a table partitioned and sorted by ``keys``.
+@contextmanager
+def pinned(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table on the executors during a block, in the partitions and the order that it has.
 
-    However often it is then joined on those keys, it is neither shuffled nor sorted again.
+    However often it is then joined on the keys that it is partitioned by, it is not shuffled again.
+    It should come from stored tables, from which a lost executor's part is computed again.
     """
-    # A join doesn't adopt a single partition as its layout, and would shuffle it every time.
-    laid_out = frame.repartition(max(tasks, 2), *keys).sortWithinPartitions(*keys)
-    # The optimizer drops an alias that keeps a name, after which the layout names no known column.
-    observed = _observed(laid_out, [f"_stored_{name}" for name in frame.columns])
-    settings = frame.sparkSession.conf
-    # An adaptive plan hides its layout from the checkpoint, so this one is planned without.
-    with _planning:
-        adaptive = settings.get(_ADAPTIVE_SETTING)
-        settings.set(_ADAPTIVE_SETTING, False)
-        try:
-            observed._jdf.queryExecution().executedPlan()
-        finally:
-            settings.set(_ADAPTIVE_SETTING, adaptive)
-    checkpoint = _checkpoint(observed)
-    return stored(checkpoint.toDF(*frame.columns), part_of=checkpoint)
+    frame.persist().count()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
 
 
 def write_scratch(frame: DataFrame, label: str) -> DataFrame:
     """Compute a table once, into Parquet in the shared folder, where it stays.
 
-    Unlike a checkpoint it is compressed and read by column, which suits long lists of numbers.
+    Unlike a checkpoint it is always compressed, and it is read by column.
     """
+    return _written(frame, scratch_folder(frame.sparkSession, label), None)
+
+
+@contextmanager
+def temporary_table(frame: DataFrame, label: str, partition_by: str) -> Iterator[DataFrame]:
+    """`write_scratch` with a subfolder for each value of a column, removed when the block ends."""
     path = scratch_folder(frame.sparkSession, label)
-    frame.write.parquet(path, compression="zstd")
-    return stored(frame.sparkSession.read.schema(frame.schema).parquet(path))
+    try:
+        yield _written(frame, path, partition_by)
+    finally:
+        files.remove_own(frame.sparkSession, path)
 
 
 def stored(frame: DataFrame, part_of: DataFrame | None = None) -> DataFrame:
@@ -109,15 +107,36 @@ def measure(frame: DataFrame) -> Size:
     return known if known and known.exact else Size(*frame.select(_size_columns(frame)).first())
 
 
+def measured_parts(frame: DataFrame, column: str) -> Callable[[int], DataFrame]:
+    """Measure, in one job, the rows of a stored table for each value of a partition column.
+
+    The result gives one value's rows, without that column, as a scan whose size is known.
+    """
+    found = frame.groupBy(column).agg(*_size_columns(frame.drop(column))).collect()
+    sizes = {value: Size(*size) for value, *size in found}
+
+    def part(value: int) -> DataFrame:
+        rows = frame.where(F.col(column) == value).drop(column)
+        _stored[rows] = sizes.get(value, Size(0, 0))
+        return rows
+
+    return part
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a table and tell whether it may be copied to every executor."""
     limit, bound = Limits.of(frame.sparkSession).broadcast_bytes, size_bound(frame)
     return (bound is not None and bound.bytes <= limit) or measure(frame).bytes <= limit
 
 
-def _observed(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+def _written(frame: DataFrame, path: str, partition_by: str | None) -> DataFrame:
+    frame.write.parquet(path, partitionBy=partition_by, compression="zstd")
+    return stored(frame.sparkSession.read.schema(frame.schema).parquet(path))
+
+
+def _observed(frame: DataFrame) -> DataFrame:
     # Renaming gives the checkpoint columns of its own, so it can be joined back to its source.
-    renamed = frame.toDF(*names)
+    renamed = frame.toDF(*frame.columns)
     return renamed.observe(_SIZE_METRIC, *_size_columns(renamed))
 
 

@@ -20,7 +20,7 @@ from tastemesh.plans.incremental import ItemMeanStore, RatingStore
 from tastemesh.plans.preparation import REJECTED_LINES
 from tastemesh.runtime.limits import tasks_for
 from tastemesh.runtime.runs import RunFolder
-from tastemesh.runtime.scratch import materialize_by, measure
+from tastemesh.runtime.scratch import measure, pinned
 from tastemesh.sources.keyed import KeyedTable
 from tastemesh.sources.lines import EVENT_LOG
 from tastemesh.streaming.inbox import Inbox
@@ -73,20 +73,22 @@ def item_means(inbox: Inbox, output: str) -> DataFrame:
 def prediction_error(inbox: Inbox, scores: DataFrame, output: str) -> DataFrame:
     """Keep the errors of stored ``scores`` per ``trial`` and ``rating_day``.
 
-    Each re-rating is an observation of its own. A repeated delivery is not. The scores are stored
-    by their key once, so a batch shuffles only its own rows.
+    Each re-rating is an observation of its own. A repeated delivery is not. The scores are laid
+    out by their key once, so a batch shuffles only its own rows.
     """
     schema = "trial int, rating_day date, scored bigint, rmse double, mae double"
     table = KeyedTable(inbox.spark, f"{output}/errors", ["trial", "rating_day"], schema)
     pair = ["user_id", "item_id"]
-    scores = materialize_by(scores, pair, tasks_for(inbox.spark, measure(scores).rows))
-    # Joining first keeps the ratings that match no score out of the state.
-    matched = (
-        usable_ratings(inbox.table("user_ratings"))
-        .select(RATING_COLUMNS)
-        .join(scores.hint("merge"), pair)
-        .dropDuplicates(["trial", *RATING_COLUMNS])
-        .withColumn("rating_day", utc_day("ts_ms"))
-    )
-    inbox.keep_aggregates(error_totals(matched, table.keys), output, table)
+    # A join doesn't adopt a single partition as its layout, and would shuffle it every time.
+    tasks = max(2, tasks_for(inbox.spark, measure(scores).rows))
+    with pinned(scores.repartition(tasks, *pair).sortWithinPartitions(*pair)) as by_pair:
+        # Joining first keeps the ratings that match no score out of the state.
+        matched = (
+            usable_ratings(inbox.table("user_ratings"))
+            .select(RATING_COLUMNS)
+            .join(by_pair.hint("merge"), pair)
+            .dropDuplicates(["trial", *RATING_COLUMNS])
+            .withColumn("rating_day", utc_day("ts_ms"))
+        )
+        inbox.keep_aggregates(error_totals(matched, table.keys), output, table)
     return table.read()

@@ -92,3 +92,19 @@ def canopies(points, loose, tight):
 
 def canopy_means(points, loose, tight):
     return np.array([points[members].mean(axis=0) for members in canopies(points, loose, tight)])
+
+
+def walks(intervals, starts, length):
+    """``start, number, path`` for each ``start, number, dice``, one xorshift draw at a time."""
+    edges, found = defaultdict(list), []
+    for src, dst, lo, hi in intervals:
+        edges[src].append((range(int(lo * 2**32), int(hi * 2**32)), dst))
+    for start, number, dice in starts:
+        path, dice = [start], dice % 2**64
+        while len(path) < length:
+            dice ^= (dice << 13) % 2**64
+            dice ^= dice >> 7
+            dice ^= (dice << 17) % 2**64
+            path += [next(dst for draws, dst in edges[path[-1]] if dice >> 32 in draws)]
+        found.append((start, number, path))
+    return found
