@@ -5,6 +5,7 @@ Every function takes one rating per user and item. A model has one row per order
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tastemesh.functions.columns import rounded
 from tastemesh.operators.groups import over_groups
 from tastemesh.operators.products import sum_co_occurrences, sum_matches
-from tastemesh.runtime.scratch import materialize, stored
+from tastemesh.runtime.scratch import Keep, materialize, stored
 
 # A rating must exceed its user's mean by more than rounding noise to be a like.
 LIKE_MARGIN = 1e-9
@@ -52,14 +53,21 @@ def bipolar_deviations(ratings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def similarity_deviations(
-    ratings: DataFrame, by: Sequence[str] = (), threshold: float = 0.0, store: bool = False
+    ratings: DataFrame, by: Sequence[str] = (), threshold: float = 0.0, keep: Keep | None = None
 ) -> DataFrame:
     """The similarity model: ``dev``, ``support`` and ``sim`` of pairs with sim above a threshold.
 
     ``sim`` is a Pearson correlation over the common raters, but centered on each item's mean over
-    all of its raters, so that a single common rater gives 1 or -1. With ``store``, one direction of
-    each pair is computed now, and the result is a cheap view of it.
+    all of its raters, so that a single common rater gives 1 or -1. Given a way to ``keep`` it, one
+    direction of each pair is stored as ``similarities``, and the result is a cheap view of that.
     """
+    build = partial(_similar_pairs, ratings, by, threshold)
+    if keep is None:
+        return ordered_pairs(build(), by, ["support", "sim"])
+    return stored(ordered_pairs(keep("similarities", build), by, ["support", "sim"]))
+
+
+def _similar_pairs(ratings: DataFrame, by: Sequence[str], threshold: float) -> DataFrame:
     averaged = over_groups(ratings, [*by, "item_id"], {"mean": F.avg("rating")})
     rows = materialize(
         averaged.selectExpr(*by, "user_id", "item_id", "rating", "rating - mean AS centered")
@@ -69,15 +77,13 @@ def similarity_deviations(
         "sum(centered_a * centered_a) AS squares_a",
         "sum(centered_b * centered_b) AS squares_b",
     ]
-    similar = (
+    return (
         sum_co_occurrences(rows, "user_id", "item_id", _DIFFERENCE_SUMS + moments, by)
         .where(f"least(squares_a, squares_b) >= {LEAST_SUM_OF_SQUARES}")
         .withColumn("sim", rounded("try_divide(products, sqrt(squares_a * squares_b))"))
         .where(f"sim > {float(threshold)}D AND NOT isnan(sim)")
         .drop("products", "squares_a", "squares_b")
     )
-    model = ordered_pairs(materialize(similar) if store else similar, by, ["support", "sim"])
-    return stored(model) if store else model
 
 
 def pair_changes(histories: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ def precision_recall(lists: DataFrame, truth: DataFrame, by: Sequence[str] = ())
     """
     pair = [*_shared(by, truth), "user_id", "item_id"]
     marked = lists.select(*by, "user_id", "item_id").join(truth, pair, "left")
-    return _hit_ratios(marked, truth, by)
+    counts = [F.expr("count(*) AS recommended"), F.expr("count(rating) AS hits")]
+    return _hit_ratios(marked.groupBy(*by, "user_id").agg(*counts), truth, by)
 
 
 def listed_items(lists: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -74,26 +75,22 @@ def catalog_coverage(counts: DataFrame, catalog: DataFrame) -> DataFrame:
 def evaluate(
     predictions: DataFrame, truth: DataFrame, by: Sequence[str] = (), n: int = LIST_LENGTH
 ) -> DataFrame:
-    """Errors, and the precision, recall and reach of top-``n`` lists, in one row per data set.
+    """`score`, with the reach of the lists as ``listed_items``."""
+    truth = materialize(truth)
+    kept = materialize(_listed_or_rated(predictions, truth, by, n))
+    reach = listed_items(kept.where("alone IS NULL"), by)
+    return side_by_side([_scores(kept, truth, by), reach], by)
+
+
+def score(
+    predictions: DataFrame, truth: DataFrame, by: Sequence[str] = (), n: int = LIST_LENGTH
+) -> DataFrame:
+    """Errors, and the precision and recall of top-``n`` lists, in one row per data set.
 
-    Predictions far outnumber ratings, so they are read once and never stored. A prediction that
-    has a rating enters the ranking a second time, in a list of its own, and so always survives it.
+    Predictions far outnumber ratings, so they are read once and never stored.
     """
     truth = materialize(truth)
-    pair = [*_shared(by, truth), "user_id", "item_id"]
-    matched = lookup_join(predictions, truth, pair, "left", even_keys=True)
-    entries = matched.selectExpr(
-        *by,
-        "user_id",
-        "item_id",
-        "prediction",
-        "rating",
-        "explode_outer(if(rating IS NULL, NULL, array(NULL, item_id))) AS alone",
-    )
-    kept = materialize(top_n(entries, n, [*by, "alone"]))
-    lists = kept.where("alone IS NULL")
-    errors = error_totals(kept.where("alone IS NOT NULL"), by)
-    return side_by_side([errors, _hit_ratios(lists, truth, by), listed_items(lists, by)], by)
+    return _scores(_listed_or_rated(predictions, truth, by, n), truth, by)
 
 
 def side_by_side(tables: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
@@ -128,15 +125,48 @@ def name_list_length(table: DataFrame, n: int | str = LIST_LENGTH) -> DataFrame:
     return table.withColumnsRenamed({name: f"{name}_at_{n}" for name in ("precision", "recall")})
 
 
-def _hit_ratios(lists: DataFrame, truth: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`precision_recall` of lists in which every hit has its ``rating``."""
+def _listed_or_rated(
+    predictions: DataFrame, truth: DataFrame, by: Sequence[str], n: int
+) -> DataFrame:
+    """The predictions that any metric needs, each with its ``rating`` if it has one.
+
+    One that has a rating enters the ranking a second time, ``alone`` in a list of its own, and so
+    always survives it.
+    """
+    pair = [*_shared(by, truth), "user_id", "item_id"]
+    matched = lookup_join(predictions, truth, pair, "left", even_keys=True)
+    alone = "explode_outer(if(rating IS NULL, NULL, array(NULL, item_id))) AS alone"
+    entries = matched.selectExpr(*by, "user_id", "item_id", "prediction", "rating", alone)
+    return top_n(entries, n, [*by, "alone"])
+
+
+def _scores(kept: DataFrame, truth: DataFrame, by: Sequence[str]) -> DataFrame:
+    """All metrics of `_listed_or_rated` predictions, through one row per user."""
+    error = "if(alone IS NULL, NULL, prediction - rating)"
+    users = kept.groupBy(*by, "user_id").agg(
+        F.expr("count_if(alone IS NULL) AS recommended"),
+        F.expr("count_if(alone IS NULL AND rating IS NOT NULL) AS hits"),
+        F.expr("count(alone) AS matched"),
+        F.expr(f"sum(pow({error}, 2)) AS squared"),
+        F.expr(f"sum(abs({error})) AS absolute"),
+    )
+    errors = [
+        "coalesce(sum(matched), 0) AS scored",
+        "coalesce(sqrt(try_divide(sum(squared), sum(matched))), -1) AS rmse",
+        "coalesce(try_divide(sum(absolute), sum(matched)), -1) AS mae",
+    ]
+    return _hit_ratios(users, truth, by, errors)
+
+
+def _hit_ratios(
+    users: DataFrame, truth: DataFrame, by: Sequence[str], others: Sequence[str] = ()
+) -> DataFrame:
+    """`precision_recall` from each user's ``recommended`` and ``hits``, after ``others`` totals."""
     user = [*_shared(by, truth), "user_id"]
     relevant = truth.groupBy(*user).agg(F.expr("count(*) AS relevant"))
-    listed = lists.groupBy(*by, "user_id").agg(
-        F.expr("count(*) AS recommended"), F.expr("count(rating) AS hits")
-    )
-    counts = [F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in ("recommended", "relevant", "hits")]
-    totals = listed.join(relevant, user).groupBy(*by).agg(F.expr("count(*) AS n_users"), *counts)
+    counts = [f"coalesce(sum({c}), 0) AS {c}" for c in ("recommended", "relevant", "hits")]
+    sums = map(F.expr, [*others, "count(*) AS n_users", *counts])
+    totals = users.join(relevant, user).groupBy(*by).agg(*sums)
     return totals.selectExpr(
         "*", "try_divide(hits, recommended) AS precision", "try_divide(hits, relevant) AS recall"
     )

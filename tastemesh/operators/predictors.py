@@ -28,9 +28,26 @@ from pyspark.sql import functions as F
 from tastemesh.functions.columns import rounded
 from tastemesh.operators.deviations import rating_polarity, similarity_deviations
 from tastemesh.operators.joins import lookup_join
-from tastemesh.operators.products import expanding_join, sum_matches
+from tastemesh.operators.products import JoinSize, expanding_join, sum_matches
 from tastemesh.runtime.limits import Limits
-from tastemesh.runtime.scratch import materialize, stored
+from tastemesh.runtime.scratch import Keep, checkpointed, materialize, stored
+
+
+class Hops(NamedTuple):
+    """A fitted predictor: the two halves of all paths, which meet ``on`` the given columns.
+
+    A hop from a user or an item to itself is marked ``own``. Such hops lead users to exactly the
+    items that they rated, so the final aggregation can leave those out without another join.
+    """
+
+    first: DataFrame
+    last: DataFrame
+    on: list[str]
+
+    def part(self, column: str, value: int) -> "Hops":
+        """The hops of one data set. Where they are stored by that column, no others are read."""
+        sides = (side.where(f"{column} = {value}").drop(column) for side in (self.first, self.last))
+        return Hops(*sides, [name for name in self.on if name != column])
 
 
 def predict_weighted(
@@ -50,17 +67,45 @@ def predict_weighted(
         targets: If given, predict only these distinct ``user_id, item_id`` pairs. The work then
             grows with the targets and not with everything that could be predicted.
     """
-    scope = [*by, *match]
-    ratings = materialize(ratings).selectExpr(*scope, "user_id", "item_id", "double(rating) rating")
-    asking = ratings
+    ratings = asking = materialize(ratings)
     if users is not None:
         asking = materialize(lookup_join(ratings, users, [*by, "user_id"], "left_semi"))
+    return predict_from_hops(weighted_hops(ratings, [*by, *match], asking), asking, by, targets)
 
-    through_rater, through_item = _choose_ways(ratings, scope)
-    hops = _rater_hops(ratings, asking, through_rater, scope)
-    if through_item is not None:
-        hops = _both_ways(hops, _item_hops(ratings, asking, through_item, scope))
-    return _predictions(_evidence(hops, asking, by, targets), by)
+
+def weighted_hops(
+    ratings: DataFrame,
+    scope: Sequence[str] = (),
+    asking: DataFrame | None = None,
+    keep: Keep = checkpointed,
+) -> Hops:
+    """Fit weighted Slope One to stored ratings.
+
+    Args:
+        ratings: The training ratings.
+        scope: Columns on which all three ratings of a path must agree.
+        asking: The ratings of the users to predict for. By default, everybody's.
+        keep: Stores the ``rater_links`` and, if any item is popular, ``ways`` and ``item_links``.
+    """
+    scope, columns = list(scope), [*scope, "user_id", "item_id", "double(rating) AS rating"]
+    asking = (ratings if asking is None else asking).selectExpr(*columns)
+    ratings = ratings.selectExpr(*columns)
+    through_rater, through_item = _choose_ways(ratings, scope, keep)
+    hops = _rater_hops(ratings, asking, through_rater, scope, keep)
+    if through_item is None:
+        return hops
+    return _both_ways(hops, _item_hops(ratings, asking, through_item, scope, keep))
+
+
+def predict_from_hops(
+    hops: Hops,
+    ratings: DataFrame,
+    by: Sequence[str] = (),
+    targets: DataFrame | None = None,
+    size: JoinSize | None = None,
+) -> DataFrame:
+    """Predict for the users of some ``ratings``. A known ``size`` saves measuring the join."""
+    return _predictions(_evidence(hops, ratings, by, targets, size=size), by)
 
 
 def predict_bipolar(
@@ -78,7 +123,7 @@ def predict_similarity(
 ) -> DataFrame:
     """Slope One weighted by item similarity, over the pairs more similar than ``threshold``."""
     ratings = materialize(ratings)
-    model = similarity_deviations(ratings, by, threshold, store=True)
+    model = similarity_deviations(ratings, by, threshold, checkpointed)
     return predict_from_model(ratings, model, "sim", by, targets)
 
 
@@ -130,6 +175,18 @@ def model_evidence(
     if apart and targets is None:
         raise ValueError("Evidence can only be kept apart for given targets.")
     ratings = materialize(ratings)
+    return _evidence(model_hops(ratings, model, weight, by, apart), ratings, by, targets, apart)
+
+
+def model_hops(
+    ratings: DataFrame,
+    model: DataFrame,
+    weight: str,
+    by: Sequence[str] = (),
+    apart: Sequence[str] = (),
+    keep: Keep = checkpointed,
+) -> Hops:
+    """Hops from users to the items of their stored ratings, and on along a model's pairs."""
     first = ratings.selectExpr(
         *by, "user_id", "item_id AS via", "1 AS weight", "rating AS total", "false AS own"
     )
@@ -142,65 +199,62 @@ def model_evidence(
         f"{weight} * dev AS total",
         "false AS own",
     )
-    items = materialize(ratings.select(*by, "item_id").distinct())
+    items = keep("items", ratings.select(*by, "item_id").distinct)
     to_itself = items.selectExpr("*", "item_id AS via", "0 AS weight", "0D AS total", "true AS own")
-    last = links.unionByName(to_itself, allowMissingColumns=True)
-    return _evidence(_Hops(first, last, [*by, "via"]), ratings, by, targets, apart)
-
-
-class _Hops(NamedTuple):
-    """The two halves of all paths, which meet ``on`` the given columns.
-
-    A hop from a user or an item to itself is marked ``own``. Such hops lead users to exactly the
-    items that they rated, so the final aggregation can leave those out without another join.
-    """
-
-    first: DataFrame
-    last: DataFrame
-    on: list[str]
+    return Hops(first, links.unionByName(to_itself, allowMissingColumns=True), [*by, "via"])
 
 
-def _choose_ways(ratings: DataFrame, scope: list[str]) -> tuple[DataFrame, DataFrame | None]:
+def _choose_ways(
+    ratings: DataFrame, scope: list[str], keep: Keep
+) -> tuple[DataFrame, DataFrame | None]:
     """The ratings whose paths go through the rater, and those, if any, that go through the item."""
     fan_out = Limits.of(ratings.sparkSession).fan_out
     raters = ratings.groupBy(*scope, "item_id").agg(F.expr("count(*) AS raters"))
     popular = raters.where(f"raters > {fan_out}")
     if popular.isEmpty():
         return ratings, None
-    histories = ratings.groupBy(*scope, "user_id").agg(F.expr("count(*) AS history"))
-    sized = lookup_join(ratings, popular, [*scope, "item_id"], "left")
-    sized = lookup_join(sized, histories.where(f"history > {fan_out}"), [*scope, "user_id"], "left")
-    chosen = materialize(
-        sized.selectExpr(*ratings.columns, "coalesce(raters, 0) > coalesce(history, 0) AS by_item")
-    )
+
+    def ways() -> DataFrame:
+        histories = ratings.groupBy(*scope, "user_id").agg(F.expr("count(*) AS history"))
+        long = histories.where(f"history > {fan_out}")
+        sized = lookup_join(ratings, popular, [*scope, "item_id"], "left")
+        sized = lookup_join(sized, long, [*scope, "user_id"], "left")
+        by_item = "coalesce(raters, 0) > coalesce(history, 0) AS by_item"
+        return sized.selectExpr(*ratings.columns, by_item)
+
+    chosen = keep("ways", ways)
     return chosen.where("NOT by_item"), chosen.where("by_item")
 
 
 def _rater_hops(
-    ratings: DataFrame, asking: DataFrame, middle: DataFrame, scope: list[str]
-) -> _Hops:
+    ratings: DataFrame, asking: DataFrame, middle: DataFrame, scope: list[str], keep: Keep
+) -> Hops:
     """Hops from a user to another rater of the same items, and on to that rater's items."""
     raters = middle.selectExpr(*scope, "item_id", "user_id AS via", "rating AS their_rating")
     sums = ["count(*) AS weight", "sum(rating - their_rating) AS total", "user_id = via AS own"]
-    links = sum_matches(asking, raters, [*scope, "item_id"], [*scope, "user_id"], ["via"], sums)
+    user, item = [*scope, "user_id"], [*scope, "item_id"]
+    links = keep("rater_links", lambda: sum_matches(asking, raters, item, user, ["via"], sums))
     last = ratings.selectExpr(
         *scope, "user_id AS via", "item_id", "1L AS weight", "rating AS total", "false AS own"
     )
-    return _Hops(materialize(links), last, [*scope, "via"])
+    return Hops(links, last, [*scope, "via"])
 
 
-def _item_hops(ratings: DataFrame, asking: DataFrame, middle: DataFrame, scope: list[str]) -> _Hops:
+def _item_hops(
+    ratings: DataFrame, asking: DataFrame, middle: DataFrame, scope: list[str], keep: Keep
+) -> Hops:
     """Hops from a user to a popular item, and on to the items that are rated along with it."""
     popular = middle.selectExpr(*scope, "user_id", "item_id AS via", "rating AS via_rating")
     sums = ["count(*) AS weight", "sum(rating - via_rating) AS total", "item_id = via AS own"]
-    links = sum_matches(ratings, popular, [*scope, "user_id"], [*scope, "item_id"], ["via"], sums)
+    user, item = [*scope, "user_id"], [*scope, "item_id"]
+    links = keep("item_links", lambda: sum_matches(ratings, popular, user, item, ["via"], sums))
     first = asking.selectExpr(
         *scope, "user_id", "item_id AS via", "1L AS weight", "rating AS total", "false AS own"
     )
-    return _Hops(first, materialize(links), [*scope, "via"])
+    return Hops(first, links, [*scope, "via"])
 
 
-def _both_ways(by_rater: _Hops, by_item: _Hops) -> _Hops:
+def _both_ways(by_rater: Hops, by_item: Hops) -> Hops:
     """One pair of hop tables, in which a flag tells users from items."""
     same_type = by_rater.first.schema["via"].dataType == by_item.first.schema["via"].dataType
     via = F.expr("via" if same_type else "string(via)")
@@ -209,7 +263,7 @@ def _both_ways(by_rater: _Hops, by_item: _Hops) -> _Hops:
         flagged = raters.withColumns({"via": via, "via_item": F.lit(False)})
         return flagged.unionByName(items.withColumns({"via": via, "via_item": F.lit(True)}))
 
-    return _Hops(
+    return Hops(
         merge(by_rater.first, by_item.first),
         merge(by_rater.last, by_item.last),
         [*by_rater.on, "via_item"],
@@ -217,11 +271,12 @@ def _both_ways(by_rater: _Hops, by_item: _Hops) -> _Hops:
 
 
 def _evidence(
-    hops: _Hops,
+    hops: Hops,
     ratings: DataFrame,
     by: Sequence[str],
     targets: DataFrame | None,
     apart: Sequence[str] = (),
+    size: JoinSize | None = None,
 ) -> DataFrame:
     last = hops.last.withColumnsRenamed({c: f"last_{c}" for c in ("weight", "total", "own")})
     sums = [
@@ -231,14 +286,16 @@ def _evidence(
     ]
     if targets is None:
         user, rated = [*by, "user_id"], ratings.select(*by, "user_id", "item_id")
-        summed = sum_matches(hops.first, last, hops.on, user, ["item_id"], sums, unwanted=rated)
+        summed = sum_matches(
+            hops.first, last, hops.on, user, ["item_id"], sums, unwanted=rated, size=size
+        )
     else:
         paths = _paths_to_targets(hops._replace(last=last), targets, by)
         summed = paths.groupBy(*by, "user_id", "item_id", *apart).agg(*map(F.expr, sums))
     return summed.where("NOT rated").drop("rated")
 
 
-def _paths_to_targets(hops: _Hops, targets: DataFrame, by: Sequence[str]) -> DataFrame:
+def _paths_to_targets(hops: Hops, targets: DataFrame, by: Sequence[str]) -> DataFrame:
     """Follow each target back from its item or, if many hops end there, on from its user."""
     user, item, pair = [*by, "user_id"], [*by, "item_id"], [*by, "user_id", "item_id"]
     first, last = stored(hops.first), stored(hops.last)

@@ -6,8 +6,10 @@ and add the matches up in the task that produces them. Inputs are read more than
 be stored tables.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,30 @@ _KERNEL_ROW_COST = 50
 _KERNEL_PAIRS_PER_ROW = 50
 _KERNEL_TILE_FACTOR = 8
 
+_JOIN_TOTALS = [
+    "sum(_left + _right)",
+    "max(greatest(_left, _right))",
+    "sum(_bytes)",
+    "sum(double(_left) * _right)",
+]
+
+
+class JoinSize(NamedTuple):
+    """The totals that choose a join's plan and its number of tasks."""
+
+    input_rows: int = 0
+    largest_side: int = 0
+    right_bytes: int = 0
+    matches: float = 0
+
+
+def measure_joins(
+    left: DataFrame, right: DataFrame, on: Sequence[str], each: str
+) -> Mapping[object, JoinSize]:
+    """In one job, the size of the join for ``each`` value of one of its columns."""
+    totals = _key_sizes(left, right, on).groupBy(each).agg(*map(F.expr, _JOIN_TOTALS))
+    return defaultdict(JoinSize, {value: JoinSize(*size) for value, *size in totals.collect()})
+
 
 def sum_matches(
     left: DataFrame,
@@ -37,6 +63,7 @@ def sum_matches(
     sums: Sequence[str],
     where: str = "true",
     unwanted: DataFrame | None = None,
+    size: JoinSize | None = None,
 ) -> DataFrame:
     """Join two tables and aggregate the matches by ``left_keys`` and ``right_keys``.
 
@@ -54,12 +81,13 @@ def sum_matches(
         where: The condition that a match must meet, as SQL.
         unwanted: Groups that the caller will discard. Those of the heavy keys are dropped before
             their partial sums are shuffled, if they fit a broadcast.
+        size: The join's size, if `measure_joins` has found it already.
     """
 
     def total(matches: DataFrame) -> DataFrame:
         return matches.where(where).groupBy(*left_keys, *right_keys).agg(*map(F.expr, sums))
 
-    join = _MeasuredJoin.of(left, right, on)
+    join = _MeasuredJoin.of(left, right, on, size)
     if join.can_broadcast:
         return total(join.broadcast(left, left_keys))
     heavy_keys = join.heavy_keys(left, left_keys)
@@ -106,6 +134,15 @@ def tile_for_kernel(
     return join.tiles(left, side, tasks_for(left.sparkSession, work))
 
 
+def _key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    return (
+        left.selectExpr(*on, "1L AS _left", "0L AS _right", "0L AS _bytes")
+        .union(right.selectExpr(*on, "0L", "1L", row_bytes(right)))
+        .groupBy(*on)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("_left", "_right", "_bytes")))
+    )
+
+
 @dataclass(frozen=True)
 class _MeasuredJoin:
     """A join with its per-key row counts. Its plans take the measured left side or part of it."""
@@ -120,20 +157,12 @@ class _MeasuredJoin:
     matches: float
 
     @classmethod
-    def of(cls, left: DataFrame, right: DataFrame, on: Sequence[str]) -> "_MeasuredJoin":
-        sizes = (
-            left.selectExpr(*on, "1L AS _left", "0L AS _right", "0L AS _bytes")
-            .union(right.selectExpr(*on, "0L", "1L", row_bytes(right)))
-            .groupBy(*on)
-            .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("_left", "_right", "_bytes")))
-        )
-        totals = sizes.selectExpr(
-            "sum(_left + _right)",
-            "max(greatest(_left, _right))",
-            "sum(_bytes)",
-            "sum(double(_left) * _right)",
-        ).first()
-        join = cls(right, list(on), Limits.of(left.sparkSession), sizes, *(t or 0 for t in totals))
+    def of(
+        cls, left: DataFrame, right: DataFrame, on: Sequence[str], size: JoinSize | None = None
+    ) -> "_MeasuredJoin":
+        sizes = _key_sizes(left, right, on)
+        size = size or JoinSize(*(total or 0 for total in sizes.selectExpr(*_JOIN_TOTALS).first()))
+        join = cls(right, list(on), Limits.of(left.sparkSession), sizes, *size)
         # Only the plans without a broadcast go on to use the per-key counts.
         return join if join.can_broadcast else replace(join, sizes=materialize(sizes))
 

@@ -23,7 +23,7 @@ from tastemesh.plans.embedding import Embedding, vectors_from_walks, walk_user_g
 from tastemesh.plans.experiments import BY_COHORT, cohort_ratings
 from tastemesh.runtime.parallel import in_parallel
 from tastemesh.runtime.runs import RunFolder
-from tastemesh.runtime.scratch import materialize, stored
+from tastemesh.runtime.scratch import checkpointed, materialize, stored
 
 ACTIVITY_THRESHOLDS = (0, 1, 2, 5, 10, 20, 50)
 SIMILARITY_PERCENTS = (0, 20, 40, 60, 80)
@@ -71,7 +71,7 @@ def similarity_threshold_sweep(
     passes, and a threshold then adds up the evidence of the labels at or above it.
     """
     passed = " ".join(f"WHEN sim > {p} / 100 THEN {p}" for p in sorted(percents, reverse=True))
-    model = similarity_deviations(split.train, threshold=min(percents) / 100, store=True)
+    model = similarity_deviations(split.train, threshold=min(percents) / 100, keep=checkpointed)
     model = stored(model.withColumn("band", F.expr(f"CASE {passed} END")))
 
     def by_threshold(banded: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastemesh.runtime import files
 from tastemesh.runtime.scratch import stored
 
 logger = logging.getLogger(__name__)
 
-_MANIFEST = "_run.json"
+_MANIFEST, _SCHEMA = "_run.json", "_schema.json"
 _GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
@@ -78,6 +79,20 @@ class RunFolder:
             reader = reader.schema(frame.schema)
         return stored(reader.parquet(self.path(name)))
 
+    def table_by(self, column: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """`table` with a subfolder for each value of a column, so that a filter on it skips files.
+
+        The schema is stored too, because such a table has no file at all if it has no rows.
+        """
+        if not self.has(name):
+            frame = build()
+            with files.publishing(self.spark, self.path(name)) as staging:
+                frame.hint("rebalance", column).write.parquet(staging, partitionBy=column)
+                files.write_bytes(self.spark, f"{staging}/{_SCHEMA}", frame.schema.json().encode())
+            logger.info("stored %s", self.path(name))
+        schema = json.loads(files.read_bytes(self.spark, self.path(f"{name}/{_SCHEMA}")))
+        return stored(self.spark.read.schema(StructType.fromJson(schema)).parquet(self.path(name)))
+
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Store rejected rows, which have a ``reason``, and log how many there are of each."""
         kept = self.table(name, lambda: rows)

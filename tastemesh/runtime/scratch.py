@@ -16,6 +16,9 @@ from tastemesh.runtime.limits import Limits, Size, row_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Stores a named table, building it only if need be. `RunFolder.table` is one, for good.
+Keep = Callable[[str, Callable[[], DataFrame]], DataFrame]
+
 _SIZE_METRIC = "size"
 # Spark writes a size with an exponent only from 2,048 EiB on.
 _IMPOSSIBLE_ESTIMATE = re.compile(r"sizeInBytes=[\d.]+E\+")
@@ -54,6 +57,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _with_bounded_estimate(_checkpoint(_observed(frame)))
 
 
+def checkpointed(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The `Keep` for tables that need not outlive their session. It has no use for the name."""
+    return materialize(build())
+
+
 @contextmanager
 def pinned(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors during a block, in the partitions and the order that it has.

@@ -2,12 +2,16 @@
 
 import inspect
 import random
+import re
+import uuid
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
 from tastemesh import cli
-from tastemesh.runtime.runs import RunMismatchError
+from tastemesh.plans import experiments
+from tastemesh.runtime.runs import RunFolder, RunMismatchError
 from tests.helpers import TIMED, assert_rows, rows, table
 
 
@@ -80,24 +84,79 @@ def experiment(spark, tmp_path, variant, output):
         (source / f"30-{cohort}").mkdir(parents=True)
         lines = (layout.format(*row) for row in two_communities(cohort))
         (source / f"30-{cohort}" / "part").write_text("".join(lines))
+    if variant == "bipolar":
+        source /= "30-0"
     if variant == "clustered":
         options += ["--walk-length", 10, "--vector-size", 8, "--passes", 1]
     return command(spark, f"experiment-{variant}", source, tmp_path / output, *options)
 
 
+@pytest.fixture
+def trial_plans(spark, monkeypatch):
+    """Each trial's cohort, its physical plan, and the jobs that it took to choose that plan."""
+    found, store, context = [], RunFolder.table, spark.sparkContext
+
+    def watched(run, name, build):
+        def planned():
+            group = uuid.uuid4().hex
+            context.setJobGroup(group, name)
+            frame = build()
+            jobs = context.statusTracker().getJobIdsForGroup(group)
+            found.append((name[-1], frame._jdf.queryExecution().executedPlan().toString(), jobs))
+            return frame
+
+        return store(run, name, planned if name.startswith("trial-") else build)
+
+    monkeypatch.setattr(RunFolder, "table", watched)
+    return found
+
+
 @pytest.mark.parametrize("variant", ["weighted", "similarity", "bipolar", "clustered"])
-def test_finished_trials_are_neither_lost_nor_counted_twice(spark, tmp_path, publications, variant):
+def test_trials_read_only_their_cohort_and_are_neither_lost_nor_counted_twice(
+    spark, tmp_path, publications, trial_plans, variant
+):
     with publications.stopping_before("trial-1"):
         experiment(spark, tmp_path, variant, "stopped")
     assert (tmp_path / "stopped" / "trial-0").exists()
+    finished = len(publications.paths)
     resumed = experiment(spark, tmp_path, variant, "stopped")
     assert [path[-1] for path in publications.paths if "trial-" in path] == ["0", "1"]
-    if variant != "bipolar":
-        counts = [("0", 210, 150, 60, 0), ("1", 210, 150, 60, 0), ("mean", None, None, None, None)]
-        columns = ["trial", "all_rows", "train_rows", "test_rows", "overlap_rows"]
-        assert_rows(rows(resumed, *columns), counts)
-    if variant in ("weighted", "bipolar"):
-        assert_rows(rows(resumed), rows(experiment(spark, tmp_path, variant, "unbroken")))
+    added = [path.rpartition("/")[2] for path in publications.paths[finished:]]
+    assert added == ["trial-1", "report", "mean"]
+    counts = [("0", 210, 150, 60, 0), ("1", 210, 150, 60, 0), ("mean", None, None, None, None)]
+    columns = ["trial", "all_rows", "train_rows", "test_rows", "overlap_rows"]
+    assert_rows(rows(resumed, *columns), counts)
+    assert_rows(rows(resumed), rows(experiment(spark, tmp_path, variant, "unbroken")))
+    for cohort, plan, jobs in trial_plans:
+        filters = re.findall(r"PartitionFilters: \[(.*?)\]", plan)
+        assert filters and all(each.endswith(f" = {cohort})") for each in filters)
+        assert "ExistingRDD" not in plan and not jobs
+    assert len(trial_plans) == 5
+
+
+@pytest.mark.parametrize("variant", ["weighted", "similarity"])
+def test_trials_score_alike_with_the_large_plans(spark, tight, tmp_path, variant):
+    expected = rows(experiment(spark, tmp_path, variant, "small"))
+    assert_rows(rows(experiment(tight, tmp_path, variant, "large")), expected)
+
+
+def test_a_folder_without_a_good_line_has_no_trials(spark, tmp_path):
+    (tmp_path / "source" / "30-0").mkdir(parents=True)
+    # The line is cut short on purpose.
+    (tmp_path / "source" / "30-0" / "part").write_text("(1,(2,")
+    report = experiment(spark, tmp_path, "similarity", "out")
+    assert rows(report, "trial", "mae") == [("mean", None)]
+
+
+def test_a_user_is_prepared_once_for_all_samples_unless_ratings_decay(spark, tmp_path, monkeypatch):
+    preprocess = Mock(wraps=experiments.preprocess)
+    monkeypatch.setattr(experiments, "preprocess", preprocess)
+    shared = experiment(spark, tmp_path, "bipolar", "shared")
+    # All ratings are equally old, so their decay changes nothing.
+    paths = [tmp_path / "source" / "30-0", tmp_path / "apart"]
+    apart = command(spark, "experiment-bipolar", *paths, "--trials", 2, "--decay-scale-ms", 1000)
+    assert [call.args[0].count() for call in preprocess.call_args_list] == [210, 420]
+    assert_rows(rows(shared), rows(apart))
 
 
 def test_a_model_is_trained_saved_loaded_and_searched(spark, tmp_path):
