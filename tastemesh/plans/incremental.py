@@ -1,6 +1,6 @@
 """Stored tables that are kept current batch by batch, without rereading earlier input.
 
-Every step reads its tables as they were before the batch and stores only the rows that change,
+Every step reads its tables as they were before the batch and replaces only the rows that change,
 so a batch that is applied twice, or stopped half way and tried again, has its effect once.
 """
 
@@ -17,7 +17,7 @@ from tastemesh.operators.ratings import RATING_COLUMNS, current_ratings
 from tastemesh.runtime import files
 from tastemesh.runtime.runs import RunFolder, checksum
 from tastemesh.runtime.scratch import materialize, stored
-from tastemesh.sources.keyed import KeyedTable
+from tastemesh.sources.upserts import UpsertedTable
 
 _PAIR = ["user_id", "item_id"]
 _REVISIONS = 100_000
@@ -34,7 +34,7 @@ class RatingStore:
     ``previous`` is the value that the last write replaced.
     """
 
-    def __init__(self, table: KeyedTable, precedence: Sequence[str], reduce: Callable) -> None:
+    def __init__(self, table: UpsertedTable, precedence: Sequence[str], reduce: Callable) -> None:
         self.table, self._precedence, self._reduce = table, precedence, reduce
 
     @classmethod
@@ -90,7 +90,7 @@ class RatingStore:
 class SumStore:
     """Running sums per key, to which each batch adds its differences."""
 
-    def __init__(self, table: KeyedTable) -> None:
+    def __init__(self, table: UpsertedTable) -> None:
         self.table = table
 
     def add(self, batch: int, differences: Callable[[], DataFrame]) -> None:
@@ -110,7 +110,7 @@ class DeviationStore(SumStore):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "item_id_a bigint, item_id_b bigint, support bigint, difference double"
-        super().__init__(KeyedTable(spark, folder, ["item_id_a", "item_id_b"], schema))
+        super().__init__(UpsertedTable(spark, folder, ["item_id_a", "item_id_b"], schema))
 
     def apply(self, batch: int, ratings: RatingStore) -> None:
         """Update the pairs that the ratings changed by a batch take part in."""
@@ -137,7 +137,7 @@ class ItemMeanStore(SumStore):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "item_id bigint, n_raters bigint, total double"
-        super().__init__(KeyedTable(spark, folder, ["item_id"], schema))
+        super().__init__(UpsertedTable(spark, folder, ["item_id"], schema))
 
     def apply(self, batch: int, changed: DataFrame) -> None:
         """Replace each ``changed`` rating's earlier share in its item's mean."""
@@ -157,7 +157,7 @@ class ListStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "user_id bigint, items array<struct<rank int, item_id bigint, prediction double>>"
-        self.table = KeyedTable(spark, folder, ["user_id"], schema)
+        self.table = UpsertedTable(spark, folder, ["user_id"], schema)
 
     def replace(self, batch: int, lists: DataFrame, users: DataFrame | None = None) -> None:
         """Store the lists that differ. Any of ``users`` (default all) without one loses theirs."""
@@ -180,7 +180,7 @@ class CenterStore:
 
     def __init__(self, starts: DataFrame, folder: str) -> None:
         schema = "cluster_id bigint, center array<double>, n_members bigint"
-        self.table = KeyedTable(starts.sparkSession, folder, ["cluster_id"], schema)
+        self.table = UpsertedTable(starts.sparkSession, folder, ["cluster_id"], schema)
         self._starts = starts.selectExpr("cluster_id", "center", "0L AS n_members")
 
     def apply(self, batch: int, vectors: DataFrame) -> None:
@@ -277,7 +277,7 @@ def _monthly_batches(
         yield batch, arrived, month
 
 
-def _rating_table(spark: SparkSession, folder: str, rating_type: str) -> KeyedTable:
+def _rating_table(spark: SparkSession, folder: str, rating_type: str) -> UpsertedTable:
     schema = f"""user_id bigint, item_id bigint, rating {rating_type}, ts_ms bigint,
                  n_writes int, period bigint, previous {rating_type}"""
-    return KeyedTable(spark, folder, _PAIR, schema)
+    return UpsertedTable(spark, folder, _PAIR, schema)

@@ -26,7 +26,6 @@ class Limits:
         tile_rows: Most rows of one key, per side, that meet in one tile of a many-to-many join.
         task_rows: Rows that one task of a row-multiplying stage should produce.
         fan_out: Most raters that an item may have for Slope One to link them directly.
-        table_buckets: The buckets of a new upserted table. Aim at a gigabyte or less in each.
     """
 
     broadcast_bytes: int = 64 * 2**20
@@ -34,7 +33,6 @@ class Limits:
     tile_rows: int = 1024
     task_rows: int = 1_000_000
     fan_out: int = 256
-    table_buckets: int = 8
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Limits":

@@ -5,22 +5,24 @@ from pyspark.sql import DataFrame
 from tastemesh.operators.kmeans import assign_nearest
 from tastemesh.operators.vectors import USER_VECTOR_SIZE, usable_vectors
 from tastemesh.plans.incremental import CenterStore
-from tastemesh.sources.keyed import KeyedTable
+from tastemesh.runtime import files
+from tastemesh.runtime.runs import RunFolder
 from tastemesh.streaming.inbox import Inbox
 
 
 def assign_clusters(
     inbox: Inbox, centers: DataFrame, output: str, size: int = USER_VECTOR_SIZE
 ) -> DataFrame:
-    """Append each arriving user's nearest fixed center to ``labels``."""
-    schema = "user_id bigint, cluster_id bigint, distance double"
-    labels = KeyedTable(inbox.spark, f"{output}/labels", ["user_id"], schema)
+    """Append each arriving user's nearest fixed center to ``labels``, in a folder per batch."""
+    labels = RunFolder(inbox.spark, f"{output}/labels")
 
     def apply(vectors: DataFrame, batch: int) -> None:
-        labels.upsert(batch, lambda: assign_nearest(vectors, centers))
+        labels.table(f"batch={batch}", lambda: assign_nearest(vectors, centers))
 
     inbox.run(usable_vectors(inbox.table("user_vectors"), size), output, apply)
-    return labels.read()
+    reader = inbox.spark.read.schema("user_id bigint, cluster_id bigint, distance double")
+    written = [labels.root] if files.exists(inbox.spark, labels.root) else []
+    return reader.parquet(*written).drop("batch")
 
 
 def kmeans(

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tastemesh.sources.keyed import KeyedTable
 from tastemesh.sources.lines import name_lines
 from tastemesh.sources.tables import SCHEMAS
+from tastemesh.sources.upserts import UpsertedTable
 
 BatchJob = Callable[[DataFrame, int], None]
 
@@ -53,7 +53,7 @@ class Inbox:
         """
         self._start(stream, output, apply, partitions=None).awaitTermination()
 
-    def keep_aggregates(self, aggregates: DataFrame, output: str, table: KeyedTable) -> None:
+    def keep_aggregates(self, aggregates: DataFrame, output: str, table: UpsertedTable) -> None:
         """Run a streaming aggregation, and upsert the rows that each batch updates into a table."""
 
         def apply(updated: DataFrame, batch: int) -> None:

@@ -21,8 +21,8 @@ from tastemesh.plans.preparation import REJECTED_LINES
 from tastemesh.runtime.limits import tasks_for
 from tastemesh.runtime.runs import RunFolder
 from tastemesh.runtime.scratch import measure, pinned
-from tastemesh.sources.keyed import KeyedTable
 from tastemesh.sources.lines import EVENT_LOG
+from tastemesh.sources.upserts import UpsertedTable
 from tastemesh.streaming.inbox import Inbox
 
 
@@ -46,7 +46,7 @@ def clean_event_log(inbox: Inbox, output: str, threshold: int = ACTIVITY_THRESHO
 def daily_item_scores(inbox: Inbox, output: str) -> DataFrame:
     """Keep ``n_events`` and ``score_sum`` per ``event_day`` and item. An event id counts once."""
     schema = "event_day date, item_id bigint, n_events bigint, score_sum bigint"
-    table = KeyedTable(inbox.spark, f"{output}/totals", ["event_day", "item_id"], schema)
+    table = UpsertedTable(inbox.spark, f"{output}/totals", ["event_day", "item_id"], schema)
     events = score_events(inbox.table("shop_events"))
     dated = events.select("event_id", "item_id", "score", utc_day("ts_ms").alias("event_day"))
     totals = (
@@ -77,7 +77,7 @@ def prediction_error(inbox: Inbox, scores: DataFrame, output: str) -> DataFrame:
     out by their key once, so a batch shuffles only its own rows.
     """
     schema = "trial int, rating_day date, scored bigint, rmse double, mae double"
-    table = KeyedTable(inbox.spark, f"{output}/errors", ["trial", "rating_day"], schema)
+    table = UpsertedTable(inbox.spark, f"{output}/errors", ["trial", "rating_day"], schema)
     pair = ["user_id", "item_id"]
     # A join doesn't adopt a single partition as its layout, and would shuffle it every time.
     tasks = max(2, tasks_for(inbox.spark, measure(scores).rows))

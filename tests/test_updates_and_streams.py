@@ -3,6 +3,7 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
 import pytest
 
 from tastemesh.functions.columns import DAY_MS
@@ -10,8 +11,8 @@ from tastemesh.operators.canopy import Radii
 from tastemesh.operators.skipgram import SkipGram
 from tastemesh.plans import incremental
 from tastemesh.plans.embedding import Embedding
-from tastemesh.sources.keyed import KeyedTable
 from tastemesh.sources.tables import SCHEMAS
+from tastemesh.sources.upserts import UpsertedTable
 from tastemesh.streaming import clusters, ratings, recommendations
 from tastemesh.streaming.inbox import Inbox
 from tests import brute_force
@@ -41,37 +42,29 @@ def expected_lists(histories, n):
     return [(user, rank, *entry) for user in lists for rank, entry in enumerate(lists[user], 1)]
 
 
-def test_a_keyed_table_keeps_the_latest_rows_and_its_history(spark, output):
+def test_an_upserted_table_keeps_the_latest_rows_and_its_history(spark, output):
     schema = "key bigint, value string"
-    stored = KeyedTable(spark, output, ["key"], schema, batches_per_snapshot=2)
+    stored = UpsertedTable(spark, output, ["key"], schema)
     for batch, given in {1: [(1, "a"), (2, "b")], 2: [(2, None)], 5: [(1, "c"), (3, "d")]}.items():
         stored.upsert(batch, lambda given=given: table(spark, schema, given))
     assert_rows(rows(stored.read()), [(1, "c"), (2, None), (3, "d")])
     assert_rows(rows(stored.read(before=2)), [(1, "a"), (2, "b")])
     assert rows(stored.read(before=5, matching=table(spark, "key bigint", [(1,)]))) == [(1, "a")]
     assert rows(stored.upsert(2, pytest.fail)) == [(2, None)]
-    assert not any("changes-00000001" in file for file in stored.read().inputFiles())
+    assert all("batch-00000005" in file for file in stored.read().inputFiles())
     with pytest.raises(ValueError, match="Batch 3"):
         stored.upsert(3, pytest.fail)
 
 
-def test_lookups_and_compaction_open_only_the_buckets_of_their_keys(spark, tmp_path):
-    schema = "key bigint, value bigint"
-    stored = KeyedTable(spark, str(tmp_path), ["key"], schema, batches_per_snapshot=2)
-    for batch, keys in enumerate([range(100), range(50), [7]]):
-        given = table(spark, schema, [(key, batch) for key in keys])
+def test_the_newest_folder_is_the_whole_table_for_any_reader(either, output):
+    stored = UpsertedTable(either, output, ["key"], "key bigint, value bigint")
+    assert rows(stored.read()) == []
+    for batch, keys in enumerate([[], range(100), range(50), [], [7]]):
+        given = table(either, "key int, value int", [(key, batch) for key in keys])
         stored.upsert(batch, lambda given=given: given)
-    (own,) = (path.name for path in tmp_path.glob("changes-*2/bucket=*"))
-    others = {p: p.read_bytes() for p in tmp_path.glob("*/*/*.parquet") if p.parent.name != own}
-    # The other buckets are corrupted on purpose, so that reading any of them would fail.
-    for path, content in others.items():
-        path.write_bytes(bytes(len(content)))
-    stored.upsert(3, lambda: table(spark, schema, [(7, 3)]))
-    assert rows(stored.read(matching=table(spark, "key int", [(7,)]))) == [(7, 3)]
-    assert [path.name for path in tmp_path.glob("snapshot-*3/bucket=*")] == [own]
-    for path, content in others.items():
-        path.write_bytes(content)
-    assert dict(rows(stored.read())) == {key: int(key < 50) for key in range(100)} | {7: 3}
+    found = duckdb.sql(f"SELECT key, value, upserted FROM '{output}/batch-00000004/*/*.parquet'")
+    unchanged = [(key, 1 + (key < 50), "false") for key in range(100) if key != 7]
+    assert_rows(found.fetchall(), [(7, 4, "true"), *unchanged])
 
 
 def test_rows_that_reach_a_merged_month_are_merged_or_refused(spark, output):
@@ -121,14 +114,14 @@ def test_a_model_that_was_stopped_in_mid_month_equals_a_rebuilt_one(either, outp
     ]
     given += [(7, 1, 2.0, 9, MARCH), (7, 2, 5.0, 9, MARCH)]
     history = table(either, SCHEMAS["user_ratings"], given)
-    with publications.stopping_before("model/changes-20240200000"):
+    with publications.stopping_before("model/batch-20240200000"):
         incremental.update_item_deviations(history.where(history.load_date <= FEBRUARY), output)
     current = {}
     for user, item, rating, _, _ in sorted(given, key=lambda row: (row[3], row[2])):
         current.setdefault(user, {})[item] = rating
     expected = [(*pair, *found) for pair, found in brute_force.deviations(current).items()]
     assert_rows(rows(incremental.update_item_deviations(history, output)), expected)
-    assert either.read.parquet(f"{output}/model/changes-20240300000").count() == 1
+    assert either.read.parquet(f"{output}/model/batch-20240300000/upserted=true").count() == 1
 
 
 def test_a_user_who_turns_active_late_has_the_earlier_items(inbox, output, tmp_path):
@@ -187,7 +180,7 @@ def test_re_ratings_are_observations_but_repeats_are_not(spark, inbox, output):
     assert_rows(rows(found, "trial", "scored", "mae"), [(0, 2, 2.0), (1, 2, 1.0)])
 
 
-def test_only_changed_lists_are_written_and_outdated_ones_go(spark, inbox, output):
+def test_only_changed_lists_are_replaced_and_outdated_ones_go(spark, inbox, output):
     histories = {**FIVE_RATERS, 8: {80: 2, 90: 4}, 9: {80: 1}}
     deliver(inbox, "user_ratings", [(*row, 1) for row in flat(histories)])
     recommendations.weighted_recommendations(inbox, output, n=1)
@@ -195,7 +188,8 @@ def test_only_changed_lists_are_written_and_outdated_ones_go(spark, inbox, outpu
     histories[1] = histories[1] | {50: 5, 10: 1}
     found = recommendations.weighted_recommendations(inbox, output, n=1)
     assert_rows(rows(found), expected_lists(histories, 1))
-    assert max(rows(spark.read.parquet(f"{output}/lists/changes-00000001"), "user_id")) == (5,)
+    replaced = spark.read.parquet(f"{output}/lists/batch-00000001/upserted=true")
+    assert max(rows(replaced, "user_id")) == (5,)
 
 
 def test_a_stopped_kmeans_batch_is_applied_once(spark, inbox, output, publications):
