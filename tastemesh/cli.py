@@ -115,6 +115,7 @@ _TRAINING_OPTIONS = {
     "sentence_length": "tokens after which a sequence is cut",
     "passes": "training passes; 0 keeps the starting vectors",
     "shards": "fewest parts that are trained side by side",
+    "block_tokens": "most tokens whose vectors one task holds",
     "seed": "seed of the random draws",
 }
 
@@ -176,7 +177,7 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
         add("--trials", type=int, default=usual.count, help="number of trials")
         add("--decay-scale-ms", default=usual.decay_scale_ms, **_ARGUMENTS["decay_scale_ms"])
     if "settings" in parameters:
-        usual = embedding.Embedding()
+        usual = parameters["settings"].default
         add = parser.add_argument_group("how user vectors are learned").add_argument
         add("--walk-length", type=int, default=usual.walk_length, help="vertices in a walk")
         add("--walks-per-vertex", type=int, help="a fixed number instead of one per neighbour")

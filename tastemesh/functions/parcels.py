@@ -56,8 +56,10 @@ def paged(address: int, kind: int, values: np.ndarray) -> Output:
 
 def addressed(addresses: np.ndarray, records: np.ndarray, most: int | None = None) -> dict:
     """Records as parcels to each one's address, in order, with at ``most`` so many in a parcel."""
+    # Narrow integers are sorted in linear time.
+    addresses = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
     order = np.argsort(addresses, kind="stable")
-    addresses, most = addresses[order], most or _PAGE_BYTES // records.itemsize
+    addresses, most = addresses[order].astype(np.int32), most or _PAGE_BYTES // records.itemsize
     opens = np.diff(addresses, prepend=-1) != 0
     opens[::most] = True
     starts = np.flatnonzero(opens)

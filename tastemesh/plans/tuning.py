@@ -19,7 +19,12 @@ from tastemesh.operators.predictors import model_evidence, predict_clustered, pr
 from tastemesh.operators.ranking import top_n
 from tastemesh.operators.ratings import Halves, halves, preprocess
 from tastemesh.plans.clustering import RADIUS_PERCENTILES, choose_radii, cluster_vectors
-from tastemesh.plans.embedding import Embedding, vectors_from_walks, walk_user_graph
+from tastemesh.plans.embedding import (
+    COHORT_EMBEDDING,
+    Embedding,
+    vectors_from_walks,
+    walk_user_graph,
+)
 from tastemesh.plans.experiments import BY_COHORT, cohort_ratings
 from tastemesh.runtime.parallel import in_parallel
 from tastemesh.runtime.runs import RunFolder
@@ -142,7 +147,7 @@ def embedding_settings_sweep(
     walk_lengths: Sequence[int] = WALK_LENGTHS,
     vector_sizes: Sequence[int] = VECTOR_SIZES,
     percentiles: Sequence[Radii] = RADIUS_PERCENTILE_PAIRS,
-    base: Embedding = Embedding(),
+    base: Embedding = COHORT_EMBEDDING,
 ) -> DataFrame:
     """The main method's mean errors over a folder of cohorts, for each combination of settings.
 

@@ -12,7 +12,12 @@ from tastemesh.runtime.scratch import shared_folder
 T = TypeVar("T")
 R = TypeVar("R")
 
-_MOST_AT_ONCE = 5
+_MOST_AT_ONCE = 12
+
+
+def all_at_once(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """The results of some calls that don't depend on each other."""
+    return in_parallel(spark, lambda job: job(), jobs)
 
 
 def in_parallel(spark: SparkSession, work: Callable[[T], R], inputs: Iterable[T]) -> list[R]:

@@ -110,9 +110,13 @@ def size_bound(frame: DataFrame) -> Size | None:
 
 
 def measure(frame: DataFrame) -> Size:
-    """The exact size of a table. A job counts it unless it is known."""
-    known = size_bound(frame)
-    return known if known and known.exact else Size(*frame.select(_size_columns(frame)).first())
+    """The exact size of a table. A job counts it unless it is known, for a stored table once."""
+    size = size_bound(frame)
+    if not (size and size.exact):
+        size = Size(*frame.select(_size_columns(frame)).first())
+        if frame in _stored:
+            _stored[frame] = size
+    return size
 
 
 def measured_parts(frame: DataFrame, column: str) -> Callable[[int], DataFrame]:
