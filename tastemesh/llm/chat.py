@@ -6,18 +6,21 @@ sequence that already looks like the result. So nothing can forge a marker, and
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.text import count_of, let, prefix_sums, text_of, total
 from tastemesh.operators.groups import over_groups
+from tastemesh.operators.joins import lookup_join
+from tastemesh.runtime.scratch import materialize
 
 START, END = "<|im_start|>", "<|im_end|>"
 
 _TOKEN = r"(?U)\w+|[^\w\s]"
 _TEMPLATE_TOKENS = 5
+_BLOCKS_COMPOSED_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -28,7 +31,7 @@ class WindowSettings:
         budget: Most tokens in a window, with its template, system turn and history.
         history_tokens: Most tokens of earlier turns that a window repeats as context.
         history_turns: Most earlier turns that it repeats.
-        block_turns: A new window starts after every so many turns, which bounds what a task holds.
+        block_turns: The turns of a long conversation that one task cuts. It changes no window.
         learn_end: Whether the loss also covers the marker that ends an assistant turn.
     """
 
@@ -44,6 +47,11 @@ class WindowSettings:
         if min(self.history_tokens, self.history_turns) < 0:
             raise ValueError("The history can't be negative.")
 
+    @property
+    def reach(self) -> int:
+        """More turns than any window holds."""
+        return self.budget // _TEMPLATE_TOKENS + 2
+
 
 def format_chats(
     turns: DataFrame, settings: WindowSettings = WindowSettings(), tokens: Column | None = None
@@ -54,10 +62,11 @@ def format_chats(
     doesn't fit beside the system turn gets a window to itself, marked ``over_budget``.
 
     Null roles and texts are empty. Turns go by ``turn``, null last, then by role and text, and
-    repeated rows are repeated turns. Rows with a null ``conv_id`` form one conversation.
+    repeated rows are repeated turns. Rows with a null ``conv_id`` form one conversation. An empty
+    table has no windows.
 
     Args:
-        turns: ``conv_id, turn, role, text``. Other columns are ignored. The ids are read twice.
+        turns: ``conv_id, turn, role, text``. Other columns are ignored. The ids are read thrice.
         settings: The budgets.
         tokens: Each text's number of tokens. By default, words and marks count one each.
 
@@ -66,8 +75,17 @@ def format_chats(
         ``n_repeated``, its leading turns that earlier windows have; ``n_tokens``; ``over_budget``;
         ``text``; and ``loss_spans``, the ``start`` and ``end`` of each new assistant text.
     """
-    blocks = _blocks(turns, settings, count_of(text_of(), _TOKEN) if tokens is None else tokens)
-    windows = blocks.select("conv_id", F.inline(_windows(settings)))
+    settings = replace(settings, block_turns=max(settings.block_turns, settings.reach))
+    numbered = _numbered(turns, count_of(text_of(), _TOKEN) if tokens is None else tokens)
+    blocks = _blocks(numbered, settings)
+    longest = turns.groupBy("conv_id").count().select(F.max("count")).first()[0] or 0
+    if longest > settings.block_turns:
+        several = _blocks(numbered.where(F.col("length") > settings.block_turns), settings)
+        entries = _entries(several.select("key", _exits()), longest / settings.block_turns)
+        blocks = lookup_join(blocks, entries, ["key"], "left", even_keys=True).fillna({"entry": 0})
+    else:
+        blocks = blocks.withColumn("entry", F.lit(0))
+    windows = blocks.select("key.conv_id", F.inline(_windows()))
     spent = total(F.col("turns.tokens"))
     return windows.select(
         "conv_id",
@@ -110,8 +128,7 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
-def _blocks(turns: DataFrame, settings: WindowSettings, tokens: Column) -> DataFrame:
-    """Bounded runs of turns, each with the ``system`` turn and the history that it may repeat."""
+def _numbered(turns: DataFrame, tokens: Column) -> DataFrame:
     plain = turns.select(
         "conv_id",
         "turn",
@@ -120,7 +137,15 @@ def _blocks(turns: DataFrame, settings: WindowSettings, tokens: Column) -> DataF
         (F.greatest(tokens.cast("long"), F.lit(0)) + _TEMPLATE_TOKENS).alias("tokens"),
     )
     order = [F.asc_nulls_last("turn"), "role", "text"]
-    numbered = over_groups(plain, ["conv_id"], {"length": F.count("*")}, order, source=plain)
+    return over_groups(plain, ["conv_id"], {"length": F.count("*")}, order, source=plain)
+
+
+def _blocks(numbered: DataFrame, settings: WindowSettings) -> DataFrame:
+    """Bounded runs of turns. A block makes the windows whose first new turn is its own.
+
+    Its ``talk`` has its own turns from ``begin`` to ``end``, after the history that they may repeat
+    and before the turns that they may run on into. ``spans`` has the window that each would open.
+    """
 
     def block_of(position: Column) -> Column:
         return F.floor((position - 1) / settings.block_turns)
@@ -132,54 +157,113 @@ def _blocks(turns: DataFrame, settings: WindowSettings, tokens: Column) -> DataF
         F.lit(START), F.url_encode("role"), F.lit("\n"), escape(F.col("text")), F.lit(END + "\n")
     )
     turn = F.struct(position, opens.alias("opens"), "role", "tokens", written.alias("written"))
-    block = F.explode(F.sequence(block_of(position), block_of(needed_until)))
+    needed_from = F.greatest(position - settings.reach, F.lit(1))
+    block = F.explode(F.sequence(block_of(needed_from), block_of(needed_until)))
     gathered = (
         numbered.select("conv_id", block.alias("block"), turn.alias("turn"))
         .groupBy("conv_id", "block")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
-    return gathered.select(
-        "conv_id",
-        "block",
+
+    def talk_before(block: Column) -> Column:
+        last = block * settings.block_turns
+        return F.size(F.filter("turns", lambda each: ~each.opens & (each.position <= last)))
+
+    parted = gathered.select(
+        F.struct("conv_id", "block").alias("key"),
         F.filter("turns", lambda each: each.opens).alias("system"),
         F.filter("turns", lambda each: ~each.opens).alias("talk"),
+        talk_before(F.col("block")).alias("begin"),
+        talk_before(F.col("block") + 1).alias("end"),
     )
+    room = settings.budget - total(F.col("system.tokens"))
+    summed = parted.withColumns({"room": room, "sums": prefix_sums(F.col("talk.tokens"))})
+    return summed.withColumn("spans", _spans(settings))
+
 
+def _spans(settings: WindowSettings) -> Column:
+    """For each own turn as the first ``new`` one, where its window has its ``first`` and ``stop``.
 
-def _windows(settings: WindowSettings) -> Column:
-    """A block's windows, each filled until the prefix sums show that the next turn won't fit."""
-    system, talk, block = F.col("system"), F.col("talk"), F.col("block")
-    room = settings.budget - total(system.tokens)
-    borrowed = F.size(F.filter(talk, lambda turn: turn.position <= block * settings.block_turns))
+    The stop is found by a binary search of the prefix sums. A lone system turn has an empty span.
+    """
+    sums, room = F.col("sums"), F.col("room")
+    strides = F.lit([2**power for power in reversed(range(settings.reach.bit_length()))])
+
+    def span(new: Column) -> Column:
+        def affordable(first: Column) -> Column:
+            short = sums[new] - sums[first] <= settings.history_tokens
+            return short & (F.get(sums, new + 1) - sums[first] <= room)
+
+        def filled(first: Column) -> Column:
+            def extend(stop: Column, stride: Column) -> Column:
+                further = F.least(stop.cast("long") + stride, F.size("talk")).cast("int")
+                return F.when(sums[further] - sums[first] <= room, further).otherwise(stop)
+
+            stop = F.aggregate(strides, F.least(new + 1, F.size("talk")), extend)
+            return F.struct(first.alias("first"), new.alias("new"), stop.alias("stop"))
+
+        earlier = F.sequence(F.greatest(new - settings.history_turns, F.lit(0)), new)
+        return let(F.coalesce(F.array_min(F.filter(earlier, affordable)), new), filled)
 
-    def openings(sums: Column) -> Column:
-        def opening(new: Column) -> Column:
-            def affordable(first: Column) -> Column:
-                short = sums[new] - sums[first] <= settings.history_tokens
-                return short & (F.get(sums, new + 1) - sums[first] <= room)
+    return F.transform(F.sequence("begin", F.greatest("begin", F.col("end") - 1)), span)
 
-            earlier = F.sequence(F.greatest(new - settings.history_turns, F.lit(0)), new)
-            first = F.coalesce(F.array_min(F.filter(earlier, affordable)), new)
-            return F.array(F.struct(first.alias("first"), new.alias("new")))
 
-        def place(found: Column, turn: Column) -> Column:
-            current = F.element_at(found, -1)
-            full = (turn > current.new) & (sums[turn + 1] - sums[current.first] > room)
-            return F.when(full, F.concat(found, opening(turn))).otherwise(found)
+def _exits() -> Column:
+    """For each number of a block's turns that an earlier window can take, the same for the next."""
+    sums, begin, end = F.col("sums"), F.col("begin"), F.col("end")
 
-        return F.aggregate(F.transform(talk, lambda _, turn: turn), let(borrowed, opening), place)
+    def follow(at: Column, span: Column) -> Column:
+        return F.when(span.new == at, span.stop).otherwise(at)
 
-    def filled(found: Column) -> Column:
-        def window(span: Column, index: Column) -> Column:
-            stop = F.coalesce(F.get(found, index + 1).new, F.size(talk))
-            turns = F.concat(system, F.slice(talk, span.first + 1, stop - span.first))
-            context = F.size(system) + span.new - span.first
-            repeated = F.when((block == 0) & (index == 0), 0).otherwise(context)
-            return F.struct(turns.alias("turns"), repeated.alias("n_repeated"))
+    def is_possible(at: Column) -> Column:
+        return (at == begin) | (sums[at] - sums[begin] <= F.col("room"))
 
-        return F.transform(found, window)
+    entries = F.filter(F.sequence(begin, end), is_possible)
+    return F.transform(entries, lambda at: F.aggregate("spans", at, follow) - end).alias("exits")
+
+
+def _entries(exits: DataFrame, blocks: float) -> DataFrame:
+    """Each block's ``entry``: the number of its turns that the last window before it takes.
+
+    That is the first block's entry, 0, passed through the ``exits`` of all before it. Runs of these
+    tables are composed up a tree and the entries handed down, so no task sees a whole conversation.
+    """
 
-    return let(let(prefix_sums(talk.tokens), openings), filled)
+    def through(tables: Column, entry: Column) -> Column:
+        return F.aggregate(tables, entry, lambda at, table: table[at])
+
+    def entered(child: Column, place: Column) -> Column:
+        entry = through(F.slice(tables, 1, place), F.col("entry"))
+        return F.struct(child.key.alias("key"), entry.alias("entry"))
+
+    parent = F.expr(f"struct(key.conv_id, key.block div {_BLOCKS_COMPOSED_AT_ONCE} AS block)")
+    children = F.sort_array(F.collect_list(F.struct("key", "exits"))).alias("children")
+    runs, tables = exits.groupBy(parent.alias("key")).agg(children), F.col("children.exits")
+    if blocks > _BLOCKS_COMPOSED_AT_ONCE:
+        runs = materialize(runs)
+        composed = F.transform(tables[0], lambda _, entry: through(tables, entry)).alias("exits")
+        above = _entries(runs.select("key", composed), blocks / _BLOCKS_COMPOSED_AT_ONCE)
+        runs = lookup_join(runs, above, ["key"], even_keys=True)
+    else:
+        runs = runs.withColumn("entry", F.lit(0))
+    return runs.select(F.inline(F.transform("children", entered)))
+
+
+def _windows() -> Column:
+    """A block's windows: the span at its entry, and each that opens where the last one stops."""
+    system, opening = F.col("system"), F.col("begin") + F.col("entry")
+
+    def follow(chosen: Column, span: Column) -> Column:
+        due = F.coalesce(F.try_element_at(chosen, F.lit(-1)).stop, opening)
+        return F.when(span.new == due, F.concat(chosen, F.array(span))).otherwise(chosen)
+
+    def window(span: Column) -> Column:
+        turns = F.concat(system, F.slice("talk", span.first + 1, span.stop - span.first))
+        is_first = (F.col("key.block") == 0) & (span.new == 0)
+        repeated = F.when(is_first, 0).otherwise(F.size(system) + span.new - span.first)
+        return F.struct(turns.alias("turns"), repeated.alias("n_repeated"))
+
+    return F.transform(F.aggregate("spans", F.slice("spans", 1, 0), follow), window)
 
 
 def _loss_spans(settings: WindowSettings) -> Column:
