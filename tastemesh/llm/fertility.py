@@ -1,25 +1,24 @@
 """Quality rules: counts of words and repeats, and how well public tokenizers fit a text.
 
 A tokenizer spends few tokens on ordinary prose and many on junk. What is ordinary differs between
-languages and scripts, so each has its own rejection bands, set around its medians in the corpus.
+languages and scripts, so each has its own rejection bands. Fixed outer bands always apply, and the
+medians of the corpus can only narrow them. Junk therefore can't set its own standard.
 """
 
-import base64
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from itertools import batched, chain
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tastemesh.llm.batches import Words, bounded, each_of, first_match, map_rows, window_hashes
-from tastemesh.llm.text import WORD, count_of, let, text_of
+from tastemesh.llm.batches import Words, bounded, first_match, map_rows, spell, window_hashes
+from tastemesh.llm.byte_pairs import Merger, read_ranks
+from tastemesh.llm.text import WORD, constant, count_of, let, text_of
 from tastemesh.llm.vocabularies import MULTILINGUAL_RANKS, PIECE_MODEL, read_vocabulary
 from tastemesh.operators.joins import lookup_join
 from tastemesh.runtime.scratch import materialize
@@ -29,10 +28,27 @@ SCRIPTS = """
     Latin Cyrillic Greek Arabic Hebrew Devanagari Bengali Tamil Thai Hangul Hiragana Katakana Han
 """.split()
 
-# How the byte-level vocabularies split a text before they merge.
-_RANKS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LONGEST_MERGED = 1024
-_TOKENIZED_AT_ONCE = 10_000
+# For the default vocabularies, the fewest characters per token and the largest share of byte tokens
+# that prose has: by script, and more strictly for the languages that the vocabularies know best.
+OUTER_BANDS = {
+    "Latin": (1.2, 0.25),
+    "Cyrillic": (1.25, 0.25),
+    "Greek": (0.95, 0.15),
+    "Arabic": (0.95, 0.2),
+    "Hebrew": (0.97, 0.15),
+    "Devanagari": (0.6, 0.55),
+    "Bengali": (0.48, 0.7),
+    "Tamil": (0.72, 0.35),
+    "Thai": (0.72, 0.3),
+    "Hangul": (0.52, 0.7),
+    "Hiragana": (0.55, 0.55),
+    "Katakana": (0.55, 0.55),
+    "Han": (0.48, 0.65),
+    "Unlisted": (0.25, 1.0),
+    "Other": (1.6, 0.25),
+    **{f"Latin/{lang}": (1.6, 0.25) for lang in ("de", "en", "es", "fr", "it", "nl", "pt")},
+}
+
 _REPEAT_WORDS = 8
 _EVEN_TOKENS = 400
 _MEASURES = ("chars_per_token", "fallback_share", "evenness")
@@ -50,6 +66,7 @@ class Rules:
         chars_per_token: The lowest and highest multiple of the median that is accepted.
         fallback_margin: How far the share of byte tokens may lie above the median.
         min_evenness: The lowest multiple of the median evenness that is accepted.
+        outer_bands: Limits as in `OUTER_BANDS`. Other vocabularies need limits of their own.
     """
 
     min_words: int = 20
@@ -57,6 +74,7 @@ class Rules:
     chars_per_token: tuple[float, float] = (0.8, 2.0)
     fallback_margin: float = 0.1
     min_evenness: float = 0.93
+    outer_bands: Mapping[str, tuple[float, float]] = field(default_factory=OUTER_BANDS.copy)
 
 
 def apply_rules(
@@ -64,9 +82,10 @@ def apply_rules(
 ) -> DataFrame:
     """Judge every document by the base rules, then by the bands of its language and script.
 
-    Bands come from all documents that pass the base rules, so they take most of a language's
-    documents to be sound. Those with a null ``lang`` are judged by their script alone. A null or
-    blank text fails the base rules. Only the measures are stored and shuffled, never the texts.
+    The medians come from all documents that pass the base rules and the outer bands, repeated rows
+    included. Those with a null ``lang`` are judged by their script alone. A null or blank text
+    fails the base rules, and an empty table gives an empty result. Only the measures are stored and
+    shuffled, never the texts.
 
     Args:
         documents: ``doc_id, lang, text``. Other columns are ignored.
@@ -84,16 +103,21 @@ def apply_rules(
     keyed = measured.withColumn("band", F.struct("lang", "script"))
     # Rounding leaves a few thousand distinct values, whose counts give the exact median.
     medians = [F.median(F.round(name, 3)).alias(f"usual_{name}") for name in _MEASURES]
-    bands = keyed.where("NOT base_failed").groupBy("band").agg(*medians)
-
     fertility, fallback, evenness = map(F.col, _MEASURES)
+    limits = constant(dict(rules.outer_bands), "map<string, array<double>>")
+    named = (limits[name] for name in (F.concat_ws("/", "script", "lang"), F.col("script")))
+    outer = F.coalesce(*named, F.lit([0.0, 1.0]))
+    too_costly, too_many_bytes = fertility < outer[0], F.round(fallback, 9) > outer[1]
+    sound = keyed.where(~(F.col("base_failed") | too_costly | too_many_bytes))
+    bands = sound.groupBy("band").agg(*medians)
+
     usual_fertility, usual_fallback, usual_evenness = (F.col(f"usual_{n}") for n in _MEASURES)
     lowest, highest = (usual_fertility * multiple for multiple in rules.chars_per_token)
     reason = (
         F.when(short, "too_short")
         .when(repeats, "repeated_passages")
-        .when(fallback > usual_fallback + rules.fallback_margin, "byte_fallback")
-        .when(~fertility.between(lowest, highest), "chars_per_token")
+        .when(too_many_bytes | (fallback > usual_fallback + rules.fallback_margin), "byte_fallback")
+        .when(too_costly | ~fertility.between(lowest, highest), "chars_per_token")
         .when(evenness < usual_evenness * rules.min_evenness, "token_entropy")
     )
     judged = lookup_join(keyed, bands, ["band"], "left")
@@ -107,10 +131,13 @@ def measure_texts(documents: DataFrame, vocabularies: Sequence[str] = VOCABULARI
     - ``n_symbols``: the characters ``#*$%&|<>``.
     - ``n_dup_lines``: lines with a word that equal an earlier line.
     - ``n_repeat_words``: words inside any eight that occur twice or more in the text.
-    - ``script``: that of most characters, counted by word, or ``Other``.
+    - ``script``: that of most characters, counted by word. It is ``Unlisted`` for letters outside
+      `SCRIPTS`, and ``Other`` for a text without letters.
     - ``n_tokens``, ``fallback_share`` and ``token_entropy`` in bits, each a mean over the
       vocabularies. Words are tokenized one by one, so white space costs nothing.
     - ``chars_per_token``, and ``evenness``: the entropy over what so many tokens could reach.
+
+    Columns with these names are replaced, and repeated rows stay repeated.
     """
     if not vocabularies:
         raise ValueError("At least one vocabulary is needed.")
@@ -149,10 +176,6 @@ class _Tokenizer(NamedTuple):
     encode: Callable[[Sequence[str]], list[list[int]]]
     is_fallback: np.ndarray
 
-    def spell(self, words: pa.Array) -> pa.ListArray:
-        groups = chain([()], batched(each_of(words), _TOKENIZED_AT_ONCE))
-        return pa.concat_arrays([pa.array(self.encode(g), pa.list_(pa.int32())) for g in groups])
-
 
 def _pieces(content: bytes) -> _Tokenizer:
     processor = SentencePieceProcessor(model_proto=content)
@@ -161,28 +184,18 @@ def _pieces(content: bytes) -> _Tokenizer:
 
 
 def _ranks(content: bytes) -> _Tokenizer:
-    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, content.splitlines())}
-    merged = tiktoken.Encoding(
-        "ranks", pat_str=_RANKS_PATTERN, mergeable_ranks=ranks, special_tokens={}
-    ).encode_ordinary
+    ranks = read_ranks(content)
+    merger = Merger(ranks)
     partial = np.zeros(max(ranks.values()) + 1, bool)
     partial[[rank for token, rank in ranks.items() if "�" in token.decode(errors="replace")]] = 1
-
-    def encode(word: str) -> list[int]:
-        if len(word) <= _LONGEST_MERGED:
-            return merged(word)
-        # Merging takes quadratic time, so an enormous word is tokenized in consecutive parts.
-        starts = range(0, len(word), _LONGEST_MERGED)
-        return [i for start in starts for i in merged(word[start : start + _LONGEST_MERGED])]
-
-    return _Tokenizer(lambda words: [encode(" " + word) for word in words], partial)
+    return _Tokenizer(lambda words: merger.encode_all([f" {word}" for word in words]), partial)
 
 
 def _measure(words: Words, tokenizers: Sequence[_Tokenizer]) -> Iterator[dict]:
     hashes, lengths = words.hashes(), pc.utf8_length(words.distinct).to_numpy()
-    names = np.array(["Other", *SCRIPTS])
-    scripts = first_match(words.distinct, [rf"\p{{{script}}}" for script in SCRIPTS])
-    spellings = [tokenizer.spell(words.distinct) for tokenizer in tokenizers]
+    names = np.array(["Other", *SCRIPTS, "Unlisted"])
+    scripts = first_match(words.distinct, [rf"\p{{{script}}}" for script in (*SCRIPTS, "L")])
+    spellings = [spell(words.distinct, tokenizer.encode) for tokenizer in tokenizers]
     for run in words.runs():
         counts = np.diff(run.offsets)
         cells = run.owners() * len(names) + scripts[run.index]

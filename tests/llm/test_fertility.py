@@ -6,13 +6,16 @@ from random import Random
 
 import duckdb
 import pytest
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 
+from tastemesh.llm.byte_pairs import SPLIT_PATTERN, read_ranks
 from tastemesh.llm.fertility import apply_rules, measure_texts
 from tastemesh.llm.queries import BASE_RULES_SQL
-from tastemesh.llm.vocabularies import PIECE_MODEL, read_vocabulary
-from tests.helpers import assert_rows, rows
+from tastemesh.llm.vocabularies import MULTILINGUAL_RANKS, PIECE_MODEL, read_vocabulary
+from tests.helpers import assert_rows, rows, table
 from tests.llm.corpus import ODD_TEXTS, documents, text, with_clashes
+from tests.llm.prose import PROSE
 
 
 def test_base_counts_of_odd_texts_match_sql(spark):
@@ -48,7 +51,7 @@ def test_each_script_is_judged_by_its_own_bands(either):
     def spelled(letters, count):
         return " ".join("".join(draw.choices(letters, k=5)) for _ in range(count))
 
-    clean = [text(n, 150) for n in range(20)] + [spelled("கசடதபறயரலவ", 150) for _ in range(5)]
+    clean = [text(n, 150) for n in range(20)] + [PROSE["Tamil"]] * 5
     junk = {
         "chars_per_token": spelled("qxzjkwQXZJ0123456789", 150),
         "token_entropy": " ".join(draw.choices(text(0, 14).split(), k=150)),
@@ -59,6 +62,29 @@ def test_each_script_is_judged_by_its_own_bands(either):
     assert verdicts == [(True, None)] * len(clean) + [(False, reason) for reason in junk]
 
 
+def test_junk_is_rejected_alone_or_as_a_majority_and_prose_in_its_script_is_kept(spark):
+    draw = Random(0)
+
+    def junk(first, last):
+        letters = list(map(chr, range(ord(first), ord(last) + 1)))
+        return " ".join("".join(draw.choices(letters, k=draw.randint(3, 8))) for _ in range(200))
+
+    kinds = [("Russian", "ая"), ("Chinese", "一龥"), ("Korean", "가힣"), ("en", "az")] * 3
+    kinds += [(None, "09"), ("fr", "!/"), ("xx", "ая")]
+    given = [(1, *each) for each in PROSE.items()]
+    given += [(0, lang, junk(*ends)) for lang, ends in kinds]
+    judged = apply_rules(table(spark, "doc_id int, lang string, text string", given))
+    assert set(rows(judged, "doc_id", "kept")) == {(1, True), (0, False)}
+
+
+def test_an_enormous_word_gets_the_tokenizers_own_count(spark):
+    ranks = read_ranks(read_vocabulary(MULTILINGUAL_RANKS))
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    words = ["house" * 6000, text(1, 6000).replace(" ", "-")]
+    measured = measure_texts(documents(spark, words), [MULTILINGUAL_RANKS])
+    assert rows(measured, "n_tokens") == [(len(library.encode_ordinary(f" {w}")),) for w in words]
+
+
 def test_tables_without_rows_or_words_and_no_vocabulary(spark):
     assert rows(apply_rules(documents(spark, []))) == []
     assert rows(apply_rules(documents(spark, [None])), "kept", "reason") == [(False, "too_short")]
