@@ -43,6 +43,9 @@ _UNSEEN = set(
     """audio canvas iframe noscript object script select style svg template textarea title
     video""".split()
 )
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# Unseen elements that can't hold a block, and those through which a drawing can after all.
+_WITHOUT_BLOCKS, _EMBEDDING = {"select", "svg", "title"}, ("desc", "foreignobject")
 # The open elements that a tag ends without saying so. Every block also ends a paragraph.
 _ENDS = {
     "li": {"p", "li"},
@@ -64,6 +67,7 @@ _BOILERPLATE_WORDS = set(
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
+_EMPTY_COMMENT = re.compile("<!---?>")
 
 
 class Trees(NamedTuple):
@@ -98,33 +102,43 @@ def read_pages(pages: Iterable[str]) -> Trees:
     for html in pages:
         reader = _Reader(len(titles), nodes, texts)
         # The standard parser rejects unknown marked sections and numbers of thousands of digits.
-        reader.feed(_ENDLESS_REFERENCE.sub("�", html).replace("<![", "<! ["))
+        html = _ENDLESS_REFERENCE.sub("�", html).replace("<![", "<! [")
+        reader.feed(_EMPTY_COMMENT.sub("<!---->", html))
         reader.close()
         titles.append(" ".join("".join(reader.title).split()))
     return Trees(*np.array(nodes, np.int64).reshape(-1, 7).T, texts, titles)
 
 
 class _Reader(HTMLParser):
-    """Appends one page's nodes to those of its batch."""
+    """Appends one page's nodes to those of its batch.
+
+    An unseen element and the elements open inside it have a stack of their own. It ends with that
+    element's end tag, or with that of any element around it.
+    """
 
     def __init__(self, page: int, nodes: list[tuple], texts: list[str]):
         super().__init__()
         self.title = []
         self._page, self._nodes, self._texts = page, nodes, texts
         self._open, self._open_tags, self._styles = [("", len(nodes))], Counter(), {}
-        self._run, self._linked, self._in_link, self._unseen = [], 0, False, None
+        self._run, self._linked, self._in_link = [], 0, False
+        self._unseen, self._unseen_tags, self._inline_tags = [], Counter(), Counter()
         nodes.append((page, len(nodes), 0, KIND["page"], HINT["none"], 0, 0))
         texts.append("")
 
     def handle_starttag(self, tag, attrs):
-        if self._unseen:
-            return
-        if tag in _INLINE:
+        if self._unseen and tag in _KIND_OF_TAG and self._unseen[0] in _WITHOUT_BLOCKS:
+            if not any(map(self._unseen_tags.get, _EMBEDDING)):
+                self._end_unseen()
+        if self._unseen or tag in _UNSEEN or (attrs and tag in _INLINE and _is_hidden(dict(attrs))):
+            if tag not in _VOID:
+                self._unseen.append(tag)
+                self._unseen_tags[tag] += 1
+        elif tag in _INLINE:
+            self._inline_tags[tag] += tag not in _VOID
             self._in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
         elif tag == "br":
             self._run.append(" ")
-        elif tag in _UNSEEN:
-            self._unseen = tag
         else:
             self._end_run()
             while self._open[-1][0] in _ENDS.get(tag, ("p",)):
@@ -134,8 +148,12 @@ class _Reader(HTMLParser):
 
     def handle_endtag(self, tag):
         if self._unseen:
-            self._unseen = None if tag == self._unseen else self._unseen
-        elif tag in _INLINE or tag == "br":
+            if self._unseen_tags[tag]:
+                return self._end_unseen(tag)
+            if self._open_tags[tag] or self._inline_tags[tag]:
+                self._end_unseen()
+        if tag in _INLINE or tag == "br":
+            self._inline_tags[tag] = max(self._inline_tags[tag] - 1, 0)
             self._in_link &= tag != "a"
         elif self._open_tags[tag]:
             self._end_run()
@@ -144,7 +162,7 @@ class _Reader(HTMLParser):
                 pass
 
     def handle_data(self, data):
-        if self._unseen == "title":
+        if self._unseen == ["title"]:
             self.title.append(data)
         elif not self._unseen:
             self._run.append(data)
@@ -164,6 +182,13 @@ class _Reader(HTMLParser):
         self._open.append((tag, len(self._nodes) - 1))
         self._open_tags[tag] += 1
 
+    def _end_unseen(self, tag: str | None = None) -> None:
+        """Close the innermost element with this tag among the unseen ones, or else all of them."""
+        while self._unseen:
+            self._unseen_tags[closed := self._unseen.pop()] -= 1
+            if closed == tag:
+                return
+
     def _close_last(self) -> str:
         tag, _ = self._open.pop()
         self._open_tags[tag] -= 1
@@ -181,10 +206,14 @@ class _Reader(HTMLParser):
         self._texts.append(text)
 
 
+def _is_hidden(attributes: dict) -> bool:
+    return "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style") or ""))
+
+
 def _hint(attributes: dict) -> int:
     if not attributes:
         return HINT["none"]
-    if "hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style") or ""):
+    if _is_hidden(attributes):
         return HINT["hidden"]
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
     words = {word.lower() for word in _NAME_WORD.findall(names)}

@@ -38,7 +38,9 @@ def extract_main_text(
     """Add the main ``text`` of each whole ``html``, one line per block. Nothing is shuffled.
 
     Null and empty pages, and those without an article, get an empty text. Unclosed and stray tags
-    are tolerated, and a line break tag counts as a space.
+    are tolerated, and a line break tag counts as a space. Hidden elements add no text. Repeated
+    rows stay repeated, an empty table gives an empty result, and columns with the name of an added
+    one are replaced.
 
     Args:
         pages: A table with ``html``.
@@ -53,8 +55,12 @@ def extract_main_text(
     def kernel(batches: Iterator[pa.Array]):
         for html in bounded(batches, _PARSED_BYTES):
             trees = read_pages(strings(html))
-            runs = np.flatnonzero(trees.kind == KIND["text"])
-            chances = fields.marginals(page_field(trees), model)[ARTICLE, runs]
+            field = page_field(trees)
+            # A whole page is often hidden only until its scripts have run.
+            hides = (trees.hint == HINT["hidden"]) & (trees.kind != KIND["page"])
+            is_shown = _sum_down(hides, field.stages) == 0
+            runs = np.flatnonzero((trees.kind == KIND["text"]) & is_shown)
+            chances = fields.marginals(field, model)[ARTICLE, runs]
             blocks = [[] for _ in trees.titles]
             for run in runs[chances >= threshold]:
                 blocks[trees.page[run]].append(trees.texts[run])

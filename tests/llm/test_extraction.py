@@ -30,6 +30,7 @@ BODY = """<h1>Otters return to the Lenne</h1>
     upstream."""
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/shop">Shop</a></ul>'
 REMARK = "I walked along that river every day as a child and never once saw one, so I doubt it."
+EMBEDS = [["svg", "svg", "path"], ["video", "object", "a"], ["select", "option"], ["iframe"]]
 LAYOUTS = [
     f"""<header><h1>Valley Post</h1></header><nav>{LINKS}</nav><main><article>
         {BODY.format('<div class="ad">Buy boots that last a lifetime.</div>')}</article>
@@ -63,6 +64,32 @@ def test_the_same_story_comes_out_of_five_layouts(spark):
     assert extracted(spark, pages) == ["\n".join(STORY)] * len(LAYOUTS)
 
 
+def test_broken_and_hidden_markup_neither_loses_the_story_nor_leaks_into_it(spark):
+    inserts = [
+        '<div><video src="a.mp4"></div>',
+        "<!--><!--->",
+        "<svg><svg><text>inner</text></svg><text>outer</text></svg>",
+        "<svg><foreignObject><p>A label that is part of a drawing.</p></foreignObject><g>",
+        f"<p hidden>{REMARK}<p><span style='display: none'>{REMARK}</span></p>",
+        "<select><option>One<option>Two",
+    ]
+    header = '<header><a href="/"><svg><path d="M0 0"></a></header>'
+    pages = [f"<title>Otters<body>{header}<article>{BODY.format(i)}</article>" for i in inserts]
+    assert extracted(spark, pages) == ["\n".join(STORY)] * len(pages)
+
+
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(EMBEDS), st.sets(st.integers(0, 2))), max_size=6))
+def test_no_paragraph_is_lost_whichever_end_tags_of_embedded_elements_are_dropped(embeds):
+    parts = []
+    for number, (tags, dropped) in enumerate(embeds):
+        opened = "".join(f"<{tag}>" for tag in tags)
+        closed = "".join(f"</{tag}>" for n, tag in enumerate(tags[::-1]) if n not in dropped)
+        parts.append(f"<figure>{opened}unseen{closed}</figure><p>Paragraph {number}")
+    found = filter(None, read_pages(["".join(parts)]).texts)
+    assert list(found) == [f"Paragraph {number}" for number in range(len(embeds))]
+
+
 def test_held_out_pages(spark):
     pages, wanted = zip(*labelled_pages(200, seed=77))
     assert word_f1(extracted(spark, pages), wanted) > 0.98
