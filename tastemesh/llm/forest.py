@@ -4,19 +4,18 @@ As an expression, the forest can score the elements of an array where they are,
 not be exploded into rows and shuffled back to their document.
 """
 
-import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.llm.text import constant, let, total
+from tastemesh.runtime import files
+from tastemesh.runtime.scratch import scratch_folder
 
 _NODES = "array<struct<feature: int, bound: double, low: int, high: int, vote: int>>"
-_LISTED = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<bound>\S+)\)|Predict: (?P<vote>\d)")
 
 
 @dataclass(frozen=True)
@@ -43,8 +42,29 @@ class Forest:
             numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird"
         )
         model = learner.fit(examples.withColumn("features", array_to_vector("features")))
-        listed, nodes = _LISTED.finditer(model.toDebugString), []
-        return cls(nodes, [_read_tree(listed, nodes) for _ in range(trees)], depth)
+        return cls.of(examples.sparkSession, model)
+
+    @classmethod
+    def of(cls, spark: SparkSession, model: RandomForestClassificationModel) -> "Forest":
+        """The trees of a fitted model, read from the table of nodes that it saves."""
+        folder = scratch_folder(spark, "forest")
+        model.save(folder)
+        table = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        saved = sorted(table.collect())
+        files.remove_own(spark, folder)
+        places = {(node.treeID, node.id): place for place, node in enumerate(saved)}
+        nodes = [
+            {
+                "feature": max(node.split.featureIndex, 0),
+                "bound": next(iter(node.split.leftCategoriesOrThreshold), 0.0),
+                "low": places.get((node.treeID, node.leftChild), place),
+                "high": places.get((node.treeID, node.rightChild), place),
+                "vote": int(node.prediction),
+            }
+            for place, node in enumerate(saved)
+        ]
+        roots = [place for place, node in enumerate(saved) if node.id == 0]
+        return cls(nodes, roots, model.getMaxDepth())
 
     def votes(self, features: Column) -> Column:
         """The share of the trees that give an array of features the label 1."""
@@ -61,15 +81,3 @@ class Forest:
 
         table = constant(self.nodes, _NODES)
         return let(table, lambda nodes: let(features, lambda values: poll(nodes, values)))
-
-
-def _read_tree(listed: Iterator[re.Match], nodes: list[dict]) -> int:
-    """Append the tree that is listed next, parents before children, and return its root."""
-    found, place = next(listed), len(nodes)
-    vote = int(found["vote"] or 0)
-    node = {"feature": 0, "bound": 0.0, "low": place, "high": place, "vote": vote}
-    nodes.append(node)
-    if found["feature"]:
-        node.update(feature=int(found["feature"]), bound=float(found["bound"]))
-        node.update(low=_read_tree(listed, nodes), high=_read_tree(listed, nodes))
-    return place

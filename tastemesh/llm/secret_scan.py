@@ -16,10 +16,25 @@ from tastemesh.runtime.scratch import materialize
 REDACTED = "[SECRET]"
 
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
+_SEPARATOR = r"(?:=>|[=:])[ \t]{0,16}"
+_PASSWORD_NAME = "(?i:password|passphrase|passwd|pass|pwd|secret)"
+_SECRET_NAME = f"(?:{_PASSWORD_NAME}|(?i:token|key))"
+# A long look behind is costly, so each comes after a short one that rules out ordinary words.
 _CANDIDATES = {
-    "key block": r"-----BEGIN [A-Z ]{3,30}-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{3,30}-----",
+    "key block": r"-----BEGIN [A-Z0-9 ]{3,40}-----(?:[^-]++|-(?!----))*+-----END [A-Z0-9 ]+-----",
     "password in a URL": r"""(?<=\w:)[^\s:/@"']{4,}+(?=@\w)""",
-    "assigned value": r"""(?<=[=:] ?["']?)(?!//)(?:(?!&\w{1,40}=)[^\s"',;]){6,}+""",
+    **{
+        f"whole password between {quote}": (
+            rf"""(?<={quote})(?<={_PASSWORD_NAME}["']?[ \t]{{0,16}}{_SEPARATOR}{quote})"""
+            rf"(?:\\.|[^{quote}\\\n]){{6,}}+(?={quote})"
+        )
+        for quote in "\"'"
+    },
+    "element's content": rf"(?<=>)(?<={_SECRET_NAME}>)[^\s<]{{6,}}+",
+    "option's value": rf"""(?<=[dsetny] )(?<=-{_SECRET_NAME} )(?!-)[^\s"',;]{{6,}}+""",
+    "assigned value": (
+        rf"""(?<![\w,.] )(?<={_SEPARATOR}["']?)(?!//|>)(?:(?!&\w{{1,40}}=)[^\s"',;]){{6,}}+"""
+    ),
     "long token that isn't a plain word": (
         rf"(?<!{_KEY_CHARACTER})(?![A-Z]?[a-z]++(?!{_KEY_CHARACTER}))"
         rf"{_KEY_CHARACTER}{{16,}}+(?:\.{_KEY_CHARACTER}{{16,}}+){{0,2}}={{0,2}}"
@@ -58,12 +73,12 @@ _PLAIN_WORD = "sha|md5|hash|commit|checksum|digest|etag|uuid|(\\b|_)id\\b|versio
 _BEFORE_PATTERNS = {
     "named as a secret": rf"(?i)({_SECRET_WORD})\w*\W*(is\W+)?$",
     "named as something else": rf"(?i)({_PLAIN_WORD})\w*\W*(is\W+)?$",
-    "assigned": r"""[=:] ?["']?$""",
+    "assigned": r"""([=:>]|--[\w-]+ )[ \t]*["']?$""",
     "quoted": r"""["']$""",
     "after a user name": r"://[^\s/]*:$",
     "inside a URL": r"://\S*$",
 }
-_SAMPLE_WORD = r"(?i)\b(example|sample|dummy|fake|placeholder)\b(?!\.\w)"
+_SAMPLE_WORD = r"(?i)(?<!\bfor )\b(example|sample|dummy|fake|placeholder)\b(?!\.\w)"
 _PATH_PATTERNS = {
     "tests or documentation": r"(?i)test|fixture|example|docs?/|\.md$",
     "generated": r"(?i)lock|\.sum$|\.min\.|\.svg$",
@@ -105,6 +120,9 @@ def scan_secrets(
 ) -> DataFrame:
     """Scan each whole ``text``. A null or empty text has no findings and is its own redaction.
 
+    Repeated rows stay repeated, an empty table gives an empty result, and columns with the name of
+    an added one are replaced.
+
     Args:
         documents: A table with a ``text``.
         forest: The result of `train_scanner` or `starter_scanner`.

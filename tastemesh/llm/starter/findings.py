@@ -2,6 +2,7 @@
 
 import string
 import uuid
+from collections.abc import Sequence
 from random import Random
 
 from tastemesh.llm.starter import prose
@@ -40,6 +41,10 @@ _PLACEHOLDERS = """
     config.get(name) example_secret INSERT_TOKEN_HERE os.environ[ password placeholder required
     settings.SECRET_KEY xxxxxxxxxxxxxxxx your-api-key-here YOUR_ACCESS_TOKEN 0000000000000000
 """.split()
+_PROMPTS = ["Enter your password", "Mot de passe", "Ask for a new one.", "Passwort ändern"]
+# The labels of PEM and OpenPGP blocks.
+_PRIVATE_BLOCKS = ["PRIVATE KEY", "RSA PRIVATE KEY", "OPENSSH PRIVATE KEY", "PGP PRIVATE KEY BLOCK"]
+_PUBLIC_BLOCKS = ["CERTIFICATE", "PUBLIC KEY", "PGP PUBLIC KEY BLOCK", "PGP SIGNATURE"]
 _LIVE_PATHS = [".env", "config/production.yaml", "deploy/run.sh", "app/settings.py"]
 _QUIET_PATHS = ["docs/setup.md", "tests/test_client.py", "package-lock.json", "go.sum"]
 _OTHER_PATHS = ["", "", "web", "forum", "src/client.py", "notes.txt"]
@@ -76,14 +81,21 @@ def _secret(draw: Random) -> tuple[str, str, str]:
             f"{prose.word(draw)}{prose.word(draw)}{draw.randrange(10, 999)}",
         ]
     )
+    in_two = password + draw.choice(",; ") + _noise(draw, _BASE62, draw.randint(3, 9))
+    name, block = draw.choice(_PASSWORD_NAMES[1:]), _key_block(draw, draw.choice(_PRIVATE_BLOCKS))
+    before, value, after = _assigned(draw, _SECRET_NAMES, _digest(draw))
     return draw.choice(
         [
+            (f"For example, {before}", value, after),
+            _assigned(draw, _PASSWORD_NAMES, in_two, quotes="\"'"),
+            draw.choice([(f"<{name}>", password, f"</{name}>"), (f"--{name} ", password, "")]),
+            draw.choice([("", block, ""), ('"private_key": "', block.replace("\n", "\\n"), '"')]),
             *(_assigned(draw, _SECRET_NAMES, _digest(draw)) for _ in range(4)),
             _assigned(draw, _SECRET_NAMES, draw.choice([issued, signed, _uuid(draw)])),
             _assigned(draw, _OTHER_NAMES + ["aws_access_key_id"], issued),
             *(_assigned(draw, _PASSWORD_NAMES, password) for _ in range(2)),
             ("", issued, ""),
-            ("", draw.choice([issued, signed, _key_block(draw, "RSA PRIVATE KEY")]), ""),
+            ("", draw.choice([issued, signed, block]), ""),
             (draw.choice(["Bearer ", "token ", "the key is "]), _digest(draw), ""),
             (f"https://example.org/v1?n=1&{draw.choice(_SECRET_NAMES)}=", _digest(draw), "&page=2"),
             (f"postgres://{prose.word(draw)}:", password, "@db.example.org/main"),
@@ -112,17 +124,22 @@ def _look_alike(draw: Random) -> tuple[str, str, str]:
             ("", draw.choice([long_word.upper(), long_word + prose.word(draw).title()]), ""),
             ("", name, ""),
             ("", draw.choice([number, "-".join(number[i : i + 4] for i in (0, 3, 6, 9))]), ""),
-            ("", draw.choice(["-" * length, _key_block(draw, "CERTIFICATE")]), ""),
+            ("", draw.choice(["-" * length, _key_block(draw, draw.choice(_PUBLIC_BLOCKS))]), ""),
+            _assigned(draw, _PASSWORD_NAMES, draw.choice(_PROMPTS), quotes="\"'"),
+            draw.choice([("<key>", name, "</key>"), ("low-key ", plain[1], "")]),
             ("https://www.example.org/watch?v=", _noise(draw, _BASE62, draw.randint(8, 24)), ""),
             ("https://www.example.", f"org/{name}/{_noise(draw, _HEX, 12)}", ""),
         ]
     )
 
 
-def _assigned(draw: Random, names: list[str], value: str) -> tuple[str, str, str]:
-    name, quote = draw.choice(names), draw.choice(['"', '"', "'", ""])
+def _assigned(
+    draw: Random, names: list[str], value: str, quotes: Sequence[str] = ('"', '"', "'", "")
+) -> tuple[str, str, str]:
+    name, quote = draw.choice(names), draw.choice(quotes)
     name = draw.choice([name, name, name.upper(), f'"{name}"'])
-    return name + draw.choice([" = ", "=", ": "]) + quote, value, quote
+    separator = draw.choice([" = ", "=", ": "] * 3 + ["  =  ", ":\t", " => "])
+    return name + separator + quote, value, quote
 
 
 def _digest(draw: Random) -> str:
@@ -131,8 +148,10 @@ def _digest(draw: Random) -> str:
 
 
 def _key_block(draw: Random, kind: str) -> str:
-    lines = (_noise(draw, _BASE64, 64) for _ in range(draw.randint(1, 4)))
-    return "\n".join([f"-----BEGIN {kind}-----", *lines, f"-----END {kind}-----"])
+    encrypted = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{_noise(draw, _HEX, 32)}", ""]
+    headers = draw.choice([[], [], encrypted, ["Version: 2.1", ""]])
+    lines = (_noise(draw, _BASE64, 64) for _ in range(draw.choice([1, 2, 3, 4, 12, 25])))
+    return "\n".join([f"-----BEGIN {kind}-----", *headers, *lines, f"-----END {kind}-----"])
 
 
 def _uuid(draw: Random) -> str:

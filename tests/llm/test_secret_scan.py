@@ -1,10 +1,15 @@
 """Every credential here is random noise, made up for the tests."""
 
+import base64
 import string
 from random import Random
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 
+from tastemesh.llm.forest import Forest
 from tastemesh.llm.secret_scan import REDACTED, scan_secrets, starter_scanner, train_scanner
 from tastemesh.llm.starter.findings import labelled_findings
 from tests.helpers import rows, table
@@ -60,6 +65,39 @@ def test_secrets_assigned_to_long_names_are_redacted(spark, forest):
     assert [text for (text,) in rows(scanned, "redacted")] == [*wanted, "\n".join(wanted)]
 
 
+def test_keys_and_passwords_are_redacted_whole_in_their_common_forms(spark, forest):
+    body = [base64.b64encode(Random(line).randbytes(48)).decode() for line in range(25)]
+
+    def block(kind, *headers):
+        return "\n".join([f"-----BEGIN {kind}-----", *headers, *body, f"-----END {kind}-----"])
+
+    forms = ["password  =  {}", "password:\t{}", "'password' => '{}',", "<password>{}</password>"]
+    cases = [(form, "Xk29fLq81z") for form in [*forms, "mysql --password {} shop"]] + [
+        ('password = "{}"', "Xk29f,Lq81z w7"),
+        ('For example, token = "{}"', HEX),
+        ("{}\n", block("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED", "DEK-Info: DES-CBC,3F", "")),
+        ("Mine:\n{}", block("PGP PRIVATE KEY BLOCK", "Version: GnuPG v2", "")),
+        ('{{"private_key": "{}\\n", "n": 1}}', block("PRIVATE KEY").replace("\n", "\\n")),
+    ]
+    clean = [block("CERTIFICATE"), '"password": "Choose a password"', "a low-key wedding"]
+    texts = [form.format(value) for form, value in cases]
+    scanned = scan_secrets(documents(spark, texts + clean), forest)
+    wanted = [form.format(REDACTED) for form, _ in cases] + clean
+    assert [text for (text,) in rows(scanned, "redacted")] == wanted
+
+
+def test_the_forests_expression_votes_as_the_fitted_trees_do(spark):
+    draw = Random(3)
+    points = [[draw.random() for _ in range(4)] for _ in range(60)]
+    given = [(point, float(point[0] + point[1] * draw.random() > 0.7)) for point in points]
+    examples = table(spark, "point array<double>, label double", given)
+    learner = RandomForestClassifier(numTrees=3, maxDepth=4, seed=1)
+    model = learner.fit(examples.withColumn("features", array_to_vector("point")))
+    trees = model.trees
+    wanted = [(sum(tree.predict(Vectors.dense(point)) for tree in trees) / 3,) for point in points]
+    assert rows(examples, Forest.of(spark, model).votes(examples.point)) == wanted
+
+
 def test_the_neighbourhood_reaches_across_other_candidates_on_both_sides(spark):
     schema = "value string, before string, after string, path string, is_secret boolean"
     findings = [(HEX, " ", " ", "", True), (HEX, " ", " fake", "", False)] * 20
