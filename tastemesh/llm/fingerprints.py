@@ -34,6 +34,8 @@ def add_sketch(
     Case and the kind of white space don't matter. A text with too few words is one shingle. The
     sketch of a null or blank text is empty, and that of a very short text may be. The column
     ``<into>_digest`` tells such texts apart: a hash of all words in order, or null without any.
+    Repeated rows stay repeated, an empty table gives an empty result, and columns with the name of
+    an added one are replaced.
     """
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")
@@ -115,6 +117,8 @@ def containment_in(sketched: DataFrame, collection: DataFrame) -> DataFrame:
     """For each ``doc_id``, the estimated share of its shingles that a whole collection has.
 
     Both tables have a ``sketch`` of the same scale. An empty sketch has a null ``containment``.
+    Rows that share an id, or have none, count as the parts of one document and get one result.
+    Other columns are ignored, and an empty collection contains nothing.
     """
     hashes = sketched.select("doc_id", F.explode_outer("sketch").alias("hash"))
     known = merge_groups(collection).withColumn("known", F.lit(True))

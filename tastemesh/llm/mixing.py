@@ -72,7 +72,8 @@ def allot(
     Each source's ``taken`` adds up to its ``target``, rounded to a whole number. Null is a source
     like any other. A null or blank text has size 0, and a null or negative weight counts as 0.
     Rows that share a ``doc_id``, or have none, share a key and are ordered by their content, so
-    reruns agree.
+    reruns agree. An empty table gives an empty result, and columns with the name of an added one
+    are replaced.
 
     Args:
         documents: ``doc_id, source, text``. They are read three times, but not shuffled unless the
@@ -110,7 +111,8 @@ def mix(documents: DataFrame, weights: Weights, settings: MixSettings = MixSetti
     """The mixed corpus: each document once for every ``epoch``, from 0, that takes it.
 
     At most one text per source is cut short, after the word that fills the budget. Texts without
-    words add nothing and are left out. The other columns and rules are those of `allot`.
+    words add nothing and are left out. The other columns and rules are those of `allot`, and a
+    column ``epoch`` is replaced.
     """
     allotted = allot(documents, weights, settings)
     copies = F.expr("if(taken = 0, array(), sequence(0, int((taken - 1) div size)))")

@@ -41,6 +41,9 @@ def encode(documents: DataFrame, model: str = PIECE_MODEL, verify: bool = False)
     Characters that the model lacks become byte pieces, or each an unknown id if it has none.
     Nothing is shuffled.
 
+    Repeated rows stay repeated, an empty table gives an empty result, and columns with the name of
+    an added one are replaced.
+
     Args:
         documents: A table with a ``text``.
         model: A unigram or BPE model file whose pieces don't reach across words.
@@ -80,6 +83,8 @@ def decode(encoded: DataFrame, model: str = PIECE_MODEL, into: str = "text") ->
 
     A null list gives an empty text, and control ids add nothing. Null ids and those out of range
     are shown as the unknown piece. Byte pieces that don't make a character become U+FFFD.
+    Repeated rows stay repeated, an empty table gives an empty result, and a column of the name
+    ``into`` is replaced.
     """
     content = read_vocabulary(model)
 

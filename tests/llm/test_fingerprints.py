@@ -78,3 +78,26 @@ def test_prefix_sums_and_first_words(spark):
     cuts = table(spark, "text string, n bigint", [(" é  b\nc ", n) for n in (1, 2, 3)])
     kept = rows(cuts, first_words(F.col("text"), F.col("n")))
     assert kept == [(" é",), (" é  b",), (" é  b\nc",)]
+
+
+def test_a_sketch_is_what_a_plain_loop_over_shingles_keeps(spark):
+    texts = [text(1, 60), f"{text(1, 40).upper()}\n{text(2, 30)}", "a b c d e " * 9]
+    shingles = [
+        (number, *words[start : start + 5])
+        for number, words in enumerate(each.lower().split() for each in texts)
+        for start in range(len(words) - 4)
+    ]
+    listed = table(spark, "n int, a string, b string, c string, d string, e string", shingles)
+    kept = [set() for _ in texts]
+    for number, hashed in rows(listed, "n", F.xxhash64(*map(F.xxhash64, "abcde"))):
+        if (value := hashed % 2**64 // 2) < 2**63 / 4:
+            kept[number].add(value)
+    assert rows(add_sketch(documents(spark, texts)), "sketch") == [(sorted(k),) for k in kept]
+    likeness = fingerprints.resemblance(F.col("a"), F.col("b"))
+    wanted = len(kept[0] & kept[1]) / len(kept[0] | kept[1])
+    assert rows(sketch_pairs(spark, [texts[:2]]), likeness) == [(wanted,)] and 0 < wanted < 1
+
+
+def test_rows_that_share_an_id_are_parts_of_one_document(spark):
+    parts = table(spark, "doc_id int, sketch array<bigint>", [(1, [5, 6, 7]), (1, [8])])
+    assert rows(fingerprints.containment_in(parts, parts.limit(1))) == [(1, 0.75)]

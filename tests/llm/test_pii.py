@@ -1,14 +1,19 @@
 """All people, addresses and numbers here are made up for the tests."""
 
+import hashlib
 import re
+from itertools import product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tastemesh.llm import fields, queries
 from tastemesh.llm.pii import LABELS, SKIP, find_personal_data, starter_tagger, train_tagger
 from tastemesh.llm.pii_patterns import pattern_spans
 from tastemesh.llm.starter.mentions import labelled_texts, uncased_texts
+from tastemesh.llm.tables import read_table
 from tests.helpers import rows, table
 from tests.llm.corpus import ODD_TEXTS, documents, text, with_clashes
 
@@ -121,3 +126,29 @@ def test_odd_texts_and_an_empty_table(spark):
     texts = [*ODD_TEXTS, "7" * 200_000, "a" * 200_000 + "@", "Again " * 20_000]
     assert spans_of(spark, texts) == [[]] * len(texts)
     assert spans_of(spark, [None]) == [[]] and spans_of(spark, []) == []
+
+
+def test_loopy_beliefs_are_close_to_the_marginals_found_by_enumeration():
+    draw, chain, skips = np.random.default_rng(0), np.arange(7), np.array([[0, 2], [5, 7]])
+    pair = np.stack([draw.normal(0, 0.5, size=(3, 3)), 1.5 * np.eye(3)])
+    potentials = fields.Potentials(draw.normal(size=(3, 8)), pair)
+    stages, wanted = [fields.Edges(0, chain, chain + 1), fields.Edges(1, *skips)], np.zeros((3, 8))
+    for states in map(np.array, product(range(3), repeat=8)):
+        score = sum(pair[kind, states[left], states[right]].sum() for kind, left, right in stages)
+        wanted[states, range(8)] += np.exp(score + potentials.unary[states, range(8)].sum())
+    found = fields.marginals(fields.Field([(np.arange(8), 8)], stages, sweeps=4), potentials)
+    assert found == pytest.approx(wanted / wanted.sum(axis=0), abs=0.01)
+
+
+def test_the_query_counts_and_digests_the_plain_patterns(spark, data_dir):
+    wanted = {}
+    for doc_id, each in rows(read_table(spark, data_dir, "documents"), "doc_id", "text"):
+        matches = ((k, m) for k, p in PLAIN_PATTERNS.items() for m in re.finditer(p, each or ""))
+        listed = ",".join(f"{k}:{m.start()}:{m.end()}" for k, m in matches if is_valid(k, m[0]))
+        wanted[doc_id] = listed
+    found = rows(queries.personal_data(spark, data_dir))
+    assert len(found) == len(wanted) and any(wanted.values())
+    for doc_id, *counts, digest, spans in found:
+        assert counts == [wanted[doc_id].count(kind) for kind in PLAIN_PATTERNS]
+        assert digest == hashlib.sha256(wanted[doc_id].encode()).hexdigest()
+        assert spans.startswith(wanted[doc_id])

@@ -2,12 +2,16 @@
 
 import html
 import re
+import zlib
+from itertools import combinations
 
 import duckdb
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from tastemesh.llm import queries
 from tastemesh.llm.tables import SCHEMAS, read_table
+from tastemesh.llm.vocabularies import PIECE_MODEL, read_vocabulary
 from tests.helpers import assert_rows, rows
 
 
@@ -38,7 +42,47 @@ def test_main_texts_are_the_articles(spark, data_dir):
 
 
 def test_held_out_quality_labels_are_predicted(spark, data_dir):
-    scored = queries.quality_scores(spark, data_dir).where("held_out")
-    labelled = scored.join(read_table(spark, data_dir, "labels"), "doc_id")
+    scored = queries.quality_scores(spark, data_dir)
+    for doc_id, held_out, score, predicted in rows(scored):
+        assert held_out == (zlib.crc32(b"%d" % doc_id) % 5 == 0) and predicted == (score >= 0.3)
+    labelled = scored.where("held_out").join(read_table(spark, data_dir, "labels"), "doc_id")
     right = [predicted == label for predicted, label in rows(labelled, "predicted", "quality")]
     assert sum(right) / len(right) > 0.95
+
+
+@pytest.fixture(scope="module")
+def texts(spark, data_dir):
+    return dict(rows(read_table(spark, data_dir, "documents"), "doc_id", "text"))
+
+
+def test_findings_are_exactly_what_redaction_removes(spark, data_dir, texts):
+    found = rows(queries.secret_findings(spark, data_dir))
+    assert len(found) == len(texts) and any(row[2] for row in found)
+    for doc_id, n_candidates, n_secrets, secrets, redacted in found:
+        text = texts[doc_id]
+        for secret in reversed(secrets):
+            text = f"{text[: secret['start']]}[SECRET]{text[secret['end'] :]}"
+        assert redacted == text and n_candidates >= n_secrets == len(secrets)
+        assert not re.search(r'AKIA[A-Z0-9]{16}|token = "\w{20}', redacted or "")
+
+
+def test_token_ids_are_the_librarys(spark, data_dir, texts):
+    encode = SentencePieceProcessor(model_proto=read_vocabulary(PIECE_MODEL)).encode
+    ids = {doc_id: encode(text or "") for doc_id, text in texts.items()}
+    wanted = [(doc_id, len(own), own, True) for doc_id, own in sorted(ids.items())]
+    assert sorted(rows(queries.token_ids(spark, data_dir))) == wanted
+
+
+def test_near_copies_are_the_components_of_all_pairs(spark, data_dir, texts):
+    sets, components = {}, {doc_id: {doc_id} for doc_id in texts}
+    for doc_id, text in texts.items():
+        words = (text or "").encode().lower().split()
+        starts = range(max(len(words) - 4, bool(words)))
+        sets[doc_id] = {b" ".join(words[start : start + 5]) for start in starts}
+    for a, b in combinations(sorted(filter(sets.get, sets), key=lambda n: len(sets[n])), 2):
+        shared = 4 * len(sets[a]) >= 3 * len(sets[b]) and len(sets[a] & sets[b])
+        if 4 * shared >= 3 * (len(sets[a]) + len(sets[b]) - shared):
+            components |= dict.fromkeys(both := components[a] | components[b], both)
+    wanted = [(doc_id, len(sets[doc_id]), min(components[doc_id])) for doc_id in texts]
+    found = queries.near_copies(spark, data_dir)
+    assert_rows(rows(found, "doc_id", "n_shingles", "component_id"), wanted)
