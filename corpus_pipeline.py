@@ -3,6 +3,9 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input
 tables. Its result is written as Parquet and read again as the next stage's ``docs``, so a lost
 executor never costs more than a part of one stage.
+
+Every stage reads whole texts of any length, drops the columns that ``documents`` doesn't have,
+whatever their names, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,29 +21,45 @@ _COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the classifier on these documents, and drop those it rejects, blank ones too."""
+    """Train the classifier on these documents, and drop those it rejects, blank ones too.
+
+    A null text is blank. No other column bears on a verdict, so repeated rows share theirs.
+    """
     model = quality.train_classifier(docs, training_labels(spark, sf_dir))
     return quality.keep_accepted(docs.select(_COLUMNS), model)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the lowest id, of each group of exact or near copies."""
+    """Keep one document, that with the lowest id, of each group of exact or near copies.
+
+    Null and blank texts are copies of nothing, and stay. `jaccard.drop_near_copies` says how rows
+    with a repeated or null id are told apart.
+    """
     return jaccard.drop_near_copies(docs.select(_COLUMNS))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a mark. All documents stay, and those without one are unchanged."""
+    """Replace each secret by a mark. All documents stay, and those without one are unchanged.
+
+    A null text stays null, a null source counts as an empty path, and repeated rows stay repeated.
+    """
     scanned = secret_scan.scan_secrets(docs, secret_scan.starter_scanner(spark), "source")
     return _recounted(scanned.withColumn("text", F.col("redacted")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each source's exact budget of words. A document that is taken twice has two rows."""
+    """Take each source's exact budget of words. A document that is taken twice has two rows.
+
+    Null is a source like any other. Null and blank texts go, and repeated rows each count.
+    """
     return _recounted(mixing.mix(docs.select(_COLUMNS), mixing.cycled_weights(SOURCE_WEIGHTS)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, and check that they decode to it."""
+    """Replace each text by its SentencePiece ids, and check that they decode to it.
+
+    A null or empty text has no ids. Other nulls are carried along, and repeated rows stay repeated.
+    """
     encoded = pieces.encode(docs, verify=True)
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids", "round_trip")
