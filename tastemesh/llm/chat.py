@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tastemesh.llm.text import count_of, let, prefix_sums, text_of, total
 from tastemesh.operators.groups import over_groups
 from tastemesh.operators.joins import lookup_join
-from tastemesh.runtime.scratch import materialize
+from tastemesh.runtime.scratch import materialize, measure
 
 START, END = "<|im_start|>", "<|im_end|>"
 
@@ -66,7 +66,8 @@ def format_chats(
     table has no windows.
 
     Args:
-        turns: ``conv_id, turn, role, text``. Other columns are ignored. The ids are read thrice.
+        turns: ``conv_id, turn, role, text``. Other columns are ignored. The ids are read several
+            times, and the texts of conversations longer than a block twice.
         settings: The budgets.
         tokens: Each text's number of tokens. By default, words and marks count one each.
 
@@ -76,11 +77,14 @@ def format_chats(
         ``text``; and ``loss_spans``, the ``start`` and ``end`` of each new assistant text.
     """
     settings = replace(settings, block_turns=max(settings.block_turns, settings.reach))
-    numbered = _numbered(turns, count_of(text_of(), _TOKEN) if tokens is None else tokens)
-    blocks = _blocks(numbered, settings)
-    longest = turns.groupBy("conv_id").count().select(F.max("count")).first()[0] or 0
-    if longest > settings.block_turns:
-        several = _blocks(numbered.where(F.col("length") > settings.block_turns), settings)
+    plain = _plain(turns, count_of(text_of(), _TOKEN) if tokens is None else tokens)
+    blocks = _blocks(plain, plain, settings)
+    # Unlike a null, a struct that holds a null finds its equal in a join.
+    keyed = plain.withColumn("key", F.struct("conv_id"))
+    long = materialize(keyed.groupBy("key").count().where(F.col("count") > settings.block_turns))
+    if measure(long).rows:
+        several = _blocks(lookup_join(keyed, long, ["key"], "left_semi"), plain, settings)
+        longest = long.select(F.max("count")).first()[0]
         entries = _entries(several.select("key", _exits()), longest / settings.block_turns)
         blocks = lookup_join(blocks, entries, ["key"], "left", even_keys=True).fillna({"entry": 0})
     else:
@@ -128,24 +132,25 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
-def _numbered(turns: DataFrame, tokens: Column) -> DataFrame:
-    plain = turns.select(
+def _plain(turns: DataFrame, tokens: Column) -> DataFrame:
+    return turns.select(
         "conv_id",
         "turn",
         text_of("role").alias("role"),
         text_of().alias("text"),
         (F.greatest(tokens.cast("long"), F.lit(0)) + _TEMPLATE_TOKENS).alias("tokens"),
     )
-    order = [F.asc_nulls_last("turn"), "role", "text"]
-    return over_groups(plain, ["conv_id"], {"length": F.count("*")}, order, source=plain)
 
 
-def _blocks(numbered: DataFrame, settings: WindowSettings) -> DataFrame:
+def _blocks(plain: DataFrame, source: DataFrame, settings: WindowSettings) -> DataFrame:
     """Bounded runs of turns. A block makes the windows whose first new turn is its own.
 
     Its ``talk`` has its own turns from ``begin`` to ``end``, after the history that they may repeat
     and before the turns that they may run on into. ``spans`` has the window that each would open.
+    Hot conversations are found in ``source``, which has at least these turns.
     """
+    order = [F.asc_nulls_last("turn"), "role", "text"]
+    numbered = over_groups(plain, ["conv_id"], {"length": F.count("*")}, order, source=source)
 
     def block_of(position: Column) -> Column:
         return F.floor((position - 1) / settings.block_turns)
