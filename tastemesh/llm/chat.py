@@ -89,7 +89,7 @@ def format_chats(
         blocks = lookup_join(blocks, entries, ["key"], "left", even_keys=True).fillna({"entry": 0})
     else:
         blocks = blocks.withColumn("entry", F.lit(0))
-    windows = blocks.select("key.conv_id", F.inline(_windows()))
+    windows = blocks.select("conv_id", F.inline(_windows()))
     spent = total(F.col("turns.tokens"))
     return windows.select(
         "conv_id",
@@ -174,7 +174,9 @@ def _blocks(plain: DataFrame, source: DataFrame, settings: WindowSettings) -> Da
         last = block * settings.block_turns
         return F.size(F.filter("turns", lambda each: ~each.opens & (each.position <= last)))
 
+    # The plain id stays beside the key, so that Spark still knows how the rows are partitioned.
     parted = gathered.select(
+        "conv_id",
         F.struct("conv_id", "block").alias("key"),
         F.filter("turns", lambda each: each.opens).alias("system"),
         F.filter("turns", lambda each: ~each.opens).alias("talk"),
