@@ -48,6 +48,7 @@ COMMANDS: dict[str, Callable] = {
     "experiment-clustered": experiments.experiment_clustered,
     "sweep-embedding": tuning.embedding_settings_sweep,
     "embed-users": embedding.embed_users,
+    "refresh-users": embedding.refresh_users,
     "publish-vectors": serving.publish_vectors,
     "save-model": serving.save_user_model,
     "load-models": serving.load_saved_models,
@@ -93,6 +94,8 @@ _ARGUMENTS = {
     "name": {"help": "one of: %(choices)s", "choices": list(all_queries()), "metavar": "name"},
     "data_dir": {"help": "folder of the input tables"},
     "save_to": {"help": "new folder for the result as Parquet"},
+    "earlier": {"help": "output folder of the previous refresh"},
+    "later_passes": {"type": int, "help": "training passes for a model that is continued"},
     "threshold": {"type": int, "help": "keep users with more items than this"},
     "min_similarity": {"type": float, "help": "link items that are more similar than this"},
     "single_file": {"action": "store_true", "help": "write one file, through one task"},

@@ -212,3 +212,19 @@ def test_one_wide_cluster_makes_the_embedded_stream_plain_slope_one(inbox, outpu
         deliver(inbox, "shop_events", arrived)
         found = recommendations.embedded_recommendations(inbox, output, Radii(99, 99), settings, 0)
     assert_rows(rows(found), expected_lists(histories, 10))
+
+
+def test_the_embedded_stream_starts_each_refresh_from_the_previous_model(inbox, output):
+    events = [(n, 0, user, "view", item) for n, (user, item, _) in enumerate(flat(FIVE_RATERS))]
+    settings = Embedding(10, 4, "uniform", SkipGram(vector_size=4, shards=1))
+    for arrived in (events[7:], events[:7]):
+        deliver(inbox, "shop_events", arrived)
+        recommendations.embedded_recommendations(
+            inbox, output, Radii(99, 99), settings, 0, later_passes=0
+        )
+    first, second = (
+        dict(rows(inbox.spark.read.parquet(f"{output}/refresh-{n}/vectors"), "user_id", "vector"))
+        for n in (0, 1)
+    )
+    assert first.keys() == {3, 4, 5} and second.keys() == FIVE_RATERS.keys()
+    assert all(second.values()) and all(second[user] == first[user] for user in first)
