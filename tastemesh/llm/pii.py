@@ -7,7 +7,9 @@ passing carries the evidence along both. See Sutton and McCallum, *Collective Se
 Labeling of Distant Entities in Information Extraction*, 2004.
 
 Every word is a variable, whatever its case or script. Words end at white space, so a name inside
-text that is written without spaces isn't a word of its own.
+text that is written without spaces isn't a word of its own. Besides shapes and listed cues, the
+field has weights for the words and suffixes that recur in its training texts, so it learns new
+names, new cues and the ordinary words that only look like names.
 """
 
 import functools
@@ -23,10 +25,11 @@ from pyspark.sql import DataFrame
 
 from tastemesh.llm import fields
 from tastemesh.llm.batches import Words, bounded, first_match, map_rows, run_starts
-from tastemesh.llm.fields import Edges, Feature, Field, Potentials, crossed
+from tastemesh.llm.fields import Edges, Feature, Field, crossed
 from tastemesh.llm.learning import bounded_sample
 from tastemesh.llm.pii_patterns import CASELESS_CUE_WORDS, CUE_WORDS, Span, pattern_spans
 from tastemesh.llm.starter.mentions import labelled_texts, uncased_texts
+from tastemesh.llm.starter.reports import worded_texts
 from tastemesh.llm.text import WORD, text_of
 
 LABELS = ["none", "name", "address", "id_number", "birth_date"]
@@ -34,7 +37,10 @@ LABELS = ["none", "name", "address", "id_number", "birth_date"]
 # A plain word has no capital first letter and no digit, and its chain edges are of other kinds.
 CHAIN, PAUSE, SKIP, FROM_PLAIN, TO_PLAIN, BOTH_PLAIN, PLAIN_PAUSE = _EDGE_KINDS = range(7)
 
+MIN_TEXTS = 5
+
 _SWEEPS = 4
+_SUFFIX_LETTERS = 3
 _SPANS = "spans array<struct<kind: string, start: bigint, end: bigint>>"
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’„¿¡…،؟।。，、"
 _PROMINENT = r"^\p{Lu}|[0-9]"
@@ -58,6 +64,7 @@ _SHAPE = {name: code for code, name in enumerate(_SHAPES | _PLAIN_SHAPES, 2)}
 _CUE = {kind: code for code, kind in enumerate(CUE_WORDS, 1)}
 _ENDINGS = [r"[\pL\pM\pN]$", "[.!?؟।。]$", "[,،，、]$", ":$"]
 _UNMARKED, _STOP = 1, 2
+_PLAIN, _ALONE, _OPENS, _CONTINUES = _ROLES = range(4)
 _SMALL_WORDS = [_CUE["particle"], _CUE["function"]]
 # By cue code: no cue, each kind of cue, and a place outside the sentence.
 _IS_TELLING = np.r_[False, ~np.isin(list(_CUE.values()), [_CUE["link"], *_SMALL_WORDS]), False]
@@ -66,10 +73,21 @@ _WORD = re.compile(WORD)
 _INSIDE_SPAN = re.compile(r"(,|(?<=\b\w)\.)? +")
 _POSSESSIVE = "['’]s$"
 
+_Examples = Sequence[tuple[str, Sequence[Span]]]
+
+
+class Tagger(NamedTuple):
+    """The field's potentials, and the lower-case words and suffixes that have weights in them."""
+
+    unary: np.ndarray
+    pair: np.ndarray
+    words: pa.Array
+    suffixes: pa.Array
+
 
 def find_personal_data(
     documents: DataFrame,
-    model: Potentials | None = None,
+    model: Tagger | None = None,
     threshold: float = 0.6,
     mask: bool = False,
 ) -> DataFrame:
@@ -102,32 +120,43 @@ def find_personal_data(
     return map_rows(documents, text_of(), kernel, schema)
 
 
-def train_tagger(labelled: DataFrame, max_texts: int = 2000) -> Potentials:
+def train_tagger(labelled: DataFrame, max_texts: int = 2000, min_texts: int = MIN_TEXTS) -> Tagger:
     """Learn the potentials from texts whose personal data is marked.
 
     Args:
         labelled: ``text`` and ``spans``, as `find_personal_data` gives them. Rows with a null are
             ignored, as are spans of other kinds than `LABELS`. No rows left is an error.
         max_texts: The most texts to learn from. They are chosen by a hash of their content.
+        min_texts: The fewest of them in which a word or suffix must occur to get its own weights.
+            The tagger lists those words, so it is as confidential as the names among them.
     """
     chosen = bounded_sample(labelled.select("text", "spans").dropna(), max_texts)
-    return _fit(chosen.select(text_of(), "spans").collect())
+    examples = chosen.select(text_of(), "spans").collect()
+    if not examples:
+        raise ValueError("The tagger needs at least one marked text.")
+    return _fit(examples, _recurring_terms(examples, min_texts))
 
 
 @functools.cache
-def starter_tagger() -> Potentials:
-    """Potentials for those who have no marked texts yet, learned from the starter set."""
-    return _fit(labelled_texts() + uncased_texts())
+def starter_tagger() -> Tagger:
+    """A tagger for those who have no marked texts yet, learned from the starter set."""
+    worded = worded_texts()
+    # The words of the other texts are made up, and weights for them would be noise.
+    return _fit(labelled_texts() + uncased_texts() + worded, _recurring_terms(worded, MIN_TEXTS))
 
 
 class _Lexicon(NamedTuple):
-    """What the field knows about each distinct word. ``form`` is equal for similar words."""
+    """What the field knows about each distinct word.
+
+    ``form`` is equal for similar words, and is a place in the lower-case ``spellings``.
+    """
 
     is_plain: np.ndarray
     has_capital: np.ndarray
     is_common: np.ndarray
     ends_sentence: np.ndarray
     form: np.ndarray
+    spellings: pa.Array
     cue: Feature
     shape: Feature
     ending: Feature
@@ -156,56 +185,73 @@ class _Lexicon(NamedTuple):
             | np.isin(shape, [_SHAPE["year"], _SHAPE["small number"]])
             | ~np.isin(cue, [0, _CUE["given_name"]])
         )
+        forms = lowered.dictionary_encode()
         return cls(
             is_plain,
             np.asarray(pc.not_equal(stems, lowered)),
             is_common,
             (ending == _STOP) & ~is_abbreviation,
-            lowered.dictionary_encode().indices.to_numpy(),
+            forms.indices.to_numpy(),
+            forms.dictionary,
             (cue, len(CUE_WORDS) + 1),
             (shape, len(_SHAPE) + 2),
             (ending, len(_ENDINGS) + 1),
         )
 
+    def terms(self) -> tuple[pa.Array, pa.Array]:
+        """Each form as a whole word, and its suffix."""
+        return self.spellings, pc.utf8_slice_codeunits(self.spellings, -_SUFFIX_LETTERS)
+
+    def looked_up(self, words: pa.Array, suffixes: pa.Array) -> list[Feature]:
+        """Each distinct word's place in these two lists, from 1, or 0 where it isn't listed."""
+        return [
+            (1 + pc.index_in(own, listed).fill_null(-1).to_numpy()[self.form], 1 + len(listed))
+            for own, listed in zip(self.terms(), (words, suffixes))
+        ]
 
-def _field(run: Words, lexicon: _Lexicon) -> Field:
+
+def _field(run: Words, lexicon: _Lexicon, known: Feature, suffix: Feature) -> Field:
     """The field with a node for each entry of ``run.index``."""
     words, text = run.index, run.owners()
     stops, shapes = lexicon.ends_sentence[words], lexicon.shape[0][words]
     is_middle_initial = (shapes[1:] == _SHAPE["initial"]) & (shapes[:-1] == _SHAPE["capitalized"])
     stops[1:] &= stops[:-1] | ~is_middle_initial
-    places, sentence = np.arange(len(words)), np.cumsum(stops) - stops + text
+    sentence, is_plain = np.cumsum(stops) - stops + text, lexicon.is_plain[words]
+    case = _case(words, sentence, text, lexicon)
     # The padding puts the places beyond both ends of the run in no sentence.
-    sentences = np.r_[sentence, np.full(3, -1)]
+    padded = np.r_[sentence, np.full(3, -1)]
+    apart = {offset: np.roll(padded, -offset)[: len(words)] != sentence for offset in range(-3, 3)}
 
-    def at(offset: int, feature: Feature) -> Feature:
+    def around(feature: Feature, offsets: Sequence[int]) -> dict[int, Feature]:
         values, size = feature
-        found = values[words.take(places + offset, mode="clip")]
-        return np.where(sentences[places + offset] == sentence, found, size), size + 1
+        own = values.take(words).astype(np.min_scalar_type(size))
+        return {o: (np.where(apart[o], size, np.roll(own, -o)), size + 1) for o in offsets}
 
-    cue = {offset: at(offset, lexicon.cue) for offset in range(-3, 3)}
-    shape = {offset: at(offset, lexicon.shape) for offset in range(-1, 2)}
-    ending = {offset: at(offset, lexicon.ending) for offset in range(-2, 1)}
+    def by_case(*features: Feature) -> Feature:
+        return _narrowed(*crossed(case, *features))
+
+    cue, word = around(lexicon.cue, range(-3, 3)), around(known, range(-2, 3))
+    shape, ending = around(lexicon.shape, range(-1, 2)), around(lexicon.ending, range(-2, 1))
     cues, _ = crossed(*((values * _IS_TELLING[values], size) for values, size in cue.values()))
+    runs_on = (ending[0][0] == _UNMARKED) & ~apart[1] & (words != np.roll(words, -1))
+    role = _role(shapes, is_plain, runs_on)
     features = [
-        *(crossed(shape[0], word) for word in cue.values()),
-        crossed(cue[-2], cue[-1]),
-        crossed(ending[-2], shape[-1], ending[-1]),
-        crossed(cue[-1], ending[-1]),
-        crossed(cue[-2], shape[-1], ending[-1]),
-        crossed(cue[0], ending[0], shape[1]),
-        crossed(ending[0], cue[1], shape[1]),
-        crossed(shape[0], shape[-1], ending[-1]),
-        crossed(shape[0], ending[0], shape[1]),
-        crossed(cue[-3], shape[-1], ending[-1]),
-        crossed(cue[-1], cue[0], shape[-1]),
-        (cues > 0, 2),
-        crossed((cues > 0, 2), cue[0]),
+        *(by_case(shape[0], near) for near in cue.values()),
+        by_case(cue[-2], cue[-1]),
+        by_case(ending[-2], shape[-1], ending[-1]),
+        by_case(cue[-1], ending[-1]),
+        by_case(cue[-2], shape[-1], ending[-1]),
+        by_case(cue[0], ending[0], shape[1]),
+        by_case(ending[0], cue[1], shape[1]),
+        by_case(shape[0], shape[-1], ending[-1]),
+        by_case(shape[0], ending[0], shape[1]),
+        by_case(cue[-3], shape[-1], ending[-1]),
+        by_case(cue[-1], cue[0], shape[-1]),
+        by_case((cues > 0, 2)),
+        by_case((cues > 0, 2), cue[0]),
+        *_wording(role, word, around(suffix, [0])[0]),
     ]
-    case = _case(words, sentence, text, lexicon)
-    features = [crossed(case, feature) for feature in features]
 
-    is_plain = lexicon.is_plain[words]
     forms = text * len(lexicon.form) + lexicon.form[words]
     skips, is_new = _tie_mentions(forms, cues, lexicon.is_common[words], is_plain)
     # The ordinary words around each repeat of a name would together outvote its one cue.
@@ -216,6 +262,34 @@ def _field(run: Words, lexicon: _Lexicon) -> Field:
     return Field(features, [*chain, skips], _SWEEPS, is_new)
 
 
+def _narrowed(values: np.ndarray, size: int) -> Feature:
+    """A feature in the fewest bytes. A long text's features would otherwise take most memory."""
+    return values.astype(np.min_scalar_type(size)), size
+
+
+def _role(shapes: np.ndarray, is_plain: np.ndarray, runs_on: np.ndarray) -> Feature:
+    """Whether each word is plain, stands out alone, or opens or continues capitalized words."""
+    is_proper = np.isin(shapes, [_SHAPE["capitalized"], _SHAPE["compound"]])
+    leads = is_proper & np.roll(is_proper, -1) & runs_on
+    roles = np.select([is_plain, np.roll(leads, 1), leads], [_PLAIN, _CONTINUES, _OPENS], _ALONE)
+    return _narrowed(roles, len(_ROLES))
+
+
+def _wording(role: Feature, word: dict[int, Feature], suffix: Feature) -> Iterator[Feature]:
+    """The features of learned words. A capitalized pair shares the words on its two sides."""
+    roles, size = role[0], word[0][1]
+    before = np.where(roles == _CONTINUES, word[-2][0], word[-1][0]), size
+    after = np.where(roles == _OPENS, word[2][0], word[1][0]), size
+    farther = word[-2][0] * (roles == _OPENS), size
+    paired_suffix = suffix[0] * (roles >= _OPENS), suffix[1]
+    extent = np.minimum(roles, _OPENS), _OPENS + 1
+    yield word[0]
+    yield _narrowed(*crossed(role, *((word[offset][0] > 0, 2) for offset in (-1, 0, 1))))
+    # For plain words these would add more noise than evidence.
+    for values, count in (before, after, farther, paired_suffix):
+        yield _narrowed(*crossed(extent, (values * (roles != _PLAIN), count)))
+
+
 def _case(words: np.ndarray, sentence: np.ndarray, text: np.ndarray, lexicon: _Lexicon) -> Feature:
     """How much the lack of a capital says about each word.
 
@@ -257,14 +331,16 @@ def _tie_mentions(
     return Edges(SKIP, hubs[~is_hub], order[~is_hub]), is_new
 
 
-def _find(texts: pa.Array, model: Potentials, threshold: float) -> list[list[Span]]:
+def _find(texts: pa.Array, model: Tagger, threshold: float) -> list[list[Span]]:
     found = [[] for _ in range(len(texts))]
     for number in np.flatnonzero(first_match(texts, ["[0-9@]"])):
         found[number] = pattern_spans(texts[number].as_py())
     words, done = Words.of(texts), 0
     lexicon = _Lexicon.of(words.distinct)
+    learned = lexicon.looked_up(model.words, model.suffixes)
+    potentials = fields.Potentials(model.unary, model.pair)
     for run in words.runs():
-        chances = fields.marginals(_field(run, lexicon), model)
+        chances = fields.marginals(_field(run, lexicon, *learned), potentials)
         places = np.flatnonzero(chances[1:].max(axis=0) >= threshold)
         labels = 1 + chances[1:, places].argmax(axis=0)
         owners = np.searchsorted(run.offsets, places, side="right") - 1
@@ -277,7 +353,8 @@ def _find(texts: pa.Array, model: Potentials, threshold: float) -> list[list[Spa
 
 def _joined(text: str, hits: Sequence[tuple[int, int]], taken: Sequence[Span]) -> list[Span]:
     """Spans of the labelled words outside ``taken``. Neighbours with one label join."""
-    words, covered = [word.span() for word in _WORD.finditer(text)], np.zeros(len(text), bool)
+    labelled, covered = dict(hits), np.zeros(len(text), bool)
+    words = {n: word.span() for n, word in enumerate(_WORD.finditer(text)) if n in labelled}
     for _, start, end in taken:
         covered[start:end] = True
     spans, previous = [], None
@@ -303,9 +380,20 @@ def _mask(text: str, spans: Sequence[Span]) -> str:
     return "".join([*parts, text[done:]])
 
 
-def _fit(examples: Sequence[tuple[str, Sequence[Span]]]) -> Potentials:
-    if not examples:
-        raise ValueError("The tagger needs at least one marked text.")
+def _recurring_terms(examples: _Examples, min_texts: int) -> list[pa.Array]:
+    """The words, and the suffixes, that occur in enough of the texts. Both are sorted."""
+    words = Words.of(pa.array([text for text, _ in examples], pa.string()))
+    lexicon = _Lexicon.of(words.distinct)
+
+    def recurring(terms: pa.Array) -> pa.Array:
+        seen = pa.table({"term": terms.take(lexicon.form[words.index]), "text": words.owners()})
+        counted = seen.group_by("term").aggregate([("text", "count_distinct")]).sort_by("term")
+        return counted.filter(pc.field("text_count_distinct") >= min_texts)["term"].combine_chunks()
+
+    return list(map(recurring, lexicon.terms()))
+
+
+def _fit(examples: _Examples, listed: Sequence[pa.Array]) -> Tagger:
     labels = []
     for text, spans in examples:
         marked = np.zeros(len(text), np.int8)
@@ -314,7 +402,10 @@ def _fit(examples: Sequence[tuple[str, Sequence[Span]]]) -> Potentials:
         marked = marked.tobytes()
         labels += [max(marked[word.start() : word.end()]) for word in _WORD.finditer(text)]
     words = Words.of(pa.array([text for text, _ in examples], pa.string()))
-    field = _field(words, _Lexicon.of(words.distinct))
+    lexicon = _Lexicon.of(words.distinct)
+    field = _field(words, lexicon, *lexicon.looked_up(*listed))
+    # Narrow features would be widened again in every step.
+    field = field._replace(features=list(map(crossed, field.features)))
     # A skip edge that favoured any label would do so again for each of a word's many mentions.
     shape = {"states": len(LABELS), "kinds": len(_EDGE_KINDS), "impartial": [SKIP]}
-    return fields.fit(field, np.array(labels), steps=80, decay=0.05, **shape)
+    return Tagger(*fields.fit(field, np.array(labels), steps=80, decay=0.05, **shape), *listed)

@@ -15,6 +15,7 @@ from tastemesh.llm.pii_patterns import pattern_spans
 from tastemesh.llm.starter.mentions import labelled_texts, uncased_texts
 from tastemesh.llm.tables import read_table
 from tests.helpers import rows, table
+from tests.llm import marked_sentences
 from tests.llm.corpus import ODD_TEXTS, documents, text, with_clashes
 
 PLAIN_PATTERNS = {
@@ -122,6 +123,25 @@ def test_training_from_a_table_of_marked_texts(spark):
         train_tagger(marked.limit(0))
 
 
+def test_names_without_cues_are_told_from_things_in_hand_written_sentences(spark):
+    texts, wanted = zip(*marked_sentences.examples())
+    found = spans_of(spark, texts)
+    hits = sum(len({*a} & {*b}) for a, b in zip(found, wanted))
+    assert found[:3] == list(wanted[:3])
+    assert hits >= 0.75 * sum(map(len, found)) and hits >= 0.6 * sum(map(len, wanted))
+
+
+def test_training_learns_a_new_cue_and_a_new_name(spark):
+    schema = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
+    marked = []
+    for name in (f"{first}{second}lo" for first in "BDKMT" for second in "aeiou"):
+        marked += [(f"Ask comrade {name} now.", [("name", 12, 16)]), (f"Ask depot {name} now.", [])]
+        marked += [(f"See {name} now.", []), ("See Zerlo now.", [("name", 4, 9)])]
+    texts = ["Ask comrade Pylo now.", "Ask depot Pylo now.", "See Zerlo now.", "See Pylo now."]
+    found = spans_of(spark, texts, train_tagger(table(spark, schema, marked)))
+    assert found == [[("name", 12, 16)], [], [("name", 4, 9)], []]
+
+
 def test_odd_texts_and_an_empty_table(spark):
     texts = [*ODD_TEXTS, "7" * 200_000, "a" * 200_000 + "@", "Again " * 20_000]
     assert spans_of(spark, texts) == [[]] * len(texts)
