@@ -32,10 +32,10 @@ _CONVERTED_AT_ONCE = 10_000
 _WINDOW_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def limit_batches(spark: SparkSession) -> None:
+def limit_batches(spark: SparkSession, most_bytes: int = BATCH_BYTES) -> None:
     """Keep the batches that a session sends to Python small, however long its texts are."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+        spark.conf.set(_BATCH_SETTING, most_bytes)
 
 
 def map_rows(frame: DataFrame, column: Column, kernel: Kernel, schema: str) -> DataFrame:
