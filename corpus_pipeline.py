@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.llm import jaccard, mixing, pieces, quality, secret_scan
+from tastemesh.llm.batches import limit_batches
 from tastemesh.llm.queries import SOURCE_WEIGHTS, training_labels
 from tastemesh.llm.tables import read_table
 from tastemesh.runtime.runs import RunFolder
 from tastemesh.runtime.scratch import scratch_folder
 
 _COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+# Over five stages an executor's heap grows to its limit, which leaves less room for Python workers.
+_BATCH_BYTES = 4 * 2**20
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,6 +28,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null text is blank. No other column bears on a verdict, so repeated rows share theirs.
     """
+    limit_batches(spark, _BATCH_BYTES)
     model = quality.train_classifier(docs, training_labels(spark, sf_dir))
     return quality.keep_accepted(docs.select(_COLUMNS), model)
 
@@ -35,6 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null and blank texts are copies of nothing, and stay. `jaccard.drop_near_copies` says how rows
     with a repeated or null id are told apart.
     """
+    limit_batches(spark, _BATCH_BYTES)
     return jaccard.drop_near_copies(docs.select(_COLUMNS))
 
 
@@ -60,6 +65,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no ids. Other nulls are carried along, and repeated rows stay repeated.
     """
+    limit_batches(spark, _BATCH_BYTES)
     encoded = pieces.encode(docs, verify=True)
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids", "round_trip")
