@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from tastemesh.functions.columns import rounded
 from tastemesh.operators.deviations import rating_polarity, similarity_deviations
 from tastemesh.operators.joins import lookup_join
-from tastemesh.operators.products import JoinSize, expanding_join, sum_matches
+from tastemesh.operators.products import JoinSize, expanding_join, measure_join, sum_matches
 from tastemesh.runtime.limits import Limits
+from tastemesh.runtime.parallel import all_at_once
 from tastemesh.runtime.scratch import Keep, checkpointed, materialize, stored
 
 
@@ -90,11 +91,17 @@ def weighted_hops(
     scope, columns = list(scope), [*scope, "user_id", "item_id", "double(rating) AS rating"]
     asking = (ratings if asking is None else asking).selectExpr(*columns)
     ratings = ratings.selectExpr(*columns)
+    # One count of each item's raters tells whether any is popular, and otherwise plans the join.
+    size = measure_join(asking, _as_raters(ratings, scope), [*scope, "item_id"])
+    if size.largest_side <= Limits.of(ratings.sparkSession).fan_out:
+        return _rater_hops(ratings, asking, ratings, scope, keep, size)
     through_rater, through_item = _choose_ways(ratings, scope, keep)
-    hops = _rater_hops(ratings, asking, through_rater, scope, keep)
-    if through_item is None:
-        return hops
-    return _both_ways(hops, _item_hops(ratings, asking, through_item, scope, keep))
+    by_rater, by_item = all_at_once(
+        ratings.sparkSession,
+        lambda: _rater_hops(ratings, asking, through_rater, scope, keep),
+        lambda: _item_hops(ratings, asking, through_item, scope, keep),
+    )
+    return _both_ways(by_rater, by_item)
 
 
 def predict_from_hops(
@@ -204,17 +211,13 @@ def model_hops(
     return Hops(first, links.unionByName(to_itself, allowMissingColumns=True), [*by, "via"])
 
 
-def _choose_ways(
-    ratings: DataFrame, scope: list[str], keep: Keep
-) -> tuple[DataFrame, DataFrame | None]:
-    """The ratings whose paths go through the rater, and those, if any, that go through the item."""
+def _choose_ways(ratings: DataFrame, scope: list[str], keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """The ratings whose paths go through the rater, and those that go through the item."""
     fan_out = Limits.of(ratings.sparkSession).fan_out
-    raters = ratings.groupBy(*scope, "item_id").agg(F.expr("count(*) AS raters"))
-    popular = raters.where(f"raters > {fan_out}")
-    if popular.isEmpty():
-        return ratings, None
 
     def ways() -> DataFrame:
+        raters = ratings.groupBy(*scope, "item_id").agg(F.expr("count(*) AS raters"))
+        popular = raters.where(f"raters > {fan_out}")
         histories = ratings.groupBy(*scope, "user_id").agg(F.expr("count(*) AS history"))
         long = histories.where(f"history > {fan_out}")
         sized = lookup_join(ratings, popular, [*scope, "item_id"], "left")
@@ -226,14 +229,25 @@ def _choose_ways(
     return chosen.where("NOT by_item"), chosen.where("by_item")
 
 
+def _as_raters(ratings: DataFrame, scope: list[str]) -> DataFrame:
+    return ratings.selectExpr(*scope, "item_id", "user_id AS via", "rating AS their_rating")
+
+
 def _rater_hops(
-    ratings: DataFrame, asking: DataFrame, middle: DataFrame, scope: list[str], keep: Keep
+    ratings: DataFrame,
+    asking: DataFrame,
+    middle: DataFrame,
+    scope: list[str],
+    keep: Keep,
+    size: JoinSize | None = None,
 ) -> Hops:
     """Hops from a user to another rater of the same items, and on to that rater's items."""
-    raters = middle.selectExpr(*scope, "item_id", "user_id AS via", "rating AS their_rating")
+    raters = _as_raters(middle, scope)
     sums = ["count(*) AS weight", "sum(rating - their_rating) AS total", "user_id = via AS own"]
     user, item = [*scope, "user_id"], [*scope, "item_id"]
-    links = keep("rater_links", lambda: sum_matches(asking, raters, item, user, ["via"], sums))
+    links = keep(
+        "rater_links", lambda: sum_matches(asking, raters, item, user, ["via"], sums, size=size)
+    )
     last = ratings.selectExpr(
         *scope, "user_id AS via", "item_id", "1L AS weight", "rating AS total", "false AS own"
     )

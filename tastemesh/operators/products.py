@@ -46,6 +46,11 @@ class JoinSize(NamedTuple):
     matches: float = 0
 
 
+def measure_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> JoinSize:
+    """The size of a join, from the counts of each key's rows. Nothing is joined."""
+    return _join_size(_key_sizes(left, right, on))
+
+
 def measure_joins(
     left: DataFrame, right: DataFrame, on: Sequence[str], each: str
 ) -> Mapping[object, JoinSize]:
@@ -81,7 +86,7 @@ def sum_matches(
         where: The condition that a match must meet, as SQL.
         unwanted: Groups that the caller will discard. Those of the heavy keys are dropped before
             their partial sums are shuffled, if they fit a broadcast.
-        size: The join's size, if `measure_joins` has found it already.
+        size: The join's size, if `measure_join` or `measure_joins` has found it already.
     """
 
     def total(matches: DataFrame) -> DataFrame:
@@ -143,6 +148,10 @@ def _key_sizes(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     )
 
 
+def _join_size(key_sizes: DataFrame) -> JoinSize:
+    return JoinSize(*(total or 0 for total in key_sizes.selectExpr(*_JOIN_TOTALS).first()))
+
+
 @dataclass(frozen=True)
 class _MeasuredJoin:
     """A join with its per-key row counts. Its plans take the measured left side or part of it."""
@@ -161,7 +170,7 @@ class _MeasuredJoin:
         cls, left: DataFrame, right: DataFrame, on: Sequence[str], size: JoinSize | None = None
     ) -> "_MeasuredJoin":
         sizes = _key_sizes(left, right, on)
-        size = size or JoinSize(*(total or 0 for total in sizes.selectExpr(*_JOIN_TOTALS).first()))
+        size = size or _join_size(sizes)
         join = cls(right, list(on), Limits.of(left.sparkSession), sizes, *size)
         # Only the plans without a broadcast go on to use the per-key counts.
         return join if join.can_broadcast else replace(join, sizes=materialize(sizes))

@@ -1,12 +1,22 @@
 from itertools import product
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tastemesh.operators import deviations, predictors
+from tastemesh.operators import deviations, predictors, products
 from tastemesh.runtime import scratch
 from tests import brute_force
-from tests.helpers import FIVE_RATERS, RATED, assert_rows, flat, rows, skewed_histories, table
+from tests.helpers import (
+    FIVE_RATERS,
+    RATED,
+    assert_rows,
+    flat,
+    rows,
+    skewed_histories,
+    table,
+    with_limits,
+)
 
 PREDICTION = ("user_id", "item_id", "prediction")
 CLUSTERS = "user_id bigint, cluster_id bigint"
@@ -114,3 +124,14 @@ def test_neither_a_robot_nor_a_best_seller_has_its_pairs_listed(spark, monkeypat
     monkeypatch.setattr(predictors, "materialize", counting)
     assert predictors.predict_weighted(ratings.withColumn("rating", F.lit(3.0))).count() == 0
     assert max(stored_rows) <= 2 * size
+
+
+@pytest.mark.parametrize(("fan_out", "counts"), [(4, 1), (3, 3)])
+def test_raters_are_counted_once_unless_an_item_is_popular(spark, monkeypatch, fan_out, counts):
+    counting = Mock(wraps=products._key_sizes)
+    monkeypatch.setattr(products, "_key_sizes", counting)
+    ratings = five_raters(with_limits(spark, fan_out=fan_out))
+    hops = predictors.weighted_hops(ratings)
+    assert counting.call_count == counts
+    predicted = predictors.predict_from_hops(hops, ratings)
+    assert_rows(rows(predicted), by_definition(FIVE_RATERS))
