@@ -197,3 +197,26 @@ def test_the_main_method_keeps_its_walks_and_finds_communities(spark, tmp_path,
     assert max(len(items) for *_, items in members) == 3
     tables = {path.name for path in (tmp_path / "out").iterdir()}
     assert {"vectors", "centers", "costs", "lists"} <= tables
+
+
+def test_a_refresh_keeps_the_numbers_and_the_space_of_the_one_before(spark, tmp_path):
+    ratings = table(spark, TIMED, two_communities(1))
+    ratings.where("user_id % 15 > 0").write.parquet(f"{tmp_path}/january")
+    ratings.write.parquet(f"{tmp_path}/february")
+
+    def refresh(month, *options):
+        output = tmp_path / f"{month}-users"
+        settings = ["--walk-length", 10, "--vector-size", 8, "--passes", 1, *options]
+        learned = command(spark, "refresh-users", tmp_path / month, output, *settings)
+        numbers = rows(spark.read.parquet(f"{output}/vertices"), "user_id", "vertex")
+        return dict(rows(learned, "user_id", "vector")), dict(numbers)
+
+    continued = ["--earlier", tmp_path / "january-users", "--later-passes", 0]
+    with pytest.raises(FileNotFoundError):
+        refresh("february", *continued)
+    vectors, numbers = refresh("january")
+    later_vectors, later_numbers = refresh("february", *continued)
+    assert later_numbers.items() > numbers.items()
+    assert {later_numbers[0], later_numbers[15]} == {28, 29}
+    known = [user for user, vector in vectors.items() if vector and later_vectors[user]]
+    assert len(known) > 20 and all(later_vectors[user] == vectors[user] for user in known)
