@@ -1,12 +1,11 @@
 """Intermediate data, kept in the shared checkpoint folder so that it outlives any executor."""
 
 import functools
-import re
 import tempfile
 import uuid
 import weakref
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Keep = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
 _SIZE_METRIC = "size"
-# Spark writes a size with an exponent only from 2,048 EiB on.
-_IMPOSSIBLE_ESTIMATE = re.compile(r"sizeInBytes=[\d.]+E\+")
+_IMPOSSIBLE_BYTES = 2**71
 _stored: weakref.WeakKeyDictionary[DataFrame, Size | None] = weakref.WeakKeyDictionary()
 
 
@@ -168,8 +166,10 @@ def _with_bounded_estimate(checkpoint: DataFrame) -> DataFrame:
     of self-joins its digits double with each pass, until planning takes longer than the job.
     """
     spark, scan = checkpoint.sparkSession, checkpoint._jdf.queryExecution().logical()
-    if not _IMPOSSIBLE_ESTIMATE.match(scan.stats().simpleString()):
-        return checkpoint
+    # Python refuses to convert a number of thousands of digits, which is no real size either.
+    with suppress(ValueError):
+        if scan.stats().sizeInBytes() < _IMPOSSIBLE_BYTES:
+            return checkpoint
     rows = spark._jsparkSession.internalCreateDataFrame(scan.rdd(), scan.schema(), False)
     renewed = DataFrame(rows, spark)
     _stored[renewed] = _stored[checkpoint]
