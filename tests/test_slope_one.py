@@ -128,8 +128,8 @@ def test_neither_a_robot_nor_a_best_seller_has_its_pairs_listed(spark, monkeypat
 
 @pytest.mark.parametrize(("fan_out", "counts"), [(4, 1), (3, 3)])
 def test_raters_are_counted_once_unless_an_item_is_popular(spark, monkeypatch, fan_out, counts):
-    counting = Mock(wraps=products._key_sizes)
-    monkeypatch.setattr(products, "_key_sizes", counting)
+    counting = Mock(wraps=products._join_size)
+    monkeypatch.setattr(products, "_join_size", counting)
     ratings = five_raters(with_limits(spark, fan_out=fan_out))
     hops = predictors.weighted_hops(ratings)
     assert counting.call_count == counts
