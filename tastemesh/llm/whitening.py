@@ -8,18 +8,20 @@ point, but these sums are exact, so a fit is also the same under any partitionin
 Only tables whose size depends on the number of dimensions are shuffled or collected.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.functions.arrow import map_chunks, to_lists, to_matrix
 from tastemesh.functions.geometry import row_slices
 from tastemesh.llm.batches import map_rows
+from tastemesh.runtime import files
 
 SCALE = 1024
 # With entries up to this size, the squares of 10**12 vectors add up within 38 decimal digits.
@@ -51,6 +53,21 @@ class Whitening:
         """Each component's share of all variance, or 0 if the vectors are all equal."""
         return (self.variances / (self.trace or 1)).tolist()
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the transform as a new JSON file, with every digit kept.
+
+        Vectors that arrive later land in the same space if they are quantized alike.
+        """
+        files.write_bytes(spark, path, json.dumps(vars(self), default=np.ndarray.tolist).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The transform that `save` has written."""
+        saved = json.loads(files.read_bytes(spark, path))
+        sums, variances = tuple(saved["sums"]), np.array(saved["variances"], float)
+        components = np.array(saved["components"], float).reshape(len(sums), len(variances))
+        return cls(saved["count"], sums, variances, components, saved["trace"])
+
 
 def quantize(
     vectors: DataFrame, column: str = "embedding", scale: float = SCALE, offset: int = 0

@@ -6,7 +6,7 @@ import pytest
 
 from tastemesh.llm import queries
 from tastemesh.llm.tables import read_table
-from tastemesh.llm.whitening import fit_whitening, identity_error, quantize, whiten
+from tastemesh.llm.whitening import Whitening, fit_whitening, identity_error, quantize, whiten
 from tests.helpers import assert_rows, rows, table
 from tests.llm.corpus import plan_of, with_clashes
 
@@ -109,3 +109,18 @@ def test_the_query_matches_a_plain_whitening(spark, data_dir):
     assert found[:, 3] == pytest.approx(np.tile(values[:8] / values.sum(), len(ids)))
     [(error,)] = rows(result.select("identity_error").distinct())
     assert error < 1e-10
+
+
+@pytest.mark.parametrize("count", [40, 0], ids=["fitted", "empty"])
+def test_a_saved_transform_puts_later_vectors_in_the_same_space(spark, tmp_path, count):
+    vectors, path = correlated(50, 4, 3, 10**12), f"{tmp_path}/whitening.json"
+    fitted = fit_whitening(embeddings(spark, vectors[:count]), 3)
+    fitted.save(spark, path)
+    loaded = Whitening.load(spark, path)
+    assert all(np.array_equal(value, getattr(loaded, name)) for name, value in vars(fitted).items())
+    later = embeddings(spark, vectors[40:])
+    found = rows(whiten(later, loaded), "deviation", "whitened")
+    assert len(found) == (10 if count else 0)
+    assert_rows(found, rows(whiten(later, fitted), "deviation", "whitened"))
+    with pytest.raises(FileExistsError):
+        fitted.save(spark, path)
