@@ -16,6 +16,9 @@ from tastemesh.runtime.scratch import materialize
 
 METRICS = ["rmse", "mae", "precision", "recall"]
 
+# Predictions with this column already hold their rating from the truth, or null if it has none.
+HELD_OUT = "held_out"
+
 # What a data set reports when it has nothing to measure. Ratios are null instead.
 _WITHOUT_ROWS = {
     "rmse": -1,
@@ -133,8 +136,11 @@ def _listed_or_rated(
     One that has a rating enters the ranking a second time, ``alone`` in a list of its own, and so
     always survives it.
     """
-    pair = [*_shared(by, truth), "user_id", "item_id"]
-    matched = lookup_join(predictions, truth, pair, "left", even_keys=True)
+    if HELD_OUT in predictions.columns:
+        matched = predictions.withColumnRenamed(HELD_OUT, "rating")
+    else:
+        pair = [*_shared(by, truth), "user_id", "item_id"]
+        matched = lookup_join(predictions, truth, pair, "left", even_keys=True)
     alone = "explode_outer(if(rating IS NULL, NULL, array(NULL, item_id))) AS alone"
     entries = matched.selectExpr(*by, "user_id", "item_id", "prediction", "rating", alone)
     return top_n(entries, n, [*by, "alone"])

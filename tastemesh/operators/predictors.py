@@ -17,6 +17,10 @@ last hop to an item, each with a ``weight`` and a weighted ``total``.
 
 Every predictor takes one rating per user and item. It returns ``user_id, item_id, prediction``
 and the summed weight as ``evidence``, for unrated items with evidence. Nothing is clipped.
+
+Predictions far outnumber ratings, so they are too many to shuffle for a join. Given the ``truth``
+that they will be measured against, with one rating per user and item, a predictor brings it to the
+tasks that predict and adds it as ``held_out``. It has no bearing on any prediction.
 """
 
 from collections.abc import Sequence
@@ -28,7 +32,8 @@ from pyspark.sql import functions as F
 from tastemesh.functions.columns import rounded
 from tastemesh.operators.deviations import rating_polarity, similarity_deviations
 from tastemesh.operators.joins import lookup_join
-from tastemesh.operators.products import JoinSize, expanding_join, measure_join, sum_matches
+from tastemesh.operators.metrics import HELD_OUT
+from tastemesh.operators.products import JoinSize, Lookup, expanding_join, measure_join, sum_matches
 from tastemesh.runtime.limits import Limits
 from tastemesh.runtime.parallel import all_at_once
 from tastemesh.runtime.scratch import Keep, checkpointed, materialize, stored
@@ -57,6 +62,7 @@ def predict_weighted(
     match: Sequence[str] = (),
     users: DataFrame | None = None,
     targets: DataFrame | None = None,
+    truth: DataFrame | None = None,
 ) -> DataFrame:
     """Weighted Slope One: each deviation counts once for every common rater.
 
@@ -67,11 +73,13 @@ def predict_weighted(
         users: If given, predict only for these ``user_id`` values.
         targets: If given, predict only these distinct ``user_id, item_id`` pairs. The work then
             grows with the targets and not with everything that could be predicted.
+        truth: Ratings to set beside the predictions, as ``held_out``.
     """
     ratings = asking = materialize(ratings)
     if users is not None:
         asking = materialize(lookup_join(ratings, users, [*by, "user_id"], "left_semi"))
-    return predict_from_hops(weighted_hops(ratings, [*by, *match], asking), asking, by, targets)
+    hops = weighted_hops(ratings, [*by, *match], asking)
+    return predict_from_hops(hops, asking, by, targets, truth=truth)
 
 
 def weighted_hops(
@@ -110,16 +118,21 @@ def predict_from_hops(
     by: Sequence[str] = (),
     targets: DataFrame | None = None,
     size: JoinSize | None = None,
+    truth: DataFrame | None = None,
 ) -> DataFrame:
     """Predict for the users of some ``ratings``. A known ``size`` saves measuring the join."""
-    return _predictions(_evidence(hops, ratings, by, targets, size=size), by)
+    return _predictions(_evidence(hops, ratings, by, targets, size=size, truth=truth), by)
 
 
 def predict_bipolar(
-    ratings: DataFrame, by: Sequence[str] = (), targets: DataFrame | None = None
+    ratings: DataFrame,
+    by: Sequence[str] = (),
+    targets: DataFrame | None = None,
+    truth: DataFrame | None = None,
 ) -> DataFrame:
     """Bi-polar Slope One: likes draw on other users' likes, and dislikes on their dislikes."""
-    return predict_weighted(rating_polarity(ratings, by), by, ["polarity"], targets=targets)
+    polarized = rating_polarity(ratings, by)
+    return predict_weighted(polarized, by, ["polarity"], targets=targets, truth=truth)
 
 
 def predict_similarity(
@@ -127,11 +140,12 @@ def predict_similarity(
     by: Sequence[str] = (),
     threshold: float = 0.0,
     targets: DataFrame | None = None,
+    truth: DataFrame | None = None,
 ) -> DataFrame:
     """Slope One weighted by item similarity, over the pairs more similar than ``threshold``."""
     ratings = materialize(ratings)
     model = similarity_deviations(ratings, by, threshold, checkpointed)
-    return predict_from_model(ratings, model, "sim", by, targets)
+    return predict_from_model(ratings, model, "sim", by, targets, truth)
 
 
 def attach_clusters(rows: DataFrame, clusters: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -144,13 +158,16 @@ def predict_clustered(
     clusters: DataFrame,
     by: Sequence[str] = (),
     targets: DataFrame | None = None,
+    truth: DataFrame | None = None,
 ) -> DataFrame:
     """Weighted Slope One from the ratings of the user's own cluster alone."""
     clusters = materialize(clusters)
     if targets is not None:
         targets = attach_clusters(targets, clusters, by)
+    if truth is not None:
+        truth = attach_clusters(truth, clusters, by)
     tagged = attach_clusters(ratings, clusters, by)
-    return predict_weighted(tagged, [*by, "cluster_id"], targets=targets)
+    return predict_weighted(tagged, [*by, "cluster_id"], targets=targets, truth=truth)
 
 
 def predict_from_model(
@@ -159,12 +176,13 @@ def predict_from_model(
     weight: str = "support",
     by: Sequence[str] = (),
     targets: DataFrame | None = None,
+    truth: DataFrame | None = None,
 ) -> DataFrame:
     """Predict from a model of ``item_j, item_i, dev`` rows, weighted by its column ``weight``.
 
     The model may have been built earlier, and from other users' ratings.
     """
-    return _predictions(model_evidence(ratings, model, weight, by, targets), by)
+    return _predictions(model_evidence(ratings, model, weight, by, targets, truth=truth), by)
 
 
 def model_evidence(
@@ -174,6 +192,7 @@ def model_evidence(
     by: Sequence[str] = (),
     targets: DataFrame | None = None,
     apart: Sequence[str] = (),
+    truth: DataFrame | None = None,
 ) -> DataFrame:
     """The sums behind `predict_from_model`: a prediction is ``total / evidence``.
 
@@ -182,7 +201,8 @@ def model_evidence(
     if apart and targets is None:
         raise ValueError("Evidence can only be kept apart for given targets.")
     ratings = materialize(ratings)
-    return _evidence(model_hops(ratings, model, weight, by, apart), ratings, by, targets, apart)
+    hops = model_hops(ratings, model, weight, by, apart)
+    return _evidence(hops, ratings, by, targets, apart, truth=truth)
 
 
 def model_hops(
@@ -291,6 +311,7 @@ def _evidence(
     targets: DataFrame | None,
     apart: Sequence[str] = (),
     size: JoinSize | None = None,
+    truth: DataFrame | None = None,
 ) -> DataFrame:
     last = hops.last.withColumnsRenamed({c: f"last_{c}" for c in ("weight", "total", "own")})
     sums = [
@@ -298,11 +319,18 @@ def _evidence(
         "sum(total * last_weight + weight * last_total) AS total",
         "bool_or(own OR last_own) AS rated",
     ]
+    pair, held_out = [*by, "user_id", "item_id"], None
+    if truth is not None:
+        if targets is not None:
+            raise ValueError("Give either targets or the truth to set beside all predictions.")
+        truth = materialize(truth)
+        named = stored(truth.selectExpr(*pair, f"rating AS {HELD_OUT}"), part_of=truth)
+        held_out = Lookup(named, pair, "left")
+        sums.append(f"max({HELD_OUT}) AS {HELD_OUT}")
     if targets is None:
-        user, rated = [*by, "user_id"], ratings.select(*by, "user_id", "item_id")
-        summed = sum_matches(
-            hops.first, last, hops.on, user, ["item_id"], sums, unwanted=rated, size=size
-        )
+        sides, user = (hops.first, last, hops.on), [*by, "user_id"]
+        how = {"unwanted": ratings.select(pair), "size": size, "lookup": held_out}
+        summed = sum_matches(*sides, user, ["item_id"], sums, **how)
     else:
         paths = _paths_to_targets(hops._replace(last=last), targets, by)
         summed = paths.groupBy(*by, "user_id", "item_id", *apart).agg(*map(F.expr, sums))
@@ -332,4 +360,5 @@ def _paths_to_targets(hops: Hops, targets: DataFrame, by: Sequence[str]) -> Data
 
 def _predictions(evidence: DataFrame, by: Sequence[str]) -> DataFrame:
     prediction = rounded("try_divide(total, evidence)").alias("prediction")
-    return evidence.where("evidence != 0").select(*by, "user_id", "item_id", prediction, "evidence")
+    kept = [name for name in ("evidence", HELD_OUT) if name in evidence.columns]
+    return evidence.where("evidence != 0").select(*by, "user_id", "item_id", prediction, *kept)

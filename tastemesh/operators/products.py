@@ -14,10 +14,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.operators.groups import HotKeys, keys_above
+from tastemesh.operators.groups import keys_above, over_groups
 from tastemesh.operators.joins import lookup_join, replicate, scatter
 from tastemesh.runtime.limits import Limits, row_bytes, tasks_for
-from tastemesh.runtime.scratch import fits_broadcast, materialize
+from tastemesh.runtime.scratch import fits_broadcast, materialize, stored
 
 TILE_COLUMNS = ["_left_part", "_right_part"]
 
@@ -29,6 +29,9 @@ _KERNEL_ROW_COST = 50
 _KERNEL_PAIRS_PER_ROW = 50
 _KERNEL_TILE_FACTOR = 8
 
+# For sizing the stage that copies right rows to blocks: the matches that a copy is taken to serve.
+_MATCHES_PER_COPY = 8
+
 _JOIN_TOTALS = [
     "sum(_left + _right)",
     "max(greatest(_left, _right))",
@@ -46,6 +49,14 @@ class JoinSize(NamedTuple):
     matches: float = 0
 
 
+class Lookup(NamedTuple):
+    """A stored table with at most one row for each match of a product. It has the left keys."""
+
+    rows: DataFrame
+    on: list[str]
+    how: str = "inner"
+
+
 def measure_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> JoinSize:
     """The size of a join, from the counts of each key's rows. Nothing is joined."""
     return _join_size(_key_sizes(left, right, on))
@@ -69,12 +80,13 @@ def sum_matches(
     where: str = "true",
     unwanted: DataFrame | None = None,
     size: JoinSize | None = None,
+    lookup: Lookup | None = None,
 ) -> DataFrame:
     """Join two tables and aggregate the matches by ``left_keys`` and ``right_keys``.
 
     Tasks are partitioned by ``left_keys``, and the right rows come to them: by broadcast if they
-    fit, and otherwise as arrays of bounded length. A left key with more matches than one task
-    should produce is joined tile by tile instead, and its partial sums are shuffled.
+    fit, and otherwise once for each task that needs them. A left key with more matches than one
+    task should produce is joined tile by tile instead, and its partial sums are shuffled.
 
     Args:
         left: One side.
@@ -87,24 +99,43 @@ def sum_matches(
         unwanted: Groups that the caller will discard. Those of the heavy keys are dropped before
             their partial sums are shuffled, if they fit a broadcast.
         size: The join's size, if `measure_join` or `measure_joins` has found it already.
+        lookup: Joined to the matches, in the task that produces them, before they are summed.
     """
 
-    def total(matches: DataFrame) -> DataFrame:
-        return matches.where(where).groupBy(*left_keys, *right_keys).agg(*map(F.expr, sums))
+    def total(matches: DataFrame, *block: str) -> DataFrame:
+        groups = matches.where(where).groupBy(*block, *left_keys, *right_keys)
+        return groups.agg(*map(F.expr, sums)).drop(*block)
+
+    def looked_up(matches: DataFrame) -> DataFrame:
+        return matches if lookup is None else lookup_join(matches, *lookup)
 
     join = _MeasuredJoin.of(left, right, on, size)
-    if join.can_broadcast:
-        return total(join.broadcast(left, left_keys))
-    heavy_keys = join.heavy_keys(left, left_keys)
+    if join.can_broadcast and (lookup is None or fits_broadcast(lookup.rows)):
+        return total(looked_up(join.broadcast(left, left_keys)))
+
+    def owned(rows: DataFrame) -> DataFrame:
+        # Keys whose hashes collide merely share a task.
+        return rows.withColumn("_owner", F.xxhash64(*left_keys))
+
+    loads = materialize(join.loads(owned(left), lookup and owned(lookup.rows)))
+    heavy_keys = keys_above(loads.select("_owner", "size"), join.limits.task_rows)
+    blocks = _Blocks.cut(heavy_keys.split(loads)[0] if heavy_keys else loads)
+    matches = join.in_blocks(owned(left), blocks)
+    if lookup is not None:
+        beside = blocks.gather(blocks.label(owned(lookup.rows))).hint("shuffle_hash")
+        matches = matches.join(beside, ["_block", *lookup.on], lookup.how)
     if heavy_keys is None:
-        return total(join.packed(left, left_keys))
-    light, heavy = heavy_keys.split(left)
-    scattered = join.tiled(heavy)
+        return total(matches, "_block")
+
+    def heavy(rows: DataFrame) -> DataFrame:
+        return heavy_keys.split(owned(rows))[1].drop("_owner")
+
+    scattered = join.tiled(heavy(left))
     if unwanted is not None:
-        unwanted = materialize(heavy_keys.split(unwanted)[1])
+        unwanted = materialize(heavy(unwanted))
         if fits_broadcast(unwanted):
             scattered = scattered.join(F.broadcast(unwanted), unwanted.columns, "left_anti")
-    return total(join.packed(light, left_keys)).union(total(scattered))
+    return total(matches, "_block").union(total(looked_up(scattered)))
 
 
 def sum_co_occurrences(
@@ -152,6 +183,31 @@ def _join_size(key_sizes: DataFrame) -> JoinSize:
     return JoinSize(*(total or 0 for total in key_sizes.selectExpr(*_JOIN_TOTALS).first()))
 
 
+class _Blocks(NamedTuple):
+    """The ``_block`` of each left key, known by its hash ``_owner``. A block is one task."""
+
+    table: DataFrame
+    tasks: int
+
+    @classmethod
+    def cut(cls, loads: DataFrame) -> "_Blocks":
+        """Line keys up so that those with common partners are close, and cut equal loads."""
+        total = loads.selectExpr("coalesce(sum(size), 1)").first()[0]
+        # A join doesn't adopt a single partition as its layout, and would shuffle it again.
+        tasks = max(2, tasks_for(loads.sparkSession, total))
+        lined_up = over_groups(loads, [], order=["likeness", "_owner"], running_sum="size")
+        block = f"int(sum_before div {total // tasks + 1}) AS _block"
+        return cls(materialize(lined_up.selectExpr("_owner", block)), tasks)
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """The rows of the keys that have a block, with ``_block`` in place of ``_owner``."""
+        return lookup_join(rows, self.table, ["_owner"]).drop("_owner")
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Send rows to their block's task, where joins and sums by block leave them."""
+        return rows.repartitionById(self.tasks, "_block")
+
+
 @dataclass(frozen=True)
 class _MeasuredJoin:
     """A join with its per-key row counts. Its plans take the measured left side or part of it."""
@@ -183,26 +239,36 @@ class _MeasuredJoin:
     def tasks(self) -> int:
         return tasks_for(self.right.sparkSession, self.input_rows + self.matches)
 
-    def heavy_keys(self, left: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-        """The left keys with more matches than one task should produce."""
-        sized = lookup_join(left, self.sizes, self.on)
-        matches = sized.groupBy(*keys).agg(F.expr("sum(double(_right)) AS size"))
-        return keys_above(matches, self.limits.task_rows)
+    def loads(self, left: DataFrame, further: DataFrame | None) -> DataFrame:
+        """Each ``_owner``'s ``size`` in matches and ``further`` rows, and its ``likeness``.
+
+        The likeness is two min-hashes of its join keys, weighted by their right rows. Two owners
+        agree in one with the chance that a right row which either needs is needed by both.
+        """
+        counts = stored(self.sizes.select(*self.on, "_right"), part_of=self.sizes)
+        sized = lookup_join(left.select("_owner", *self.on), counts, self.on)
+        key = f"xxhash64({', '.join(self.on)})"
+        draws = (f"-ln((hash({key}, {n}) + 0.5D) / pow(2, 32) + 0.5D)" for n in (0, 1))
+        tickets = (f"try_divide({draw}, _right) AS ticket_{n}" for n, draw in enumerate(draws))
+        rows = sized.selectExpr("_owner", "greatest(_right, 1) AS size", *tickets)
+        if further is not None:
+            rows = rows.union(further.selectExpr("_owner", "1L", "NULL", "NULL"))
+        likeness = F.expr("struct(min(ticket_0), min(ticket_1)) AS likeness")
+        return rows.groupBy("_owner").agg(F.expr("sum(size) AS size"), likeness)
 
     def broadcast(self, left: DataFrame, spread: Sequence[str]) -> DataFrame:
         return left.repartition(self.tasks, *spread).join(F.broadcast(self.right), self.on)
 
-    def packed(self, left: DataFrame, spread: Sequence[str]) -> DataFrame:
-        """Give each left row its tile's right rows as one array, and unpack after the shuffle."""
-        left, right = self.tiles(left, self.limits.tile_rows, self.tasks)
-        tile = [*self.on, *TILE_COLUMNS]
-        pack = F.collect_list(F.struct(*right.drop(*tile).columns)).alias("_pack")
-        carrying = left.join(right.groupBy(tile).agg(pack).hint("merge"), tile)
-        unpacked = carrying.repartition(self.tasks, *spread).selectExpr("*", "inline(_pack)")
-        return unpacked.drop("_pack", *TILE_COLUMNS)
-
-    def tiled(self, left: DataFrame) -> DataFrame:
-        left, right = self.tiles(left, self.limits.tile_rows, self.tasks)
+    def in_blocks(self, left: DataFrame, blocks: _Blocks) -> DataFrame:
+        """Join inside each block. A right row goes there once, however many matches it has."""
+        left = blocks.label(left)
+        copying = self.input_rows + self.matches / _MATCHES_PER_COPY
+        needed = left.select("_block", *self.on).distinct()
+        copies = blocks.gather(self.tiled(needed, tasks_for(left.sparkSession, copying)))
+        return blocks.gather(left).join(copies.hint("merge"), ["_block", *self.on])
+
+    def tiled(self, left: DataFrame, tasks: int | None = None) -> DataFrame:
+        left, right = self.tiles(left, self.limits.tile_rows, tasks or self.tasks)
         return left.join(right.hint("merge"), [*self.on, *TILE_COLUMNS]).drop(*TILE_COLUMNS)
 
     def tiles(self, left: DataFrame, side: int, tasks: int) -> tuple[DataFrame, DataFrame]:

@@ -105,7 +105,7 @@ def decay_scale_sweep(
         for number, scale in enumerate(scales.values())
     )
     train, test = halves(prepared)
-    scores = metrics.evaluate(predict_weighted(train, ["run"]), test, ["run"])
+    scores = metrics.evaluate(predict_weighted(train, ["run"], truth=test), test, ["run"])
     name = F.lit(list(scales))[F.col("run")].alias("decay")
     return one_row_each("run", range(len(scales)), scores).select(name, "scored", *metrics.METRICS)
 
