@@ -1,11 +1,26 @@
-"""How much the plans for large tables move. All ratings and links here are made up."""
+"""How much the plans for large tables move. All rows here are made up."""
 
+import datetime
 import random
+import threading
+import time
+from collections import Counter
 
+import numpy as np
 import pytest
 
-from tastemesh.operators import metrics, predictors
-from tests.helpers import RATED, assert_rows, flat, rows, table, with_limits
+from tastemesh.operators import deviations, metrics, neighbor_index, predictors
+from tastemesh.operators.ranking import top_n
+from tastemesh.operators.ratings import Halves
+from tastemesh.plans import diagnostics
+from tastemesh.plans.incremental import SumStore
+from tastemesh.runtime import scratch
+from tastemesh.runtime.parallel import in_parallel
+from tastemesh.sources import upserts
+from tastemesh.sources.tables import SCHEMAS
+from tastemesh.streaming.inbox import Inbox
+from tastemesh.streaming.ratings import daily_item_scores
+from tests.helpers import FIVE_RATERS, RATED, VECTORS, assert_rows, flat, rows, table, with_limits
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +61,26 @@ def test_predictions_meet_a_large_truth_without_being_shuffled(spark, large):
     assert_rows(found, rows(scores(spark, beside=False)))
     # At most a row of 64 bytes for each two users of a group.
     assert most_bytes <= 160 * 40 * 64
+
+
+def test_a_vector_travels_once_to_a_shelf_however_many_cells_it_searches(spark, monkeypatch):
+    copies, compare_tiles = [], neighbor_index.compare_tiles
+
+    def watched(members, probes, *how):
+        copies.append(max(Counter(rows(probes, "user_id")).values()))
+        return compare_tiles(members, probes, *how)
+
+    def search(session):
+        given = enumerate(np.random.default_rng(1).normal(size=(400, 30)).tolist())
+        return sorted(rows(neighbor_index.approx_similar_users(table(session, VECTORS, given))))
+
+    monkeypatch.setattr(neighbor_index, "compare_tiles", watched)
+    assert search(spark) == search(with_limits(spark, tile_rows=20))
+    assert copies == [1, 3]
+
+
+def assert_no_path_is_shuffled(predict, spark, large):
+    ratings, small = (table(session, RATED, flat(taste_groups(1))) for session in (large, spark))
+    found, _, most_bytes = with_largest_shuffle(predict(ratings))
+    assert_rows(found, rows(predict(small)))
+    assert most_bytes <= 100 * len(found)
