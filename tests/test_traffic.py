@@ -84,3 +84,7 @@ def assert_no_path_is_shuffled(predict, spark, large):
     found, _, most_bytes = with_largest_shuffle(predict(ratings))
     assert_rows(found, rows(predict(small)))
     assert most_bytes <= 100 * len(found)
+
+
+def test_weighted_predictions_shuffle_no_paths(spark, large):
+    assert_no_path_is_shuffled(predictors.predict_weighted, spark, large)
