@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.columns import utc_day
 from tastemesh.operators.events import score_events
+from tastemesh.operators.joins import union_all
 from tastemesh.operators.metrics import error_totals
 from tastemesh.operators.ratings import (
     ACTIVITY_THRESHOLD,
@@ -44,17 +45,34 @@ def clean_event_log(inbox: Inbox, output: str, threshold: int = ACTIVITY_THRESHO
 
 
 def daily_item_scores(inbox: Inbox, output: str) -> DataFrame:
-    """Keep ``n_events`` and ``score_sum`` per ``event_day`` and item. An event id counts once."""
+    """Keep ``n_events`` and ``score_sum`` per ``event_day`` and item. An event id counts once.
+
+    Ids must be remembered for ever, and a state store reads and writes them one at a time. So the
+    events that each batch counts are stored under ``counted`` instead, and their ids read in bulk.
+    """
     schema = "event_day date, item_id bigint, n_events bigint, score_sum bigint"
     table = UpsertedTable(inbox.spark, f"{output}/totals", ["event_day", "item_id"], schema)
-    events = score_events(inbox.table("shop_events"))
-    dated = events.select("event_id", "item_id", "score", utc_day("ts_ms").alias("event_day"))
-    totals = (
-        dated.dropDuplicates(["event_id"])
-        .groupBy("event_day", "item_id")
-        .agg(F.expr("count(*) AS n_events"), F.expr("sum(score) AS score_sum"))
-    )
-    inbox.keep_aggregates(totals, output, table)
+    counted = RunFolder(inbox.spark, f"{output}/counted")
+
+    def unseen(events: DataFrame) -> DataFrame:
+        earlier = [counted.path(f"batch-{batch}") for batch in table.batches()]
+        rows = events.withColumn("seen", F.lit(False))
+        if earlier:
+            known = inbox.spark.read.schema(events.schema).parquet(*earlier)
+            rows = union_all([rows, known.selectExpr("event_id", "true AS seen")])
+        values = [F.first(name).alias(name) for name in events.drop("event_id").columns]
+        by_id = rows.repartition(tasks_for(inbox.spark, rows.count()), "event_id")
+        once = by_id.groupBy("event_id").agg(*values, F.bool_or("seen").alias("seen"))
+        return once.where("NOT seen").drop("seen")
+
+    def apply(events: DataFrame, batch: int) -> None:
+        days = counted.table(f"batch-{batch}", lambda: unseen(events)).groupBy(*table.keys)
+        sums = F.expr("count(*) AS n_events"), F.expr("sum(score) AS score_sum")
+        table.add(batch, lambda: days.agg(*sums))
+
+    scored = score_events(inbox.table("shop_events"))
+    dated = scored.select("event_id", "item_id", "score", utc_day("ts_ms").alias("event_day"))
+    inbox.run(dated, output, apply)
     return table.read()
 
 

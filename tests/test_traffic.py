@@ -88,3 +88,13 @@ def assert_no_path_is_shuffled(predict, spark, large):
 
 def test_weighted_predictions_shuffle_no_paths(spark, large):
     assert_no_path_is_shuffled(predictors.predict_weighted, spark, large)
+
+
+def test_daily_totals_count_an_event_once_without_a_state_store(large, tmp_path):
+    inbox, day = Inbox(large, f"{tmp_path}/in"), datetime.date(1970, 1, 1)
+    for number, ids in enumerate([(1, 1, 2), (2, 3), (1, 3, 4)]):
+        events = [(event_id, 0, 7, "addtocart", 5, day) for event_id in ids]
+        table(large, SCHEMAS["shop_events"], events).write.parquet(f"{inbox.folder}/{number}")
+        totals = daily_item_scores(inbox, f"{tmp_path}/out")
+    assert rows(totals) == [(day, 5, 4, 8)]
+    assert not (tmp_path / "out" / "progress" / "state").exists()
