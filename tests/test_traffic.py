@@ -98,3 +98,7 @@ def test_daily_totals_count_an_event_once_without_a_state_store(large, tmp_path)
         totals = daily_item_scores(inbox, f"{tmp_path}/out")
     assert rows(totals) == [(day, 5, 4, 8)]
     assert not (tmp_path / "out" / "progress" / "state").exists()
+
+
+def test_bipolar_predictions_shuffle_no_paths(spark, large):
+    assert_no_path_is_shuffled(predictors.predict_bipolar, spark, large)
