@@ -33,10 +33,10 @@ from tastemesh.functions.columns import rounded
 from tastemesh.operators.deviations import rating_polarity, similarity_deviations
 from tastemesh.operators.joins import lookup_join
 from tastemesh.operators.metrics import HELD_OUT
-from tastemesh.operators.products import JoinSize, Lookup, expanding_join, measure_join, sum_matches
+from tastemesh.operators.products import JoinSize, Lookup, measure_join, sum_matches
 from tastemesh.runtime.limits import Limits
 from tastemesh.runtime.parallel import all_at_once
-from tastemesh.runtime.scratch import Keep, checkpointed, materialize, stored
+from tastemesh.runtime.scratch import Keep, checkpointed, fits_broadcast, materialize, stored
 
 
 class Hops(NamedTuple):
@@ -332,12 +332,13 @@ def _evidence(
         how = {"unwanted": ratings.select(pair), "size": size, "lookup": held_out}
         summed = sum_matches(*sides, user, ["item_id"], sums, **how)
     else:
-        paths = _paths_to_targets(hops._replace(last=last), targets, by)
-        summed = paths.groupBy(*by, "user_id", "item_id", *apart).agg(*map(F.expr, sums))
+        summed = _sums_for_targets(hops._replace(last=last), targets, by, apart, sums)
     return summed.where("NOT rated").drop("rated")
 
 
-def _paths_to_targets(hops: Hops, targets: DataFrame, by: Sequence[str]) -> DataFrame:
+def _sums_for_targets(
+    hops: Hops, targets: DataFrame, by: Sequence[str], apart: Sequence[str], sums: Sequence[str]
+) -> DataFrame:
     """Follow each target back from its item or, if many hops end there, on from its user."""
     user, item, pair = [*by, "user_id"], [*by, "item_id"], [*by, "user_id", "item_id"]
     first, last = stored(hops.first), stored(hops.last)
@@ -345,17 +346,21 @@ def _paths_to_targets(hops: Hops, targets: DataFrame, by: Sequence[str]) -> Data
     fan_out = Limits.of(targets.sparkSession).fan_out
     crowded = materialize(last.groupBy(*item).count().where(f"count > {fan_out}").drop("count"))
 
-    def from_item(some: DataFrame) -> DataFrame:
-        return lookup_join(expanding_join(some, last, item, pair), first, [*hops.on, "user_id"])
+    def from_item(some: DataFrame, last: DataFrame) -> DataFrame:
+        start = Lookup(first, [*hops.on, "user_id"])
+        return sum_matches(some, last, item, user, ["item_id", *apart], sums, lookup=start)
+
+    def from_user(some: DataFrame, last: DataFrame) -> DataFrame:
+        end = Lookup(last, [*hops.on, "item_id"])
+        return sum_matches(some, first, user, item, ["user_id", *apart], sums, lookup=end)
 
-    def from_user(some: DataFrame) -> DataFrame:
-        return lookup_join(expanding_join(some, first, user, pair), last, [*hops.on, "item_id"])
+    def sides(how: str) -> list[DataFrame]:
+        parts = [lookup_join(rows, crowded, item, how) for rows in (targets, last)]
+        return [*map(stored if fits_broadcast(crowded) else materialize, parts)]
 
     if crowded.isEmpty():
-        return from_item(targets)
-    return from_item(lookup_join(targets, crowded, item, "left_anti")).unionByName(
-        from_user(lookup_join(targets, crowded, item, "left_semi"))
-    )
+        return from_item(targets, last)
+    return from_item(*sides("left_anti")).unionByName(from_user(*sides("left_semi")))
 
 
 def _predictions(evidence: DataFrame, by: Sequence[str]) -> DataFrame:

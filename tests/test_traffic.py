@@ -102,3 +102,16 @@ def test_daily_totals_count_an_event_once_without_a_state_store(large, tmp_path)
 
 def test_bipolar_predictions_shuffle_no_paths(spark, large):
     assert_no_path_is_shuffled(predictors.predict_bipolar, spark, large)
+
+
+def test_paths_to_targets_are_summed_where_they_arise(spark, large):
+    def evidence(session):
+        train, test = (table(session, RATED, flat(taste_groups(seed))) for seed in (1, 2))
+        model = scratch.materialize(deviations.similarity_deviations(train))
+        banded = model.selectExpr("*", "int(sim * 5) AS band")
+        return predictors.model_evidence(train, banded, "sim", targets=test, apart=["band"])
+
+    found, most_rows, _ = with_largest_shuffle(evidence(large))
+    assert_rows(found, rows(evidence(spark)))
+    # At most twice the item pairs of the groups.
+    assert most_rows <= 2 * 200 * 50
