@@ -115,3 +115,12 @@ def test_paths_to_targets_are_summed_where_they_arise(spark, large):
     assert_rows(found, rows(evidence(spark)))
     # At most twice the item pairs of the groups.
     assert most_rows <= 2 * 200 * 50
+
+
+def test_similarity_predictions_shuffle_no_paths(spark, large):
+    ratings, small = (table(session, RATED, flat(taste_groups(1))) for session in (large, spark))
+    found, _, most_bytes = with_largest_shuffle(predictors.predict_similarity(ratings))
+    assert_rows(found, rows(predictors.predict_similarity(small)))
+    links = deviations.similarity_deviations(small).selectExpr("item_i AS item_id")
+    # Less than the bare weight and total of every path.
+    assert most_bytes < 16 * small.join(links, "item_id").count()
