@@ -95,14 +95,7 @@ class SumStore:
 
     def add(self, batch: int, differences: Callable[[], DataFrame]) -> None:
         """Add rows of differences to the sums of their keys."""
-
-        def changes() -> DataFrame:
-            added, keys = materialize(differences()), list(self.table.keys)
-            held = self.table.read(batch, matching=stored(added.select(keys), part_of=added))
-            sums = (F.expr(f"sum({name}) AS {name}") for name in added.drop(*keys).columns)
-            return added.unionByName(held).groupBy(keys).agg(*sums)
-
-        self.table.upsert(batch, changes)
+        self.table.add(batch, differences)
 
 
 class DeviationStore(SumStore):

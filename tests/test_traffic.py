@@ -124,3 +124,14 @@ def test_similarity_predictions_shuffle_no_paths(spark, large):
     links = deviations.similarity_deviations(small).selectExpr("item_i AS item_id")
     # Less than the bare weight and total of every path.
     assert most_bytes < 16 * small.join(links, "item_id").count()
+
+
+def test_large_differences_are_added_without_a_join(tight, tmp_path, monkeypatch):
+    monkeypatch.delattr(upserts, "lookup_join")
+    schema = "key bigint, total double"
+    sums = SumStore(upserts.UpsertedTable(tight, str(tmp_path), ["key"], schema))
+    sums.add(0, lambda: table(tight, schema, [(1, 1.0), (2, 2.0)]))
+    for _ in range(2):
+        sums.add(1, lambda: table(tight, schema, [(2, 0.5), (2, 1.0), (3, 4.0)]))
+    assert_rows(rows(sums.table.read()), [(1, 1.0), (2, 3.5), (3, 4.0)])
+    assert_rows(rows(sums.table.changes(1)), [(2, 3.5), (3, 4.0)])
