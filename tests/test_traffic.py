@@ -63,6 +63,15 @@ def test_predictions_meet_a_large_truth_without_being_shuffled(spark, large):
     assert most_bytes <= 160 * 40 * 64
 
 
+@pytest.mark.parametrize(("bytes_each", "at_once"), [(5_000, 2), (7_000, 1), (50_000, 1)])
+def test_jobs_that_run_at_once_share_the_broadcast_limit(large, bytes_each, at_once):
+    def work(_):
+        time.sleep(0.05)
+        return threading.get_ident()
+
+    assert len(set(in_parallel(large, work, range(10), bytes_each))) == at_once
+
+
 def test_a_vector_travels_once_to_a_shelf_however_many_cells_it_searches(spark, monkeypatch):
     copies, compare_tiles = [], neighbor_index.compare_tiles
 
