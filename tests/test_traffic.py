@@ -88,6 +88,16 @@ def test_a_vector_travels_once_to_a_shelf_however_many_cells_it_searches(spark,
     assert copies == [1, 3]
 
 
+def test_lists_of_chosen_users_shuffle_no_copy_of_a_history_for_each_link(spark, large):
+    def lists(session):
+        ratings = table(session, RATED, flat(taste_groups(1)))
+        return top_n(predictors.predict_weighted(ratings, users=session.range(80).toDF("user_id")))
+
+    found, _, most_bytes = with_largest_shuffle(lists(large))
+    assert_rows(found, rows(lists(spark)))
+    assert most_bytes <= 80 * 40 * 64
+
+
 def assert_no_path_is_shuffled(predict, spark, large):
     ratings, small = (table(session, RATED, flat(taste_groups(1))) for session in (large, spark))
     found, _, most_bytes = with_largest_shuffle(predict(ratings))
