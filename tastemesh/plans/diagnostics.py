@@ -57,10 +57,10 @@ def compare_predictors(split: Halves, clusters: DataFrame) -> DataFrame:
     """Errors, precision, recall and ``coverage`` for each ``method`` of the four."""
     train, test = split
     methods = {
-        "weighted": lambda: predict_weighted(train),
-        "bipolar": lambda: predict_bipolar(train),
-        "similarity": lambda: predict_similarity(train),
-        "clustered": lambda: predict_clustered(train, clusters),
+        "weighted": lambda: predict_weighted(train, truth=test),
+        "bipolar": lambda: predict_bipolar(train, truth=test),
+        "similarity": lambda: predict_similarity(train, truth=test),
+        "clustered": lambda: predict_clustered(train, clusters, truth=test),
     }
 
     def score(method: str) -> DataFrame:

@@ -98,6 +98,14 @@ def test_lists_of_chosen_users_shuffle_no_copy_of_a_history_for_each_link(spark,
     assert most_bytes <= 80 * 40 * 64
 
 
+def test_no_compared_predictor_has_its_predictions_joined_afterwards(spark, monkeypatch):
+    monkeypatch.delattr(metrics, "lookup_join")
+    split = Halves(table(spark, RATED, flat(FIVE_RATERS)), table(spark, RATED, [(3, 10, 5.0)]))
+    clusters = table(spark, "user_id bigint, cluster_id bigint", [(u, 0) for u in FIVE_RATERS])
+    expected = [("weighted", 0.1), ("bipolar", 1.0), ("similarity", 2.0), ("clustered", 0.1)]
+    assert_rows(rows(diagnostics.compare_predictors(split, clusters), "method", "mae"), expected)
+
+
 def assert_no_path_is_shuffled(predict, spark, large):
     ratings, small = (table(session, RATED, flat(taste_groups(1))) for session in (large, spark))
     found, _, most_bytes = with_largest_shuffle(predict(ratings))
