@@ -106,6 +106,15 @@ def test_no_compared_predictor_has_its_predictions_joined_afterwards(spark, monk
     assert_rows(rows(diagnostics.compare_predictors(split, clusters), "method", "mae"), expected)
 
 
+def test_lists_of_all_users_shuffle_neither_paths_nor_predictions(spark, large):
+    def lists(session):
+        return top_n(predictors.predict_weighted(table(session, RATED, flat(taste_groups(1)))))
+
+    found, _, most_bytes = with_largest_shuffle(lists(large))
+    assert_rows(found, rows(lists(spark)))
+    assert most_bytes <= 160 * 40 * 64
+
+
 def assert_no_path_is_shuffled(predict, spark, large):
     ratings, small = (table(session, RATED, flat(taste_groups(1))) for session in (large, spark))
     found, _, most_bytes = with_largest_shuffle(predict(ratings))
