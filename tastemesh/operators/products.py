@@ -31,6 +31,8 @@ _KERNEL_TILE_FACTOR = 8
 
 # For sizing the stage that copies right rows to blocks: the matches that a copy is taken to serve.
 _MATCHES_PER_COPY = 8
+# A block holds its sums, not its matches, and larger blocks need fewer copies of the right rows.
+_MATCHES_PER_SUM = 2
 
 _JOIN_TOTALS = [
     "sum(_left + _right)",
@@ -202,7 +204,7 @@ class _Blocks(NamedTuple):
         """Line keys up so that those with common partners are close, and cut equal loads."""
         total = loads.selectExpr("coalesce(sum(size), 1)").first()[0]
         # A join doesn't adopt a single partition as its layout, and would shuffle it again.
-        tasks = max(2, tasks_for(loads.sparkSession, total))
+        tasks = max(2, tasks_for(loads.sparkSession, total / _MATCHES_PER_SUM))
         lined_up = over_groups(loads, [], order=["likeness", "_owner"], running_sum="size")
         block = f"int(sum_before div {total // tasks + 1}) AS _block"
         return cls(materialize(lined_up.selectExpr("_owner", block)), tasks)
