@@ -5,19 +5,21 @@ call, as a stream in the order of kind and page, so that call holds only what it
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tastemesh.functions.arrow import Output, map_partitions
+from tastemesh.functions.arrow import Key, Output, map_chunks, map_partitions
 
 PARCEL = "address int, kind int, page int, content binary"
 
 _PAGE_BYTES = 4 * 2**20
+_LENGTH_BYTES = 4
 
 
 class Parcel(NamedTuple):
@@ -46,6 +48,49 @@ def deliver(
     return map_partitions(dealt.sortWithinPartitions("address", "kind", "page"), run, schema)
 
 
+def meet(
+    left: DataFrame,
+    right: DataFrame,
+    address: str,
+    tasks: int,
+    kernel: Callable[[pa.Table, pa.Table], Output],
+    schema: str,
+) -> DataFrame:
+    """Call a kernel on the rows for each ``address`` that both tables have.
+
+    Rows travel column by column and compressed, in a fraction of the bytes that a shuffle of rows
+    takes. The caller bounds the size of an address, and should have many rows for each.
+    """
+    layouts = [to_arrow_schema(side.drop(address).schema.toNullable()) for side in (left, right)]
+
+    def unpacked(parcel: Parcel) -> pa.RecordBatch:
+        size = int.from_bytes(parcel.content[:_LENGTH_BYTES])
+        content = pa.decompress(parcel.content[_LENGTH_BYTES:], size, "zstd")
+        return pa.ipc.read_record_batch(content, layouts[parcel.kind])
+
+    def receive(_: int, given: Iterator[Parcel]) -> Output:
+        kinds = groupby(given, attrgetter("kind"))
+        sides = [pa.Table.from_batches(map(unpacked, own)).combine_chunks() for _, own in kinds]
+        if len(sides) == len(layouts):
+            yield from kernel(*sides)
+
+    def sent(kind: int, side: DataFrame) -> DataFrame:
+        def pack(_: Key, rows: pa.Table) -> Output:
+            rows = rows.sort_by(address)
+            to, first = np.unique(rows[address].to_numpy(), return_index=True)
+            (batch,) = rows.drop_columns(address).cast(layouts[kind]).combine_chunks().to_batches()
+            parts = (batch[start:end].serialize() for start, end in pairwise([*first, len(rows)]))
+            content = [
+                len(part).to_bytes(_LENGTH_BYTES) + pa.compress(part, "zstd", asbytes=True)
+                for part in parts
+            ]
+            yield {"address": to, "kind": [kind] * len(to), "page": to * 0, "content": content}
+
+        return map_chunks(side, [], pack, PARCEL)
+
+    return deliver(sent(0, left).union(sent(1, right)), tasks, receive, schema)
+
+
 def paged(address: int, kind: int, values: np.ndarray) -> Output:
     """An array as one or more parcels of a few megabytes."""
     content = values.reshape(-1).view(np.uint8)

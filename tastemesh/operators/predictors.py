@@ -24,12 +24,16 @@ tasks that predict and adds it as ``held_out``. It has no bearing on any predict
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.columns import rounded
+from tastemesh.functions.sparse import Matches
 from tastemesh.operators.deviations import rating_polarity, similarity_deviations
 from tastemesh.operators.joins import lookup_join
 from tastemesh.operators.metrics import HELD_OUT
@@ -265,8 +269,9 @@ def _rater_hops(
     raters = _as_raters(middle, scope)
     sums = ["count(*) AS weight", "sum(rating - their_rating) AS total", "user_id = via AS own"]
     user, item = [*scope, "user_id"], [*scope, "item_id"]
+    how = {"size": size, "terms": partial(_link_terms, "user_id", "their_rating")}
     links = keep(
-        "rater_links", lambda: sum_matches(asking, raters, item, user, ["via"], sums, size=size)
+        "rater_links", lambda: sum_matches(asking, raters, item, user, ["via"], sums, **how)
     )
     last = ratings.selectExpr(
         *scope, "user_id AS via", "item_id", "1L AS weight", "rating AS total", "false AS own"
@@ -288,6 +293,22 @@ def _item_hops(
     return Hops(first, links, [*scope, "via"])
 
 
+def _link_terms(end: str, via_rating: str, match: Matches) -> dict:
+    """What two ratings add to the link between an ``end`` and what it goes ``via``."""
+    total, own = pc.subtract(match("rating"), match(via_rating)), pc.equal(match(end), match("via"))
+    return {"weight": pa.repeat(1, len(total)), "total": total, "own": own}
+
+
+def _path_terms(match: Matches) -> dict:
+    """What a first and a last hop add to a prediction."""
+    first = pc.multiply(match("total"), match("last_weight"))
+    return {
+        "evidence": pc.multiply(match("weight"), match("last_weight")),
+        "total": pc.add(first, pc.multiply(match("weight"), match("last_total"))),
+        "rated": pc.or_kleene(match("own"), match("last_own")),
+    }
+
+
 def _both_ways(by_rater: Hops, by_item: Hops) -> Hops:
     """One pair of hop tables, in which a flag tells users from items."""
     same_type = by_rater.first.schema["via"].dataType == by_item.first.schema["via"].dataType
@@ -330,7 +351,7 @@ def _evidence(
     if targets is None:
         sides, user = (hops.first, last, hops.on), [*by, "user_id"]
         how = {"unwanted": ratings.select(pair), "size": size, "lookup": held_out}
-        summed = sum_matches(*sides, user, ["item_id"], sums, **how)
+        summed = sum_matches(*sides, user, ["item_id"], sums, terms=_path_terms, **how)
     else:
         summed = _sums_for_targets(hops._replace(last=last), targets, by, apart, sums)
     return summed.where("NOT rated").drop("rated")

@@ -9,11 +9,14 @@ be stored tables.
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.functions.parcels import meet
+from tastemesh.functions.sparse import Terms, sum_block
 from tastemesh.operators.groups import keys_above, over_groups
 from tastemesh.operators.joins import lookup_join, replicate, scatter
 from tastemesh.runtime.limits import Limits, row_bytes, tasks_for
@@ -33,6 +36,12 @@ _KERNEL_TILE_FACTOR = 8
 _MATCHES_PER_COPY = 8
 # A block holds its sums, not its matches, and larger blocks need fewer copies of the right rows.
 _MATCHES_PER_SUM = 2
+# A packed block holds only its inputs, as arrays, and hands its sums on as it goes.
+_MATCHES_PER_PACKED_ROW = 6
+# With more blocks, a chunk of rows has too few for each of them to be worth packing.
+_MOST_PACKED_BLOCKS = 10_000
+# Arrow compares these types exactly as Spark does.
+_PACKED_KEY_TYPES = ("boolean", "int", "bigint", "string")
 
 _JOIN_TOTALS = [
     "sum(_left + _right)",
@@ -83,6 +92,7 @@ def sum_matches(
     unwanted: DataFrame | None = None,
     size: JoinSize | None = None,
     lookup: Lookup | None = None,
+    terms: Terms | None = None,
 ) -> DataFrame:
     """Join two tables and aggregate the matches by ``left_keys`` and ``right_keys``.
 
@@ -102,6 +112,8 @@ def sum_matches(
             their partial sums are shuffled, if they fit a broadcast.
         size: The join's size, if `measure_join` or `measure_joins` has found it already.
         lookup: Joined to the matches, in the task that produces them, before they are summed.
+        terms: What a match adds to each of the ``sums``, in Arrow's terms. Rows that can't be
+            broadcast then travel packed, unless there is a ``where`` or a ``lookup``.
     """
 
     def total(matches: DataFrame, *block: str) -> DataFrame:
@@ -121,13 +133,24 @@ def sum_matches(
 
     loads = materialize(join.loads(owned(left), lookup and owned(lookup.rows)))
     heavy_keys = keys_above(loads.select("_owner", "size"), join.limits.task_rows)
-    blocks = _Blocks.cut(heavy_keys.split(loads)[0] if heavy_keys else loads)
-    matches = join.in_blocks(owned(left), blocks)
-    if lookup is not None:
-        beside = blocks.gather(blocks.label(owned(lookup.rows))).hint("shuffle_hash")
-        matches = matches.join(beside, ["_block", *lookup.on], lookup.how)
+    keys = {"on": list(on), "left_keys": list(left_keys), "right_keys": list(right_keys)}
+    plain = terms is not None and where == "true" and lookup is None
+    may_pack = plain and _can_pack(left, right, [*on, *left_keys, *right_keys])
+    blocks = _Blocks.cut(heavy_keys.split(loads)[0] if heavy_keys else loads, may_pack)
+    own = blocks.label(owned(left))
+    copies = join.copies_for(own)
+    if blocks.packed:
+        schema = total(left.join(right, list(on))).schema.toNullable().toDDL()
+        kernel = partial(sum_block, terms=terms, **keys)
+        summed = meet(own, copies, "_block", blocks.tasks, kernel, schema)
+    else:
+        matches = blocks.gather(own).join(blocks.gather(copies).hint("merge"), ["_block", *on])
+        if lookup is not None:
+            beside = blocks.gather(blocks.label(owned(lookup.rows))).hint("shuffle_hash")
+            matches = matches.join(beside, ["_block", *lookup.on], lookup.how)
+        summed = total(matches, "_block")
     if heavy_keys is None:
-        return total(matches, "_block")
+        return summed
 
     def heavy(rows: DataFrame) -> DataFrame:
         return heavy_keys.split(owned(rows))[1].drop("_owner")
@@ -137,7 +160,7 @@ def sum_matches(
         unwanted = materialize(heavy(unwanted))
         if fits_broadcast(unwanted):
             scattered = scattered.join(F.broadcast(unwanted), unwanted.columns, "left_anti")
-    return total(matches, "_block").union(total(looked_up(scattered)))
+    return summed.union(total(looked_up(scattered)))
 
 
 def sum_co_occurrences(
@@ -193,21 +216,34 @@ def _join_size(key_sizes: DataFrame) -> JoinSize:
     return JoinSize(*(total or 0 for total in key_sizes.selectExpr(*_JOIN_TOTALS).first()))
 
 
+def _can_pack(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether Arrow matches and adds these columns as Spark would, with no conversion."""
+    columns = {*left.dtypes, *right.dtypes}
+    return len(columns) == len(dict(columns)) and all(
+        kind in _PACKED_KEY_TYPES or (kind == "double" and name not in keys)
+        for name, kind in columns
+    )
+
+
 class _Blocks(NamedTuple):
     """The ``_block`` of each left key, known by its hash ``_owner``. A block is one task."""
 
     table: DataFrame
     tasks: int
+    packed: bool
 
     @classmethod
-    def cut(cls, loads: DataFrame) -> "_Blocks":
+    def cut(cls, loads: DataFrame, may_pack: bool) -> "_Blocks":
         """Line keys up so that those with common partners are close, and cut equal loads."""
         total = loads.selectExpr("coalesce(sum(size), 1)").first()[0]
-        # A join doesn't adopt a single partition as its layout, and would shuffle it again.
-        tasks = max(2, tasks_for(loads.sparkSession, total / _MATCHES_PER_SUM))
+        tasks = tasks_for(loads.sparkSession, total / _MATCHES_PER_PACKED_ROW)
+        packed = may_pack and tasks <= _MOST_PACKED_BLOCKS
+        if not packed:
+            # A join doesn't adopt a single partition as its layout, and would shuffle it again.
+            tasks = max(2, tasks_for(loads.sparkSession, total / _MATCHES_PER_SUM))
         lined_up = over_groups(loads, [], order=["likeness", "_owner"], running_sum="size")
         block = f"int(sum_before div {total // tasks + 1}) AS _block"
-        return cls(materialize(lined_up.selectExpr("_owner", block)), tasks)
+        return cls(materialize(lined_up.selectExpr("_owner", block)), tasks, packed)
 
     def label(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that have a block, with ``_block`` in place of ``_owner``."""
@@ -269,13 +305,11 @@ class _MeasuredJoin:
     def broadcast(self, left: DataFrame, spread: Sequence[str]) -> DataFrame:
         return left.repartition(self.tasks, *spread).join(F.broadcast(self.right), self.on)
 
-    def in_blocks(self, left: DataFrame, blocks: _Blocks) -> DataFrame:
-        """Join inside each block. A right row goes there once, however many matches it has."""
-        left = blocks.label(left)
+    def copies_for(self, left: DataFrame) -> DataFrame:
+        """A right row once for each ``_block`` that needs it, however many matches it has there."""
         copying = self.input_rows + self.matches / _MATCHES_PER_COPY
         needed = left.select("_block", *self.on).distinct()
-        copies = blocks.gather(self.tiled(needed, tasks_for(left.sparkSession, copying)))
-        return blocks.gather(left).join(copies.hint("merge"), ["_block", *self.on])
+        return self.tiled(needed, tasks_for(left.sparkSession, copying))
 
     def tiled(self, left: DataFrame, tasks: int | None = None) -> DataFrame:
         left, right = self.tiles(left, self.limits.tile_rows, tasks or self.tasks)
