@@ -286,7 +286,10 @@ def _item_hops(
     popular = middle.selectExpr(*scope, "user_id", "item_id AS via", "rating AS via_rating")
     sums = ["count(*) AS weight", "sum(rating - via_rating) AS total", "item_id = via AS own"]
     user, item = [*scope, "user_id"], [*scope, "item_id"]
-    links = keep("item_links", lambda: sum_matches(ratings, popular, user, item, ["via"], sums))
+    terms = partial(_link_terms, "item_id", "via_rating")
+    links = keep(
+        "item_links", lambda: sum_matches(ratings, popular, user, item, ["via"], sums, terms=terms)
+    )
     first = asking.selectExpr(
         *scope, "user_id", "item_id AS via", "1L AS weight", "rating AS total", "false AS own"
     )

@@ -6,6 +6,7 @@ import pytest
 
 from tastemesh.operators import predictors
 from tastemesh.operators.ranking import top_n
+from tastemesh.runtime.scratch import materialize
 from tests.helpers import FIVE_RATERS, RATED, assert_rows, flat, rows, table, with_limits
 from tests.test_traffic import with_largest_shuffle
 
@@ -45,3 +46,21 @@ def test_nulls_and_repeated_rows_count_as_in_the_broadcast_plan(spark, ids):
         return rows(predictors.predict_weighted(given.selectExpr(*named, "rating")))
 
     assert_rows(predicted(with_limits(spark, broadcast_bytes=500)), predicted(spark))
+
+
+def test_links_of_popular_items_shuffle_no_row_for_a_copy_of_a_rating(spark):
+    given = mixed_tastes(items=100)
+
+    def links(session):
+        built = {}
+
+        def keep(name, build):
+            built[name] = build()
+            return materialize(built[name])
+
+        predictors.weighted_hops(materialize(table(session, RATED, given)), keep=keep)
+        return built["item_links"]
+
+    found, most_rows, _ = with_largest_shuffle(links(without_broadcasts(spark, fan_out=13)))
+    assert_rows(found, rows(links(with_limits(spark, fan_out=13))))
+    assert most_rows <= len(given)
