@@ -40,7 +40,14 @@ from tastemesh.operators.metrics import HELD_OUT
 from tastemesh.operators.products import JoinSize, Lookup, measure_join, sum_matches
 from tastemesh.runtime.limits import Limits
 from tastemesh.runtime.parallel import all_at_once
-from tastemesh.runtime.scratch import Keep, checkpointed, fits_broadcast, materialize, stored
+from tastemesh.runtime.scratch import (
+    Keep,
+    checkpointed,
+    fits_broadcast,
+    materialize,
+    measure,
+    stored,
+)
 
 
 class Hops(NamedTuple):
@@ -352,6 +359,9 @@ def _evidence(
         held_out = Lookup(named, pair, "left")
         sums.append(f"max({HELD_OUT}) AS {HELD_OUT}")
     if targets is None:
+        if size is None and not fits_broadcast(ratings):
+            # Knowing that the last hops are too large saves counting the join's keys twice.
+            measure(stored(last))
         sides, user = (hops.first, last, hops.on), [*by, "user_id"]
         how = {"unwanted": ratings.select(pair), "size": size, "lookup": held_out}
         summed = sum_matches(*sides, user, ["item_id"], sums, terms=_path_terms, **how)

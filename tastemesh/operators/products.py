@@ -20,7 +20,7 @@ from tastemesh.functions.sparse import Terms, sum_block
 from tastemesh.operators.groups import keys_above, over_groups
 from tastemesh.operators.joins import lookup_join, replicate, scatter
 from tastemesh.runtime.limits import Limits, row_bytes, tasks_for
-from tastemesh.runtime.scratch import fits_broadcast, materialize, stored
+from tastemesh.runtime.scratch import fits_broadcast, materialize, size_bound, stored
 
 TILE_COLUMNS = ["_left_part", "_right_part"]
 
@@ -272,6 +272,8 @@ class _MeasuredJoin:
         cls, left: DataFrame, right: DataFrame, on: Sequence[str], size: JoinSize | None = None
     ) -> "_MeasuredJoin":
         sizes = _key_sizes(left, right, on)
+        if size is None and size_bound(right) and not fits_broadcast(right):
+            sizes = materialize(sizes)
         size = size or _join_size(sizes)
         join = cls(right, list(on), Limits.of(left.sparkSession), sizes, *size)
         # Only the plans without a broadcast go on to use the per-key counts.

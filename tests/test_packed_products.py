@@ -4,9 +4,9 @@ import random
 
 import pytest
 
-from tastemesh.operators import predictors
+from tastemesh.operators import predictors, products
 from tastemesh.operators.ranking import top_n
-from tastemesh.runtime.scratch import materialize
+from tastemesh.runtime.scratch import materialize, size_bound
 from tests.helpers import FIVE_RATERS, RATED, assert_rows, flat, rows, table, with_limits
 from tests.test_traffic import with_largest_shuffle
 
@@ -64,3 +64,19 @@ def test_links_of_popular_items_shuffle_no_row_for_a_copy_of_a_rating(spark):
     found, most_rows, _ = with_largest_shuffle(links(without_broadcasts(spark, fan_out=13)))
     assert_rows(found, rows(links(with_limits(spark, fan_out=13))))
     assert most_rows <= len(given)
+
+
+def test_the_keys_of_large_hops_are_counted_once(spark, monkeypatch):
+    were_stored, join_size = [], products._join_size
+
+    def watched(key_sizes):
+        if "via" in key_sizes.columns:
+            were_stored.append(size_bound(key_sizes) is not None)
+        return join_size(key_sizes)
+
+    expected = rows(predictors.predict_weighted(table(spark, RATED, mixed_tastes())))
+    monkeypatch.setattr(products, "_join_size", watched)
+    ratings = table(without_broadcasts(spark), RATED, mixed_tastes())
+    found, most_rows, _ = with_largest_shuffle(predictors.predict_weighted(ratings))
+    assert_rows(found, expected)
+    assert were_stored == [True] and most_rows <= len(mixed_tastes())
