@@ -80,3 +80,12 @@ def test_the_keys_of_large_hops_are_counted_once(spark, monkeypatch):
     found, most_rows, _ = with_largest_shuffle(predictors.predict_weighted(ratings))
     assert_rows(found, expected)
     assert were_stored == [True] and most_rows <= len(mixed_tastes())
+
+
+def test_bipolar_predictions_shuffle_no_row_for_a_link_or_a_copy(spark):
+    def predicted(session):
+        return predictors.predict_bipolar(table(session, RATED, mixed_tastes()))
+
+    found, most_rows, _ = with_largest_shuffle(predicted(without_broadcasts(spark)))
+    assert_rows(found, rows(predicted(spark)))
+    assert most_rows <= len(mixed_tastes())
