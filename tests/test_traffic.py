@@ -171,3 +171,21 @@ def test_large_differences_are_added_without_a_join(tight, tmp_path, monkeypatch
         sums.add(1, lambda: table(tight, schema, [(2, 0.5), (2, 1.0), (3, 4.0)]))
     assert_rows(rows(sums.table.read()), [(1, 1.0), (2, 3.5), (3, 4.0)])
     assert_rows(rows(sums.table.changes(1)), [(2, 3.5), (3, 4.0)])
+
+
+def test_searchers_stream_past_a_shelf_batch_by_batch(spark, monkeypatch):
+    best_on_shelf, session = neighbor_index._best_on_shelf, spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 70)
+
+    def watched(shelf, requests):
+        if len(requests) > 70:
+            raise MemoryError(f"{len(requests)} searchers are held at once.")
+        return best_on_shelf(shelf, requests)
+
+    def search(session):
+        given = enumerate(np.random.default_rng(1).normal(size=(400, 30)).tolist())
+        return sorted(rows(neighbor_index.approx_similar_users(table(session, VECTORS, given))))
+
+    expected = search(spark)
+    monkeypatch.setattr(neighbor_index, "_best_on_shelf", watched)
+    assert search(session) == expected and len(expected) == 4000
