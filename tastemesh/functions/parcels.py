@@ -4,7 +4,7 @@ A parcel has an ``address``, a ``kind`` and a ``page``. All parcels of an addres
 call, as a stream in the order of kind and page, so that call holds only what it chooses to keep.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import attrgetter
 from typing import NamedTuple
@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tastemesh.functions.arrow import Key, Output, map_chunks, map_partitions
@@ -20,6 +21,8 @@ PARCEL = "address int, kind int, page int, content binary"
 
 _PAGE_BYTES = 4 * 2**20
 _LENGTH_BYTES = 4
+# Arrow pads every part of a serialized batch to a multiple of this.
+_WORD_BYTES = 8
 
 
 class Parcel(NamedTuple):
@@ -31,6 +34,13 @@ class Parcel(NamedTuple):
     content: bytes
 
 
+class Shipment(NamedTuple):
+    """Rows as parcels that `packed_rows` has made, and the ``layout`` of those rows."""
+
+    parcels: DataFrame
+    layout: pa.Schema
+
+
 def deliver(
     parcels: DataFrame,
     tasks: int,
@@ -48,25 +58,42 @@ def deliver(
     return map_partitions(dealt.sortWithinPartitions("address", "kind", "page"), run, schema)
 
 
+def ship(
+    rows: DataFrame, address: str, order: Sequence[str] = (), may_drop_repeats: bool = False
+) -> Shipment:
+    """Pack rows by their ``address``, in a fraction of the bytes that a shuffle of rows takes.
+
+    There should be many rows for each address. They pack best in the ``order`` of columns whose
+    values repeat.
+    """
+    layout = layout_of(rows.drop(address))
+
+    def pack(_: Key, chunk: pa.Table) -> Output:
+        if may_drop_repeats:
+            chunk = chunk.group_by(chunk.column_names, use_threads=False).aggregate([])
+        chunk = chunk.combine_chunks().sort_by([(name, "ascending") for name in (address, *order)])
+        addresses, first = np.unique(chunk[address].to_numpy(), return_index=True)
+        for to, (start, end) in zip(addresses.tolist(), pairwise([*first, len(chunk)])):
+            yield packed_rows(to, chunk[start:end], layout)
+
+    return Shipment(map_chunks(rows, [], pack, PARCEL), layout)
+
+
 def meet(
-    left: DataFrame,
-    right: DataFrame,
-    address: str,
+    left: Shipment,
+    right: Shipment,
     tasks: int,
     kernel: Callable[[pa.Table, pa.Table], Output],
-    schema: str,
+    schema: str = PARCEL,
 ) -> DataFrame:
-    """Call a kernel on the rows for each ``address`` that both tables have.
-
-    Rows travel column by column and compressed, in a fraction of the bytes that a shuffle of rows
-    takes. The caller bounds the size of an address, and should have many rows for each.
-    """
-    layouts = [to_arrow_schema(side.drop(address).schema.toNullable()) for side in (left, right)]
+    """Call a kernel on the rows for each address that both sides have. The caller bounds them."""
+    layouts = [left.layout, right.layout]
 
     def unpacked(parcel: Parcel) -> pa.RecordBatch:
         size = int.from_bytes(parcel.content[:_LENGTH_BYTES])
-        content = pa.decompress(parcel.content[_LENGTH_BYTES:], size, "zstd")
-        return pa.ipc.read_record_batch(content, layouts[parcel.kind])
+        planes = pa.decompress(parcel.content[_LENGTH_BYTES:], size, "zstd")
+        words = np.column_stack(np.frombuffer(planes, np.uint8).reshape(_WORD_BYTES, -1))
+        return pa.ipc.read_record_batch(pa.py_buffer(words.ravel()), layouts[parcel.kind])
 
     def receive(_: int, given: Iterator[Parcel]) -> Output:
         kinds = groupby(given, attrgetter("kind"))
@@ -74,21 +101,25 @@ def meet(
         if len(sides) == len(layouts):
             yield from kernel(*sides)
 
-    def sent(kind: int, side: DataFrame) -> DataFrame:
-        def pack(_: Key, rows: pa.Table) -> Output:
-            rows = rows.sort_by(address)
-            to, first = np.unique(rows[address].to_numpy(), return_index=True)
-            (batch,) = rows.drop_columns(address).cast(layouts[kind]).combine_chunks().to_batches()
-            parts = (batch[start:end].serialize() for start, end in pairwise([*first, len(rows)]))
-            content = [
-                len(part).to_bytes(_LENGTH_BYTES) + pa.compress(part, "zstd", asbytes=True)
-                for part in parts
-            ]
-            yield {"address": to, "kind": [kind] * len(to), "page": to * 0, "content": content}
-
-        return map_chunks(side, [], pack, PARCEL)
-
-    return deliver(sent(0, left).union(sent(1, right)), tasks, receive, schema)
+    sent = [side.parcels.withColumn("kind", F.lit(kind)) for kind, side in enumerate([left, right])]
+    return deliver(sent[0].union(sent[1]), tasks, receive, schema)
+
+
+def layout_of(rows: DataFrame) -> pa.Schema:
+    """The Arrow schema in which a table's rows are packed."""
+    return to_arrow_schema(rows.schema.toNullable())
+
+
+def packed_rows(address: int, rows: pa.Table, layout: pa.Schema) -> dict:
+    """One or more rows as a parcel, column by column and compressed.
+
+    The first bytes of all numbers lie side by side, then their second bytes and so on. Bytes in
+    which the numbers don't differ then take no room.
+    """
+    (batch,) = rows.select(layout.names).cast(layout).combine_chunks().to_batches()
+    planes = np.frombuffer(batch.serialize(), np.uint8).reshape(-1, _WORD_BYTES).T.ravel()
+    content = len(planes).to_bytes(_LENGTH_BYTES) + pa.compress(planes, "zstd", asbytes=True)
+    return {"address": [address], "kind": [0], "page": [0], "content": [content]}
 
 
 def paged(address: int, kind: int, values: np.ndarray) -> Output:

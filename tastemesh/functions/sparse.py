@@ -1,6 +1,6 @@
 """One block of a sparse matrix product, on Arrow tables."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cache, partial
 
 import numpy as np
@@ -31,7 +31,8 @@ def sum_block(
     """
     keys = _numbered(pa.concat_tables([left.select(on), right.select(on)]))[0]
     wanted, offered = keys[: len(left)], keys[len(left) :]
-    left, right = left.combine_chunks(), right.take(np.argsort(offered, kind="stable"))
+    left, right = left.combine_chunks(), right.combine_chunks()
+    by_key = np.argsort(offered, kind="stable")
     counts = np.bincount(offered, minlength=keys.max() + 1)
     ends = np.cumsum(counts)
     owner, owners = _numbered(left.select(left_keys))
@@ -47,7 +48,7 @@ def sum_block(
         near = np.repeat(rows, sizes)
         if not len(near):
             continue
-        far = np.repeat(ends[wanted[rows]] - np.cumsum(sizes), sizes) + np.arange(len(near))
+        far = by_key[_ranges(ends[wanted[rows]], sizes)]
         added = pa.table(terms(cache(partial(column, near, far))))
         how = [(f.name, "any" if f.type == pa.bool_() else "sum") for f in added.schema]
         cells = added.append_column("_cell", pa.array(owner[near] * len(targets) + target[far]))
@@ -60,8 +61,32 @@ def sum_block(
         }
 
 
+def needed_rows(
+    requests: pa.Table, rows: pa.Table, on: Sequence[str], block: str
+) -> Iterator[tuple[int, pa.Table]]:
+    """Each ``block`` with the rows that its requests match, once each and in the order of ``on``.
+
+    ``rows`` has no nulls in the columns ``on``. A block without a match is left out.
+    """
+    rows = rows.sort_by([(name, "ascending") for name in on])
+    keys = _numbered(pa.concat_tables([rows.select(on), requests.select(on)]))[0]
+    counts = np.bincount(keys[: len(rows)], minlength=keys.max() + 1)
+    ends = np.cumsum(counts)
+    asked = np.sort(requests[block].to_numpy().astype(np.int64) * len(counts) + keys[len(rows) :])
+    blocks, wanted = np.divmod(asked[np.diff(asked, prepend=-1) != 0], len(counts))
+    first = np.flatnonzero(np.diff(blocks, prepend=-1))
+    for number, own in zip(blocks[first].tolist(), np.split(wanted, first[1:])):
+        if len(found := _ranges(ends[own], counts[own])):
+            yield number, rows.take(found)
+
+
+def _ranges(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The so many numbers before each end, one range after the other."""
+    return np.repeat(ends - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+
+
 def _numbered(rows: pa.Table) -> tuple[np.ndarray, pa.Table]:
-    """Each row's number among the distinct rows, and those rows."""
+    """Each row's number among the distinct rows, by first appearance, and those rows."""
     numbers = np.zeros(len(rows), np.int64)
     for column in rows.columns:
         coded = column.combine_chunks().dictionary_encode(null_encoding="encode")

@@ -7,20 +7,22 @@ be stored tables.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.parcels import meet
-from tastemesh.functions.sparse import Terms, sum_block
-from tastemesh.operators.groups import keys_above, over_groups
+from tastemesh.functions.arrow import Output
+from tastemesh.functions.parcels import Shipment, layout_of, meet, packed_rows, ship
+from tastemesh.functions.sparse import Terms, needed_rows, sum_block
+from tastemesh.operators.groups import HotKeys, keys_above, over_groups
 from tastemesh.operators.joins import lookup_join, replicate, scatter, union_all
 from tastemesh.runtime.limits import Limits, row_bytes, tasks_for
-from tastemesh.runtime.scratch import fits_broadcast, materialize, size_bound, stored
+from tastemesh.runtime.scratch import fits_broadcast, materialize, measure, size_bound, stored
 
 TILE_COLUMNS = ["_left_part", "_right_part"]
 
@@ -38,6 +40,9 @@ _MATCHES_PER_COPY = 8
 _MATCHES_PER_SUM = 2
 # A packed block holds only its inputs, as arrays, and hands its sums on as it goes.
 _MATCHES_PER_PACKED_ROW = 6
+_INPUTS_PER_PACKED_ROW = 2
+# With fewer matches per input row, counting keys again to line them up costs more than it saves.
+_MATCHES_WORTH_LINING_UP = 4
 # With more blocks, a chunk of rows has too few for each of them to be worth packing.
 _MOST_PACKED_BLOCKS = 10_000
 # Arrow compares these types exactly as Spark does.
@@ -131,20 +136,21 @@ def sum_matches(
         # Keys whose hashes collide merely share a task.
         return rows.withColumn("_owner", F.xxhash64(*left_keys))
 
-    loads = materialize(join.loads(owned(left), lookup and owned(lookup.rows)))
-    heavy_keys = keys_above(loads.select("_owner", "size"), join.limits.task_rows)
-    keys = {"on": list(on), "left_keys": list(left_keys), "right_keys": list(right_keys)}
     plain = terms is not None and where == "true" and lookup is None
     may_pack = plain and _can_pack(left, right, [*on, *left_keys, *right_keys])
-    blocks = _Blocks.cut(heavy_keys.split(loads)[0] if heavy_keys else loads, may_pack)
-    own = blocks.label(owned(left))
-    copies = join.copies_for(own)
-    if blocks.packed:
+    if may_pack and join.packed_blocks <= _MOST_PACKED_BLOCKS:
+        heavy_keys = join.heavy_owners(owned(left))
+        ordinary = heavy_keys.split(owned(left))[0] if heavy_keys else owned(left)
         schema = total(left.join(right, list(on))).schema.toNullable().toDDL()
-        kernel = partial(sum_block, terms=terms, **keys)
-        summed = meet(own, copies, "_block", blocks.tasks, kernel, schema)
+        keys = {"on": list(on), "left_keys": list(left_keys), "right_keys": list(right_keys)}
+        summed = join.packed(ordinary, left_keys, partial(sum_block, terms=terms, **keys), schema)
     else:
-        matches = blocks.gather(own).join(blocks.gather(copies).hint("merge"), ["_block", *on])
+        loads = materialize(join.loads(owned(left), lookup and owned(lookup.rows)))
+        heavy_keys = keys_above(loads.select("_owner", "size"), join.limits.task_rows)
+        blocks = _Blocks.cut(heavy_keys.split(loads)[0] if heavy_keys else loads)
+        own = blocks.label(owned(left))
+        copies = blocks.gather(join.copies_for(own)).hint("merge")
+        matches = blocks.gather(own).join(copies, ["_block", *on])
         if lookup is not None:
             beside = blocks.gather(blocks.label(owned(lookup.rows))).hint("shuffle_hash")
             matches = matches.join(beside, ["_block", *lookup.on], lookup.how)
@@ -238,20 +244,16 @@ class _Blocks(NamedTuple):
 
     table: DataFrame
     tasks: int
-    packed: bool
 
     @classmethod
-    def cut(cls, loads: DataFrame, may_pack: bool) -> "_Blocks":
+    def cut(cls, loads: DataFrame, tasks: int | None = None) -> "_Blocks":
         """Line keys up so that those with common partners are close, and cut equal loads."""
         total = loads.selectExpr("coalesce(sum(size), 1)").first()[0]
-        tasks = tasks_for(loads.sparkSession, total / _MATCHES_PER_PACKED_ROW)
-        packed = may_pack and tasks <= _MOST_PACKED_BLOCKS
-        if not packed:
-            # A join doesn't adopt a single partition as its layout, and would shuffle it again.
-            tasks = max(2, tasks_for(loads.sparkSession, total / _MATCHES_PER_SUM))
+        # A join doesn't adopt a single partition as its layout, and would shuffle it again.
+        tasks = tasks or max(2, tasks_for(loads.sparkSession, total / _MATCHES_PER_SUM))
         lined_up = over_groups(loads, [], order=["likeness", "_owner"], running_sum="size")
         block = f"int(sum_before div {total // tasks + 1}) AS _block"
-        return cls(materialize(lined_up.selectExpr("_owner", block)), tasks, packed)
+        return cls(materialize(lined_up.selectExpr("_owner", block)), tasks)
 
     def label(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that have a block, with ``_block`` in place of ``_owner``."""
@@ -269,7 +271,7 @@ class _MeasuredJoin:
     right: DataFrame
     on: list[str]
     limits: Limits
-    sizes: DataFrame
+    key_sizes: DataFrame
     input_rows: int
     largest_side: int
     right_bytes: int
@@ -283,9 +285,12 @@ class _MeasuredJoin:
         if size is None and size_bound(right) and not fits_broadcast(right):
             sizes = materialize(sizes)
         size = size or _join_size(sizes)
-        join = cls(right, list(on), Limits.of(left.sparkSession), sizes, *size)
-        # Only the plans without a broadcast go on to use the per-key counts.
-        return join if join.can_broadcast else replace(join, sizes=materialize(sizes))
+        return cls(right, list(on), Limits.of(left.sparkSession), sizes, *size)
+
+    @cached_property
+    def sizes(self) -> DataFrame:
+        """The per-key counts, which a plan without a broadcast stores when it first needs them."""
+        return self.key_sizes if self.can_broadcast else materialize(self.key_sizes)
 
     @property
     def can_broadcast(self) -> bool:
@@ -300,18 +305,83 @@ class _MeasuredJoin:
         work = self.input_rows * _KERNEL_ROW_COST + self.matches / _KERNEL_PAIRS_PER_ROW
         return tasks_for(self.right.sparkSession, work)
 
-    def loads(self, left: DataFrame, further: DataFrame | None) -> DataFrame:
+    @property
+    def packed_blocks(self) -> int:
+        work = max(self.input_rows / _INPUTS_PER_PACKED_ROW, self.matches / _MATCHES_PER_PACKED_ROW)
+        return tasks_for(self.right.sparkSession, work)
+
+    def heavy_owners(self, left: DataFrame) -> HotKeys | None:
+        """Each ``_owner`` with more matches than one task should produce, if there is any.
+
+        No row has more matches than the largest key has rows, so only the owners of many rows need
+        theirs counted.
+        """
+        bounds = left.groupBy("_owner").agg(F.expr(f"double(count(*)) * {self.largest_side} most"))
+        suspects = materialize(bounds.where(f"most > {self.limits.task_rows}").drop("most"))
+        if not measure(suspects).rows:
+            return None
+        loads = self.loads(lookup_join(left, suspects, ["_owner"], "left_semi"), None)
+        return keys_above(materialize(loads.select("_owner", "size")), self.limits.task_rows)
+
+    def packed(
+        self,
+        left: DataFrame,
+        left_keys: Sequence[str],
+        kernel: Callable[[pa.Table, pa.Table], Output],
+        schema: str,
+    ) -> DataFrame:
+        """Call a kernel on each block's left rows and the right rows that match any of them.
+
+        A block asks for its keys at the tasks that are home to their tiles, and these answer with
+        one parcel for each block, so nothing is shuffled row by row.
+        """
+        tile, layout, blocks = [*self.on, *TILE_COLUMNS], layout_of(self.right), self.packed_blocks
+        tiled_rows = self.input_rows + 2 * self.matches / self.limits.tile_rows
+        homes = tasks_for(left.sparkSession, tiled_rows / _INPUTS_PER_PACKED_ROW)
+        if size_bound(self.key_sizes) or self.matches > _MATCHES_WORTH_LINING_UP * self.input_rows:
+            loads = materialize(self.loads(left, None, self.small_key_rows()))
+            own = _Blocks.cut(loads, blocks).label(left)
+        else:
+            own = left.withColumn("_block", F.pmod("_owner", blocks)).drop("_owner")
+        asking, offered = (
+            rows.dropna(subset=self.on).withColumn("_home", F.pmod(F.xxhash64(*tile), homes))
+            for rows in self.cut(own.select(*self.on, "_block"), self.limits.tile_rows)
+        )
+
+        def answer(requests: pa.Table, rows: pa.Table) -> Output:
+            for block, needed in needed_rows(requests, rows, tile, "_block"):
+                yield packed_rows(block, needed, layout)
+
+        asked = ship(asking, "_home", self.on, may_drop_repeats=True)
+        copies = Shipment(meet(asked, ship(offered, "_home", self.on), homes, answer), layout)
+        return meet(ship(own, "_block", left_keys), copies, blocks, kernel, schema)
+
+    def small_key_rows(self) -> int:
+        """About the fewest right rows above which keys are few enough to broadcast their counts."""
+        counts = stored(self.sizes.select(*self.on, "_right"), part_of=self.sizes)
+        if fits_broadcast(counts):
+            return 0
+        share = self.limits.broadcast_bytes / measure(counts).bytes
+        return max(1, counts.agg(F.percentile_approx("_right", 1 - share)).first()[0])
+
+    def loads(self, left: DataFrame, further: DataFrame | None, small: int = 0) -> DataFrame:
         """Each ``_owner``'s ``size`` in matches and ``further`` rows, and its ``likeness``.
 
         The likeness is two min-hashes of its join keys, weighted by their right rows. Two owners
         agree in one with the chance that a right row which either needs is needed by both.
+
+        Keys with at most ``small`` right rows aren't looked up. Each is taken to have that many,
+        and has no bearing on the likeness.
         """
-        counts = stored(self.sizes.select(*self.on, "_right"), part_of=self.sizes)
-        sized = lookup_join(left.select("_owner", *self.on), counts, self.on)
+        counts, how = self.sizes.select(*self.on, "_right"), "inner"
+        if small:
+            counts, how = counts.where(f"_right > {small}"), "left"
+        counts = stored(counts, part_of=self.sizes)
+        sized = lookup_join(left.select("_owner", *self.on), counts, self.on, how)
         key = f"xxhash64({', '.join(self.on)})"
         draws = (f"-ln((hash({key}, {n}) + 0.5D) / pow(2, 32) + 0.5D)" for n in (0, 1))
         tickets = (f"try_divide({draw}, _right) AS ticket_{n}" for n, draw in enumerate(draws))
-        rows = sized.selectExpr("_owner", "greatest(_right, 1) AS size", *tickets)
+        rows = sized.selectExpr("_owner", f"greatest(_right, {small}, 1) AS size", *tickets)
         if further is not None:
             rows = rows.union(further.selectExpr("_owner", "1L", "NULL", "NULL"))
         likeness = F.expr("struct(min(ticket_0), min(ticket_1)) AS likeness")

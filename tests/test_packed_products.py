@@ -2,8 +2,12 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from tastemesh.functions import parcels
 from tastemesh.operators import predictors, products
 from tastemesh.operators.ranking import top_n
 from tastemesh.runtime.scratch import materialize, size_bound
@@ -89,3 +93,43 @@ def test_bipolar_predictions_shuffle_no_row_for_a_link_or_a_copy(spark):
     found, most_rows, _ = with_largest_shuffle(predicted(without_broadcasts(spark)))
     assert_rows(found, rows(predicted(spark)))
     assert most_rows <= len(mixed_tastes())
+
+
+def shuffled_columns(frame):
+    """The names of all columns that any shuffle of a table's plan moves."""
+    names, waiting = set(), [frame._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        waiting += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            names.update(node.schema().fieldNames())
+    return names
+
+
+def test_bipolar_predictions_shuffle_nothing_but_parcels(spark):
+    def predicted(session):
+        return predictors.predict_bipolar(table(session, RATED, mixed_tastes(each=16)))
+
+    found = predicted(without_broadcasts(spark, broadcast_bytes=20_000))
+    assert shuffled_columns(found) == set(parcels.Parcel._fields)
+    assert_rows(rows(found), rows(predicted(spark)))
+
+
+def test_a_packed_product_with_a_hot_key_and_a_heavy_owner_equals_a_plain_join(spark):
+    session = without_broadcasts(spark, broadcast_bytes=500, task_rows=100, tile_rows=20)
+    asked = [(owner, 0) for owner in [None, *range(50)]] + [(0, key) for key in [None, *range(40)]]
+    offered = [(0, n) for n in range(45)] + [(key, key % 7) for key in range(30)] + [(None, 1)]
+    left = table(session, "owner bigint, key bigint", asked)
+    right = table(session, "key bigint, amount bigint", offered)
+    total, how = "sum(amount) AS total", {"terms": lambda match: {"total": match("amount")}}
+    found = products.sum_matches(left, right, ["key"], ["owner"], ["amount"], [total], **how)
+    plain = left.join(right, "key").groupBy("owner", "amount").agg(F.expr(total))
+    assert_rows(rows(found), rows(plain))
+
+
+def test_a_packed_rating_takes_under_four_bytes():
+    draw = np.random.default_rng(1)
+    items, ratings = draw.integers(2**24, size=200_000), draw.integers(2, 11, size=200_000) / 2
+    given = pa.table({"item_id": items, "rating": ratings})
+    (content,) = parcels.packed_rows(0, given, given.schema)["content"]
+    assert len(content) < 4 * len(given)
